@@ -77,18 +77,17 @@ def select_available_features(rows: DataFrame, bundles: DataFrame, spec: Feature
         F.filter(wanted, lambda name: ~F.array_contains(known, name)).alias("absent_names"),
         F.transform(used, lambda name: F.array_position(known, name) - 1).alias("_places"),
     )
-    list_type = f"array<{lists.schema.simpleString()}>"
-    rows = rows.withColumn("_values", feature_array(spec.names))
-
-    def project(group: tuple[Row, ...]) -> DataFrame:
-        for bundle in group:
-            if bundle.absent_names:
-                log.warning("bundle %d names features that do not exist: %s", bundle.bundle_id, bundle.absent_names)
-        as_json = f"[{','.join(bundle.json for bundle in group)}]"
-        return rows.select("*", F.inline(F.from_json(F.lit(as_json), list_type)))
-
-    listed = lists.select("bundle_id", "absent_names", F.to_json(F.struct("*")).alias("json"))
-    parts = [project(group) for group in batched(listed.toLocalIterator(), BUNDLES_PER_PASS)] or [project(())]
+    ids = []
+    for bundle_id, absent_names in lists.select("bundle_id", "absent_names").toLocalIterator():
+        ids.append(bundle_id)
+        if absent_names:
+            log.warning("bundle %d names features that do not exist: %s", bundle_id, absent_names)
+
+    def project(group: tuple[int, ...]) -> DataFrame:
+        group_lists = lists.where(F.col("bundle_id").isin(list(group))).agg(F.collect_list(F.struct("*"))).scalar()
+        return rows.withColumn("_values", feature_array(spec.names)).select("*", F.inline_outer(group_lists))
+
+    parts = [project(group) for group in batched(ids, BUNDLES_PER_PASS)] or [project(()).where(F.lit(False))]
     values = F.transform("_places", lambda place: F.col("_values")[place])
     return reduce(DataFrame.unionByName, parts).withColumn("feature_values", values).drop("_places", "_values")
 

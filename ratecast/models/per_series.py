@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql.types import StructType
 from ratecast.functions.decisions import predicted_class, sigmoid
 from ratecast.models import newton
 from ratecast.models.candidates import CELL, LOGISTIC, Fit, Logistic, fit_all
-from ratecast.models.scaler import fit_scalers
+from ratecast.models.scaler import feature_moments, scaler_of
 from ratecast.operators.columns import join_on_keys
 from ratecast.operators.features import feature_array
 from ratecast.operators.skew import HotKeys
@@ -76,7 +75,8 @@ def _fit_across_tasks(rows: DataFrame, spec: FeatureSpec, candidate: Logistic) -
     # One row per hot series, which becomes a cell.
     cells = pin(with_both_classes.select(*spec.keys, F.monotonically_increasing_id().alias(CELL)))
     examples = join_on_keys(rows, F.broadcast(cells), spec.keys)
-    scalers = fit_scalers(examples, spec.names, F.col(CELL))
+    moments = feature_moments(examples, spec.names, [CELL])
+    scalers = {cell: scaler_of(spec.names, [part]) for (cell,), part in moments.items()}
     bundles = fit_all(examples, spec.label, [Fit(candidate, frozenset([cell]), s) for cell, s in scalers.items()])
     fitted = [
         (cell, b.scaler.train_size, b.scaler.means, b.scaler.scales, b.model.weights, b.model.intercept)

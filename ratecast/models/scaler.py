@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.errors import TrainingError
@@ -47,23 +47,36 @@ class Scaler:
         return require_columns(rows, self.names, "the feature table").withColumns(scaled)
 
 
+@dataclass(frozen=True)
+class Moments:
+    """The number of some rows, and the mean and the sum of squared deviations of each of their features."""
+
+    size: int
+    means: np.ndarray
+    squares: np.ndarray
+
+
 def fit_scaler(training_rows: DataFrame, names: Sequence[str]) -> Scaler:
     """Learn the scaler of the named features in one pass."""
-    scalers = fit_scalers(training_rows, names, F.lit(True))
-    if not scalers:
-        raise TrainingError("there are no training rows to fit a scaler on")
-    return scalers[True]
+    return scaler_of(names, list(feature_moments(training_rows, names, [F.lit(True)]).values()))
 
 
-def fit_scalers(rows: DataFrame, names: Sequence[str], group: Column) -> dict[object, Scaler]:
-    """Learn a scaler for each of the few values of ``group``, all in one pass."""
-    vector = array_to_vector(feature_array(names))
-    vectors = require_columns(rows, names, "the feature table").select(group.alias("group"), vector.alias("vector"))
-    summary = Summarizer.metrics("count", "mean", "variance").summary(F.col("vector"))
-    return {key: _from_summary(names, found) for key, found in vectors.groupBy("group").agg(summary).collect()}
+def feature_moments(rows: DataFrame, names: Sequence[str], groups: Sequence[str | Column]) -> dict[tuple, Moments]:
+    """The moments of each of a few groups, from one pass. A scaler of any union of them needs no other."""
+    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(feature_array(names)))
+    found = require_columns(rows, names, "the feature table").groupBy(*groups).agg(summary).collect()
+    return {
+        tuple(group): Moments(size, means.toArray(), variances.toArray() * (size - 1))
+        for *group, (size, means, variances) in found
+    }
 
 
-def _from_summary(names: Sequence[str], summary: Row) -> Scaler:
-    size, means = summary["count"], summary["mean"].toArray()
-    deviations = np.sqrt(summary["variance"].toArray() * (size - 1) / size)
+def scaler_of(names: Sequence[str], parts: Sequence[Moments]) -> Scaler:
+    """The scaler of all the rows that ``parts`` describe."""
+    size = sum(part.size for part in parts)
+    if not size:
+        raise TrainingError("there are no training rows to fit a scaler on")
+    # Averaging the differences from one part keeps the mean of a constant feature exact.
+    means = parts[0].means + sum(part.size * (part.means - parts[0].means) for part in parts) / size
+    deviations = np.sqrt(sum(part.squares + part.size * (part.means - means) ** 2 for part in parts) / size)
     return Scaler(tuple(names), tuple(means.tolist()), tuple(scales_of(means, deviations).tolist()), size)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ratecast.errors import NoModelError
 from ratecast.functions.decisions import direction_columns, predicted_class
-from ratecast.models.bundle import Bundle, score_with_each
-from ratecast.operators import features, requests, roc
+from ratecast.models.bundle import Bundle
+from ratecast.models.trials import evaluate_trials, score_trials
+from ratecast.operators import features, requests
 from ratecast.operators.columns import with_costly_columns
 from ratecast.operators.profiling import deviation
 from ratecast.operators.skew import HotKeys
@@ -58,7 +59,7 @@ def predict(feature_rows: DataFrame, bundle: Bundle) -> DataFrame:
 
 def score_recent(series: DataFrame, bundle: Bundle, spec: FeatureSpec = QUOTES, hot: HotKeys | None = None) -> DataFrame:
     """The newest fifth of each series' feature rows as a scored table, ready for ``operators.roc``."""
-    recent = tail_holdout(features.feature_rows(series, spec, hot))
+    recent = tail_holdout(features.numbered_feature_rows(series, spec, hot))
     return bundle.score(recent, "score").select(*spec.keys, F.col(spec.label).alias("outcome"), "score")
 
 
@@ -69,7 +70,7 @@ def compare_bundles(
 
     ``is_best`` marks the highest area above 0; the older bundle wins a tie.
     """
-    recent = predict(tail_holdout(features.feature_rows(series, spec)), serving)
+    recent = predict(tail_holdout(features.numbered_feature_rows(series, spec)), serving)
     recent = pin(recent.select(*spec.columns, F.col(spec.label).alias("outcome"), "predicted_class"))
     parts = [_measure_group(recent, group) for group in groups]
     if not parts:
@@ -109,12 +110,13 @@ def _with_direction(rows: DataFrame, bundle: Bundle, scorable: Column) -> DataFr
 
 
 def _measure_group(recent: DataFrame, group: Sequence[Bundle]) -> DataFrame:
-    scored = pin(score_with_each(recent, [(bundle, F.lit(True)) for bundle in group], ["outcome", "predicted_class"]))
+    tried = recent.withColumn("trial_no", F.explode(F.sequence(F.lit(0), F.lit(len(group) - 1))))
+    scored = score_trials(tried, group)
     differs = predicted_class(F.col("score")) != F.col("predicted_class")
     changes = scored.groupBy("trial_no").agg(F.count_if(differs).alias("changed_predictions"))
     ids = small_frame(recent.sparkSession, enumerate(b.bundle_id for b in group), "trial_no int, bundle_id bigint")
     return (
-        ids.join(roc.evaluate(scored, ["trial_no"]).join(changes, "trial_no"), "trial_no", "left")
+        ids.join(evaluate_trials(scored, len(group)).join(changes, "trial_no"), "trial_no", "left")
         .select("bundle_id", F.col("n").alias("test_set_size"), "accuracy", "roc_auc", "changed_predictions")
         .fillna(0, ["test_set_size", "changed_predictions"])
     )

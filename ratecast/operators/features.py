@@ -67,17 +67,16 @@ def with_features(
     return ordered.transform(lambda part: with_calendar(part, spec))
 
 
-def feature_rows(
+def feature_rows(rows: DataFrame, spec: FeatureSpec = QUOTES, drop_unlabelled: bool = False) -> DataFrame:
+    """The rows that a model can use: those with every feature. ``pos`` is still the place in the full series."""
+    return _complete_rows(rows, spec, None, drop_unlabelled).to_frame()
+
+
+def numbered_feature_rows(
     rows: DataFrame, spec: FeatureSpec = QUOTES, hot: HotKeys | None = None, drop_unlabelled: bool = False
 ) -> DataFrame:
-    """The rows that a model can use: those with every feature.
-
-    ``pos`` is the place in the full series. ``feature_pos`` renumbers the rows that remain and
-    ``feature_count`` says how many the series has; the splits are functions of those two.
-    """
-    needed = require_columns(rows, spec.input_columns, "the series table").select(*spec.input_columns)
-    complete = with_features(needed, spec, hot, drop_unlabelled).where(is_complete(spec))
-    return complete.renumber("feature_pos", "feature_count").to_frame()
+    """``feature_rows``, ready to be split: ``feature_pos`` renumbers the ``feature_count`` rows of each series."""
+    return _complete_rows(rows, spec, hot, drop_unlabelled).renumber("feature_pos", "feature_count").to_frame()
 
 
 def newest_features(rows: DataFrame, spec: FeatureSpec = QUOTES) -> DataFrame:
@@ -129,3 +128,8 @@ def direction_labels(rows: DataFrame, horizons: Sequence[int], spec: FeatureSpec
 def feature_array(names: Sequence[str]) -> Column:
     """The named features as one array of doubles."""
     return F.expr(f"CAST(array({', '.join(f'`{name.lower()}`' for name in names)}) AS array<double>)")
+
+
+def _complete_rows(rows: DataFrame, spec: FeatureSpec, hot: HotKeys | None, drop_unlabelled: bool) -> OrderedRows:
+    needed = require_columns(rows, spec.input_columns, "the series table").select(*spec.input_columns)
+    return with_features(needed, spec, hot, drop_unlabelled).where(is_complete(spec))

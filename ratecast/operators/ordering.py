@@ -49,6 +49,7 @@ class OrderedRows:
     position: str
     whole: DataFrame | None
     split: DataFrame | None
+    hot: HotKeys | None
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> OrderedRows:
         """Apply a step that filters rows or adds columns, one row at a time."""
@@ -57,6 +58,13 @@ class OrderedRows:
     def where(self, condition: Column) -> OrderedRows:
         return self.transform(lambda rows: rows.where(condition))
 
+    def join(self, per_series: DataFrame) -> OrderedRows:
+        """Add the columns of a table with one row per series. Only the hot series' rows of it are broadcast."""
+        return self._map(
+            lambda rows: rows.join(per_series, list(self.keys)),
+            lambda rows: rows.join(F.broadcast(self.hot.hot_rows(per_series)), list(self.keys)),
+        )
+
     def running_sums(self, amounts: Mapping[str, Column]) -> OrderedRows:
         """For each amount add ``<name>``, its sum up to and including the row, and ``<name>_total``."""
         return self._map(lambda rows: self._sum_whole(rows, amounts), lambda rows: self._sum_split(rows, amounts))
@@ -124,7 +132,7 @@ def in_order(
     else:
         keys, whole, long_series = (_ONLY_SERIES,), None, rows.withColumn(_ONLY_SERIES, F.lit(True))
     split = None if long_series is None else _in_blocks(long_series, keys, order_by, position, neighbours)
-    return OrderedRows(tuple(keys), position, whole, split)
+    return OrderedRows(tuple(keys), position, whole, split, hot)
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count: int = 1) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ratecast.functions.decisions import RISE_THRESHOLD
+from ratecast.functions.numbers import double_array
 from ratecast.operators.metrics import CONFUSION, with_quality
 from ratecast.operators.ordering import Neighbours, OrderedRows, in_order
-from ratecast.operators.skew import HotKeys
+from ratecast.operators.skew import HotKeys, find_hot_keys
 
-# With these, an estimated area is off by at most 1 / points + 2 / accuracy = 0.0024.
-SKETCH_POINTS = 500
+# With these, an estimated area is off by at most 2 / points + 2 / accuracy = 0.0024.
+SKETCH_POINTS = 1000
 SKETCH_ACCURACY = 5000
 
 
@@ -26,6 +27,9 @@ def rank_scores(scored: DataFrame, keys: Sequence[str], hot: HotKeys | None = No
     ``positives`` and ``negatives`` count the outcomes at the score; ``true_positives`` and
     ``false_positives`` count those at or above it.
     """
+    if keys and hot is None:
+        hot = find_hot_keys(scored, keys)
+        scored = hot.colocate(scored)
     return _rank_weighted(scored.withColumn("weight", F.lit(1)), keys, hot)
 
 
@@ -62,11 +66,13 @@ def estimate_roc_auc(scored: DataFrame, hot: HotKeys) -> DataFrame:
     keys = hot.keys
     points = hot.other_rows(scored).select(*keys, "outcome", "score", F.lit(1).alias("weight"))
     if hot:
-        midpoints = F.expr(f"array({', '.join(f'{(i + 0.5) / SKETCH_POINTS}D' for i in range(SKETCH_POINTS))})")
+        midpoints = double_array((i + 0.5) / SKETCH_POINTS for i in range(SKETCH_POINTS))
         sketches = hot.hot_rows(scored).groupBy(*keys, "outcome").agg(
             F.count("*").alias("size"), F.percentile_approx("score", midpoints, SKETCH_ACCURACY).alias("scores")
         )
-        weight = F.expr(f"(i + 1) * size div {SKETCH_POINTS} - i * size div {SKETCH_POINTS} AS weight")
+        # A point stands for the rows whose ranks are nearest to it, so the weights add up to the exact size.
+        before, through = (f"({k} * size + {SKETCH_POINTS // 2}) div {SKETCH_POINTS}" for k in ("i", "(i + 1)"))
+        weight = F.expr(f"{through} - {before} AS weight")
         quantiles = sketches.select("*", F.posexplode("scores").alias("i", "score"))
         points = points.unionByName(quantiles.select(*keys, "outcome", "score", weight))
     summary = summarise(_rank_weighted(points, keys, HotKeys(keys)), keys)

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.operators.columns import join_on_keys
 from ratecast.session import parallelism
 
 # A key with at most this many rows is never split: one task sorts it faster than a second shuffle would.
@@ -30,13 +29,21 @@ class HotKeys:
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
+    leading_values: tuple[object, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     @property
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hashes) if self else F.lit(False)
+        if not self:
+            return F.lit(False)
+        matches = F.xxhash64(*self.keys).isin(*self.hashes)
+        if not all(isinstance(value, int) for value in self.leading_values):
+            return matches
+        # Unlike a hash, a plain list of ids reaches the scan, which can then skip files and row groups.
+        leading = F.col(self.keys[0])
+        return leading.isNotNull() & leading.isin(*self.leading_values) & matches
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.is_hot)
@@ -49,26 +56,27 @@ class HotKeys:
         return rows if self else rows.repartition(*self.keys)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` to a table with one row per key, without gathering a hot key in one task.
+        """Join ``rows`` to a table with one row per non-null key, without gathering a hot key in one task.
 
         Only the hot keys' part of ``per_key`` is broadcast, which is one row for each of them.
         """
-        joined = join_on_keys(self.other_rows(rows), per_key, self.keys, how)
+        joined = self.other_rows(rows).join(per_key, list(self.keys), how)
         if not self:
             return joined
         hot_part = F.broadcast(self.hot_rows(per_key))
-        return joined.unionByName(join_on_keys(self.hot_rows(rows), hot_part, self.keys, how))
+        return joined.unionByName(self.hot_rows(rows).join(hot_part, list(self.keys), how))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that would fill more than half of an average shuffle partition on their own.
+    """The keys that would overfill an average shuffle partition on their own.
 
-    There cannot be more of them than twice the number of partitions, whatever the size of the table. The
-    search reads only the key columns and counts them before it shuffles.
+    There are fewer of them than partitions, whatever the size of the table. The search reads only the key
+    columns and counts them before it shuffles.
     """
     spark = rows.sparkSession
-    shares = 2 * parallelism(spark)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.count("*").alias("size"))
-    largest = sizes.where(F.col("size") > min_hot_rows(spark)).orderBy(F.desc("size")).limit(shares).collect()
-    share = rows.count() / shares if largest else 0
-    return HotKeys(tuple(keys), tuple(key.hash for key in largest if key.size > share))
+    partitions = parallelism(spark)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > min_hot_rows(spark))
+    largest = sizes.select("_size", F.xxhash64(*keys), keys[0]).orderBy(F.desc("_size")).take(partitions)
+    average = rows.count() / partitions if largest else 0
+    hot = {key_hash: leading for size, key_hash, leading in largest if size > average}
+    return HotKeys(tuple(keys), tuple(hot), tuple(hot.values()))

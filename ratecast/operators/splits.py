@@ -1,7 +1,7 @@
 """Time-ordered splits. Nothing is random: a row's side follows from its place and the length of its series.
 
-All of them read ``feature_pos`` and ``feature_count``, as made by ``features.feature_rows`` per series or
-by ``on_one_timeline`` across series.
+All of them read ``feature_pos`` and ``feature_count``, as made by ``features.numbered_feature_rows`` per
+series or by ``on_one_timeline`` across series.
 """
 
 from __future__ import annotations
@@ -66,12 +66,27 @@ def expanding_folds(features: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 
 def on_one_timeline(features: DataFrame, spec: FeatureSpec = QUOTES) -> DataFrame:
-    """Renumber the feature rows of all series together, so that a split cuts them at one point in time.
+    """Number the feature rows of all series together, so that a split cuts them at one point in time.
 
     Series that move together would otherwise leak one's test period into another's training rows.
     """
     # The range sort reads its input twice, first to sample it.
     rows = pin(features.drop("feature_pos", "feature_count"))
-    order_by = tuple(dict.fromkeys((*spec.order_by, "pos", *spec.keys)))
-    numbered = in_order(rows, (), order_by, "feature_pos").to_frame()
+    numbered = in_order(rows, (), _timeline(spec), "feature_pos").to_frame()
     return numbered.withColumn("feature_count", F.lit(rows.count()).cast("bigint"))
+
+
+def tested_in_global_fold(features: DataFrame, spec: FeatureSpec = QUOTES, folds: int = FOLDS) -> Column:
+    """``tested_in_fold`` for all series on one timeline.
+
+    Only the ordering columns are sorted, to find the row at which each fold starts. The wide feature rows
+    are then placed by comparison with those few.
+    """
+    place, fold = F.struct(*_timeline(spec)), tested_in_fold(folds)
+    timeline = on_one_timeline(features.select(*_timeline(spec)), spec)
+    starts = pin(timeline.agg(F.array(*(F.min(F.when(fold == k, place)) for k in range(folds))))).scalar()
+    return sum((place >= starts[k]).cast("int") for k in range(folds)) - 1
+
+
+def _timeline(spec: FeatureSpec) -> tuple[str, ...]:
+    return tuple(dict.fromkeys((*spec.order_by, "pos", *spec.keys)))

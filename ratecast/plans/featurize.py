@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ratecast.operators.features import feature_rows
+from ratecast.operators.features import feature_rows, numbered_feature_rows
 from ratecast.operators.splits import chronological_split
 from ratecast.sources.tables import write_table
 from ratecast.spec import QUOTES, FeatureSpec
@@ -22,5 +22,5 @@ def write_features(series: DataFrame, output: str, spec: FeatureSpec = QUOTES) -
 
 def write_split(series: DataFrame, output: str, spec: FeatureSpec = QUOTES) -> DataFrame:
     """Write the feature rows partitioned by ``split``, so that a reader of one side never scans the other."""
-    split = chronological_split(feature_rows(series, spec))
+    split = chronological_split(numbered_feature_rows(series, spec))
     return write_table(split.select(*table_columns(spec), "feature_pos", "split"), output, ["split"])

@@ -48,14 +48,11 @@ def refresh_features(quotes: DataFrame, output: str) -> KeyedTable:
     table, current = feature_table(quotes.sparkSession, output), merge_quotes(quotes, output)
     if table.exists():
         starts = increments.earliest_change(quotes).drop("added")
-        revisited = increments.rows_to_revisit(_join_per_series(current.read(), starts))
+        hot = find_hot_keys(current.stored_keys(), QUOTES.keys)
+        revisited = increments.rows_to_revisit(hot.join(current.read(), starts))
         marks = quotes.select(*QUOTE_KEY, F.lit(True).alias("changed")).distinct()
         rows = increments.features_near_changes(pin(revisited.join(marks, list(QUOTE_KEY), "left")))
     else:
         rows = with_features(current.read()).to_frame()
     table.upsert(rows.select(*FEATURE_COLUMNS), delete_where=~is_complete(QUOTES))
     return table
-
-
-def _join_per_series(rows: DataFrame, per_series: DataFrame) -> DataFrame:
-    return find_hot_keys(rows, QUOTES.keys).join(rows, per_series)

@@ -88,19 +88,19 @@ def global_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tail_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation set: the newest fifth of each series' feature rows."""
-    tail = splits.tail_holdout(features.feature_rows(_quotes(spark, data_dir)))
+    tail = splits.tail_holdout(features.numbered_feature_rows(_quotes(spark, data_dir)))
     return tail.select("series_id", "pos", "quoted_at", *QUOTES.columns, QUOTES.label)
 
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role of every feature row in five cross-validation folds whose training set grows with time."""
-    folds = splits.expanding_folds(features.feature_rows(_quotes(spark, data_dir)))
+    folds = splits.expanding_folds(features.numbered_feature_rows(_quotes(spark, data_dir)))
     return folds.select("series_id", "pos", "fold_no", "feature_pos", "role")
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance of each series' training and test rows."""
-    split = splits.chronological_split(features.feature_rows(_quotes(spark, data_dir)))
+    split = splits.chronological_split(features.numbered_feature_rows(_quotes(spark, data_dir)))
     return metrics.class_distribution(split, ["series_id", "split"], QUOTES.label)
 
 

@@ -26,6 +26,10 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Narrow rows fan out into dozens of features, so even a small shuffle is worth dividing between cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams and iterative fits run the same stages again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratecast.errors import RatecastError
-from ratecast.operators.ordering import last_rows
 from ratecast.sources import folders
+from ratecast.sources.tables import parquet_writer
 
 MAX_PARTS = 8
 
@@ -40,16 +40,13 @@ class KeyedTable:
         applied = self._state().get("batch_id")
         return applied is not None and applied >= batch_id
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``restrict``, a filter on the keys, is applied before the parts are reconciled."""
-        state = self._state()
-        if not state:
-            raise RatecastError(f"nothing has been written to {self.path} yet")
-        base, *changes = (restrict(self._read_part(state, part)) for part in state["parts"])
-        if changes:
-            latest = self._latest(changes)
-            base = base.join(latest, self.keys, "left_anti").unionByName(latest.where(~F.col(_DELETED)))
-        return base.select(*StructType.fromJson(state["schema"]).names).drop(_DELETED)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._latest(self._parts()).where(~F.col(_DELETED)).drop(_DELETED)
+
+    def stored_keys(self) -> DataFrame:
+        """The keys of all parts, superseded ones included: a cheap stand-in for those of the current rows."""
+        return reduce(DataFrame.union, self._parts()).select(*self.keys)
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None, batch_id: int | None = None) -> None:
         """Insert or replace ``rows`` by key, except that the keys of those that meet ``delete_where`` are removed."""
@@ -72,7 +69,7 @@ class KeyedTable:
         if 2 * sum(sizes) >= base_size:
             parts = [self._write_part(self.read().withColumn(_DELETED, F.lit(False)))]
         else:
-            parts = [base, self._write_part(self._latest([self._read_part(state, part) for part in changes]))]
+            parts = [base, self._write_part(self._latest(self._parts()[1:]))]
         self._commit(state | {"parts": parts})
 
     def unused_folders(self) -> list[str]:
@@ -80,11 +77,13 @@ class KeyedTable:
         stored = folders.child_names(self.spark, f"{self.path}/parts")
         return [self._part_path(part) for part in sorted(set(stored) - set(self._state().get("parts", ())))]
 
-    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
-        if len(changes) == 1:
-            return changes[0]
-        stacked = reduce(DataFrame.unionByName, (rows.withColumn("_part", F.lit(no)) for no, rows in enumerate(changes)))
-        return last_rows(stacked, self.keys, ["_part"]).drop("_part", "recency")
+    def _latest(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """The rows of each part whose key no later part has."""
+        latest, later_keys = parts[-1], parts[-1].select(*self.keys)
+        for part in reversed(parts[:-1]):
+            latest = latest.unionByName(part.join(later_keys, self.keys, "left_anti"))
+            later_keys = later_keys.union(part.select(*self.keys))
+        return latest
 
     def _state(self) -> dict:
         last = self._journal.last_number()
@@ -93,12 +92,16 @@ class KeyedTable:
     def _commit(self, state: dict) -> None:
         self._journal.write(self._journal.next_number(), state)
 
-    def _read_part(self, state: dict, part: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(self._part_path(part))
+    def _parts(self) -> list[DataFrame]:
+        state = self._state()
+        if not state:
+            raise RatecastError(f"nothing has been written to {self.path} yet")
+        reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
+        return [reader.parquet(self._part_path(part)) for part in state["parts"]]
 
     def _write_part(self, rows: DataFrame) -> str:
         part = uuid.uuid4().hex
-        rows.write.parquet(self._part_path(part))
+        parquet_writer(rows).parquet(self._part_path(part))
         return part
 
     def _part_path(self, part: str) -> str:

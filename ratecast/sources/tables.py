@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from ratecast.operators.columns import require_columns
@@ -58,15 +58,21 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return rows
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that stores doubles plainly. Rates and means seldom repeat, and a dictionary triples their read time."""
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": "false" for name in doubles})
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path``, and return it as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    parquet_writer(rows).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return _stored(rows, path)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions that ``rows`` has, and return the whole table."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer = parquet_writer(rows).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return _stored(rows, path)
 
@@ -75,7 +81,7 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose keys the table does not hold yet, and return the whole table."""
     if folders.exists(rows.sparkSession, path):
         rows = rows.join(_stored(rows, path), list(keys), "left_anti").select(*rows.columns)
-    rows.write.parquet(path, mode="append")
+    parquet_writer(rows).parquet(path, mode="append")
     return _stored(rows, path)
 
 

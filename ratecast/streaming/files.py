@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratecast.operators import cleaning
-from ratecast.operators.cleaning import LINE_ORDER, PROCESSED_COLUMNS, SERIES
-from ratecast.operators.skew import find_hot_keys
+from ratecast.operators.cleaning import SERIES
 from ratecast.plans import preprocess
 from ratecast.session import pin, run_together
 from ratecast.sources.keyed_table import KeyedTable
@@ -33,9 +32,7 @@ def start_cleaning(files: DataFrame, output: str, trigger: Trigger = None) -> St
         if table.has_batch(batch_id):
             return
         checked = append_batch(cleaning.check_files(batch), f"{output}/lines", batch_id)
-        counts = preprocess.data_lines(checked).groupBy(*SERIES, "file_path").agg(
-            F.count("*").alias("lines_read"), F.count_if(F.col("reason").isNull()).alias("lines_kept")
-        )
+        counts = cleaning.count_chunks(preprocess.data_lines(checked))
         run_together(spark, [
             lambda: append_batch(counts, f"{output}/ledger", batch_id),
             lambda: append_batch(preprocess.rejected_files(checked), f"{output}/rejected_files", batch_id),
@@ -50,16 +47,8 @@ def start_cleaning(files: DataFrame, output: str, trigger: Trigger = None) -> St
 
 def _renumbered(lines: DataFrame, ledger: DataFrame, batch_id: int) -> DataFrame:
     """The processed rows of this batch's files and of the earlier arrivals that they displace."""
-    first_paths = ledger.where(F.col("batch") == batch_id).groupBy(*SERIES).agg(F.min("file_path").alias("first_path"))
-    is_settled = F.col("file_path") < F.col("first_path")
-    starts = pin(find_hot_keys(ledger, SERIES).join(ledger, first_paths).groupBy(*SERIES, "first_path").agg(
-        F.sum(F.when(is_settled, F.col("lines_read")).otherwise(0)).alias("first_src_pos"),
-        F.sum(F.when(is_settled, F.col("lines_kept")).otherwise(0)).alias("first_pos"),
-        F.min(F.when(~is_settled, F.col("batch"))).alias("oldest_batch"),
-    ))
-    (oldest_batch,) = starts.agg(F.coalesce(F.min("oldest_batch"), F.lit(batch_id))).first()
-    recent = lines.where(F.col("batch") >= oldest_batch)
-    hot = find_hot_keys(recent, SERIES)
-    numbered = cleaning.number_survivors(hot.join(recent, starts).where(~is_settled), LINE_ORDER, hot)
-    placed = numbered.withColumns({name: F.col(name) + F.col(f"first_{name}") for name in ("src_pos", "pos")})
-    return cleaning.with_synthetic_calendar(placed).select(*PROCESSED_COLUMNS, "extra_columns")
+    is_new = F.col("batch") == batch_id
+    chunks = cleaning.order_chunks(ledger).running_sums({"new_so_far": is_new.cast("int")})
+    displaced = pin(chunks.where(F.col("new_so_far") > 0).to_frame())
+    (oldest_batch,) = displaced.agg(F.coalesce(F.min("batch"), F.lit(batch_id))).first()
+    return cleaning.clean_lines(lines.where(F.col("batch") >= oldest_batch), displaced)

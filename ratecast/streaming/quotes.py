@@ -96,10 +96,8 @@ def _revised_features(new: DataFrame, old: DataFrame, touched: DataFrame) -> Dat
         history = history.unionByName(find_hot_keys(old, SERIES).join(old, overdue))
     rows = pin(increments.rows_to_revisit(history).unionByName(new))
 
-    # These rows are the end of their series, so their positions are counted back from its size.
-    hot = find_hot_keys(rows, SERIES)
-    revised = with_features(rows, hot=hot).renumber("place", "revisited").to_frame()
-    revised = hot.join(revised, touched.select(*SERIES, "size"))
-    skipped = F.col("size") - F.col("revisited")
-    has_its_history = (skipped == 0) | (F.col("place") >= QUOTES.history)
-    return revised.where(has_its_history).withColumn("pos", skipped + F.col("place")).select(*table_columns(QUOTES))
+    # These rows are the end of their series, so its size tells how many were skipped before them.
+    skips = rows.groupBy(*SERIES).count().join(touched, SERIES).selectExpr(*SERIES, "size - count AS skipped")
+    revised = with_features(rows).join(skips).to_frame()
+    has_its_history = (F.col("skipped") == 0) | (F.col("pos") >= QUOTES.history)
+    return revised.where(has_its_history).withColumn("pos", F.expr("skipped + pos")).select(*table_columns(QUOTES))

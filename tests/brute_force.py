@@ -1,186 +1,186 @@
-"""Slow\u2028and\u2028obvious\u2028versions,\u2028in\u2028plain\u2028Python,\u2028of\u2028the\u2028results\u2028that\u2028SQL\u2028cannot\u2028state."""
-
-import\u2028csv
-import\u2028datetime\u2028as\u2028dt
-import\u2028json
-import\u2028math
-import\u2028re
-from\u2028collections\u2028import\u2028Counter
-
-import\u2028numpy\u2028as\u2028np
-
-from\u2028ratecast.functions.numbers\u2028import\u2028MISSING_MARKERS
-from\u2028ratecast.spec\u2028import\u2028QUOTES,\u2028RATE_COLUMNS,\u2028RATES
-
-
-def\u2028number(text):
-\u2028\u2028\u2028\u2028if\u2028re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?",\u2028text.strip("\u2028"))\u2028and\u2028math.isfinite(float(text)):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028float(text)
-\u2028\u2028\u2028\u2028return\u2028None
-
-
-def\u2028encoding(content):
-\u2028\u2028\u2028\u2028for\u2028name\u2028in\u2028("ascii",\u2028"utf-8",\u2028"windows-1251",\u2028"latin1"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028try:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028content.decode(name)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028except\u2028UnicodeDecodeError:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028continue
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028"utf-8-sig"\u2028if\u2028name\u2028==\u2028"utf-8"\u2028and\u2028content.startswith(b"\xef\xbb\xbf")\u2028else\u2028name
-
+"""Slow and obvious versions, in plain Python, of the results that SQL cannot state."""
+
+import csv
+import datetime as dt
+import json
+import math
+import re
+from collections import Counter
+
+import numpy as np
+
+from ratecast.functions.numbers import MISSING_MARKERS
+from ratecast.spec import QUOTES, RATE_COLUMNS, RATES
+
+
+def number(text):
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text.strip(" ")) and math.isfinite(float(text)):
+        return float(text)
+    return None
+
+
+def encoding(content):
+    for name in ("ascii", "utf-8", "windows-1251", "latin1"):
+        try:
+            content.decode(name)
+        except UnicodeDecodeError:
+            continue
+        return "utf-8-sig" if name == "utf-8" and content.startswith(b"\xef\xbb\xbf") else name
+
 
-def\u2028header_and_lines(content):
-\u2028\u2028\u2028\u2028lines\u2028=\u2028[line\u2028for\u2028line\u2028in\u2028re.split(r"\r\n|\r|\n",\u2028content.decode(encoding(content)))\u2028if\u2028line.strip("\u2028")]
-\u2028\u2028\u2028\u2028header,\u2028*data\u2028=\u2028list(csv.reader(lines,\u2028delimiter=";"))\u2028or\u2028[[]]
-\u2028\u2028\u2028\u2028return\u2028header,\u2028[fitted(fields,\u2028len(header))\u2028for\u2028fields\u2028in\u2028data]
+def header_and_lines(content):
+    lines = [line for line in re.split(r"\r\n|\r|\n", content.decode(encoding(content))) if line.strip(" ")]
+    header, *data = list(csv.reader(lines, delimiter=";")) or [[]]
+    return header, [fitted(fields, len(header)) for fields in data]
 
-
-def\u2028fitted(fields,\u2028width):
-\u2028\u2028\u2028\u2028return\u2028[None\u2028if\u2028field\u2028in\u2028MISSING_MARKERS\u2028else\u2028field\u2028for\u2028field\u2028in\u2028(fields\u2028+\u2028[None]\u2028*\u2028width)[:width]]
-
-
-def\u2028layout(header):
-\u2028\u2028\u2028\u2028"""The\u2028layout's\u2028name,\u2028the\u2028places\u2028of\u2028the\u2028three\u2028rates,\u2028and\u2028the\u2028number\u2028of\u2028columns."""
-\u2028\u2028\u2028\u2028if\u2028len(header)\u2028==\u20281\u2028and\u2028header[0].count(";")\u2028>=\u20282:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028"packed",\u2028[0,\u20281,\u20282],\u2028header[0].count(";")\u2028+\u20281
-\u2028\u2028\u2028\u2028if\u2028set(RATES)\u2028<=\u2028set(header):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028"named",\u2028[header.index(rate)\u2028for\u2028rate\u2028in\u2028RATES],\u2028len(header)
-\u2028\u2028\u2028\u2028return\u2028("positional",\u2028[0,\u20281,\u20282],\u2028len(header))\u2028if\u2028len(header)\u2028>=\u20283\u2028else\u2028("rejected",\u2028[None]\u2028*\u20283,\u2028len(header))
-
-
-def\u2028processed_files(files):
-\u2028\u2028\u2028\u2028read,\u2028kept,\u2028rows\u2028=\u2028Counter(),\u2028Counter(),\u2028[]
-\u2028\u2028\u2028\u2028for\u2028file\u2028in\u2028sorted(files,\u2028key=lambda\u2028file:\u2028file["file_path"]):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028header,\u2028lines\u2028=\u2028header_and_lines(file["file_bytes"])
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028kind,\u2028places,\u2028_\u2028=\u2028layout(header)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028series_id\u2028=\u2028file["series_id"]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028fields\u2028in\u2028lines\u2028if\u2028kind\u2028!=\u2028"rejected"\u2028else\u2028[]:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028kind\u2028==\u2028"packed":
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028fields\u2028=\u2028fitted((fields[0]\u2028or\u2028"").split(";"),\u20283)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rates\u2028=\u2028[None]\u2028if\u2028None\u2028in\u2028fields\u2028else\u2028[number(fields[place].replace(",",\u2028"."))\u2028for\u2028place\u2028in\u2028places]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028None\u2028not\u2028in\u2028rates:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028date\u2028=\u2028dt.date(2020,\u20281,\u20281)\u2028+\u2028dt.timedelta(kept[series_id])
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028buckets\u2028=\u2028["Night"]\u2028*\u20287\u2028+\u2028["Morning"]\u2028*\u20286\u2028+\u2028["Afternoon"]\u2028*\u20286\u2028+\u2028["Evening"]\u2028*\u20285
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rows.append({
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"series_id":\u2028series_id,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"pos":\u2028kept[series_id],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"src_pos":\u2028read[series_id],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028**dict(zip(RATE_COLUMNS,\u2028rates,\u2028strict=True)),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"date":\u2028date,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"day_of_week":\u2028date.weekday(),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"is_weekend":\u2028int(date.weekday()\u2028>=\u20285),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"departure_hour_bucket":\u2028buckets[read[series_id]\u2028%\u202824],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028})
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028kept[series_id]\u2028+=\u20281
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028read[series_id]\u2028+=\u20281
-\u2028\u2028\u2028\u2028return\u2028rows
-
-
-def\u2028request_fields(payload):
-\u2028\u2028\u2028\u2028"""The\u2028features\u2028that\u2028a\u2028payload\u2028has\u2028a\u2028key\u2028for,\u2028each\u2028with\u2028its\u2028value\u2028or\u2028None;\u2028None\u2028if\u2028it\u2028is\u2028no\u2028JSON\u2028object."""
-\u2028\u2028\u2028\u2028try:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028body\u2028=\u2028json.loads((payload\u2028or\u2028"").removeprefix("\ufeff"),\u2028parse_int=float)
-\u2028\u2028\u2028\u2028except\u2028ValueError:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028None
-\u2028\u2028\u2028\u2028if\u2028not\u2028isinstance(body,\u2028dict):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028None
-\u2028\u2028\u2028\u2028return\u2028{name:\u2028_field_value(name,\u2028body[name])\u2028for\u2028name\u2028in\u2028QUOTES.names\u2028if\u2028name\u2028in\u2028body}
-
-
-def\u2028_field_value(name,\u2028raw):
-\u2028\u2028\u2028\u2028value\u2028=\u2028number(raw)\u2028if\u2028isinstance(raw,\u2028str)\u2028else\u2028float(raw)\u2028if\u2028isinstance(raw,\u2028bool\u2028|\u2028float)\u2028else\u2028None
-\u2028\u2028\u2028\u2028if\u2028value\u2028is\u2028None\u2028or\u2028not\u2028math.isfinite(value)\u2028or\u2028(name\u2028in\u2028("day_of_week",\u2028"is_weekend")\u2028and\u2028not\u2028value.is_integer()):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028None
-\u2028\u2028\u2028\u2028return\u2028value
-
-
-def\u2028verdict(payload):
-\u2028\u2028\u2028\u2028fields\u2028=\u2028request_fields(payload)
-\u2028\u2028\u2028\u2028absent\u2028=\u2028[]\u2028if\u2028fields\u2028is\u2028None\u2028else\u2028[name\u2028for\u2028name\u2028in\u2028QUOTES.names\u2028if\u2028name\u2028not\u2028in\u2028fields]
-\u2028\u2028\u2028\u2028bad\u2028=\u2028[name\u2028for\u2028name,\u2028value\u2028in\u2028(fields\u2028or\u2028{}).items()\u2028if\u2028value\u2028is\u2028None]
-\u2028\u2028\u2028\u2028status\u2028=\u2028"malformed"\u2028if\u2028fields\u2028is\u2028None\u2028else\u2028"invalid"\u2028if\u2028absent\u2028or\u2028bad\u2028else\u2028"valid"
-\u2028\u2028\u2028\u2028return\u2028{"status":\u2028status,\u2028"absent_fields":\u2028absent,\u2028"bad_fields":\u2028bad}
-
-
-def\u2028scaled(fields,\u2028bundle):
-\u2028\u2028\u2028\u2028values\u2028=\u2028np.array([fields[name]\u2028for\u2028name\u2028in\u2028bundle["feature_names"]])
-\u2028\u2028\u2028\u2028return\u2028(values\u2028-\u2028bundle["scaler_means"])\u2028/\u2028bundle["scaler_scales"]
-
-
-def\u2028answer(payload,\u2028bundle):
-\u2028\u2028\u2028\u2028if\u2028verdict(payload)["status"]\u2028!=\u2028"valid":
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028{"status":\u2028"rejected",\u2028"bundle_id":\u2028None,\u2028"rise_prob":\u2028None,\u2028"prediction":\u2028None,\u2028"confidence":\u2028None}
-\u2028\u2028\u2028\u2028p\u2028=\u2028float(sigmoid(scaled(request_fields(payload),\u2028bundle)\u2028@\u2028bundle["weights"]\u2028+\u2028bundle["intercept"]))
-\u2028\u2028\u2028\u2028direction\u2028=\u2028{"prediction":\u2028"rise"\u2028if\u2028p\u2028>\u20280.5\u2028else\u2028"fall",\u2028"confidence":\u2028max(p,\u20281\u2028-\u2028p)}
-\u2028\u2028\u2028\u2028return\u2028{"status":\u2028"scored",\u2028"bundle_id":\u2028bundle["bundle_id"],\u2028"rise_prob":\u2028p,\u2028**direction}
-
-
-def\u2028sigmoid(margins):
-\u2028\u2028\u2028\u2028return\u2028(1\u2028+\u2028np.tanh(margins\u2028/\u20282))\u2028/\u20282
-
-
-def\u2028area(outcomes,\u2028scores):
-\u2028\u2028\u2028\u2028"""The\u2028ROC\u2028AUC,\u2028by\u2028comparing\u2028every\u2028positive\u2028with\u2028every\u2028negative."""
-\u2028\u2028\u2028\u2028outcomes,\u2028scores\u2028=\u2028np.asarray(outcomes),\u2028np.asarray(scores)
-\u2028\u2028\u2028\u2028signs\u2028=\u2028np.sign(np.subtract.outer(scores[outcomes\u2028==\u20281],\u2028scores[outcomes\u2028==\u20280]))
-\u2028\u2028\u2028\u2028return\u2028float((signs.mean()\u2028+\u20281)\u2028/\u20282)\u2028if\u2028signs.size\u2028else\u2028None
-
-
-class\u2028Logistic:
-\u2028\u2028\u2028\u2028"""The\u2028scaler\u2028and\u2028exact\u2028penalised\u2028logistic\u2028model\u2028of\u2028a\u2028pandas\u2028frame\u2028of\u2028feature\u2028rows.
-
-\u2028\u2028\u2028\u2028It\u2028is\u2028found\u2028by\u2028repeatedly\u2028minimising\u2028a\u2028fixed\u2028quadratic\u2028upper\u2028bound,\u2028which\u2028is\u2028slow\u2028but\u2028cannot\u2028go\u2028wrong.
-\u2028\u2028\u2028\u2028"""
-
-\u2028\u2028\u2028\u2028def\u2028__init__(self,\u2028rows,\u2028c=0.1,\u2028scaler_rows=None):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028values\u2028=\u2028(rows\u2028if\u2028scaler_rows\u2028is\u2028None\u2028else\u2028scaler_rows)[list(QUOTES.columns)].to_numpy(float)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.means,\u2028self.c\u2028=\u2028values.mean(axis=0),\u2028c
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.scales\u2028=\u2028np.where(values.std(axis=0)\u2028<=\u20281e-10\u2028*\u2028abs(self.means),\u20281,\u2028values.std(axis=0))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.x,\u2028self.y\u2028=\u2028self.design(rows),\u2028rows[QUOTES.label].to_numpy()
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028penalty\u2028=\u2028np.diag([1.0]\u2028*\u2028len(self.means)\u2028+\u2028[0.0])
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028inverse_bound\u2028=\u2028np.linalg.inv(penalty\u2028+\u2028c\u2028/\u20284\u2028*\u2028self.x.T\u2028@\u2028self.x)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.coefficients\u2028=\u2028np.zeros(len(penalty))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028_\u2028in\u2028range(5000):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028step\u2028=\u2028inverse_bound\u2028@\u2028(penalty\u2028@\u2028self.coefficients\u2028+\u2028c\u2028*\u2028(sigmoid(self.x\u2028@\u2028self.coefficients)\u2028-\u2028self.y)\u2028@\u2028self.x)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028self.coefficients\u2028-=\u2028step
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028abs(step).max()\u2028<\u20281e-10:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028break
-
-\u2028\u2028\u2028\u2028def\u2028design(self,\u2028rows):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028np.column_stack([(rows[list(QUOTES.columns)].to_numpy(float)\u2028-\u2028self.means)\u2028/\u2028self.scales,\u2028np.ones(len(rows))])
-
-\u2028\u2028\u2028\u2028def\u2028predict(self,\u2028rows):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028sigmoid(self.design(rows)\u2028@\u2028self.coefficients)
-
-\u2028\u2028\u2028\u2028def\u2028objective(self,\u2028coefficients):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028margins\u2028=\u2028self.x\u2028@\u2028coefficients
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028coefficients[:-1]\u2028@\u2028coefficients[:-1]\u2028/\u20282\u2028+\u2028self.c\u2028*\u2028(np.logaddexp(0,\u2028margins)\u2028-\u2028self.y\u2028*\u2028margins).sum()
-
-
-def\u2028forest_probabilities(train,\u2028test,\u2028trees=100,\u2028seed=0):
-\u2028\u2028\u2028\u2028"""The\u2028test\u2028rows'\u2028rise\u2028probabilities\u2028under\u2028a\u2028forest\u2028that\u2028tries\u2028every\u2028possible\u2028split\u2028point."""
-\u2028\u2028\u2028\u2028rng\u2028=\u2028np.random.default_rng(seed)
-\u2028\u2028\u2028\u2028x,\u2028y,\u2028unseen\u2028=\u2028train[list(QUOTES.columns)].to_numpy(),\u2028train[QUOTES.label].to_numpy(),\u2028test[list(QUOTES.columns)].to_numpy()
-\u2028\u2028\u2028\u2028totals\u2028=\u2028np.zeros(len(unseen))
-
-\u2028\u2028\u2028\u2028def\u2028best_split(rows,\u2028feature):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028order\u2028=\u2028rows[np.argsort(x[rows,\u2028feature])]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028values,\u2028left\u2028=\u2028x[order,\u2028feature],\u2028np.arange(1,\u2028len(rows))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028right,\u2028left_rises\u2028=\u2028len(rows)\u2028-\u2028left,\u2028np.cumsum(y[order])[:-1]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028right_rises\u2028=\u2028y[rows].sum()\u2028-\u2028left_rises
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028gini\u2028=\u2028left_rises\u2028*\u2028(1\u2028-\u2028left_rises\u2028/\u2028left)\u2028+\u2028right_rises\u2028*\u2028(1\u2028-\u2028right_rises\u2028/\u2028right)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028gini[(values[1:]\u2028==\u2028values[:-1])\u2028|\u2028(left\u2028<\u202810)\u2028|\u2028(right\u2028<\u202810)]\u2028=\u2028np.inf
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028cut\u2028=\u2028gini.argmin()
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028gini[cut],\u2028feature,\u2028(values[cut]\u2028+\u2028values[cut\u2028+\u20281])\u2028/\u20282
-
-\u2028\u2028\u2028\u2028def\u2028grow(rows,\u2028tested,\u2028depth):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028features\u2028=\u2028rng.choice(x.shape[1],\u20285,\u2028replace=False)\u2028if\u2028depth\u2028<\u20285\u2028else\u2028[]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028gini,\u2028feature,\u2028threshold\u2028=\u2028min((best_split(rows,\u2028f)\u2028for\u2028f\u2028in\u2028features),\u2028default=(np.inf,\u2028None,\u2028None))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028gini\u2028==\u2028np.inf:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028totals[tested]\u2028+=\u2028y[rows].mean()
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028side\u2028in\u2028(np.less_equal,\u2028np.greater):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028grow(rows[side(x[rows,\u2028feature],\u2028threshold)],\u2028tested[side(unseen[tested,\u2028feature],\u2028threshold)],\u2028depth\u2028+\u20281)
-
-\u2028\u2028\u2028\u2028for\u2028_\u2028in\u2028range(trees):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028grow(rng.integers(len(x),\u2028size=len(x)),\u2028np.arange(len(unseen)),\u20280)
-\u2028\u2028\u2028\u2028return\u2028totals\u2028/\u2028trees
+
+def fitted(fields, width):
+    return [None if field in MISSING_MARKERS else field for field in (fields + [None] * width)[:width]]
+
+
+def layout(header):
+    """The layout's name, the places of the three rates, and the number of columns."""
+    if len(header) == 1 and header[0].count(";") >= 2:
+        return "packed", [0, 1, 2], header[0].count(";") + 1
+    if set(RATES) <= set(header):
+        return "named", [header.index(rate) for rate in RATES], len(header)
+    return ("positional", [0, 1, 2], len(header)) if len(header) >= 3 else ("rejected", [None] * 3, len(header))
+
+
+def processed_files(files):
+    read, kept, rows = Counter(), Counter(), []
+    for file in sorted(files, key=lambda file: file["file_path"]):
+        header, lines = header_and_lines(file["file_bytes"])
+        kind, places, _ = layout(header)
+        series_id = file["series_id"]
+        for fields in lines if kind != "rejected" else []:
+            if kind == "packed":
+                fields = fitted((fields[0] or "").split(";"), 3)
+            rates = [None] if None in fields else [number(fields[place].replace(",", ".")) for place in places]
+            if None not in rates:
+                date = dt.date(2020, 1, 1) + dt.timedelta(kept[series_id])
+                buckets = ["Night"] * 7 + ["Morning"] * 6 + ["Afternoon"] * 6 + ["Evening"] * 5
+                rows.append({
+                    "series_id": series_id,
+                    "pos": kept[series_id],
+                    "src_pos": read[series_id],
+                    **dict(zip(RATE_COLUMNS, rates, strict=True)),
+                    "date": date,
+                    "day_of_week": date.weekday(),
+                    "is_weekend": int(date.weekday() >= 5),
+                    "departure_hour_bucket": buckets[read[series_id] % 24],
+                })
+                kept[series_id] += 1
+            read[series_id] += 1
+    return rows
+
+
+def request_fields(payload):
+    """The features that a payload has a key for, each with its value or None; None if it is no JSON object."""
+    try:
+        body = json.loads((payload or "").removeprefix("\ufeff"), parse_int=float)
+    except ValueError:
+        return None
+    if not isinstance(body, dict):
+        return None
+    return {name: _field_value(name, body[name]) for name in QUOTES.names if name in body}
+
+
+def _field_value(name, raw):
+    value = number(raw) if isinstance(raw, str) else float(raw) if isinstance(raw, bool | float) else None
+    if value is None or not math.isfinite(value) or (name in ("day_of_week", "is_weekend") and not value.is_integer()):
+        return None
+    return value
+
+
+def verdict(payload):
+    fields = request_fields(payload)
+    absent = [] if fields is None else [name for name in QUOTES.names if name not in fields]
+    bad = [name for name, value in (fields or {}).items() if value is None]
+    status = "malformed" if fields is None else "invalid" if absent or bad else "valid"
+    return {"status": status, "absent_fields": absent, "bad_fields": bad}
+
+
+def scaled(fields, bundle):
+    values = np.array([fields[name] for name in bundle["feature_names"]])
+    return (values - bundle["scaler_means"]) / bundle["scaler_scales"]
+
+
+def answer(payload, bundle):
+    if verdict(payload)["status"] != "valid":
+        return {"status": "rejected", "bundle_id": None, "rise_prob": None, "prediction": None, "confidence": None}
+    p = float(sigmoid(scaled(request_fields(payload), bundle) @ bundle["weights"] + bundle["intercept"]))
+    direction = {"prediction": "rise" if p > 0.5 else "fall", "confidence": max(p, 1 - p)}
+    return {"status": "scored", "bundle_id": bundle["bundle_id"], "rise_prob": p, **direction}
+
+
+def sigmoid(margins):
+    return (1 + np.tanh(margins / 2)) / 2
+
+
+def area(outcomes, scores):
+    """The ROC AUC, by comparing every positive with every negative."""
+    outcomes, scores = np.asarray(outcomes), np.asarray(scores)
+    signs = np.sign(np.subtract.outer(scores[outcomes == 1], scores[outcomes == 0]))
+    return float((signs.mean() + 1) / 2) if signs.size else None
+
+
+class Logistic:
+    """The scaler and exact penalised logistic model of a pandas frame of feature rows.
+
+    It is found by repeatedly minimising a fixed quadratic upper bound, which is slow but cannot go wrong.
+    """
+
+    def __init__(self, rows, c=0.1, scaler_rows=None):
+        values = (rows if scaler_rows is None else scaler_rows)[list(QUOTES.columns)].to_numpy(float)
+        self.means, self.c = values.mean(axis=0), c
+        self.scales = np.where(values.std(axis=0) <= 1e-10 * abs(self.means), 1, values.std(axis=0))
+        self.x, self.y = self.design(rows), rows[QUOTES.label].to_numpy()
+        penalty = np.diag([1.0] * len(self.means) + [0.0])
+        inverse_bound = np.linalg.inv(penalty + c / 4 * self.x.T @ self.x)
+        self.coefficients = np.zeros(len(penalty))
+        step = np.inf
+        while np.abs(step).max() > 1e-10:
+            errors = sigmoid(self.x @ self.coefficients) - self.y
+            step = inverse_bound @ (penalty @ self.coefficients + c * errors @ self.x)
+            self.coefficients -= step
+
+    def design(self, rows):
+        return np.column_stack([(rows[list(QUOTES.columns)].to_numpy(float) - self.means) / self.scales, np.ones(len(rows))])
+
+    def predict(self, rows):
+        return sigmoid(self.design(rows) @ self.coefficients)
+
+    def objective(self, coefficients):
+        margins = self.x @ coefficients
+        return coefficients[:-1] @ coefficients[:-1] / 2 + self.c * (np.logaddexp(0, margins) - self.y * margins).sum()
+
+
+def forest_probabilities(train, test, trees=100, seed=0):
+    """The test rows' rise probabilities under a forest that tries every possible split point."""
+    rng = np.random.default_rng(seed)
+    x, y, unseen = train[list(QUOTES.columns)].to_numpy(), train[QUOTES.label].to_numpy(), test[list(QUOTES.columns)].to_numpy()
+    totals = np.zeros(len(unseen))
+
+    def best_split(rows, feature):
+        order = rows[np.argsort(x[rows, feature])]
+        values, left = x[order, feature], np.arange(1, len(rows))
+        right, left_rises = len(rows) - left, np.cumsum(y[order])[:-1]
+        right_rises = y[rows].sum() - left_rises
+        gini = left_rises * (1 - left_rises / left) + right_rises * (1 - right_rises / right)
+        gini[(values[1:] == values[:-1]) | (left < 10) | (right < 10)] = np.inf
+        cut = gini.argmin()
+        return gini[cut], feature, (values[cut] + values[cut + 1]) / 2
+
+    def grow(rows, tested, depth):
+        features = rng.choice(x.shape[1], 5, replace=False) if depth < 5 else []
+        gini, feature, threshold = min((best_split(rows, f) for f in features), default=(np.inf, None, None))
+        if gini == np.inf:
+            totals[tested] += y[rows].mean()
+            return
+        for side in (np.less_equal, np.greater):
+            grow(rows[side(x[rows, feature], threshold)], tested[side(unseen[tested, feature], threshold)], depth + 1)
+
+    for _ in range(trees):
+        grow(rng.integers(len(x), size=len(x)), np.arange(len(unseen)), 0)
+    return totals / trees

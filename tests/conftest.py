@@ -1,46 +1,46 @@
-import\u2028os
+import os
 
-import\u2028pytest
+import pytest
 
-from\u2028ratecast\u2028import\u2028build_session
-from\u2028ratecast.operators.skew\u2028import\u2028MIN_HOT_ROWS
-from\u2028tests\u2028import\u2028odd_tables
-from\u2028tests.support\u2028import\u2028setting
+from ratecast import build_session
+from ratecast.operators.skew import MIN_HOT_ROWS
+from tests import odd_tables
+from tests.support import setting
 
 
 @pytest.fixture(scope="session")
-def\u2028spark():
-\u2028\u2028\u2028\u2028session\u2028=\u2028build_session("local[*]",\u2028{"spark.sql.shuffle.partitions":\u2028"8",\u2028"spark.driver.memory":\u2028"6g"})
-\u2028\u2028\u2028\u2028session.sparkContext.setLogLevel("ERROR")
-\u2028\u2028\u2028\u2028yield\u2028session
-\u2028\u2028\u2028\u2028session.stop()
+def spark():
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
-def\u2028sample_dir():
-\u2028\u2028\u2028\u2028return\u2028os.path.join(os.environ["TEST_DATA_DIR"],\u2028"sf0.01")
+def sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def\u2028tiny_dir():
-\u2028\u2028\u2028\u2028return\u2028os.path.join(os.environ["TEST_DATA_DIR"],\u2028"sf0.001")
+def tiny_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def\u2028odd_dir(spark,\u2028tmp_path_factory):
-\u2028\u2028\u2028\u2028return\u2028odd_tables.write_all(tmp_path_factory.mktemp("odd"))
+def odd_dir(spark, tmp_path_factory):
+    return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture
-def\u2028split_hot_keys(spark):
-\u2028\u2028\u2028\u2028"""Send\u2028even\u2028the\u2028small\u2028tables\u2028of\u2028a\u2028test\u2028down\u2028the\u2028path\u2028for\u2028keys\u2028that\u2028are\u2028too\u2028large\u2028for\u2028one\u2028task."""
-\u2028\u2028\u2028\u2028with\u2028setting(spark,\u2028MIN_HOT_ROWS,\u2028"0"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028yield
-
-
-@pytest.fixture(params=["sample",\u2028"odd"])
-def\u2028data_dir(request):
-\u2028\u2028\u2028\u2028"""The\u2028sample\u2028tables\u2028as\u2028they\u2028are,\u2028and\u2028the\u2028odd\u2028ones\u2028with\u2028their\u2028hot\u2028keys\u2028split."""
-\u2028\u2028\u2028\u2028if\u2028request.param\u2028==\u2028"odd":
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028request.getfixturevalue("split_hot_keys")
-\u2028\u2028\u2028\u2028return\u2028request.getfixturevalue(f"{request.param}_dir")
+def split_hot_keys(spark):
+    """Send even the small tables of a test down the path for keys that are too large for one task."""
+    with setting(spark, MIN_HOT_ROWS, "0"):
+        yield
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request):
+    """The sample tables as they are, and the odd ones with their hot keys split."""
+    if request.param == "odd":
+        request.getfixturevalue("split_hot_keys")
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -1,209 +1,209 @@
-"""Small\u2028standard\u2028tables\u2028full\u2028of\u2028edge\u2028cases.\u2028All\u2028of\u2028it,\u2028the\u2028corrupted\u2028text\u2028included,\u2028is\u2028made\u2028up\u2028for\u2028the\u2028tests."""
+"""Small standard tables full of edge cases. All of it, the corrupted text included, is made up for the tests."""
 
-import\u2028datetime\u2028as\u2028dt
-import\u2028itertools
-import\u2028json
-import\u2028math
-import\u2028random
+import datetime as dt
+import itertools
+import json
+import math
+import random
 
-from\u2028ratecast.spec\u2028import\u2028QUOTES
-from\u2028tests.support\u2028import\u2028write_rows
+from ratecast.spec import QUOTES
+from tests.support import write_rows
 
-START\u2028=\u2028dt.datetime(2024,\u20283,\u20281)
-NAN,\u2028INF\u2028=\u2028math.nan,\u2028math.inf
+START = dt.datetime(2024, 3, 1)
+NAN, INF = math.nan, math.inf
 
-RATE_TEXTS\u2028=\u2028[
-\u2028\u2028\u2028\u2028"71,5",\u2028"\u202871.5",\u2028"+71,5\u2028",\u2028"7,15E+01",\u2028"-0",\u2028",5",\u2028"5,",\u2028"1e-999",\u2028"1e999",\u2028"1.071,5",\u2028"1\u2028071,5",\u2028"71,5d",\u2028"71f",
-\u2028\u2028\u2028\u2028"0x1p3",\u2028"inf",\u2028"Infinity",\u2028"٧١",\u2028"71\n",\u2028"\t71",\u2028"71 ",\u2028",",\u2028"-",\u2028"\u2028",\u2028"1e",\u2028"1_0",\u2028"USD_RUB",\u2028"\u2028NA",\u2028"Na",
-\u2028\u2028\u2028\u2028None,\u2028"",\u2028"NA",\u2028"#N/A\u2028N/A",\u2028"nan",\u2028"None",
+RATE_TEXTS = [
+    "71,5", " 71.5", "+71,5 ", "7,15E+01", "-0", ",5", "5,", "1e-999", "1e999", "1.071,5", "1 071,5", "71,5d", "71f",
+    "0x1p3", "inf", "Infinity", "٧١", "71\n", "\t71", "71\u00a0", ",", "-", " ", "1e", "1_0", "USD_RUB", " NA", "Na",
+    None, "", "NA", "#N/A N/A", "nan", "None",
 ]
-DATE_TEXTS\u2028=\u2028[
-\u2028\u2028\u2028\u2028"2024-02-29",\u2028"2023-02-29",\u2028"\u20282024-01-05\u2028",\u2028"2024-01-05\u202800:00:00",\u2028"2024-01-05\u202800:00:01",\u2028"2024-1-5",\u2028"05.01.2024",
-\u2028\u2028\u2028\u2028"0000-01-01",\u2028"0001-01-01",\u2028"1582-10-10",\u2028"1500-02-29",\u2028"9999-12-31",\u2028"2024-13-01",\u2028"2024-01-05\n",\u2028None,\u2028"NULL",
+DATE_TEXTS = [
+    "2024-02-29", "2023-02-29", " 2024-01-05 ", "2024-01-05 00:00:00", "2024-01-05 00:00:01", "2024-1-5", "05.01.2024",
+    "0000-01-01", "0001-01-01", "1582-10-10", "1500-02-29", "9999-12-31", "2024-13-01", "2024-01-05\n", None, "NULL",
 ]
-REMARKS\u2028=\u2028[
-\u2028\u2028\u2028\u2028'say\u2028"hi",\u2028twice',\u2028"back\\slash\\",\u2028'\\"',\u2028"two\nlines",\u2028"crlf\r\nline",\u2028"lone\rreturn",\u2028"\r",\u2028"\n",\u2028"\u2028\u2028padded\u2028\u2028",\u2028"\u2028",
-\u2028\u2028\u2028\u2028'"',\u2028'""',\u2028'"quoted"',\u2028"#hash",\u2028"закрытие",\u2028"tab\t",\u2028"nul\x00byte",\u2028"\ufeffmark",\u2028"x"\u2028*\u202825_000,\u2028None,\u2028"n/a",
+REMARKS = [
+    'say "hi", twice', "back\\slash\\", '\\"', "two\nlines", "crlf\r\nline", "lone\rreturn", "\r", "\n", "  padded  ", " ",
+    '"', '""', '"quoted"', "#hash", "закрытие", "tab\t", "nul\x00byte", "\ufeffmark", "x" * 25_000, None, "n/a",
 ]
 
 
-def\u2028quotes(seed=1):
-\u2028\u2028\u2028\u2028"""Series\u2028of\u2028many\u2028lengths,\u2028among\u2028them\u2028a\u2028long\u2028one\u2028and\u2028one\u2028that\u2028is\u2028mostly\u2028copies\u2028of\u2028a\u2028single\u2028quote."""
-\u2028\u2028\u2028\u2028rng,\u2028ids,\u2028rows\u2028=\u2028random.Random(seed),\u2028itertools.count(1),\u2028[]
-\u2028\u2028\u2028\u2028for\u2028series_id,\u2028length\u2028in\u2028enumerate([400,\u202890,\u202860,\u202840,\u202814,\u202813,\u202812,\u20289,\u20288,\u20287,\u20282,\u20281,\u202830,\u202830],\u2028start=-1):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rates\u2028=\u2028[70.0,\u202880.0,\u202890.0]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028step\u2028in\u2028range(length):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rates\u2028=\u2028[round(rate\u2028+\u2028rng.choice([0,\u20281,\u20281,\u20281])\u2028*\u2028rng.gauss(0,\u20280.5),\u20284)\u2028for\u2028rate\u2028in\u2028rates]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028seen\u2028=\u2028[rng.choice([None,\u2028NAN,\u2028INF,\u2028-INF])\u2028if\u2028length\u2028>\u202830\u2028and\u2028rng.random()\u2028<\u20280.01\u2028else\u2028r\u2028for\u2028r\u2028in\u2028rates]
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028seen\u2028=\u2028{11:\u2028[0.1,\u20280.2,\u20280.3],\u202812:\u2028[rates[0],\u2028None,\u2028rates[2]]}.get(series_id,\u2028seen)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028at\u2028=\u2028START\u2028+\u2028dt.timedelta(hours=step\u2028*\u20284000\u2028//\u2028length)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028received\u2028=\u2028at\u2028+\u2028dt.timedelta(days=rng.choice([0]\u2028*\u202812\u2028+\u2028[3,\u2028200]))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rows\u2028+=\u2028[(next(ids),\u2028series_id,\u2028at,\u2028*seen,\u2028received)]\u2028*\u2028(2\u2028if\u2028length\u2028>\u202830\u2028and\u2028rng.random()\u2028<\u20280.05\u2028else\u20281)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028length\u2028>\u202830\u2028and\u2028rng.random()\u2028<\u20280.05:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028corrected\u2028=\u2028rng.choice([None,\u2028rates[0]\u2028+\u20281,\u2028rates[0]\u2028-\u20281])
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rows.append((next(ids),\u2028series_id,\u2028at,\u2028corrected,\u2028*rates[1:],\u2028received\u2028+\u2028dt.timedelta(rng.choice([0,\u2028150]))))
-\u2028\u2028\u2028\u2028rows\u2028+=\u2028[next(row\u2028for\u2028row\u2028in\u2028rows\u2028if\u2028row[1]\u2028==\u20281\u2028and\u2028row[2]\u2028>\u2028START\u2028+\u2028dt.timedelta(days=50))]\u2028*\u2028350
-\u2028\u2028\u2028\u2028rng.shuffle(rows)
-\u2028\u2028\u2028\u2028return\u2028rows
-
-
-def\u2028raw_rates(seed=2):
-\u2028\u2028\u2028\u2028rng,\u2028rows\u2028=\u2028random.Random(seed),\u2028[]
-
-\u2028\u2028\u2028\u2028def\u2028add(series_id,\u2028usd="70,1",\u2028eur="80,2",\u2028gbp="90,3",\u2028date="2024-01-09",\u2028remark="close"):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rows.extend([(len(rows)\u2028*\u20283\u2028-\u202850,\u2028series_id,\u2028usd,\u2028eur,\u2028gbp,\u2028date,\u2028remark)]\u2028*\u2028rng.choice([1,\u20281,\u20281,\u20282]))
-
-\u2028\u2028\u2028\u2028for\u2028text\u2028in\u2028RATE_TEXTS:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028add(1,\u2028usd=text)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028add(rng.choice([1,\u20282]),\u2028gbp=text,\u2028eur=rng.choice(RATE_TEXTS))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028add(1)
-\u2028\u2028\u2028\u2028for\u2028text\u2028in\u2028DATE_TEXTS:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028add(3,\u2028date=text)
-\u2028\u2028\u2028\u2028for\u2028text\u2028in\u2028REMARKS:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028add(4,\u2028remark=text)
-\u2028\u2028\u2028\u2028add(5,\u2028remark=None)
-\u2028\u2028\u2028\u2028add(6,\u2028usd="x")
-\u2028\u2028\u2028\u2028add(6,\u2028gbp="y")
-\u2028\u2028\u2028\u2028add(7)
-\u2028\u2028\u2028\u2028rows\u2028+=\u2028[rows[-1]]\u2028*\u202890
-\u2028\u2028\u2028\u2028rng.shuffle(rows)
-\u2028\u2028\u2028\u2028return\u2028rows
-
-
-def\u2028rate_files(seed=3):
-\u2028\u2028\u2028\u2028rng\u2028=\u2028random.Random(seed)
-\u2028\u2028\u2028\u2028header\u2028=\u2028b"USD_RUB;EUR_RUB;GBP_RUB"
-\u2028\u2028\u2028\u2028contents\u2028=\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028b"",\u2028b"\r\n\u2028\u2028\n",\u2028header,\u2028b"\xef\xbb\xbf",\u2028b"\xef\xbb\xbf\u2028\u2028\n"\u2028+\u2028header\u2028+\u2028b"\n1;2;3",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028b"\xef\xbb\xbf\xef\xbb\xbf"\u2028+\u2028header\u2028+\u2028b"\n1;2;3",\u2028b"\xef\xbb\xbfGBP_RUB;EUR_RUB;USD_RUB\n1;2;3\xff\n4;5;6",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028header\u2028+\u2028b"\r1;2;3\r\r\u20284\u2028;5;6;7\r8;9\r\t\r"\u2028+\u2028header\u2028+\u2028b"\r;;\rNA;1;2\r1;2;3\x0b\r",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028b'"GBP_RUB";"USD_RUB";"EUR_RUB";"a;""b"""\n"1,5";2;"3";"x;y"\n1;2;3;""\n1;2;3;""""\n1;2;3;"NA"\n"1;2";3;4;5',
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028b'"a;b;c;d"\n"1;2;3;4"\n"1;2;3"\n"1;2"\n"1;2;3;NA"\n1;2;3\n"4;5;6";7\n""\n"x;2;3"',\u2028b'"a;b"\n"1;2"',
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028b"date;USD_RUB;EUR_RUB;GBP_RUB;USD_RUB\nd;1;2;3;4\n;1;2;3;4\nd;1;2;3;oops\nd;1;2;3",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028b"usd_rub;EUR_RUB\u2028;GBP_RUB;\n1;2;3;4\n1;2;3;",\u2028b";;\n1;2;3",\u2028b"USD_RUB;EUR_RUB\n1;2",\u2028b"a\tb\tc\n1\t2\t3",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"Доллар;Евро;Фунт;Ёж\u2028№1\n1;2;3;ЂЃ‚ѓ…\n".encode("windows-1251"),\u2028b"D\xf3lar;Euro;Libra;\x98\n1;2;3;\x85\xa3\n",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"USD_RUB;EUR_RUB;GBP_RUB;И\n1;2;3;a b\u0085c\U0001f4b1\n".encode(),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028b"a\xc0\x80b\n\xed\xa0\x80\n\xf4\x90\x80\x80\n\xe2\x82\n\u2028\xff\u2028\n\xef\xbf\xbd\xe2\xe2\x82\xac",
-\u2028\u2028\u2028\u2028]
-\u2028\u2028\u2028\u2028pieces\u2028=\u2028[b"\x80",\u2028b"\xbf",\u2028b"\xc2",\u2028b"\xe0",\u2028b"\xa0",\u2028b"\xed",\u2028b"\xf0",\u2028b"\x90",\u2028b"\xf4",\u2028b"\x98",\u2028b"\n",\u2028b"\u2028",\u2028b";",\u2028b"1"]
-\u2028\u2028\u2028\u2028contents\u2028+=\u2028[b"".join(rng.choices(pieces,\u2028k=rng.randint(1,\u202812)))\u2028for\u2028_\u2028in\u2028range(150)]
-\u2028\u2028\u2028\u2028for\u2028_\u2028in\u2028range(8):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028lines\u2028=\u2028(";".join(f"{rng.uniform(60,\u202899):.3f}".replace(".",\u2028",")\u2028for\u2028_\u2028in\u2028range(3))\u2028for\u2028_\u2028in\u2028range(30))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028contents.append(header\u2028+\u2028b"\n"\u2028+\u2028"\n".join(lines).encode())
-\u2028\u2028\u2028\u2028rng.shuffle(contents)
-\u2028\u2028\u2028\u2028return\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(f"{rng.choice(['a',\u2028'Z',\u2028'я',\u2028'～',\u2028'\U0001f4b1'])}{no}.csv",\u2028rng.choice([1,\u20281,\u20281,\u20282,\u20283,\u202810\u2028+\u2028no]),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028START\u2028+\u2028dt.timedelta(rng.randint(0,\u202830)),\u2028content)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028no,\u2028content\u2028in\u2028enumerate(contents)
-\u2028\u2028\u2028\u2028]
-
-
-def\u2028request_body(rng,\u2028**replaced):
-\u2028\u2028\u2028\u2028"""A\u2028valid\u2028request,\u2028with\u2028some\u2028values\u2028replaced\u2028by\u2028raw\u2028JSON\u2028text,\u2028or\u2028left\u2028out\u2028where\u2028that\u2028is\u2028None."""
-\u2028\u2028\u2028\u2028values\u2028=\u2028{name:\u2028f"{rng.uniform(60,\u202899):.4f}"\u2028for\u2028name\u2028in\u2028QUOTES.names}\u2028|\u2028{"day_of_week":\u2028"2",\u2028"is_weekend":\u2028"0"}
-\u2028\u2028\u2028\u2028return\u2028"{"\u2028+\u2028",\u2028".join(f'"{name}":\u2028{text}'\u2028for\u2028name,\u2028text\u2028in\u2028(values\u2028|\u2028replaced).items()\u2028if\u2028text\u2028is\u2028not\u2028None)\u2028+\u2028"}"
-
-
-def\u2028score_requests(seed=4):
-\u2028\u2028\u2028\u2028rng\u2028=\u2028random.Random(seed)
-\u2028\u2028\u2028\u2028values\u2028=\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"true",\u2028"false",\u2028'"true"',\u2028'"tru\\u0065"',\u2028"null",\u2028"NaN",\u2028"Infinity",\u2028"-Infinity",\u2028"+Infinity",\u2028"-NaN",\u2028"INF",\u2028"+INF",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"nan",\u2028"True",\u2028"1true",\u2028"truefalse",\u2028"1e999",\u2028"1e30",\u2028"-3e29",\u2028"1E-400",\u2028"-0",\u2028"2.0",\u2028"2.5",\u2028'"2.0"',\u2028'"\u20287\u2028"',\u2028'"\\t7"',
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028'"\\u0037"',\u2028'"7,5"',\u2028'"7d"',\u2028'"NaN"',\u2028'""',\u2028'"+.5"',\u2028"+1",\u2028"01",\u2028"1.",\u2028".5",\u2028"[1]",\u2028'{"v":\u20281}',\u2028"1"\u2028*\u202840,\u2028"9"\u2028*\u2028400,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028'"\\x"',\u2028'"a\nb"',\u2028"[1,]",\u2028"[NaN,\u2028true]",\u2028None,
-\u2028\u2028\u2028\u2028]
-\u2028\u2028\u2028\u2028payloads\u2028=\u2028[request_body(rng,\u2028**{name:\u2028text})\u2028for\u2028text\u2028in\u2028values\u2028for\u2028name\u2028in\u2028("EUR_RUB_MA_5",\u2028"is_weekend",\u2028"other")]
-\u2028\u2028\u2028\u2028body\u2028=\u2028request_body(rng)
-\u2028\u2028\u2028\u2028payloads\u2028+=\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028None,\u2028"",\u2028"\u2028",\u2028"{}",\u2028"null",\u2028"17",\u2028'"text"',\u2028"[]",\u2028f"[{body}]",\u2028body[:-1],\u2028body[:200],\u2028body.replace('"',\u2028"'"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"\ufeff"\u2028+\u2028body,\u2028"\ufeff\ufeff"\u2028+\u2028body,\u2028"\u2028\ufeff"\u2028+\u2028body,\u2028f"\r\n\t\u2028{body}\u2028\n",\u2028body\u2028+\u2028"x",\u2028body\u2028+\u2028body,\u2028body\u2028+\u2028",",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028f"{body},{body}",\u2028body\u2028+\u2028"]}",\u2028body\u2028+\u2028"]}\u2028x",\u2028body\u2028+\u2028'],"x":[1',\u2028'1],"items":['\u2028+\u2028body,\u2028body\u2028+\u2028"\x00",\u2028"\x0c"\u2028+\u2028body,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028body[:-1]\u2028+\u2028",}",\u2028body\u2028+\u2028"\u2028//\u2028note",\u2028body.replace("USD_RUB",\u2028"usd_rub",\u20281),\u2028body.replace("USD_RUB",\u2028"USD\\u005fRUB"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028body[:-1]\u2028+\u2028',\u2028"USD_RUB":\u20281}',\u2028body[:-1]\u2028+\u2028',\u2028"USD_RUB":\u2028null}',\u2028'{"USD_RUB":\u2028[],\u2028'\u2028+\u2028body[1:],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028'{"USD_RUB":\u202890.5,\u2028"EUR_RUB":\u202898.2}',\u2028f'{{"nested":\u2028{body}}}',\u2028json.dumps(json.loads(body),\u2028indent=2),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028request_body(rng,\u2028note=json.dumps('true\u2028\\"\u2028NaN\u2028\\'),\u2028is_weekend="true"),\u2028request_body(rng,\u2028corrupt="1",\u2028items="2"),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028request_body(rng,\u2028note=json.dumps('"true",\u2028'\u2028*\u202810_000),\u2028is_weekend="false"),
-\u2028\u2028\u2028\u2028]
-\u2028\u2028\u2028\u2028payloads\u2028+=\u2028[request_body(rng)\u2028for\u2028_\u2028in\u2028range(20)]
-\u2028\u2028\u2028\u2028rows\u2028=\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(no,\u2028rng.choice([None,\u20281,\u20281,\u20282,\u20283]),\u2028START\u2028+\u2028dt.timedelta(minutes=rng.randint(0,\u20284000)),\u2028payload)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028no,\u2028payload\u2028in\u2028enumerate(payloads)
-\u2028\u2028\u2028\u2028]
-\u2028\u2028\u2028\u2028return\u2028rows\u2028+\u2028rng.sample(rows,\u202830)\u2028+\u2028[rows[-1]]\u2028*\u202860
-
-
-def\u2028model_bundles(seed=5):
-\u2028\u2028\u2028\u2028rng\u2028=\u2028random.Random(seed)
-
-\u2028\u2028\u2028\u2028def\u2028bundle(names=QUOTES.names,\u2028**replaced):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028{
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"model_name":\u2028"LogisticRegression",
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"saved_at":\u2028START,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"feature_names":\u2028list(names),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"scaler_means":\u2028[0.0\u2028if\u2028"change"\u2028in\u2028str(name)\u2028or\u2028"week"\u2028in\u2028str(name)\u2028else\u202880.0\u2028for\u2028name\u2028in\u2028names],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"scaler_scales":\u2028[rng.uniform(5,\u202810)\u2028for\u2028_\u2028in\u2028names],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"weights":\u2028[rng.gauss(0,\u20280.3)\u2028for\u2028_\u2028in\u2028names],
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028"intercept":\u20280.1,
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028}\u2028|\u2028replaced
-
-\u2028\u2028\u2028\u2028pair\u2028=\u2028("USD_RUB",\u2028"is_weekend")
-\u2028\u2028\u2028\u2028rows\u2028=\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028bundle(),\u2028bundle(pair),\u2028bundle(pair,\u2028weights=[0.0,\u20280.0],\u2028intercept=0.0),\u2028bundle(pair,\u2028scaler_scales=[-2.0,\u20281.0]),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028bundle([*reversed(QUOTES.names),\u2028"USD_RUB"]),\u2028bundle(weights=None),\u2028bundle(intercept=None,\u2028scaler_means=None),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028bundle(scaler_scales=None),\u2028bundle(feature_names=None),\u2028bundle(()),\u2028bundle(pair,\u2028weights=[1.0]),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028bundle(("usd_rub",\u2028"USD_RUB",\u2028"usd_rub")),\u2028bundle(("USD_RUB",\u2028None)),\u2028bundle(pair,\u2028weights=[NAN,\u20281.0]),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028bundle(pair,\u2028scaler_means=[None,\u20281.0]),\u2028bundle(pair,\u2028scaler_scales=[-0.0,\u20281.0]),\u2028bundle(intercept=INF),
-\u2028\u2028\u2028\u2028]
-\u2028\u2028\u2028\u2028return\u2028[{"bundle_id":\u202810\u2028+\u2028no,\u2028**row}\u2028for\u2028no,\u2028row\u2028in\u2028enumerate(rows)]
-
-
-def\u2028model_runs():
-\u2028\u2028\u2028\u2028return\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(run_id,\u2028run_id\u2028//\u20283,\u2028run_id\u2028%\u20282,\u2028"RandomForest",\u2028START,\u2028None\u2028if\u2028run_id\u2028==\u20284\u2028else\u2028100,\u2028None)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028run_id\u2028in\u2028range(15)
-\u2028\u2028\u2028\u2028]
-
-
-def\u2028logged_scores(seed=6):
-\u2028\u2028\u2028\u2028rng,\u2028rows\u2028=\u2028random.Random(seed),\u2028[]
-
-\u2028\u2028\u2028\u2028def\u2028add(run_id,\u2028fold_no,\u2028outcome,\u2028score,\u2028copies=1):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rows.extend([(len(rows),\u2028run_id,\u2028fold_no,\u20281,\u2028START\u2028+\u2028dt.timedelta(rng.randint(0,\u202890)),\u2028outcome,\u2028score)]\u2028*\u2028copies)
-
-\u2028\u2028\u2028\u2028for\u2028_\u2028in\u2028range(600):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028outcome\u2028=\u2028rng.randint(0,\u20281)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028add(0,\u2028None,\u2028outcome,\u20280.5\u2028+\u2028(rng.random()\u2028+\u2028outcome\u2028/\u20284)\u2028*\u20281e-9,\u2028rng.choice([1,\u20281,\u20282]))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028add(1,\u2028rng.choice([None,\u2028None,\u20280,\u20281]),\u2028outcome,\u2028rng.choice([0.0,\u2028-0.0,\u20280.15,\u20280.35,\u20280.5,\u20280.55,\u20281.0]))
-\u2028\u2028\u2028\u2028for\u2028run_id,\u2028fold_no\u2028in\u2028itertools.product((2,\u20283,\u202899),\u2028(None,\u2028-1,\u20280,\u20287)):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028_\u2028in\u2028range(15):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028add(run_id,\u2028fold_no,\u2028rng.choice([0,\u20280,\u20281,\u20281,\u2028None,\u2028-1]),\u2028rng.choice([rng.random()]\u2028*\u20288\u2028+\u2028[None,\u2028NAN,\u20281.5,\u2028-1.0]))
-\u2028\u2028\u2028\u2028for\u2028run_id,\u2028fold_no\u2028in\u2028itertools.product((6,\u20287,\u20288),\u2028(None,\u20280)):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028outcome,\u2028score\u2028in\u2028[(0,\u20280.2),\u2028(1,\u20280.4),\u2028(0,\u20280.6),\u2028(1,\u20280.8)]:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028add(run_id,\u2028fold_no,\u2028outcome,\u2028score)
-\u2028\u2028\u2028\u2028for\u2028run_id,\u2028fold_no,\u2028outcome,\u2028score\u2028in\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(5,\u2028None,\u20281,\u20280.9),\u2028(5,\u20280,\u20280,\u20280.1),\u2028(5,\u20281,\u20280,\u20280.1),\u2028(5,\u20281,\u20281,\u20280.2),\u2028(9,\u2028None,\u20281,\u20280.1),\u2028(9,\u2028None,\u20280,\u20280.9),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(10,\u20280,\u20281,\u20280.9),\u2028(10,\u20280,\u20280,\u20280.1),\u2028(11,\u2028None,\u2028None,\u20280.5),\u2028(12,\u2028None,\u20280,\u20280.3),\u2028(12,\u2028None,\u20281,\u20280.3),
-\u2028\u2028\u2028\u2028]:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028add(run_id,\u2028fold_no,\u2028outcome,\u2028score)
-\u2028\u2028\u2028\u2028add(3,\u2028None,\u20281,\u20280.7,\u2028copies=700)
-\u2028\u2028\u2028\u2028rng.shuffle(rows)
-\u2028\u2028\u2028\u2028return\u2028rows
-
-
-def\u2028events(seed=7):
-\u2028\u2028\u2028\u2028rng\u2028=\u2028random.Random(seed)
-\u2028\u2028\u2028\u2028return\u2028[
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028(rng.randint(0,\u20283),\u2028rng.choice([None,\u2028*(START\u2028+\u2028dt.timedelta(day)\u2028for\u2028day\u2028in\u2028range(20))]),
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028rng.choice([None,\u20281,\u20281,\u20281,\u20281,\u20282,\u2028rng.randint(3,\u20288)]),\u2028rng.choice([None,\u2028NAN,\u2028-INF,\u2028*[rng.random()]\u2028*\u202860]))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028_\u2028in\u2028range(600)
-\u2028\u2028\u2028\u2028]
-
-
-def\u2028write_all(folder):
-\u2028\u2028\u2028\u2028tables\u2028=\u2028{"rate_history":\u2028quotes()}\u2028|\u2028{
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028build.__name__:\u2028build()
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028build\u2028in\u2028(raw_rates,\u2028rate_files,\u2028score_requests,\u2028model_bundles,\u2028model_runs,\u2028logged_scores,\u2028events)
-\u2028\u2028\u2028\u2028}
-\u2028\u2028\u2028\u2028for\u2028name,\u2028rows\u2028in\u2028tables.items():
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028write_rows(folder,\u2028name,\u2028rows,\u2028files=4)
-\u2028\u2028\u2028\u2028return\u2028str(folder)
+def quotes(seed=1):
+    """Series of many lengths, among them a long one and one that is mostly copies of a single quote."""
+    rng, ids, rows = random.Random(seed), itertools.count(1), []
+    for series_id, length in enumerate([400, 90, 60, 40, 14, 13, 12, 9, 8, 7, 2, 1, 30, 30], start=-1):
+        rates = [70.0, 80.0, 90.0]
+        for step in range(length):
+            rates = [round(rate + rng.choice([0, 1, 1, 1]) * rng.gauss(0, 0.5), 4) for rate in rates]
+            seen = [rng.choice([None, NAN, INF, -INF]) if length > 30 and rng.random() < 0.01 else r for r in rates]
+            seen = {11: [0.1, 0.2, 0.3], 12: [rates[0], None, rates[2]]}.get(series_id, seen)
+            at = START + dt.timedelta(hours=step * 4000 // length)
+            received = at + dt.timedelta(days=rng.choice([0] * 12 + [3, 200]))
+            rows += [(next(ids), series_id, at, *seen, received)] * (2 if length > 30 and rng.random() < 0.05 else 1)
+            if length > 30 and rng.random() < 0.05:
+                corrected = rng.choice([None, rates[0] + 1, rates[0] - 1])
+                rows.append((next(ids), series_id, at, corrected, *rates[1:], received + dt.timedelta(rng.choice([0, 150]))))
+    rows += [next(row for row in rows if row[1] == 1 and row[2] > START + dt.timedelta(days=50))] * 350
+    rng.shuffle(rows)
+    return rows
+
+
+def raw_rates(seed=2):
+    rng, rows = random.Random(seed), []
+
+    def add(series_id, usd="70,1", eur="80,2", gbp="90,3", date="2024-01-09", remark="close"):
+        rows.extend([(len(rows) * 3 - 50, series_id, usd, eur, gbp, date, remark)] * rng.choice([1, 1, 1, 2]))
+
+    for text in RATE_TEXTS:
+        add(1, usd=text)
+        add(rng.choice([1, 2]), gbp=text, eur=rng.choice(RATE_TEXTS))
+        add(1)
+    for text in DATE_TEXTS:
+        add(3, date=text)
+    for text in REMARKS:
+        add(4, remark=text)
+    add(5, remark=None)
+    add(6, usd="x")
+    add(6, gbp="y")
+    add(7)
+    rows += [rows[-1]] * 90
+    rng.shuffle(rows)
+    return rows
+
+
+def rate_files(seed=3):
+    rng = random.Random(seed)
+    header = b"USD_RUB;EUR_RUB;GBP_RUB"
+    contents = [
+        b"", b"\r\n  \n", header, b"\xef\xbb\xbf", b"\xef\xbb\xbf  \n" + header + b"\n1;2;3",
+        b"\xef\xbb\xbf\xef\xbb\xbf" + header + b"\n1;2;3", b"\xef\xbb\xbfGBP_RUB;EUR_RUB;USD_RUB\n1;2;3\xff\n4;5;6",
+        header + b"\r1;2;3\r\r 4 ;5;6;7\r8;9\r\t\r" + header + b"\r;;\rNA;1;2\r1;2;3\x0b\r",
+        b'"GBP_RUB";"USD_RUB";"EUR_RUB";"a;""b"""\n"1,5";2;"3";"x;y"\n1;2;3;""\n1;2;3;""""\n1;2;3;"NA"\n"1;2";3;4;5',
+        b'"a;b;c;d"\n"1;2;3;4"\n"1;2;3"\n"1;2"\n"1;2;3;NA"\n1;2;3\n"4;5;6";7\n""\n"x;2;3"', b'"a;b"\n"1;2"',
+        b"date;USD_RUB;EUR_RUB;GBP_RUB;USD_RUB\nd;1;2;3;4\n;1;2;3;4\nd;1;2;3;oops\nd;1;2;3",
+        b"usd_rub;EUR_RUB ;GBP_RUB;\n1;2;3;4\n1;2;3;", b";;\n1;2;3", b"USD_RUB;EUR_RUB\n1;2", b"a\tb\tc\n1\t2\t3",
+        "Доллар;Евро;Фунт;Ёж №1\n1;2;3;ЂЃ‚ѓ…\n".encode("windows-1251"), b"D\xf3lar;Euro;Libra;\x98\n1;2;3;\x85\xa3\n",
+        "USD_RUB;EUR_RUB;GBP_RUB;И\n1;2;3;a\u2028b\u0085c\U0001f4b1\n".encode(),
+        b"a\xc0\x80b\n\xed\xa0\x80\n\xf4\x90\x80\x80\n\xe2\x82\n \xff \n\xef\xbf\xbd\xe2\xe2\x82\xac",
+    ]
+    pieces = [b"\x80", b"\xbf", b"\xc2", b"\xe0", b"\xa0", b"\xed", b"\xf0", b"\x90", b"\xf4", b"\x98", b"\n", b" ", b";", b"1"]
+    contents += [b"".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(150)]
+    for _ in range(8):
+        lines = (";".join(f"{rng.uniform(60, 99):.3f}".replace(".", ",") for _ in range(3)) for _ in range(30))
+        contents.append(header + b"\n" + "\n".join(lines).encode())
+    rng.shuffle(contents)
+    return [
+        (f"{rng.choice(['a', 'Z', 'я', '～', '\U0001f4b1'])}{no}.csv", rng.choice([1, 1, 1, 2, 3, 10 + no]),
+         START + dt.timedelta(rng.randint(0, 30)), content)
+        for no, content in enumerate(contents)
+    ]
+
+
+def request_body(rng, **replaced):
+    """A valid request, with some values replaced by raw JSON text, or left out where that is None."""
+    values = {name: f"{rng.uniform(60, 99):.4f}" for name in QUOTES.names} | {"day_of_week": "2", "is_weekend": "0"}
+    return "{" + ", ".join(f'"{name}": {text}' for name, text in (values | replaced).items() if text is not None) + "}"
+
+
+def score_requests(seed=4):
+    rng = random.Random(seed)
+    values = [
+        "true", "false", '"true"', '"tru\\u0065"', "null", "NaN", "Infinity", "-Infinity", "+Infinity", "-NaN", "INF", "+INF",
+        "nan", "True", "1true", "truefalse", "1e999", "1e30", "-3e29", "1E-400", "-0", "2.0", "2.5", '"2.0"', '" 7 "', '"\\t7"',
+        '"\\u0037"', '"7,5"', '"7d"', '"NaN"', '""', '"+.5"', "+1", "01", "1.", ".5", "[1]", '{"v": 1}', "1" * 40, "9" * 400,
+        '"\\x"', '"a\nb"', "[1,]", "[NaN, true]", None,
+    ]
+    payloads = [request_body(rng, **{name: text}) for text in values for name in ("EUR_RUB_MA_5", "is_weekend", "other")]
+    body = request_body(rng)
+    payloads += [
+        None, "", " ", "{}", "null", "17", '"text"', "[]", f"[{body}]", body[:-1], body[:200], body.replace('"', "'"),
+        "\ufeff" + body, "\ufeff\ufeff" + body, " \ufeff" + body, f"\r\n\t {body} \n", body + "x", body + body, body + ",",
+        f"{body},{body}", body + "]}", body + "]} x", body + '],"x":[1', '1],"items":[' + body, body + "\x00", "\x0c" + body,
+        body[:-1] + ",}", body + " // note", body.replace("USD_RUB", "usd_rub", 1), body.replace("USD_RUB", "USD\\u005fRUB"),
+        body[:-1] + ', "USD_RUB": 1}', body[:-1] + ', "USD_RUB": null}', '{"USD_RUB": [], ' + body[1:],
+        '{"USD_RUB": 90.5, "EUR_RUB": 98.2}', f'{{"nested": {body}}}', json.dumps(json.loads(body), indent=2),
+        request_body(rng, note=json.dumps('true \\" NaN \\'), is_weekend="true"), request_body(rng, corrupt="1", items="2"),
+        request_body(rng, note=json.dumps('"true", ' * 10_000), is_weekend="false"),
+    ]
+    payloads += [request_body(rng) for _ in range(20)]
+    rows = [
+        (no, rng.choice([None, 1, 1, 2, 3]), START + dt.timedelta(minutes=rng.randint(0, 4000)), payload)
+        for no, payload in enumerate(payloads)
+    ]
+    return rows + rng.sample(rows, 30) + [rows[-1]] * 60
+
+
+def model_bundles(seed=5):
+    rng = random.Random(seed)
+
+    def bundle(names=QUOTES.names, **replaced):
+        return {
+            "model_name": "LogisticRegression",
+            "saved_at": START,
+            "feature_names": list(names),
+            "scaler_means": [0.0 if "change" in str(name) or "week" in str(name) else 80.0 for name in names],
+            "scaler_scales": [rng.uniform(5, 10) for _ in names],
+            "weights": [rng.gauss(0, 0.3) for _ in names],
+            "intercept": 0.1,
+        } | replaced
+
+    pair = ("USD_RUB", "is_weekend")
+    rows = [
+        bundle(), bundle(pair), bundle(pair, weights=[0.0, 0.0], intercept=0.0), bundle(pair, scaler_scales=[-2.0, 1.0]),
+        bundle([*reversed(QUOTES.names), "USD_RUB"]), bundle(weights=None), bundle(intercept=None, scaler_means=None),
+        bundle(scaler_scales=None), bundle(feature_names=None), bundle(()), bundle(pair, weights=[1.0]),
+        bundle(("usd_rub", "USD_RUB", "usd_rub")), bundle(("USD_RUB", None)), bundle(pair, weights=[NAN, 1.0]),
+        bundle(pair, scaler_means=[None, 1.0]), bundle(pair, scaler_scales=[-0.0, 1.0]), bundle(intercept=INF),
+    ]
+    return [{"bundle_id": 10 + no, **row} for no, row in enumerate(rows)]
+
+
+def model_runs():
+    return [
+        (run_id, run_id // 3, run_id % 2, "RandomForest", START, None if run_id == 4 else 100, None)
+        for run_id in range(15)
+    ]
+
+
+def logged_scores(seed=6):
+    rng, rows = random.Random(seed), []
+
+    def add(run_id, fold_no, outcome, score, copies=1):
+        rows.extend([(len(rows), run_id, fold_no, 1, START + dt.timedelta(rng.randint(0, 90)), outcome, score)] * copies)
+
+    for _ in range(600):
+        outcome = rng.randint(0, 1)
+        add(0, None, outcome, 0.5 + (rng.random() + outcome / 4) * 1e-9, rng.choice([1, 1, 2]))
+        add(1, rng.choice([None, None, 0, 1]), outcome, rng.choice([0.0, -0.0, 0.15, 0.35, 0.5, 0.55, 1.0]))
+    for run_id, fold_no in itertools.product((2, 3, 99), (None, -1, 0, 7)):
+        for _ in range(15):
+            add(run_id, fold_no, rng.choice([0, 0, 1, 1, None, -1]), rng.choice([rng.random()] * 8 + [None, NAN, 1.5, -1.0]))
+    for run_id, fold_no in itertools.product((6, 7, 8), (None, 0)):
+        for outcome, score in [(0, 0.2), (1, 0.4), (0, 0.6), (1, 0.8)]:
+            add(run_id, fold_no, outcome, score)
+    for run_id, fold_no, outcome, score in [
+        (5, None, 1, 0.9), (5, 0, 0, 0.1), (5, 1, 0, 0.1), (5, 1, 1, 0.2), (9, None, 1, 0.1), (9, None, 0, 0.9),
+        (10, 0, 1, 0.9), (10, 0, 0, 0.1), (11, None, None, 0.5), (12, None, 0, 0.3), (12, None, 1, 0.3),
+    ]:
+        add(run_id, fold_no, outcome, score)
+    add(3, None, 1, 0.7, copies=700)
+    rng.shuffle(rows)
+    return rows
+
+
+def events(seed=7):
+    rng = random.Random(seed)
+    return [
+        (rng.randint(0, 3), rng.choice([None, *(START + dt.timedelta(day) for day in range(20))]),
+         rng.choice([None, 1, 1, 1, 1, 2, rng.randint(3, 8)]), rng.choice([None, NAN, -INF, *[rng.random()] * 60]))
+        for _ in range(600)
+    ]
+
+
+def write_all(folder):
+    tables = {"rate_history": quotes()} | {
+        build.__name__: build()
+        for build in (raw_rates, rate_files, score_requests, model_bundles, model_runs, logged_scores, events)
+    }
+    for name, rows in tables.items():
+        write_rows(folder, name, rows, files=4)
+    return str(folder)

@@ -1,88 +1,88 @@
-"""Reading,\u2028writing\u2028and\u2028comparing\u2028small\u2028tables."""
+"""Reading, writing and comparing small tables."""
 
-import\u2028math
-from\u2028contextlib\u2028import\u2028contextmanager
-from\u2028pathlib\u2028import\u2028Path
+import math
+from contextlib import contextmanager
+from pathlib import Path
 
-import\u2028duckdb
-import\u2028pyarrow\u2028as\u2028pa
-import\u2028pyarrow.parquet\u2028as\u2028pq
-from\u2028pyspark.sql\u2028import\u2028DataFrame
-from\u2028pyspark.sql.pandas.types\u2028import\u2028to_arrow_schema
-from\u2028pyspark.sql.types\u2028import\u2028StructType
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from\u2028ratecast.sources.tables\u2028import\u2028SCHEMAS
+from ratecast.sources.tables import SCHEMAS
 
 
 @contextmanager
-def\u2028setting(spark,\u2028key,\u2028value):
-\u2028\u2028\u2028\u2028before\u2028=\u2028spark.conf.get(key,\u2028None)
-\u2028\u2028\u2028\u2028spark.conf.set(key,\u2028value)
-\u2028\u2028\u2028\u2028try:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028yield
-\u2028\u2028\u2028\u2028finally:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028before\u2028is\u2028None:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028spark.conf.unset(key)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028else:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028spark.conf.set(key,\u2028before)
+def setting(spark, key, value):
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
-def\u2028arrow_table(name,\u2028rows):
-\u2028\u2028\u2028\u2028"""Tuples\u2028or\u2028dictionaries\u2028as\u2028the\u2028standard\u2028table\u2028``name``."""
-\u2028\u2028\u2028\u2028schema\u2028=\u2028to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-\u2028\u2028\u2028\u2028records\u2028=\u2028[row\u2028if\u2028isinstance(row,\u2028dict)\u2028else\u2028dict(zip(schema.names,\u2028row,\u2028strict=True))\u2028for\u2028row\u2028in\u2028rows]
-\u2028\u2028\u2028\u2028return\u2028pa.Table.from_pylist(records,\u2028schema)
+def arrow_table(name, rows):
+    """Tuples or dictionaries as the standard table ``name``."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
-def\u2028frame(spark,\u2028name,\u2028rows):
-\u2028\u2028\u2028\u2028return\u2028spark.createDataFrame(arrow_table(name,\u2028rows),\u2028SCHEMAS[name])
+def frame(spark, name, rows):
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
-def\u2028write_rows(folder,\u2028name,\u2028rows,\u2028files=1):
-\u2028\u2028\u2028\u2028"""Store\u2028rows\u2028as\u2028the\u2028standard\u2028table\u2028``name``,\u2028dealt\u2028out\u2028over\u2028several\u2028files."""
-\u2028\u2028\u2028\u2028table_folder\u2028=\u2028Path(folder,\u2028f"{name}.parquet")
-\u2028\u2028\u2028\u2028table_folder.mkdir(parents=True)
-\u2028\u2028\u2028\u2028for\u2028part\u2028in\u2028range(files):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028pq.write_table(arrow_table(name,\u2028rows[part::files]),\u2028table_folder\u2028/\u2028f"{part}.parquet")
-\u2028\u2028\u2028\u2028return\u2028str(folder)
+def write_rows(folder, name, rows, files=1):
+    """Store rows as the standard table ``name``, dealt out over several files."""
+    table_folder = Path(folder, f"{name}.parquet")
+    table_folder.mkdir(parents=True)
+    for part in range(files):
+        pq.write_table(arrow_table(name, rows[part::files]), table_folder / f"{part}.parquet")
+    return str(folder)
 
 
-def\u2028read_rows(data_dir,\u2028name):
-\u2028\u2028\u2028\u2028return\u2028pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+def read_rows(data_dir, name):
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def\u2028run_sql(sql,\u2028data_dir):
-\u2028\u2028\u2028\u2028with\u2028duckdb.connect()\u2028as\u2028connection:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028name\u2028in\u2028SCHEMAS:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028path\u2028=\u2028Path(data_dir,\u2028f"{name}.parquet")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028path.exists():
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028connection.register("stored",\u2028pq.read_table(path))
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028connection.execute(f"CREATE\u2028TABLE\u2028{name}\u2028AS\u2028SELECT\u2028*\u2028FROM\u2028stored")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028connection.sql(sql).to_arrow_table().to_pylist()
+def run_sql(sql, data_dir):
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            path = Path(data_dir, f"{name}.parquet")
+            if path.exists():
+                connection.register("stored", pq.read_table(path))
+                connection.execute(f"CREATE TABLE {name} AS SELECT * FROM stored")
+        return connection.sql(sql).to_arrow_table().to_pylist()
 
 
-def\u2028collect(rows):
-\u2028\u2028\u2028\u2028return\u2028rows.toArrow().to_pylist()\u2028if\u2028isinstance(rows,\u2028DataFrame)\u2028else\u2028list(rows)
+def collect(rows):
+    return rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else list(rows)
 
 
-def\u2028assert_same_rows(actual,\u2028expected,\u2028tolerance=1e-9):
-\u2028\u2028\u2028\u2028"""The\u2028same\u2028columns\u2028and\u2028the\u2028same\u2028rows\u2028in\u2028any\u2028order,\u2028with\u2028doubles\u2028equal\u2028up\u2028to\u2028``tolerance``."""
-\u2028\u2028\u2028\u2028actual,\u2028expected\u2028=\u2028(sorted(collect(rows),\u2028key=_sort_key)\u2028for\u2028rows\u2028in\u2028(actual,\u2028expected))
-\u2028\u2028\u2028\u2028assert\u2028len(actual)\u2028==\u2028len(expected),\u2028f"{len(actual)}\u2028rows\u2028instead\u2028of\u2028{len(expected)}"
-\u2028\u2028\u2028\u2028for\u2028got,\u2028wanted\u2028in\u2028zip(actual,\u2028expected,\u2028strict=True):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028assert\u2028list(got)\u2028==\u2028list(wanted),\u2028f"columns\u2028{list(got)}\u2028instead\u2028of\u2028{list(wanted)}"
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028differing\u2028=\u2028{name:\u2028(got[name],\u2028wanted[name])\u2028for\u2028name\u2028in\u2028got\u2028if\u2028not\u2028_close(got[name],\u2028wanted[name],\u2028tolerance)}
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028assert\u2028not\u2028differing,\u2028f"{differing}\u2028in\u2028{got}"
+def assert_same_rows(actual, expected, tolerance=1e-9):
+    """The same columns and the same rows in any order, with doubles equal up to ``tolerance``."""
+    actual, expected = (sorted(collect(rows), key=_sort_key) for rows in (actual, expected))
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    for got, wanted in zip(actual, expected, strict=True):
+        assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
+        differing = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name], tolerance)}
+        assert not differing, f"{differing} in {got}"
 
 
-def\u2028_close(got,\u2028wanted,\u2028tolerance):
-\u2028\u2028\u2028\u2028if\u2028isinstance(got,\u2028list)\u2028and\u2028isinstance(wanted,\u2028list):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028len(got)\u2028==\u2028len(wanted)\u2028and\u2028all(_close(a,\u2028b,\u2028tolerance)\u2028for\u2028a,\u2028b\u2028in\u2028zip(got,\u2028wanted,\u2028strict=True))
-\u2028\u2028\u2028\u2028if\u2028isinstance(got,\u2028float)\u2028and\u2028wanted\u2028is\u2028not\u2028None:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028return\u2028math.isclose(got,\u2028wanted,\u2028rel_tol=tolerance,\u2028abs_tol=tolerance)
-\u2028\u2028\u2028\u2028return\u2028got\u2028==\u2028wanted
+def _close(got, wanted, tolerance):
+    if isinstance(got, list) and isinstance(wanted, list):
+        return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
+    if isinstance(got, float) and wanted is not None:
+        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
+    return got == wanted
 
 
-def\u2028_sort_key(row):
-\u2028\u2028\u2028\u2028exact\u2028=\u2028[repr(value)\u2028for\u2028value\u2028in\u2028row.values()\u2028if\u2028not\u2028isinstance(value,\u2028float\u2028|\u2028list)\u2028and\u2028value\u2028is\u2028not\u2028None]
-\u2028\u2028\u2028\u2028return\u2028exact,\u2028[f"{value:.6g}"\u2028for\u2028value\u2028in\u2028row.values()\u2028if\u2028isinstance(value,\u2028float)]
+def _sort_key(row):
+    exact = [repr(value) for value in row.values() if not isinstance(value, float | list) and value is not None]
+    return exact, [f"{value:.6g}" for value in row.values() if isinstance(value, float)]

@@ -1,25 +1,25 @@
-"""Every\u2028query\u2028that\u2028has\u2028a\u2028statement\u2028in\u2028SQL\u2028returns\u2028what\u2028DuckDB\u2028computes\u2028from\u2028it."""
+"""Every query that has a statement in SQL returns what DuckDB computes from it."""
 
-import\u2028importlib
+import importlib
 
-import\u2028pytest
+import pytest
 
-from\u2028tests.support\u2028import\u2028assert_same_rows,\u2028run_sql
+from tests.support import assert_same_rows, run_sql
 
-TOPICS\u2028=\u2028("cleaning",\u2028"profiles",\u2028"features",\u2028"training",\u2028"metrics",\u2028"serving",\u2028"streams")
+TOPICS = ("cleaning", "profiles", "features", "training", "metrics", "serving", "streams")
 
 
-def\u2028queries_with_sql():
-\u2028\u2028\u2028\u2028for\u2028topic\u2028in\u2028TOPICS:
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028queries\u2028=\u2028importlib.import_module(f"ratecast.queries.{topic}")
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028for\u2028name,\u2028sql\u2028in\u2028vars(importlib.import_module(f"ratecast.queries.{topic}_sql")).items():
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028query\u2028=\u2028getattr(queries,\u2028name.lower(),\u2028None)
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028if\u2028name.isupper()\u2028and\u2028not\u2028name.startswith("_")\u2028and\u2028callable(query):
-\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028\u2028yield\u2028pytest.param(query,\u2028sql,\u2028id=query.__name__)
+def queries_with_sql():
+    for topic in TOPICS:
+        queries = importlib.import_module(f"ratecast.queries.{topic}")
+        for name, sql in vars(importlib.import_module(f"ratecast.queries.{topic}_sql")).items():
+            query = getattr(queries, name.lower(), None)
+            if name.isupper() and not name.startswith("_") and callable(query):
+                yield pytest.param(query, sql, id=query.__name__)
 
 
-@pytest.mark.parametrize(("query",\u2028"sql"),\u2028list(queries_with_sql()))
-def\u2028test_query_matches_its_sql(spark,\u2028data_dir,\u2028query,\u2028sql):
-\u2028\u2028\u2028\u2028expected\u2028=\u2028run_sql(sql,\u2028data_dir)
-\u2028\u2028\u2028\u2028assert\u2028expected
-\u2028\u2028\u2028\u2028assert_same_rows(query(spark,\u2028data_dir),\u2028expected)
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+def test_query_matches_its_sql(spark, data_dir, query, sql):
+    expected = run_sql(sql, data_dir)
+    assert expected
+    assert_same_rows(query(spark, data_dir), expected)
