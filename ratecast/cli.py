@@ -84,8 +84,8 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
 def report_runs(spark: SparkSession, args: Namespace) -> None:
     """Extend the experiment table and write a report for every logged run."""
     runs, scores = read_table(spark, args.runs, "model_runs"), read_table(spark, args.scores, "logged_scores")
-    experiments.record_runs(runs, scores, f"{args.output}/experiments")
-    experiments.report_runs(runs, scores, f"{args.output}/reports")
+    experiments.record_runs(runs, scores, args.output)
+    experiments.report_runs(runs, scores, args.output)
 
 
 def merge_quotes(spark: SparkSession, args: Namespace) -> None:

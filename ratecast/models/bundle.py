@@ -37,9 +37,9 @@ class Bundle:
         """Add the probability of a rise. Features bind by name, and nothing is shuffled."""
         require_columns(rows, self.scaler.names, "the table to score")
         if isinstance(self.model, LinearModel):
-            terms = zip(self.model.weights, self.scaler.scaled_sql(), strict=True)
-            margin = f"{self.model.intercept!r}D + ({' + '.join(f'{weight!r}D * {scaled}' for weight, scaled in terms)})"
-            return rows.withColumn(column, sigmoid(F.expr(margin)))
+            parts = zip(self.model.weights, self.scaler.names, self.scaler.means, self.scaler.scales, strict=True)
+            terms = (f"{weight!r}D * (`{name.lower()}` - {mean!r}D) / {scale!r}D" for weight, name, mean, scale in parts)
+            return rows.withColumn(column, sigmoid(F.expr(f"{self.model.intercept!r}D + ({' + '.join(terms)})")))
         model = self.model.copy().setFeaturesCol("_vector").setProbabilityCol("_classes")
         scored = model.setRawPredictionCol("").setPredictionCol("").transform(
             rows.withColumn("_vector", self.scaler.scaled_vector())
@@ -63,9 +63,7 @@ class ModelStore:
         else:
             entry["mllib"] = f"mllib-{uuid.uuid4().hex}"
             PipelineModel([bundle.model]).save(f"{self.path}/{entry['mllib']}")
-        bundle_id = self._journal.next_number()
-        self._journal.write(bundle_id, entry)
-        return bundle_id
+        return self._journal.append(entry)
 
     def latest_id(self) -> int | None:
         return self._journal.last_number()

@@ -1,8 +1,17 @@
-"""A separate scaler and logistic model for every series."""
+"""A separate scaler and logistic model for every series.
+
+A model is a row: the series' keys, ``train_size``, ``scaler_means``, ``scaler_scales``, ``weights`` and
+``intercept``, with the arrays in model order.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -10,30 +19,34 @@ from pyspark.sql.types import StructType
 
 from ratecast.functions.decisions import predicted_class, sigmoid
 from ratecast.models import newton
-from ratecast.models.candidates import CELL, LOGISTIC, Fit, Logistic, fit_all
-from ratecast.models.scaler import feature_moments, scaler_of
-from ratecast.operators.columns import join_on_keys
+from ratecast.models.candidates import CELL, LOGISTIC, Logistic, pack_cells
 from ratecast.operators.features import feature_array
-from ratecast.operators.skew import HotKeys
-from ratecast.session import pin, small_frame
+from ratecast.operators.skew import HotKeys, min_hot_rows
+from ratecast.session import cached, pin
 from ratecast.spec import QUOTES, FeatureSpec
 
-MODEL_SCHEMA = (
-    "train_size bigint, scaler_means array<double>, scaler_scales array<double>,"
-    " weights array<double>, intercept double"
-)
+_FITTED = "train_size bigint, scaler_means array<double>, scaler_scales array<double>, coefficients array<double>"
 
 
 def fit_per_series(
     training_rows: DataFrame, hot: HotKeys, spec: FeatureSpec = QUOTES, candidate: Logistic = LOGISTIC
 ) -> DataFrame:
-    """One row of ``MODEL_SCHEMA``, with its arrays in model order, per series that has both classes.
+    """The model of each series that has both classes.
 
-    An ordinary series is fitted inside the task that holds it. The hot ones are fitted across the
-    cluster, all in the same passes.
+    A series that is counted to be small enough is fitted in the memory of one task. The others, however
+    many there are, are fitted together in a few passes across the cluster.
     """
-    models = _fit_in_tasks(hot.other_rows(training_rows), spec, candidate)
-    return models.unionByName(_fit_across_tasks(hot.hot_rows(training_rows), spec, candidate)) if hot else models
+    sizes = training_rows.groupBy(*spec.keys).count()
+    too_long = sizes.where(F.col("count") > min_hot_rows(training_rows.sparkSession))
+    cells = pin(too_long.select(*spec.keys, F.monotonically_increasing_id().alias(CELL)))
+    if cells.isEmpty():
+        fitted = _fit_in_tasks(training_rows, spec, candidate)
+    else:
+        short, long = hot.join(training_rows, cells, "left_anti"), hot.join(training_rows, cells)
+        fitted = _fit_in_tasks(short, spec, candidate).unionByName(_fit_across_tasks(long, hot, spec, candidate))
+    width = len(spec.names)
+    model = {"weights": F.slice("coefficients", 1, width), "intercept": F.get("coefficients", width)}
+    return fitted.withColumns(model).drop("coefficients")
 
 
 def predict_per_series(rows: DataFrame, models: DataFrame, hot: HotKeys, spec: FeatureSpec = QUOTES) -> DataFrame:
@@ -49,7 +62,7 @@ def predict_per_series(rows: DataFrame, models: DataFrame, hot: HotKeys, spec: F
 
 def _fit_in_tasks(rows: DataFrame, spec: FeatureSpec, candidate: Logistic) -> DataFrame:
     keys, width, c, max_iter = list(spec.keys), len(spec.names), candidate.c, candidate.max_iter
-    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(MODEL_SCHEMA)])
+    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_FITTED)])
     arrow_schema = to_arrow_schema(schema)
 
     def fit_one(series: pa.Table) -> pa.Table:
@@ -60,26 +73,60 @@ def _fit_in_tasks(rows: DataFrame, spec: FeatureSpec, candidate: Logistic) -> Da
         means = values.mean(axis=0)
         scales = newton.scales_of(means, values.std(axis=0))
         design = newton.design_matrix(values, means, scales)
-        search = newton.Search(width, c, max_iter)
-        while not search.done:
-            search.advance(newton.loss_sums(design, labels, search.coefficients))
-        model = (len(labels), means, scales, search.coefficients[:-1], search.coefficients[-1])
+        search = newton.start(width, max_iter)
+        while search.steps_left:
+            search = newton.advance(search, newton.loss_sums(design, labels, search.coefficients), c)
+        model = (len(labels), means, scales, search.coefficients)
         return pa.table([*(series[key][:1] for key in keys), *([part] for part in model)], schema=arrow_schema)
 
     examples = rows.select(*keys, feature_array(spec.names).alias("values"), F.col(spec.label).alias("label"))
     return examples.groupBy(*keys).applyInArrow(fit_one, schema)
 
 
-def _fit_across_tasks(rows: DataFrame, spec: FeatureSpec, candidate: Logistic) -> DataFrame:
-    with_both_classes = rows.groupBy(*spec.keys).agg(F.count_distinct(spec.label).alias("classes")).where("classes = 2")
-    # One row per hot series, which becomes a cell.
-    cells = pin(with_both_classes.select(*spec.keys, F.monotonically_increasing_id().alias(CELL)))
-    examples = join_on_keys(rows, F.broadcast(cells), spec.keys)
-    moments = feature_moments(examples, spec.names, [CELL])
-    scalers = {cell: scaler_of(spec.names, [part]) for (cell,), part in moments.items()}
-    bundles = fit_all(examples, spec.label, [Fit(candidate, frozenset([cell]), s) for cell, s in scalers.items()])
-    fitted = [
-        (cell, b.scaler.train_size, b.scaler.means, b.scaler.scales, b.model.weights, b.model.intercept)
-        for cell, b in zip(scalers, bundles, strict=True)
-    ]
-    return cells.join(small_frame(rows.sparkSession, fitted, f"{CELL} bigint, {MODEL_SCHEMA}"), CELL).drop(CELL)
+def _fit_across_tasks(rows: DataFrame, hot: HotKeys, spec: FeatureSpec, candidate: Logistic) -> DataFrame:
+    """Newton's method with its state in a table: join it to the blocks, add up their sums, take a step."""
+    width, c = len(spec.names) + 1, candidate.c
+    searches = pin(_start_searches(rows, spec, candidate))
+    search_type = searches.schema["search"].dataType
+
+    def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = []
+            for block in batch.to_pylist():
+                matrix = np.frombuffer(block["matrix"]).reshape(-1, width)
+                design = newton.design_matrix(matrix[:, :-1], block["scaler_means"], block["scaler_scales"])
+                sums.append(newton.loss_sums(design, matrix[:, -1], block["search"]["coefficients"]))
+            yield pa.record_batch({CELL: batch[CELL], "sums": sums})
+
+    @F.udf(search_type, useArrow=True)
+    def step(search, sums):
+        return newton.advance(newton.Search(*search), np.array(sums), c) if search.steps_left else search
+
+    total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+    with cached(pack_cells(rows, [*spec.columns, spec.label], spec.keys)) as blocks:
+        while not (running := searches.where("search.steps_left > 0").drop(CELL)).isEmpty():
+            sums = hot.join(blocks, running).mapInArrow(block_sums, f"{CELL} bigint, sums array<double>")
+            evaluated = searches.join(sums.groupBy(CELL).agg(total), CELL, "left")
+            searches = pin(evaluated.withColumn("search", step("search", "sums")).drop("sums"))
+    return searches.select(*spec.keys, "train_size", "scaler_means", "scaler_scales", "search.coefficients")
+
+
+def _start_searches(rows: DataFrame, spec: FeatureSpec, candidate: Logistic) -> DataFrame:
+    """Per series with both classes, its scaler and the first state of its search."""
+    moments = Summarizer.metrics("mean", "variance").summary(array_to_vector(feature_array(spec.names)))
+    size, means = F.col("train_size"), vector_to_array(F.col("moments.mean"))
+    scales = F.zip_with(
+        means,
+        F.transform(vector_to_array(F.col("moments.variance")), lambda variance: F.sqrt(variance * (size - 1) / size)),
+        lambda mean, deviation: F.when(deviation <= newton.CONSTANT_BELOW * F.abs(mean), 1.0).otherwise(deviation),
+    )
+    first = newton.start(len(spec.names), candidate.max_iter)._asdict()
+    search = F.struct(*(F.lit(value).alias(name) for name, value in first.items()))
+    has_both = (F.min(spec.label) < F.max(spec.label)).alias("has_both")
+    return (
+        rows.groupBy(*spec.keys, CELL)
+        .agg(F.count("*").alias("train_size"), moments.alias("moments"), has_both)
+        .where("has_both")
+        .withColumns({"scaler_means": means, "scaler_scales": scales, "search": search})
+        .drop("moments", "has_both")
+    )

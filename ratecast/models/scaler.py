@@ -29,13 +29,13 @@ class Scaler:
     scales: tuple[float, ...]
     train_size: int | None = None
 
-    def scaled_sql(self) -> list[str]:
+    def _scaled_sql(self) -> list[str]:
         """Each standardised feature as SQL, which is far quicker to hand to Spark than as many ``Column`` calls."""
         terms = zip(self.names, self.means, self.scales, strict=True)
         return [f"(`{name.lower()}` - {mean!r}D) / {scale!r}D" for name, mean, scale in terms]
 
     def scaled_array(self) -> Column:
-        return F.expr(f"array({', '.join(self.scaled_sql())})")
+        return F.expr(f"array({', '.join(self._scaled_sql())})")
 
     def scaled_vector(self) -> Column:
         """The standardised features as the vector that MLlib takes."""
@@ -43,7 +43,7 @@ class Scaler:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace every feature column with its standardised values."""
-        scaled = {name.lower(): F.expr(sql) for name, sql in zip(self.names, self.scaled_sql(), strict=True)}
+        scaled = {name.lower(): F.expr(sql) for name, sql in zip(self.names, self._scaled_sql(), strict=True)}
         return require_columns(rows, self.names, "the feature table").withColumns(scaled)
 
 

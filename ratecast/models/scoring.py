@@ -82,10 +82,10 @@ def compare_bundles(
 
 def request_drift(validated: DataFrame, bundle: Bundle) -> DataFrame:
     """Per day and feature, how far valid requests lie from what the scaler was fitted on, in deviations."""
-    scaled = F.col("scaled")
+    scaled, columns = F.col("scaled"), dict.fromkeys(map(str.lower, bundle.scaler.names))
     once = (
         validated.where(F.col("status") == "valid")
-        .select("request_id", F.to_date("received_at").alias("request_day"), *{name.lower() for name in bundle.scaler.names})
+        .select("request_id", F.to_date("received_at").alias("request_day"), *columns)
         .distinct()
     )
     return (

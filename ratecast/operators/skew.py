@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.session import parallelism
@@ -75,8 +75,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     spark = rows.sparkSession
     partitions = parallelism(spark)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > min_hot_rows(spark))
-    largest = sizes.select("_size", F.xxhash64(*keys), keys[0]).orderBy(F.desc("_size")).take(partitions)
-    average = rows.count() / partitions if largest else 0
+    table, size = Observation(), F.col("_size")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).observe(table, F.sum(size).alias("rows"))
+    large = sizes.where(size > min_hot_rows(spark)).select(size, F.xxhash64(*keys), keys[0])
+    largest = large.orderBy(size.desc()).take(partitions)
+    average = table.get["rows"] / partitions if largest else 0
     hot = {key_hash: leading for size, key_hash, leading in largest if size > average}
     return HotKeys(tuple(keys), tuple(hot), tuple(hot.values()))

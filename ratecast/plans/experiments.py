@@ -18,15 +18,15 @@ EXPERIMENT_COLUMNS = (
 
 
 def record_runs(runs: DataFrame, scores: DataFrame, output: str) -> DataFrame:
-    """Add the runs that the experiment table at ``output`` lacks, and return the table."""
-    return append_new(run_records(runs, scores).select(*EXPERIMENT_COLUMNS), output, RUN)
+    """Add the runs that the table ``experiments`` in the folder ``output`` lacks, and return the table."""
+    return append_new(run_records(runs, scores).select(*EXPERIMENT_COLUMNS), f"{output}/experiments", RUN)
 
 
 def report_runs(
     runs: DataFrame, scores: DataFrame, output: str, evaluation_date: dt.datetime | None = None
 ) -> DataFrame:
-    """Replace ``output`` with the JSON report of every run that has a holdout, and read the reports back."""
+    """Replace ``reports`` in ``output`` with the JSON report of every run that has a holdout, and read them back."""
     quality = holdout_quality(scores).join(runs.select("run_id", "model_name"), "run_id")
     nested = reports.evaluation_report(reports.stamp(quality, evaluation_date), ["run_id", "model_name"])
-    write_reports(nested, output)
-    return read_reports(runs.sparkSession, output, nested.schema)
+    write_reports(nested, f"{output}/reports")
+    return read_reports(runs.sparkSession, f"{output}/reports", nested.schema)

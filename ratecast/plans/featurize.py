@@ -16,11 +16,11 @@ def table_columns(spec: FeatureSpec) -> tuple[str, ...]:
 
 
 def write_features(series: DataFrame, output: str, spec: FeatureSpec = QUOTES) -> DataFrame:
-    """Replace the feature table at ``output``, and return it."""
-    return write_table(feature_rows(series, spec).select(*table_columns(spec)), output)
+    """Replace the table ``features`` in the folder ``output``, and return it."""
+    return write_table(feature_rows(series, spec).select(*table_columns(spec)), f"{output}/features")
 
 
 def write_split(series: DataFrame, output: str, spec: FeatureSpec = QUOTES) -> DataFrame:
-    """Write the feature rows partitioned by ``split``, so that a reader of one side never scans the other."""
+    """Replace the table ``split_features``, partitioned by ``split``, so that each side is read alone."""
     split = chronological_split(numbered_feature_rows(series, spec))
-    return write_table(split.select(*table_columns(spec), "feature_pos", "split"), output, ["split"])
+    return write_table(split.select(*table_columns(spec), "feature_pos", "split"), f"{output}/split_features", ["split"])

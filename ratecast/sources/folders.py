@@ -76,23 +76,32 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-
-    def numbers(self) -> list[int]:
-        stems = (name.removesuffix(".json") for name in child_names(self.spark, self.path))
-        return sorted(int(stem) for stem in stems if stem.isdigit())
+        self._last: int | None = None
 
     def last_number(self) -> int | None:
-        return max(self.numbers(), default=None)
+        """The newest entry. The folder is listed once; after that, only later numbers are looked for."""
+        if self._last is None:
+            stems = (name.removesuffix(".json") for name in child_names(self.spark, self.path))
+            self._last = max((int(stem) for stem in stems if stem.isdigit()), default=None)
+        while self._last is not None and self._last + 1 in self:
+            self._last += 1
+        return self._last
+
+    def append(self, content: Any) -> int:
+        """Add an entry, and return its number."""
+        last = self.last_number()
+        number = 0 if last is None else last + 1
+        write_marker(self.spark, self._entry(number), content)
+        return number
 
-    def next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
+    def latest(self) -> dict:
+        """The content of the newest entry; empty if there is none."""
+        last = self.last_number()
+        return {} if last is None else self.read(last)
 
     def read(self, number: int) -> Any:
         return read_marker(self.spark, self._entry(number))
 
-    def write(self, number: int, content: Any) -> None:
-        write_marker(self.spark, self._entry(number), content)
-
     def __contains__(self, number: int) -> bool:
         return exists(self.spark, self._entry(number))
 

@@ -37,7 +37,7 @@ class KeyedTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the upsert of this batch of a stream has been applied."""
-        applied = self._state().get("batch_id")
+        applied = self._journal.latest().get("batch_id")
         return applied is not None and applied >= batch_id
 
     def read(self) -> DataFrame:
@@ -50,18 +50,18 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None, batch_id: int | None = None) -> None:
         """Insert or replace ``rows`` by key, except that the keys of those that meet ``delete_where`` are removed."""
-        state = self._state()
+        state = self._journal.latest()
         flagged = rows.withColumn(_DELETED, F.lit(False) if delete_where is None else delete_where)
         if not state:
             state, flagged = {"schema": flagged.schema.jsonValue(), "parts": []}, flagged.where(~F.col(_DELETED))
         state["parts"].append(self._write_part(flagged))
-        self._commit(state if batch_id is None else state | {"batch_id": batch_id})
+        self._journal.append(state if batch_id is None else state | {"batch_id": batch_id})
         if len(state["parts"]) > MAX_PARTS:
             self.compact()
 
     def compact(self) -> None:
         """Merge the later parts into one. The base is rewritten only once they amount to half its size."""
-        state = self._state()
+        state = self._journal.latest()
         base, *changes = state["parts"]
         if not changes:
             return
@@ -70,12 +70,12 @@ class KeyedTable:
             parts = [self._write_part(self.read().withColumn(_DELETED, F.lit(False)))]
         else:
             parts = [base, self._write_part(self._latest(self._parts()[1:]))]
-        self._commit(state | {"parts": parts})
+        self._journal.append(state | {"parts": parts})
 
     def unused_folders(self) -> list[str]:
         """The folders that the table no longer reads, for a retention job to remove while nothing writes."""
         stored = folders.child_names(self.spark, f"{self.path}/parts")
-        return [self._part_path(part) for part in sorted(set(stored) - set(self._state().get("parts", ())))]
+        return [self._part_path(part) for part in sorted(set(stored) - set(self._journal.latest().get("parts", ())))]
 
     def _latest(self, parts: Sequence[DataFrame]) -> DataFrame:
         """The rows of each part whose key no later part has."""
@@ -85,15 +85,8 @@ class KeyedTable:
             later_keys = later_keys.union(part.select(*self.keys))
         return latest
 
-    def _state(self) -> dict:
-        last = self._journal.last_number()
-        return {} if last is None else self._journal.read(last)
-
-    def _commit(self, state: dict) -> None:
-        self._journal.write(self._journal.next_number(), state)
-
     def _parts(self) -> list[DataFrame]:
-        state = self._state()
+        state = self._journal.latest()
         if not state:
             raise RatecastError(f"nothing has been written to {self.path} yet")
         reader = self.spark.read.schema(StructType.fromJson(state["schema"]))

@@ -66,7 +66,8 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path``, and return it as stored."""
-    parquet_writer(rows).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = parquet_writer(rows).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return _stored(rows, path)
 
 

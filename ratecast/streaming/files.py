@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ratecast.operators import cleaning
 from ratecast.operators.cleaning import SERIES
+from ratecast.operators.skew import find_hot_keys
 from ratecast.plans import preprocess
 from ratecast.session import pin, run_together
 from ratecast.sources.keyed_table import KeyedTable
-from ratecast.streaming.sinks import Trigger, append_batch, for_each_batch, read_batches
+from ratecast.streaming.sinks import Trigger, append_batch, for_each_batch, log_batch, read_batches
 
 
 def processed_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -31,7 +32,7 @@ def start_cleaning(files: DataFrame, output: str, trigger: Trigger = None) -> St
     def process(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        checked = append_batch(cleaning.check_files(batch), f"{output}/lines", batch_id)
+        checked = log_batch(spark, cleaning.check_files(batch), f"{output}/lines", batch_id)
         counts = cleaning.count_chunks(preprocess.data_lines(checked))
         run_together(spark, [
             lambda: append_batch(counts, f"{output}/ledger", batch_id),
@@ -48,7 +49,8 @@ def start_cleaning(files: DataFrame, output: str, trigger: Trigger = None) -> St
 def _renumbered(lines: DataFrame, ledger: DataFrame, batch_id: int) -> DataFrame:
     """The processed rows of this batch's files and of the earlier arrivals that they displace."""
     is_new = F.col("batch") == batch_id
-    chunks = cleaning.order_chunks(ledger).running_sums({"new_so_far": is_new.cast("int")})
+    touched = find_hot_keys(ledger, SERIES).join(ledger, ledger.where(is_new).select(*SERIES).distinct())
+    chunks = cleaning.order_chunks(touched).running_sums({"new_so_far": is_new.cast("int")})
     displaced = pin(chunks.where(F.col("new_so_far") > 0).to_frame())
     (oldest_batch,) = displaced.agg(F.coalesce(F.min("batch"), F.lit(batch_id))).first()
     return cleaning.clean_lines(lines.where(F.col("batch") >= oldest_batch), displaced)

@@ -6,6 +6,10 @@ however long after the original. The price is a state entry per period and per i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,7 +45,7 @@ def start_monthly_quality(scores: DataFrame, output: str, trigger: Trigger = Non
     """Maintain ``monthly_quality``: the confusion matrix and quality of each run's holdout, per month."""
     table = monthly_quality(scores.sparkSession, output)
     dated = runs.holdout(scores).withColumn("month_start", F.trunc(F.to_date("observed_at"), "month"))
-    once = dated.select("score_id", *table.keys, "outcome", "score").dropDuplicates(["score_id"])
+    once = _first_of_each(dated.select("score_id", *table.keys, "outcome", "score"), "score_id")
     quality = metrics.confusion_metrics(once, table.keys).select(*table.keys, "n", *metrics.CONFUSION, *metrics.QUALITY)
     with state_on_disk(scores.sparkSession):
         return upsert_aggregates(quality, table, output, trigger)
@@ -54,7 +58,7 @@ def start_hourly_outcomes(requests: DataFrame, bundle: Bundle, output: str, trig
     outcomes = (
         answer_requests(requests, bundle)
         .select("request_id", hour_start("received_at").alias("hour_start"), prediction, "confidence")
-        .dropDuplicates(["request_id"])
+        .transform(_first_of_each, "request_id")
         .groupBy(*table.keys)
         .agg(
             F.count("*").alias("requests"),
@@ -66,3 +70,17 @@ def start_hourly_outcomes(requests: DataFrame, bundle: Bundle, output: str, trig
     )
     with state_on_disk(requests.sparkSession):
         return upsert_aggregates(outcomes, table, output, trigger)
+
+
+def _first_of_each(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop the repeats of every id from a stream.
+
+    Streaming deduplication does not combine rows before its shuffle, so a flood of copies would all go to
+    one task. They are first thinned out to one per Arrow batch.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])

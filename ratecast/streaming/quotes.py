@@ -6,6 +6,8 @@ before it is shuffled, so the busiest series costs no task more than that.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from ratecast.plans.featurize import table_columns
 from ratecast.session import pin
 from ratecast.sources.keyed_table import KeyedTable
 from ratecast.spec import QUOTES
-from ratecast.streaming.sinks import Trigger, append_batch, for_each_batch, read_batches
+from ratecast.streaming.sinks import Trigger, for_each_batch, log_batch, read_batches
 
 SERIES = list(QUOTES.keys)
 
@@ -48,11 +50,13 @@ def start_features(quotes: DataFrame, output: str, trigger: Trigger = None) -> S
         # The tails are written last, so a repeated batch finds them either finished or untouched.
         if tails.has_batch(batch_id):
             return
-        logged = append_batch(batch.select(*QUOTES.input_columns), f"{output}/quotes", batch_id)
-        log = read_batches(spark, f"{output}/quotes", logged.schema)
-        new, old = (log.where(side).drop("batch") for side in (F.col("batch") == batch_id, F.col("batch") < batch_id))
+        new = log_batch(spark, batch.select(*QUOTES.input_columns), f"{output}/quotes", batch_id)
+
+        def read_earlier() -> DataFrame:
+            return read_batches(spark, f"{output}/quotes", new.schema).where(F.col("batch") < batch_id).drop("batch")
+
         touched = pin(_touched_series(new, tails.read() if tails.exists() else None))
-        features.upsert(_revised_features(new, old, touched), delete_where=~is_complete(QUOTES))
+        features.upsert(_revised_features(new, touched, read_earlier), delete_where=~is_complete(QUOTES))
         tails.upsert(touched.select(*SERIES, "size", "tail"), batch_id=batch_id)
 
     return for_each_batch(quotes, process, output, trigger)
@@ -85,7 +89,7 @@ def _touched_series(new: DataFrame, tails: DataFrame | None) -> DataFrame:
     return touched.withColumn("size", stored_size + F.col("added"))
 
 
-def _revised_features(new: DataFrame, old: DataFrame, touched: DataFrame) -> DataFrame:
+def _revised_features(new: DataFrame, touched: DataFrame, read_earlier: Callable[[], DataFrame]) -> DataFrame:
     """Every row, complete or not, whose position, features or label the new quotes may have changed."""
     lead_in = F.size(F.filter("stored_tail", lambda row: row["quoted_at"] < F.col("since")))
     is_whole_series = F.size("stored_tail") == F.col("size") - F.col("added")
@@ -93,7 +97,8 @@ def _revised_features(new: DataFrame, old: DataFrame, touched: DataFrame) -> Dat
     history = touched.where(tail_suffices).select(*SERIES, "since", F.inline("stored_tail"))
     overdue = touched.where(~tail_suffices).select(*SERIES, "since")
     if not overdue.isEmpty():
-        history = history.unionByName(find_hot_keys(old, SERIES).join(old, overdue))
+        logged = read_earlier()
+        history = history.unionByName(find_hot_keys(logged, SERIES).join(logged, overdue))
     rows = pin(increments.rows_to_revisit(history).unionByName(new))
 
     # These rows are the end of their series, so its size tells how many were skipped before them.

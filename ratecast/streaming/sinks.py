@@ -29,16 +29,17 @@ def for_each_batch(
 
 def upsert_aggregates(aggregates: DataFrame, table: KeyedTable, output: str, trigger: Trigger = None) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregation, writing only the groups that a batch changes."""
-
-    def process(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, batch_id=batch_id)
-
-    return for_each_batch(aggregates, process, output, trigger)
+    return for_each_batch(aggregates, lambda changed, _: table.upsert(changed), output, trigger)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Append to a table that has a partition per batch, so a repeated batch replaces itself. Returns the rows."""
-    return write_table(rows, f"{path}/batch={batch_id}")
+    return write_table(rows, _partition(path, batch_id))
+
+
+def log_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """``append_batch``, read back in ``spark``. A batch's own session may have adaptive execution turned off."""
+    return spark.read.schema(append_batch(rows, path, batch_id).schema).parquet(_partition(path, batch_id))
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -61,3 +62,7 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(_STATE_STORE)
+
+
+def _partition(path: str, batch_id: int) -> str:
+    return f"{path}/batch={batch_id}"

@@ -31,7 +31,7 @@ def test_batch_and_stream_clean_a_landing_folder_alike(spark, tiny_dir, landing,
 
     bundles = table_path(tiny_dir, "model_bundles")
     assert main(["forecast", "--processed", f"{tmp_path}/batch", "--bundles", bundles, "--output", f"{tmp_path}/next"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/next").count() == processed.select("series_id").distinct().count()
+    assert spark.read.parquet(f"{tmp_path}/next/forecasts").count() == processed.select("series_id").distinct().count()
 
 
 def test_scoring_without_a_model_is_refused(spark, tiny_dir, tmp_path, capsys):

@@ -2,15 +2,17 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 
 from ratecast.errors import GarbledRateError
+from ratecast.operators.files import CHUNK_LINES
 from ratecast.plans import preprocess
 from ratecast.queries import cleaning, streams
 from ratecast.sources.landing import read_landing_folder
 from tests import brute_force
-from tests.support import assert_same_rows, collect, read_rows
+from tests.support import assert_same_rows, collect, read_rows, setting
 
 
 def test_encodings(spark, data_dir):
@@ -106,3 +108,23 @@ def test_strict_cleaning_stops_at_a_garbled_line_before_writing(spark, landing,
     with pytest.raises(GarbledRateError, match="1.234,5"):
         preprocess.clean_files(read_landing_folder(spark, landing), str(tmp_path / "clean"), strict=True)
     assert not (tmp_path / "clean").exists()
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**9, 30], ids=["read whole", "read in parts"])
+def test_large_files_are_numbered_across_their_chunks(spark, landing, tmp_path, split_hot_keys, whole_file_bytes):
+    # Made up for the test: only the very last line shows that this file is not UTF-8.
+    lines = [f"{no};2;{'NA' if no % 7 == 0 else 3};x" if no % 1000 else "  " for no in range(2 * CHUNK_LINES + 500)]
+    content = "\r\n".join(["", "GBP_RUB;EUR_RUB;USD_RUB;note", *lines, "1;2;3;утро"]).encode("cp1251")
+    Path(landing, "s7", "a+ [long] 100%.csv").write_bytes(content)
+    Path(landing, "s8", "wide.csv").write_bytes(b"a;b\n" + b"1;2\n" * (CHUNK_LINES + 1))
+    files = [
+        {"file_path": str(path), "series_id": int(path.parent.name[1:]), "file_bytes": path.read_bytes()}
+        for path in Path(landing).rglob("*.csv")
+    ]
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "50k"):
+        landed = read_landing_folder(spark, landing, whole_file_bytes=whole_file_bytes)
+        processed = preprocess.clean_files(landed, str(tmp_path / "clean"))
+    assert_same_rows(processed.drop("extra_columns"), brute_force.processed_files(files))
+    assert processed.where("extra_columns LIKE '%утро%'").count() == 2
+    assert {row.file_path for row in landed.collect()} == {file["file_path"][len(landing) + 1 :] for file in files}
+    assert spark.read.parquet(f"{tmp_path}/clean/rejected_files").count() == 2

@@ -69,7 +69,7 @@ def test_backfilling_replaces_only_the_same_bundles_rows(spark, tiny_dir, tmp_pa
     quotes, bundle = load_table(spark, tiny_dir, "rate_history"), serving.serving_bundle(spark, tiny_dir)
     for scoring_bundle in (bundle, replace(bundle, bundle_id=1), bundle):
         size = score.score_history(quotes, scoring_bundle, str(tmp_path)).count()
-    assert dict(spark.read.parquet(str(tmp_path)).groupBy("bundle_id").count().collect()) == {1: size, bundle.bundle_id: size}
+    assert dict(spark.read.parquet(f"{tmp_path}/predictions").groupBy("bundle_id").count().collect()) == {1: size, bundle.bundle_id: size}
 
 
 def test_the_strict_gate_writes_only_series_that_pass(spark, data_dir, tmp_path):
