@@ -38,7 +38,7 @@ class Bundle:
         require_columns(rows, self.scaler.names, "the table to score")
         if isinstance(self.model, LinearModel):
             parts = zip(self.model.weights, self.scaler.names, self.scaler.means, self.scaler.scales, strict=True)
-            terms = (f"{weight!r}D * (`{name.lower()}` - {mean!r}D) / {scale!r}D" for weight, name, mean, scale in parts)
+            terms = (f"{w!r}D * (`{name.lower()}` - {mean!r}D) / {scale!r}D" for w, name, mean, scale in parts)
             return rows.withColumn(column, sigmoid(F.expr(f"{self.model.intercept!r}D + ({' + '.join(terms)})")))
         model = self.model.copy().setFeaturesCol("_vector").setProbabilityCol("_classes")
         scored = model.setRawPredictionCol("").setPredictionCol("").transform(

@@ -42,7 +42,8 @@ def bundle_status(spec: FeatureSpec = QUOTES) -> Column:
 
 def check_bundles(bundles: DataFrame, spec: FeatureSpec = QUOTES) -> DataFrame:
     """Each bundle's ``status``, its number of features, and whether it is the one that serves."""
-    checked = bundles.select("bundle_id", bundle_status(spec).alias("status"), F.array_size("feature_names").alias("n_features"))
+    n_features = F.array_size("feature_names").alias("n_features")
+    checked = bundles.select("bundle_id", bundle_status(spec).alias("status"), n_features)
     serving_id = checked.where("status = 'usable'").agg(F.max("bundle_id")).scalar()
     return checked.withColumn("is_serving", F.col("bundle_id").eqNullSafe(serving_id))
 

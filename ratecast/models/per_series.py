@@ -19,12 +19,15 @@ from pyspark.sql.types import StructType
 
 from ratecast.functions.decisions import predicted_class, sigmoid
 from ratecast.models import newton
-from ratecast.models.candidates import CELL, LOGISTIC, Logistic, pack_cells
+from ratecast.models.candidates import LOGISTIC, Logistic
 from ratecast.operators.features import feature_array
 from ratecast.operators.skew import HotKeys, min_hot_rows
 from ratecast.session import cached, pin
 from ratecast.spec import QUOTES, FeatureSpec
 
+# A long series is handed to the tasks as matrices of at most this many rows.
+BLOCK_ROWS = 4096
+
 _FITTED = "train_size bigint, scaler_means array<double>, scaler_scales array<double>, coefficients array<double>"
 
 
@@ -37,12 +40,11 @@ def fit_per_series(
     many there are, are fitted together in a few passes across the cluster.
     """
     sizes = training_rows.groupBy(*spec.keys).count()
-    too_long = sizes.where(F.col("count") > min_hot_rows(training_rows.sparkSession))
-    cells = pin(too_long.select(*spec.keys, F.monotonically_increasing_id().alias(CELL)))
-    if cells.isEmpty():
+    too_long = pin(sizes.where(F.col("count") > min_hot_rows(training_rows.sparkSession)).drop("count"))
+    if too_long.isEmpty():
         fitted = _fit_in_tasks(training_rows, spec, candidate)
     else:
-        short, long = hot.join(training_rows, cells, "left_anti"), hot.join(training_rows, cells)
+        short, long = (hot.join(training_rows, too_long, how) for how in ("left_anti", "left_semi"))
         fitted = _fit_in_tasks(short, spec, candidate).unionByName(_fit_across_tasks(long, hot, spec, candidate))
     width = len(spec.names)
     model = {"weights": F.slice("coefficients", 1, width), "intercept": F.get("coefficients", width)}
@@ -62,7 +64,7 @@ def predict_per_series(rows: DataFrame, models: DataFrame, hot: HotKeys, spec: F
 
 def _fit_in_tasks(rows: DataFrame, spec: FeatureSpec, candidate: Logistic) -> DataFrame:
     keys, width, c, max_iter = list(spec.keys), len(spec.names), candidate.c, candidate.max_iter
-    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_FITTED)])
+    schema = _after_keys(rows, keys, _FITTED)
     arrow_schema = to_arrow_schema(schema)
 
     def fit_one(series: pa.Table) -> pa.Table:
@@ -85,29 +87,30 @@ def _fit_in_tasks(rows: DataFrame, spec: FeatureSpec, candidate: Logistic) -> Da
 
 def _fit_across_tasks(rows: DataFrame, hot: HotKeys, spec: FeatureSpec, candidate: Logistic) -> DataFrame:
     """Newton's method with its state in a table: join it to the blocks, add up their sums, take a step."""
-    width, c = len(spec.names) + 1, candidate.c
+    keys, width, c = list(spec.keys), len(spec.names) + 1, candidate.c
     searches = pin(_start_searches(rows, spec, candidate))
-    search_type = searches.schema["search"].dataType
+    sums_schema = _after_keys(rows, keys, "sums array<double>")
 
     def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = []
-            for block in batch.to_pylist():
-                matrix = np.frombuffer(block["matrix"]).reshape(-1, width)
-                design = newton.design_matrix(matrix[:, :-1], block["scaler_means"], block["scaler_scales"])
-                sums.append(newton.loss_sums(design, matrix[:, -1], block["search"]["coefficients"]))
-            yield pa.record_batch({CELL: batch[CELL], "sums": sums})
-
-    @F.udf(search_type, useArrow=True)
+            sums, states = [], batch.drop_columns("block").to_pylist()
+            for block, state in zip(batch["block"], states, strict=True):
+                matrix = block.values.to_numpy().reshape(-1, width)
+                design = newton.design_matrix(matrix[:, :-1], state["scaler_means"], state["scaler_scales"])
+                sums.append(newton.loss_sums(design, matrix[:, -1], state["search"]["coefficients"]))
+            yield batch.select(keys).append_column("sums", pa.array(sums))
+
+    @F.udf(searches.schema["search"].dataType, useArrow=True)
     def step(search, sums):
         return newton.advance(newton.Search(*search), np.array(sums), c) if search.steps_left else search
 
     total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
-    with cached(pack_cells(rows, [*spec.columns, spec.label], spec.keys)) as blocks:
-        while not (running := searches.where("search.steps_left > 0").drop(CELL)).isEmpty():
-            sums = hot.join(blocks, running).mapInArrow(block_sums, f"{CELL} bigint, sums array<double>")
-            evaluated = searches.join(sums.groupBy(CELL).agg(total), CELL, "left")
-            searches = pin(evaluated.withColumn("search", step("search", "sums")).drop("sums"))
+    block = F.flatten(F.collect_list(feature_array([*spec.names, spec.label]))).alias("block")
+    in_blocks = rows.withColumn("block_no", F.expr(f"pos div {BLOCK_ROWS}")).repartition(*keys, "block_no")
+    with cached(in_blocks.groupBy(*keys, "block_no").agg(block)) as blocks:
+        while not (running := searches.where("search.steps_left > 0")).isEmpty():
+            sums = hot.join(blocks, running).mapInArrow(block_sums, sums_schema).groupBy(*keys).agg(total)
+            searches = pin(searches.join(sums, keys, "left").withColumn("search", step("search", "sums")).drop("sums"))
     return searches.select(*spec.keys, "train_size", "scaler_means", "scaler_scales", "search.coefficients")
 
 
@@ -124,9 +127,13 @@ def _start_searches(rows: DataFrame, spec: FeatureSpec, candidate: Logistic) ->
     search = F.struct(*(F.lit(value).alias(name) for name, value in first.items()))
     has_both = (F.min(spec.label) < F.max(spec.label)).alias("has_both")
     return (
-        rows.groupBy(*spec.keys, CELL)
+        rows.groupBy(*spec.keys)
         .agg(F.count("*").alias("train_size"), moments.alias("moments"), has_both)
         .where("has_both")
         .withColumns({"scaler_means": means, "scaler_scales": scales, "search": search})
         .drop("moments", "has_both")
     )
+
+
+def _after_keys(rows: DataFrame, keys: list[str], columns: str) -> StructType:
+    return StructType([*rows.select(*keys).schema, *StructType.fromDDL(columns)])

@@ -46,8 +46,8 @@ def forecast(series: DataFrame, bundle: Bundle, spec: FeatureSpec = QUOTES) -> D
 
     If that row lacks a feature, ``status`` is 'incomplete'. An older row never stands in for it.
     """
-    complete = features.is_complete(spec)
-    newest = features.newest_features(series, spec).withColumn("status", F.when(complete, "scored").otherwise("incomplete"))
+    status = F.when(features.is_complete(spec), "scored").otherwise("incomplete")
+    newest = features.newest_features(series, spec).withColumn("status", status)
     answered = _with_direction(newest, bundle, F.col("status") == "scored")
     return answered.select(*spec.keys, *reversed(spec.order_by), *FORECAST_COLUMNS)
 
@@ -57,7 +57,9 @@ def predict(feature_rows: DataFrame, bundle: Bundle) -> DataFrame:
     return bundle.score(feature_rows).withColumn("predicted_class", predicted_class(F.col("rise_prob")))
 
 
-def score_recent(series: DataFrame, bundle: Bundle, spec: FeatureSpec = QUOTES, hot: HotKeys | None = None) -> DataFrame:
+def score_recent(
+    series: DataFrame, bundle: Bundle, spec: FeatureSpec = QUOTES, hot: HotKeys | None = None
+) -> DataFrame:
     """The newest fifth of each series' feature rows as a scored table, ready for ``operators.roc``."""
     recent = tail_holdout(features.numbered_feature_rows(series, spec, hot))
     return bundle.score(recent, "score").select(*spec.keys, F.col(spec.label).alias("outcome"), "score")

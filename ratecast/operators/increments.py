@@ -63,7 +63,8 @@ def extend_tails(tails: DataFrame | None, new_rows: DataFrame, length: int, spec
     old tail as ``stored_tail``.
     """
     row = F.struct(*(column for column in spec.input_columns if column not in spec.keys))
-    newest = last_rows(new_rows, spec.keys, spec.order_by, length).groupBy(*spec.keys).agg(F.collect_list(row).alias("tail"))
+    last = last_rows(new_rows, spec.keys, spec.order_by, length)
+    newest = last.groupBy(*spec.keys).agg(F.collect_list(row).alias("tail"))
     if tails is None:
         joined = newest.withColumn("stored_tail", F.slice("tail", 1, 0))
     else:

@@ -47,6 +47,7 @@ class OrderedRows:
 
     keys: tuple[str, ...]
     position: str
+    whole_order: tuple[str | Column, ...]
     whole: DataFrame | None
     split: DataFrame | None
     hot: HotKeys | None
@@ -89,7 +90,7 @@ class OrderedRows:
         )
 
     def _sum_whole(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-        series = Window.partitionBy(*self.keys).orderBy(self.position)
+        series = Window.partitionBy(*self.keys).orderBy(*self.whole_order)
         sums = {}
         for name, amount in amounts.items():
             sums[name] = F.sum(amount).over(_so_far(series))
@@ -118,10 +119,12 @@ def in_order(
     position: str = "pos",
     neighbours: Neighbours | None = None,
     hot: HotKeys | None = None,
+    ties_matter: bool = True,
 ) -> OrderedRows:
     """Number each series from 0 in the column ``position``, and add the ``neighbours`` columns.
 
     Without keys the table is one series. Pass ``hot`` if it is known from a cheaper table than ``rows``.
+    If ``ties_matter``, running sums sort once more, to meet tied rows in the order of their positions.
     """
     if keys:
         hot = find_hot_keys(rows, keys) if hot is None else hot
@@ -132,7 +135,7 @@ def in_order(
     else:
         keys, whole, long_series = (_ONLY_SERIES,), None, rows.withColumn(_ONLY_SERIES, F.lit(True))
     split = None if long_series is None else _in_blocks(long_series, keys, order_by, position, neighbours)
-    return OrderedRows(tuple(keys), position, whole, split, hot)
+    return OrderedRows(tuple(keys), position, (position,) if ties_matter else tuple(order_by), whole, split, hot)
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count: int = 1) -> DataFrame:
@@ -161,8 +164,11 @@ def _in_blocks(
     if neighbours is None:
         return numbered.withColumn(_BLOCK, block_at(0))
     needed_by = F.sequence(block_at(-neighbours.ahead), block_at(neighbours.behind))
+    # The number of tasks is fixed, since adaptive execution would merge them by bytes, and copies take up few.
+    tasks = min(parallelism(spark), 2 * (size // block_rows + 1))
     return (
         numbered.withColumn(_BLOCK, F.explode(needed_by))
+        .repartition(tasks, *keys, _BLOCK)
         .withColumns(neighbours.columns(Window.partitionBy(*keys, _BLOCK).orderBy(position)))
         .where(F.col(_BLOCK) == block_at(0))
     )
@@ -176,7 +182,7 @@ def _number_across_tasks(
     # range bounds come from a sample; pinning makes the counts and the rows see the same ones.
     ranges = pin(
         rows.withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(*keys, *order_by, "_range")
+        .repartitionByRange(parallelism(rows.sparkSession), *keys, *order_by, "_range")
         .sortWithinPartitions(*keys, *order_by)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )

@@ -21,16 +21,18 @@ SKETCH_POINTS = 1000
 SKETCH_ACCURACY = 5000
 
 
-def rank_scores(scored: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> OrderedRows:
+def rank_scores(
+    scored: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, for_curve: bool = False
+) -> OrderedRows:
     """One row per group and distinct score, highest first.
 
     ``positives`` and ``negatives`` count the outcomes at the score; ``true_positives`` and
-    ``false_positives`` count those at or above it.
+    ``false_positives`` count those at or above it. ``roc_curve`` also needs what ``for_curve`` adds.
     """
     if keys and hot is None:
         hot = find_hot_keys(scored, keys)
         scored = hot.colocate(scored)
-    return _rank_weighted(scored.withColumn("weight", F.lit(1)), keys, hot)
+    return _rank_weighted(scored.withColumn("weight", F.lit(1)), keys, hot, for_curve)
 
 
 def summarise(ranked: OrderedRows, keys: Sequence[str], threshold: float = RISE_THRESHOLD) -> DataFrame:
@@ -101,7 +103,7 @@ def roc_curve(ranked: OrderedRows, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _rank_weighted(points: DataFrame, keys: Sequence[str], hot: HotKeys | None) -> OrderedRows:
+def _rank_weighted(points: DataFrame, keys: Sequence[str], hot: HotKeys | None, for_curve: bool = False) -> OrderedRows:
     counts = points.groupBy(*keys, "score").agg(
         F.expr("sum(weight * outcome) AS positives"), F.expr("sum(weight * (1 - outcome)) AS negatives")
     )
@@ -110,5 +112,6 @@ def _rank_weighted(points: DataFrame, keys: Sequence[str], hot: HotKeys | None)
         positives, negatives = (F.lead(c).over(scores).eqNullSafe(F.col(c)) for c in ("positives", "negatives"))
         return {"same_step_next": positives & negatives}
 
-    ranked = in_order(counts, keys, [F.desc("score")], "rank", Neighbours(next_step, ahead=1), hot)
+    neighbours = Neighbours(next_step, ahead=1) if for_curve else None
+    ranked = in_order(counts, keys, [F.desc("score")], "rank", neighbours, hot, ties_matter=False)
     return ranked.running_sums({"true_positives": F.col("positives"), "false_positives": F.col("negatives")})

@@ -33,10 +33,10 @@ def each_once(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scores.select("score_id", *keys, "outcome", "score").distinct()
 
 
-def rank_logged(scores: DataFrame, keys: Sequence[str]) -> OrderedRows:
+def rank_logged(scores: DataFrame, keys: Sequence[str], for_curve: bool = False) -> OrderedRows:
     """``roc.rank_scores`` for evaluable predictions that may hold repeats."""
     hot = find_hot_keys(scores, keys)
-    return roc.rank_scores(each_once(hot.colocate(scores), keys), keys, hot)
+    return roc.rank_scores(each_once(hot.colocate(scores), keys), keys, hot, for_curve)
 
 
 def holdout_quality(scores: DataFrame) -> DataFrame:

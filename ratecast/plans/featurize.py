@@ -23,4 +23,5 @@ def write_features(series: DataFrame, output: str, spec: FeatureSpec = QUOTES) -
 def write_split(series: DataFrame, output: str, spec: FeatureSpec = QUOTES) -> DataFrame:
     """Replace the table ``split_features``, partitioned by ``split``, so that each side is read alone."""
     split = chronological_split(numbered_feature_rows(series, spec))
-    return write_table(split.select(*table_columns(spec), "feature_pos", "split"), f"{output}/split_features", ["split"])
+    rows = split.select(*table_columns(spec), "feature_pos", "split")
+    return write_table(rows, f"{output}/split_features", ["split"])

@@ -60,7 +60,8 @@ PREPROCESS_WITH_REAL_DATES = f"""
     ) WHERE date >= DATE '0001-01-01'"""
 
 QUARANTINE_RAW_RATES = f"""
-    SELECT series_id, src_pos, row_id, reason, CASE WHEN reason = 'missing' THEN missing ELSE unparsed END AS bad_columns,
+    SELECT series_id, src_pos, row_id, reason,
+           CASE WHEN reason = 'missing' THEN missing ELSE unparsed END AS bad_columns,
            {", ".join(_TEXTS)}
     FROM ({_CHECKED}) WHERE reason IS NOT NULL"""
 

@@ -10,7 +10,9 @@ def _lags(measures: tuple[str, ...]) -> str:
 
 def _means(measures: tuple[str, ...]) -> str:
     return ", ".join(
-        f"avg({m}) OVER (w ROWS BETWEEN {k} PRECEDING AND 1 PRECEDING) AS {m}_ma_{k}" for k in (3, 5, 7) for m in measures
+        f"avg({m}) OVER (w ROWS BETWEEN {k} PRECEDING AND 1 PRECEDING) AS {m}_ma_{k}"
+        for k in (3, 5, 7)
+        for m in measures
     )
 
 

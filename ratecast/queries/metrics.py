@@ -50,7 +50,7 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points needed to draw the exact holdout ROC curve of every run."""
-    return roc.roc_curve(runs.rank_logged(_holdout(spark, data_dir), RUN), RUN)
+    return roc.roc_curve(runs.rank_logged(_holdout(spark, data_dir), RUN, for_curve=True), RUN)
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,8 @@ GRADE_METRICS = f"""
     )"""
 
 SELECT_BEST_MODEL = f"""
-    SELECT training_id, run_id, candidate_no, model_name, roc_auc, count(*) OVER (PARTITION BY training_id) AS n_eligible
+    SELECT training_id, run_id, candidate_no, model_name, roc_auc,
+           count(*) OVER (PARTITION BY training_id) AS n_eligible
     FROM model_runs JOIN ({_HOLDOUT_AREA}) USING (run_id) WHERE roc_auc > 0
     QUALIFY row_number() OVER (PARTITION BY training_id ORDER BY roc_auc DESC, candidate_no, run_id) = 1"""
 

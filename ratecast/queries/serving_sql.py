@@ -79,5 +79,6 @@ COMPARE_BUNDLES = f"""
         FROM ({_USABLE}) LEFT JOIN scored USING (bundle_id) GROUP BY bundle_id
     )
     SELECT bundle_id, test_set_size, accuracy, roc_auc, changed_predictions,
-           coalesce(roc_auc > 0, false) AND row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, bundle_id) = 1 AS is_best
+           coalesce(roc_auc > 0, false)
+               AND row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, bundle_id) = 1 AS is_best
     FROM counts LEFT JOIN ({area("SELECT * FROM scored", "bundle_id")}) USING (bundle_id)"""

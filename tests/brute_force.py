@@ -14,9 +14,8 @@ from ratecast.spec import QUOTES, RATE_COLUMNS, RATES
 
 
 def number(text):
-    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text.strip(" ")) and math.isfinite(float(text)):
-        return float(text)
-    return None
+    is_number = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text.strip(" "))
+    return float(text) if is_number and math.isfinite(float(text)) else None
 
 
 def encoding(content):
@@ -125,6 +124,10 @@ def area(outcomes, scores):
     return float((signs.mean() + 1) / 2) if signs.size else None
 
 
+def matrix(rows):
+    return rows[list(QUOTES.columns)].to_numpy(float)
+
+
 class Logistic:
     """The scaler and exact penalised logistic model of a pandas frame of feature rows.
 
@@ -132,7 +135,7 @@ class Logistic:
     """
 
     def __init__(self, rows, c=0.1, scaler_rows=None):
-        values = (rows if scaler_rows is None else scaler_rows)[list(QUOTES.columns)].to_numpy(float)
+        values = matrix(rows if scaler_rows is None else scaler_rows)
         self.means, self.c = values.mean(axis=0), c
         self.scales = np.where(values.std(axis=0) <= 1e-10 * abs(self.means), 1, values.std(axis=0))
         self.x, self.y = self.design(rows), rows[QUOTES.label].to_numpy()
@@ -146,7 +149,7 @@ class Logistic:
             self.coefficients -= step
 
     def design(self, rows):
-        return np.column_stack([(rows[list(QUOTES.columns)].to_numpy(float) - self.means) / self.scales, np.ones(len(rows))])
+        return np.column_stack([(matrix(rows) - self.means) / self.scales, np.ones(len(rows))])
 
     def predict(self, rows):
         return sigmoid(self.design(rows) @ self.coefficients)
@@ -159,7 +162,7 @@ class Logistic:
 def forest_probabilities(train, test, trees=100, seed=0):
     """The test rows' rise probabilities under a forest that tries every possible split point."""
     rng = np.random.default_rng(seed)
-    x, y, unseen = train[list(QUOTES.columns)].to_numpy(), train[QUOTES.label].to_numpy(), test[list(QUOTES.columns)].to_numpy()
+    x, y, unseen = matrix(train), train[QUOTES.label].to_numpy(), matrix(test)
     totals = np.zeros(len(unseen))
 
     def best_split(rows, feature):

@@ -22,8 +22,8 @@ DATE_TEXTS = [
     "0000-01-01", "0001-01-01", "1582-10-10", "1500-02-29", "9999-12-31", "2024-13-01", "2024-01-05\n", None, "NULL",
 ]
 REMARKS = [
-    'say "hi", twice', "back\\slash\\", '\\"', "two\nlines", "crlf\r\nline", "lone\rreturn", "\r", "\n", "  padded  ", " ",
-    '"', '""', '"quoted"', "#hash", "закрытие", "tab\t", "nul\x00byte", "\ufeffmark", "x" * 25_000, None, "n/a",
+    'say "hi", twice', "back\\slash\\", '\\"', "two\nlines", "crlf\r\nline", "lone\rreturn", "\r", "\n", "  padded  ",
+    " ", '"', '""', '"quoted"', "#hash", "закрытие", "tab\t", "nul\x00byte", "\ufeffmark", "x" * 25_000, None, "n/a",
 ]
 
 
@@ -41,7 +41,8 @@ def quotes(seed=1):
             rows += [(next(ids), series_id, at, *seen, received)] * (2 if length > 30 and rng.random() < 0.05 else 1)
             if length > 30 and rng.random() < 0.05:
                 corrected = rng.choice([None, rates[0] + 1, rates[0] - 1])
-                rows.append((next(ids), series_id, at, corrected, *rates[1:], received + dt.timedelta(rng.choice([0, 150]))))
+                delay = dt.timedelta(rng.choice([0, 150]))
+                rows.append((next(ids), series_id, at, corrected, *rates[1:], received + delay))
     rows += [next(row for row in rows if row[1] == 1 and row[2] > START + dt.timedelta(days=50))] * 350
     rng.shuffle(rows)
     return rows
@@ -85,8 +86,8 @@ def rate_files(seed=3):
         "USD_RUB;EUR_RUB;GBP_RUB;И\n1;2;3;a\u2028b\u0085c\U0001f4b1\n".encode(),
         b"a\xc0\x80b\n\xed\xa0\x80\n\xf4\x90\x80\x80\n\xe2\x82\n \xff \n\xef\xbf\xbd\xe2\xe2\x82\xac",
     ]
-    pieces = [b"\x80", b"\xbf", b"\xc2", b"\xe0", b"\xa0", b"\xed", b"\xf0", b"\x90", b"\xf4", b"\x98", b"\n", b" ", b";", b"1"]
-    contents += [b"".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(150)]
+    pieces = b"\x80\xbf\xc2\xe0\xa0\xed\xf0\x90\xf4\x98\n ;1"
+    contents += [bytes(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(150)]
     for _ in range(8):
         lines = (";".join(f"{rng.uniform(60, 99):.3f}".replace(".", ",") for _ in range(3)) for _ in range(30))
         contents.append(header + b"\n" + "\n".join(lines).encode())
@@ -107,21 +108,24 @@ def request_body(rng, **replaced):
 def score_requests(seed=4):
     rng = random.Random(seed)
     values = [
-        "true", "false", '"true"', '"tru\\u0065"', "null", "NaN", "Infinity", "-Infinity", "+Infinity", "-NaN", "INF", "+INF",
-        "nan", "True", "1true", "truefalse", "1e999", "1e30", "-3e29", "1E-400", "-0", "2.0", "2.5", '"2.0"', '" 7 "', '"\\t7"',
-        '"\\u0037"', '"7,5"', '"7d"', '"NaN"', '""', '"+.5"', "+1", "01", "1.", ".5", "[1]", '{"v": 1}', "1" * 40, "9" * 400,
-        '"\\x"', '"a\nb"', "[1,]", "[NaN, true]", None,
+        "true", "false", '"true"', '"tru\\u0065"', "null", "NaN", "Infinity", "-Infinity", "+Infinity", "-NaN", "INF",
+        "+INF", "nan", "True", "1true", "truefalse", "1e999", "1e30", "-3e29", "1E-400", "-0", "2.0", "2.5", '"2.0"',
+        '" 7 "', '"\\t7"', '"\\u0037"', '"7,5"', '"7d"', '"NaN"', '""', '"+.5"', "+1", "01", "1.", ".5", "[1]",
+        '{"v": 1}', "1" * 40, "9" * 400, '"\\x"', '"a\nb"', "[1,]", "[NaN, true]", None,
     ]
-    payloads = [request_body(rng, **{name: text}) for text in values for name in ("EUR_RUB_MA_5", "is_weekend", "other")]
+    names = ("EUR_RUB_MA_5", "is_weekend", "other")
+    payloads = [request_body(rng, **{name: text}) for text in values for name in names]
     body = request_body(rng)
     payloads += [
         None, "", " ", "{}", "null", "17", '"text"', "[]", f"[{body}]", body[:-1], body[:200], body.replace('"', "'"),
-        "\ufeff" + body, "\ufeff\ufeff" + body, " \ufeff" + body, f"\r\n\t {body} \n", body + "x", body + body, body + ",",
-        f"{body},{body}", body + "]}", body + "]} x", body + '],"x":[1', '1],"items":[' + body, body + "\x00", "\x0c" + body,
-        body[:-1] + ",}", body + " // note", body.replace("USD_RUB", "usd_rub", 1), body.replace("USD_RUB", "USD\\u005fRUB"),
-        body[:-1] + ', "USD_RUB": 1}', body[:-1] + ', "USD_RUB": null}', '{"USD_RUB": [], ' + body[1:],
-        '{"USD_RUB": 90.5, "EUR_RUB": 98.2}', f'{{"nested": {body}}}', json.dumps(json.loads(body), indent=2),
-        request_body(rng, note=json.dumps('true \\" NaN \\'), is_weekend="true"), request_body(rng, corrupt="1", items="2"),
+        "\ufeff" + body, "\ufeff\ufeff" + body, " \ufeff" + body, f"\r\n\t {body} \n", body + "x", body + body,
+        body + ",", f"{body},{body}", body + "]}", body + "]} x", body + '],"x":[1', '1],"items":[' + body,
+        body + "\x00", "\x0c" + body, body[:-1] + ",}", body + " // note", body.replace("USD_RUB", "usd_rub", 1),
+        body.replace("USD_RUB", "USD\\u005fRUB"), body[:-1] + ', "USD_RUB": 1}', body[:-1] + ', "USD_RUB": null}',
+        '{"USD_RUB": [], ' + body[1:], '{"USD_RUB": 90.5, "EUR_RUB": 98.2}', f'{{"nested": {body}}}',
+        json.dumps(json.loads(body), indent=2),
+        request_body(rng, note=json.dumps('true \\" NaN \\'), is_weekend="true"),
+        request_body(rng, corrupt="1", items="2"),
         request_body(rng, note=json.dumps('"true", ' * 10_000), is_weekend="false"),
     ]
     payloads += [request_body(rng) for _ in range(20)]
@@ -148,11 +152,12 @@ def model_bundles(seed=5):
 
     pair = ("USD_RUB", "is_weekend")
     rows = [
-        bundle(), bundle(pair), bundle(pair, weights=[0.0, 0.0], intercept=0.0), bundle(pair, scaler_scales=[-2.0, 1.0]),
-        bundle([*reversed(QUOTES.names), "USD_RUB"]), bundle(weights=None), bundle(intercept=None, scaler_means=None),
-        bundle(scaler_scales=None), bundle(feature_names=None), bundle(()), bundle(pair, weights=[1.0]),
-        bundle(("usd_rub", "USD_RUB", "usd_rub")), bundle(("USD_RUB", None)), bundle(pair, weights=[NAN, 1.0]),
-        bundle(pair, scaler_means=[None, 1.0]), bundle(pair, scaler_scales=[-0.0, 1.0]), bundle(intercept=INF),
+        bundle(), bundle(pair), bundle(pair, weights=[0.0, 0.0], intercept=0.0),
+        bundle(pair, scaler_scales=[-2.0, 1.0]), bundle([*reversed(QUOTES.names), "USD_RUB"]), bundle(weights=None),
+        bundle(intercept=None, scaler_means=None), bundle(scaler_scales=None), bundle(feature_names=None), bundle(()),
+        bundle(pair, weights=[1.0]), bundle(("usd_rub", "USD_RUB", "usd_rub")), bundle(("USD_RUB", None)),
+        bundle(pair, weights=[NAN, 1.0]), bundle(pair, scaler_means=[None, 1.0]),
+        bundle(pair, scaler_scales=[-0.0, 1.0]), bundle(intercept=INF),
     ]
     return [{"bundle_id": 10 + no, **row} for no, row in enumerate(rows)]
 
@@ -168,7 +173,8 @@ def logged_scores(seed=6):
     rng, rows = random.Random(seed), []
 
     def add(run_id, fold_no, outcome, score, copies=1):
-        rows.extend([(len(rows), run_id, fold_no, 1, START + dt.timedelta(rng.randint(0, 90)), outcome, score)] * copies)
+        observed = START + dt.timedelta(rng.randint(0, 90))
+        rows.extend([(len(rows), run_id, fold_no, 1, observed, outcome, score)] * copies)
 
     for _ in range(600):
         outcome = rng.randint(0, 1)
@@ -176,7 +182,8 @@ def logged_scores(seed=6):
         add(1, rng.choice([None, None, 0, 1]), outcome, rng.choice([0.0, -0.0, 0.15, 0.35, 0.5, 0.55, 1.0]))
     for run_id, fold_no in itertools.product((2, 3, 99), (None, -1, 0, 7)):
         for _ in range(15):
-            add(run_id, fold_no, rng.choice([0, 0, 1, 1, None, -1]), rng.choice([rng.random()] * 8 + [None, NAN, 1.5, -1.0]))
+            outcome = rng.choice([0, 0, 1, 1, None, -1])
+            add(run_id, fold_no, outcome, rng.choice([rng.random()] * 8 + [None, NAN, 1.5, -1.0]))
     for run_id, fold_no in itertools.product((6, 7, 8), (None, 0)):
         for outcome, score in [(0, 0.2), (1, 0.4), (0, 0.6), (1, 0.8)]:
             add(run_id, fold_no, outcome, score)

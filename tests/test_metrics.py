@@ -22,7 +22,7 @@ SCORED = [(1, 0.9), (0, 0.8), (1, 0.8), (0, 0.7), (1, 0.6), (0, 0.5), (1, 0.4),
 
 
 def test_a_worked_example_with_a_tie_and_even_odds(spark):
-    ranked = roc.rank_scores(small_frame(spark, SCORED, "outcome int, score double"), ())
+    ranked = roc.rank_scores(small_frame(spark, SCORED, "outcome int, score double"), (), for_curve=True)
     quality = roc.summarise(ranked, ())
     assert quality.select(*metrics.CONFUSION, "accuracy", "roc_auc").first() == (4, 2, 1, 3, 0.7, 18.5 / 24)
     assert {row[0]: row[1:5] for row in metrics.classification_report(quality, ()).collect()} == {

@@ -144,7 +144,9 @@ def test_even_odds_are_a_fall_and_extreme_values_never_stop_the_job(spark, tmp_p
     incoming = frame(spark, "score_requests", [(no, None, odd_tables.START, body) for no, body in enumerate(bodies)])
     score.score_requests(incoming, spread, str(tmp_path))
 
-    answers, rejected = (spark.read.parquet(f"{tmp_path}/{name}").orderBy("request_id") for name in ("answers", "rejected"))
+    answers, rejected = (
+        spark.read.parquet(f"{tmp_path}/{name}").orderBy("request_id") for name in ("answers", "rejected")
+    )
     assert answers.select("rise_prob", "prediction", "confidence").collect() == [
         (0.5, "fall", 0.5), (1.0, "rise", 1.0), (0.0, "fall", 1.0),
     ]

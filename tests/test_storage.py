@@ -21,7 +21,8 @@ from tests.support import assert_same_rows, run_sql
 def test_csv_keeps_text_and_numbers_exactly(spark, tmp_path):
     rng = random.Random(0)
     # Made-up text that is as awkward for CSV as possible.
-    texts = [*odd_tables.REMARKS, "", *("".join(rng.choices('",\\\r\n #\x00aя', k=rng.randint(1, 6))) for _ in range(2000))]
+    noise = ("".join(rng.choices('",\\\r\n #\x00aя', k=rng.randint(1, 6))) for _ in range(2000))
+    texts = [*odd_tables.REMARKS, "", *noise]
     values = [(no, text, rng.random() * 10 ** rng.randint(-300, 300), text) for no, text in enumerate(texts)]
     rows = small_frame(spark, values, "id bigint, inner string, rate double, last string")
     write_csv(rows, str(tmp_path))
@@ -69,13 +70,15 @@ def test_backfilling_replaces_only_the_same_bundles_rows(spark, tiny_dir, tmp_pa
     quotes, bundle = load_table(spark, tiny_dir, "rate_history"), serving.serving_bundle(spark, tiny_dir)
     for scoring_bundle in (bundle, replace(bundle, bundle_id=1), bundle):
         size = score.score_history(quotes, scoring_bundle, str(tmp_path)).count()
-    assert dict(spark.read.parquet(f"{tmp_path}/predictions").groupBy("bundle_id").count().collect()) == {1: size, bundle.bundle_id: size}
+    sizes = spark.read.parquet(f"{tmp_path}/predictions").groupBy("bundle_id").count()
+    assert dict(sizes.collect()) == {1: size, bundle.bundle_id: size}
 
 
 def test_the_strict_gate_writes_only_series_that_pass(spark, data_dir, tmp_path):
     preprocess.clean_passing_series(load_table(spark, data_dir, "raw_rates"), str(tmp_path))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/parsed"), run_sql(f"""
-        SELECT row_id, series_id, usd_rub, eur_rub, gbp_rub, date_text, remark FROM ({cleaning_sql.PREPROCESS_RAW_RATES})
+        SELECT row_id, series_id, usd_rub, eur_rub, gbp_rub, date_text, remark
+        FROM ({cleaning_sql.PREPROCESS_RAW_RATES})
         WHERE series_id IN (SELECT series_id FROM ({cleaning_sql.STRICT_PARSE_GATE}) WHERE passed)""", data_dir))
 
 
