@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import importlib
+import inspect
 import logging
+import pkgutil
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -13,13 +16,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ratecast import queries
 from ratecast.errors import RatecastError
 from ratecast.models import catalog
 from ratecast.models.bundle import Bundle
 from ratecast.plans import evaluate, experiments, featurize, preprocess, score, stages, train, upsert
 from ratecast.session import build_session
 from ratecast.sources.landing import read_landing_folder, watch_landing_folder
-from ratecast.sources.tables import read_table
+from ratecast.sources.tables import read_table, write_table
 from ratecast.spec import PROCESSED, QUOTES, FeatureSpec
 from ratecast.streaming import files, monitors, quotes, service
 from ratecast.streaming.sinks import Trigger
@@ -144,6 +148,11 @@ def monitor_requests(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return monitors.start_hourly_outcomes(arriving, _bundle(spark, args), args.output, _trigger(args))
 
 
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Write the result of a ready-made query over a folder of the standard tables."""
+    write_table(_queries()[args.name](spark, args.data), f"{args.output}/{args.name}")
+
+
 def build_parser() -> argparse.ArgumentParser:
     landed = _one_of(landing="folder of supplier files, a subfolder per series", files="rate_files table")
     series = _one_of(quotes="rate_history table", processed="output folder of clean-files")
@@ -162,9 +171,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL; by default that of the environment")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(job: Callable, *options: argparse.ArgumentParser) -> None:
+    def add(job: Callable, *options: argparse.ArgumentParser, epilog: str | None = None) -> None:
         name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=options)
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=options, epilog=epilog)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.add_argument("--output", required=True, metavar="PATH", help="folder that the job writes to")
         command.set_defaults(job=job)
 
@@ -184,6 +194,9 @@ def build_parser() -> argparse.ArgumentParser:
         add(job, stream)
     for job in (stream_forecasts, stream_scores, monitor_requests):
         add(job, stream, model)
+    menu = "\n".join(f"{name}\n    {function.__doc__}" for name, function in _queries().items())
+    query_name = _option("name", choices=_queries(), metavar="name", help="one of the queries below")
+    add(query, query_name, _one_of(data="folder that holds the tables as <name>.parquet"), epilog=menu)
     return parser
 
 
@@ -218,6 +231,19 @@ def _option(name: str, **settings: object) -> argparse.ArgumentParser:
     return options
 
 
+def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of ``ratecast.queries`` that return a DataFrame."""
+    topics = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    return {
+        name: function
+        for topic in topics
+        for name, function in inspect.getmembers(importlib.import_module(topic.name), inspect.isfunction)
+        if function.__module__ == topic.name
+        and not name.startswith("_")
+        and function.__annotations__["return"] == "DataFrame"
+    }
+
+
 def _series(spark: SparkSession, args: Namespace) -> tuple[DataFrame, FeatureSpec]:
     if args.processed:
         return preprocess.read_processed(spark, args.processed), PROCESSED

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.session import parallelism
@@ -73,12 +73,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     There are fewer of them than partitions, whatever the size of the table. The search reads only the key
     columns and counts them before it shuffles.
     """
-    spark = rows.sparkSession
-    partitions = parallelism(spark)
-    table, size = Observation(), F.col("_size")
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).observe(table, F.sum(size).alias("rows"))
-    large = sizes.where(size > min_hot_rows(spark)).select(size, F.xxhash64(*keys), keys[0])
-    largest = large.orderBy(size.desc()).take(partitions)
-    average = table.get["rows"] / partitions if largest else 0
-    hot = {key_hash: leading for size, key_hash, leading in largest if size > average}
+    spark, size = rows.sparkSession, F.col("_size")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    average = sizes.agg(F.sum(size) / parallelism(spark)).scalar()
+    too_large = sizes.where((size > min_hot_rows(spark)) & (size > average))
+    hot = dict(too_large.select(F.xxhash64(*keys), keys[0]).collect())
     return HotKeys(tuple(keys), tuple(hot), tuple(hot.values()))

@@ -50,6 +50,11 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_rate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the lines of each series' usable files through cleaning, feature building and splitting."""
+    return cleaning.row_audit(preprocess.data_lines(cleaning.check_files(_files(spark, data_dir))))
+
+
 def parse_decimal_comma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supplier row with its rates as numbers, and how many of them were missing or garbled."""
     parsed = cleaning.parse_rates(_raw(spark, data_dir))

@@ -83,6 +83,12 @@ def evaluate_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.evaluate_bundle(_quotes(spark, data_dir), bundle, new_work_folder(spark, "evaluation"))
 
 
+def serving_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact ROC curve of the serving model on the newest fifth of every series, to choose a threshold by."""
+    scored = scoring.score_recent(_quotes(spark, data_dir), serving_bundle(spark, data_dir))
+    return roc.roc_curve(roc.rank_scores(scored, (), for_curve=True), ())
+
+
 def evaluate_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the serving model in each series, beside the accuracy of always answering 'fall'."""
     bundle, quotes = serving_bundle(spark, data_dir), _quotes(spark, data_dir)

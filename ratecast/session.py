@@ -20,7 +20,9 @@ from ratecast.errors import RatecastError
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-MAX_CONCURRENT_ACTIONS = 8
+
+# A few are enough to keep the cores busy, and more would only compete for memory.
+MAX_CONCURRENT_ACTIONS = 4
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -87,8 +89,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in futures]
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:
     """A DataFrame of a few computed values, such as coefficients, that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -6,10 +6,6 @@ however long after the original. The price is a state entry per period and per i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,9 +74,5 @@ def _first_of_each(stream: DataFrame, id_column: str) -> DataFrame:
     Streaming deduplication does not combine rows before its shuffle, so a flood of copies would all go to
     one task. They are first thinned out to one per Arrow batch.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([id_column])
+    is_first_in_batch = F.pandas_udf(lambda ids: ~ids.duplicated(), "boolean").asNondeterministic()
+    return stream.where(is_first_in_batch(id_column)).dropDuplicates([id_column])

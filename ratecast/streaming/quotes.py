@@ -1,7 +1,7 @@
 """Features and forecasts that follow a stream of quotes. No quote is too late for either.
 
-Both jobs remember the last rows of each series in a table. A batch is cut down to its own last rows
-before it is shuffled, so the busiest series costs no task more than that.
+Both jobs remember the *tail* of each series, its last few rows, in a table. Spark's keyed state would
+send all of a busy series' quotes to one task; here they are cut down to a tail before they are shuffled.
 """
 
 from __future__ import annotations

@@ -15,8 +15,12 @@ from ratecast.sources.tables import write_table
 # The keyword arguments of ``DataStreamWriter.trigger``. None starts a batch as soon as there is input.
 Trigger = Mapping[str, object] | None
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def for_each_batch(
@@ -54,14 +58,14 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     State that grows with the input would not fit the default store, which lives on the executors' heap.
     """
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def _partition(path: str, batch_id: int) -> str:

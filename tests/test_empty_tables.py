@@ -7,7 +7,7 @@ from ratecast.queries import cleaning, metrics, profiles, serving, streams, trai
 from ratecast.sources.tables import SCHEMAS
 from tests import odd_tables
 from tests.support import assert_same_rows, run_sql, write_rows
-from tests.test_queries_against_sql import queries_with_sql
+from tests.test_queries_against_sql import SQL_OF
 
 
 @pytest.fixture(scope="module")
@@ -18,9 +18,9 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(("query", "sql"), [case for case in queries_with_sql() if case.id != "apply_scaler"])
-def test_query_matches_its_sql(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir), run_sql(sql, empty_dir))
+@pytest.mark.parametrize("query", [query for query in SQL_OF if query is not training.apply_scaler])
+def test_query_matches_its_sql(spark, empty_dir, query):
+    assert_same_rows(query(spark, empty_dir), run_sql(SQL_OF[query], empty_dir))
 
 
 @pytest.mark.parametrize(

@@ -123,6 +123,7 @@ def test_monthly_quality(spark, odd_dir, run_roughly, output):
     run_roughly("logged_scores", lambda stream: monitors.start_monthly_quality(stream, output, ONCE))
     table = monitors.monthly_quality(spark, output)
     assert_same_rows(table.read(), run_sql(streams_sql.RUNNING_METRICS_STREAM, odd_dir))
+    assert "RocksDB" in Path(output, "checkpoint/offsets/0").read_text()
 
 
 def test_scoring_stream(spark, odd_dir, run_roughly, output):
