@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ratecast.operators import increments
 from ratecast.operators.features import is_complete, with_features
 from ratecast.operators.increments import QUOTE_KEY
-from ratecast.operators.skew import find_hot_keys
 from ratecast.session import pin
 from ratecast.sources.keyed_table import KeyedTable
 from ratecast.spec import QUOTES
@@ -32,7 +31,7 @@ def merge_quotes(quotes: DataFrame, output: str) -> KeyedTable:
     """
     table, incoming = quote_table(quotes.sparkSession, output), increments.current_quotes(quotes)
     if table.exists():
-        table.upsert(increments.superseding(incoming, table.read()))
+        table.upsert(increments.superseding(incoming, table.look_up(quotes)))
     else:
         table.upsert(incoming.withColumn("merge_action", F.lit("kept")))
     return table
@@ -47,9 +46,8 @@ def refresh_features(quotes: DataFrame, output: str) -> KeyedTable:
     """
     table, current = feature_table(quotes.sparkSession, output), merge_quotes(quotes, output)
     if table.exists():
-        starts = increments.earliest_change(quotes).drop("added")
-        hot = find_hot_keys(current.stored_keys(), QUOTES.keys)
-        revisited = increments.rows_to_revisit(hot.join(current.read(), starts))
+        starts = pin(increments.earliest_change(quotes))
+        revisited = increments.rows_to_revisit(increments.history_of(current.read(), starts, current.stored_keys()))
         marks = quotes.select(*QUOTE_KEY, F.lit(True).alias("changed")).distinct()
         rows = increments.features_near_changes(pin(revisited.join(marks, list(QUOTE_KEY), "left")))
     else:

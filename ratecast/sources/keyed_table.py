@@ -42,7 +42,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._latest(self._parts()).where(~F.col(_DELETED)).drop(_DELETED)
+        return self._current(self._parts())
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``rows``. If those are few, the table is scanned but not shuffled."""
+        wanted = rows.select(*self.keys).distinct()
+        return self._current([part.join(wanted, self.keys, "left_semi") for part in self._parts()])
 
     def stored_keys(self) -> DataFrame:
         """The keys of all parts, superseded ones included: a cheap stand-in for those of the current rows."""
@@ -77,6 +82,9 @@ class KeyedTable:
         stored = folders.child_names(self.spark, f"{self.path}/parts")
         return [self._part_path(part) for part in sorted(set(stored) - set(self._journal.latest().get("parts", ())))]
 
+    def _current(self, parts: Sequence[DataFrame]) -> DataFrame:
+        return self._latest(parts).where(~F.col(_DELETED)).drop(_DELETED)
+
     def _latest(self, parts: Sequence[DataFrame]) -> DataFrame:
         """The rows of each part whose key no later part has."""
         latest, later_keys = parts[-1], parts[-1].select(*self.keys)

@@ -16,7 +16,6 @@ from ratecast.models.bundle import Bundle
 from ratecast.models.scoring import forecast
 from ratecast.operators import increments
 from ratecast.operators.features import is_complete, with_features
-from ratecast.operators.skew import find_hot_keys
 from ratecast.plans.featurize import table_columns
 from ratecast.session import pin
 from ratecast.sources.keyed_table import KeyedTable
@@ -50,12 +49,13 @@ def start_features(quotes: DataFrame, output: str, trigger: Trigger = None) -> S
         # The tails are written last, so a repeated batch finds them either finished or untouched.
         if tails.has_batch(batch_id):
             return
-        new = log_batch(spark, batch.select(*QUOTES.input_columns), f"{output}/quotes", batch_id)
+        by_series = batch.select(*QUOTES.input_columns).sortWithinPartitions(*SERIES)
+        new = log_batch(spark, by_series, f"{output}/quotes", batch_id)
 
         def read_earlier() -> DataFrame:
             return read_batches(spark, f"{output}/quotes", new.schema).where(F.col("batch") < batch_id).drop("batch")
 
-        touched = pin(_touched_series(new, tails.read() if tails.exists() else None))
+        touched = pin(_touched_series(new, tails.look_up(new) if tails.exists() else None))
         features.upsert(_revised_features(new, touched, read_earlier), delete_where=~is_complete(QUOTES))
         tails.upsert(touched.select(*SERIES, "size", "tail"), batch_id=batch_id)
 
@@ -69,7 +69,7 @@ def start_forecasts(quotes: DataFrame, bundle: Bundle, output: str, trigger: Tri
     def process(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        stored = table.read().select(*SERIES, "tail") if table.exists() else None
+        stored = table.look_up(batch).select(*SERIES, "tail") if table.exists() else None
         extended = increments.extend_tails(stored, batch, QUOTES.history + 1)
         changed = pin(extended.where(F.col("tail") != F.col("stored_tail")).drop("stored_tail"))
         forecasts = forecast(changed.select(*SERIES, F.inline("tail")), bundle)
@@ -95,10 +95,9 @@ def _revised_features(new: DataFrame, touched: DataFrame, read_earlier: Callable
     is_whole_series = F.size("stored_tail") == F.col("size") - F.col("added")
     tail_suffices = is_whole_series | (lead_in >= QUOTES.history + QUOTES.horizon)
     history = touched.where(tail_suffices).select(*SERIES, "since", F.inline("stored_tail"))
-    overdue = touched.where(~tail_suffices).select(*SERIES, "since")
+    overdue = touched.where(~tail_suffices)
     if not overdue.isEmpty():
-        logged = read_earlier()
-        history = history.unionByName(find_hot_keys(logged, SERIES).join(logged, overdue))
+        history = history.unionByName(increments.history_of(read_earlier(), overdue))
     rows = pin(increments.rows_to_revisit(history).unionByName(new))
 
     # These rows are the end of their series, so its size tells how many were skipped before them.
