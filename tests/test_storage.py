@@ -86,3 +86,10 @@ def test_the_strict_gate_writes_only_series_that_pass(spark, data_dir, tmp_path)
 def test_strict_cleaning_of_rows_fails_on_a_garbled_rate(spark, odd_dir, tmp_path):
     with pytest.raises(GarbledRateError):
         preprocess.clean_rows(load_table(spark, odd_dir, "raw_rates"), str(tmp_path), strict=True)
+
+
+def test_extra_columns_of_any_type_are_kept_and_must_be_filled(spark, tmp_path):
+    values = [(row_id, 1, "1,5", "2", "3", volume) for row_id, volume in enumerate([None, odd_tables.NAN, 7.0])]
+    schema = "row_id bigint, series_id bigint, usd_rub string, eur_rub string, gbp_rub string, volume double"
+    processed = preprocess.clean_rows(small_frame(spark, values, schema), str(tmp_path))
+    assert processed.select("pos", "src_pos", "usd_rub", "volume").collect() == [(0, 2, 1.5, 7.0)]
