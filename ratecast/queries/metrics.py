@@ -1,4 +1,4 @@
-"""Queries that judge and compare earlier training runs by their logged predictions."""
+"""Queries that measure and compare earlier training runs by their logged predictions."""
 
 from __future__ import annotations
 

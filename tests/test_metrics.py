@@ -45,7 +45,9 @@ def test_quartiles_are_interpolated(spark):
     assert described.first()[1:] == pytest.approx((4, 2.5, 1.2909944, 1, 1.75, 2.5, 3.25, 4))
 
 
-def test_quartiles_stay_exact_when_the_sketch_is_not(spark):
+@pytest.mark.parametrize("bracket", [profiling.BRACKET, (0.01, 0.02)], ids=["bracketed", "bracket misses"])
+def test_quartiles_stay_exact_when_the_sketch_is_not(spark, monkeypatch, bracket):
+    monkeypatch.setattr(profiling, "BRACKET", bracket)
     rows = spark.range(300_002).selectExpr("exp(8 * randn(1)) AS spread", "if(id % 3 = 0, 1D, randn(2)) AS lumpy")
     values = rows.toPandas()
     for row in profiling.describe(rows, measures=["spread", "lumpy"]).collect():
