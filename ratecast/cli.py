@@ -45,8 +45,15 @@ def clean_files(spark: SparkSession, args: Namespace) -> None:
 
 
 def clean_rows(spark: SparkSession, args: Namespace) -> None:
-    """Clean supplier rows that are already loaded as text."""
-    preprocess.clean_rows(spark.read.parquet(args.rows), args.output, args.strict)
+    """Clean supplier rows that are already loaded as text, and quarantine those that are dropped."""
+    raw = spark.read.parquet(args.rows)
+    preprocess.clean_rows(raw, args.output, args.strict)
+    preprocess.quarantine_rows(raw, args.output)
+
+
+def clean_dated_rows(spark: SparkSession, args: Namespace) -> None:
+    """Clean supplier rows by their own dates instead of the synthetic calendar."""
+    preprocess.clean_dated_rows(spark.read.parquet(args.rows), args.output)
 
 
 def build_features(spark: SparkSession, args: Namespace) -> None:
@@ -181,6 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(run, landed, stage)
     add(clean_files, landed, strict)
     add(clean_rows, _one_of(rows="table with row_id, series_id and the rates as text"), strict)
+    add(clean_dated_rows, _one_of(rows="table with row_id, series_id, and the rates and date_text as text"))
     add(build_features, series)
     add(train_models, series, select_by)
     add(evaluate_model, series, model, date)

@@ -11,7 +11,7 @@ from ratecast.operators.columns import drop_missing_measures
 from ratecast.plans import preprocess
 from ratecast.session import new_work_folder
 from ratecast.sources.csv_files import write_csv
-from ratecast.sources.tables import load_table, write_table
+from ratecast.sources.tables import load_table
 from ratecast.spec import RATE_COLUMNS
 
 
@@ -68,12 +68,12 @@ def preprocess_raw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_with_real_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier rows cleaned and ordered by their own dates instead of the synthetic calendar."""
-    return write_table(cleaning.clean_with_real_dates(_raw(spark, data_dir)), new_work_folder(spark, "dated-rows"))
+    return preprocess.clean_dated_rows(_raw(spark, data_dir), new_work_folder(spark, "dated-rows"))
 
 
 def quarantine_raw_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplier rows that cleaning drops, with the reason and the columns at fault."""
-    return write_table(cleaning.quarantine(_raw(spark, data_dir)), new_work_folder(spark, "quarantine"))
+    return preprocess.quarantine_rows(_raw(spark, data_dir), new_work_folder(spark, "quarantine"))
 
 
 def strict_parse_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,3 +50,21 @@ def test_a_command_takes_exactly_one_source():
 def test_running_a_query_by_name(spark, tiny_dir, tmp_path):
     assert main(["query", "check_bundles", "--data", tiny_dir, "--output", str(tmp_path)]) == 0
     assert spark.read.parquet(f"{tmp_path}/check_bundles").where("is_serving").count() == 1
+
+
+@pytest.mark.parametrize(
+    ("command", "inputs", "written"),
+    [
+        ("clean-rows", {"rows": "raw_rates"}, {"processed", "quarantine"}),
+        ("clean-dated-rows", {"rows": "raw_rates"}, {"dated"}),
+        ("build-features", {"quotes": "rate_history"}, {"features"}),
+        ("score-history", {"quotes": "rate_history", "bundles": "model_bundles"}, {"predictions"}),
+        ("report-runs", {"runs": "model_runs", "scores": "logged_scores"}, {"experiments", "reports"}),
+        ("refresh-features", {"increment": "rate_history"}, {"quotes", "features"}),
+    ],
+)
+def test_a_job_adds_its_tables_and_leaves_the_rest_of_the_folder(spark, tiny_dir, tmp_path, command, inputs, written):
+    Path(tmp_path, "notes.txt").write_text("not the job's")
+    options = [f"--{option}={table_path(tiny_dir, table)}" for option, table in inputs.items()]
+    assert main([command, *options, "--output", str(tmp_path)]) == 0
+    assert {path.name for path in tmp_path.iterdir()} == {"notes.txt", *written}
