@@ -53,9 +53,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet data that must have the columns of the standard table ``name``."""
     rows = require_columns(spark.read.parquet(path), StructType.fromDDL(SCHEMAS[name]).names, path)
-    if name in _DOCUMENT_TABLES and _leaves_cores_idle(rows, path):
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    return over_all_cores(rows, path) if name in _DOCUMENT_TABLES else rows
+
+
+def over_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out a table that is too small to have a row group, the unit of a Parquet scan, for every core."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    too_small = len(rows.inputFiles()) < cores and folders.size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if too_small else rows
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -88,10 +94,3 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def _leaves_cores_idle(rows: DataFrame, path: str) -> bool:
-    """Whether a table is too small to have a row group, the unit of a Parquet scan, for every core."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return len(rows.inputFiles()) < cores and folders.size_in_bytes(spark, path) < cores * _ROW_GROUP_BYTES
