@@ -16,9 +16,6 @@ QUOTE_KEY = ("series_id", "quoted_at")
 # Of the quotes with one key, the one that is last in this order is current.
 PRECEDENCE = ("received_at", "quote_id")
 
-# Up to this many series are named in a scan filter. More are picked out by the join alone.
-MAX_LISTED_SERIES = 500
-
 
 def current_quotes(quotes: DataFrame) -> DataFrame:
     """One quote per series and time. A correction wins as a whole, even where its rates are missing."""
@@ -42,13 +39,10 @@ def earliest_change(new_rows: DataFrame, spec: FeatureSpec = QUOTES) -> DataFram
 def history_of(stored: DataFrame, starts: DataFrame, stored_keys: DataFrame | None = None) -> DataFrame:
     """The stored quotes of the series in ``starts``, each with its series' ``since``.
 
-    A short list of series is handed to the scan, which then skips most of a table that is sorted by
-    series. ``stored_keys`` is a cheaper table than ``stored`` in which to look for hot series.
+    ``stored_keys`` is a cheaper table than ``stored`` in which to look for hot series.
     """
-    listed = [series_id for (series_id,) in starts.select("series_id").take(MAX_LISTED_SERIES + 1)]
-    is_wanted = F.col("series_id").isin(listed) if len(listed) <= MAX_LISTED_SERIES else F.lit(True)
-    hot = find_hot_keys((stored if stored_keys is None else stored_keys).where(is_wanted), QUOTES.keys)
-    return hot.join(stored.where(is_wanted), starts.select("series_id", "since"))
+    hot = find_hot_keys(stored if stored_keys is None else stored_keys, QUOTES.keys)
+    return hot.join(stored, starts.select("series_id", "since"))
 
 
 def rows_to_revisit(history: DataFrame, spec: FeatureSpec = QUOTES) -> DataFrame:

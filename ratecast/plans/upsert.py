@@ -9,18 +9,18 @@ from ratecast.operators import increments
 from ratecast.operators.features import is_complete, with_features
 from ratecast.operators.increments import QUOTE_KEY
 from ratecast.session import pin
-from ratecast.sources.keyed_table import KeyedTable
+from ratecast.sources.keyed_table import BY_YEAR, KeyedTable
 from ratecast.spec import QUOTES
 
 FEATURE_COLUMNS = (*QUOTE_KEY, "quote_id", *QUOTES.columns, QUOTES.label)
 
 
 def quote_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/quotes", QUOTE_KEY)
+    return KeyedTable(spark, f"{output}/quotes", QUOTE_KEY, BY_YEAR)
 
 
 def feature_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/features", QUOTE_KEY)
+    return KeyedTable(spark, f"{output}/features", QUOTE_KEY, BY_YEAR)
 
 
 def merge_quotes(quotes: DataFrame, output: str) -> KeyedTable:
@@ -40,14 +40,15 @@ def merge_quotes(quotes: DataFrame, output: str) -> KeyedTable:
 def refresh_features(quotes: DataFrame, output: str) -> KeyedTable:
     """Merge quotes, and make the feature table what a fresh build over the current quotes would be.
 
-    Only series with new quotes are sorted, from their earliest change on, and only the rows within reach
-    of a new quote are written. Those follow from ``quotes``, not from what the merge changed, so a run
-    that stopped between the two tables is completed by running it again.
+    Only the buckets of the series with new quotes are read. Those series are sorted from their earliest
+    change on, and only the rows within reach of a new quote are written. These follow from ``quotes``, not
+    from what the merge changed, so a run that stopped between the two tables is completed by running it again.
     """
     table, current = feature_table(quotes.sparkSession, output), merge_quotes(quotes, output)
     if table.exists():
         starts = pin(increments.earliest_change(quotes))
-        revisited = increments.rows_to_revisit(increments.history_of(current.read(), starts, current.stored_keys()))
+        history = increments.history_of(current.read_buckets_of(starts), starts, current.stored_keys(starts))
+        revisited = increments.rows_to_revisit(history)
         marks = quotes.select(*QUOTE_KEY, F.lit(True).alias("changed")).distinct()
         rows = increments.features_near_changes(pin(revisited.join(marks, list(QUOTE_KEY), "left")))
     else:

@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratecast.errors import RatecastError
+from ratecast.operators.ordering import last_rows
 from ratecast.sources import folders
-from ratecast.sources.tables import parquet_writer
+from ratecast.sources.partitions import Partitioning
 
 MAX_PARTS = 8
 
+# Periods that spread one long series over many partitions.
+BY_YEAR = "year(quoted_at)"
+BY_POSITION = "pos div 1000000"
+
 _DELETED = "_deleted"
 
 
@@ -24,13 +29,17 @@ class KeyedTable:
 
     It consists of a base and a few later parts, which take precedence when it is read. A part counts once
     the journal lists it, so a reader sees a change whole or not at all, and a stopped writer does no harm.
+    Every part is partitioned by a bucket of the first key and by ``period``, an SQL expression over the keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], period: str = "0", buckets: int | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._journal = folders.Journal(spark, f"{path}/journal")
+        self._partitioning = Partitioning(spark, path, self.keys[0], period, buckets)
 
     def exists(self) -> bool:
         return self._journal.last_number() is not None
@@ -45,13 +54,21 @@ class KeyedTable:
         return self._current(self._parts())
 
     def look_up(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``rows``. If those are few, the table is scanned but not shuffled."""
-        wanted = rows.select(*self.keys).distinct()
-        return self._current([part.join(wanted, self.keys, "left_semi") for part in self._parts()])
+        """The current rows whose keys occur in ``rows``. Only their partitions are read."""
+        wanted, parts = rows.select(*self.keys).distinct(), self._parts(self._partitioning.of_rows(rows))
+        return self._current([part.join(wanted, self.keys, "left_semi") for part in parts])
+
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of every bucket that a first key in ``rows`` falls into."""
+        return self._current(self._parts(self._partitioning.of_keys(rows)))
+
+    def stored_keys(self, rows: DataFrame | None = None) -> DataFrame:
+        """The keys of all parts, superseded ones included: a cheap stand-in for those of the current rows.
 
-    def stored_keys(self) -> DataFrame:
-        """The keys of all parts, superseded ones included: a cheap stand-in for those of the current rows."""
-        return reduce(DataFrame.union, self._parts()).select(*self.keys)
+        With ``rows``, only the buckets of their first keys are read.
+        """
+        parts = self._parts(None if rows is None else self._partitioning.of_keys(rows))
+        return reduce(DataFrame.union, parts).select(*self.keys)
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None, batch_id: int | None = None) -> None:
         """Insert or replace ``rows`` by key, except that the keys of those that meet ``delete_where`` are removed."""
@@ -83,26 +100,29 @@ class KeyedTable:
         return [self._part_path(part) for part in sorted(set(stored) - set(self._journal.latest().get("parts", ())))]
 
     def _current(self, parts: Sequence[DataFrame]) -> DataFrame:
-        return self._latest(parts).where(~F.col(_DELETED)).drop(_DELETED)
-
-    def _latest(self, parts: Sequence[DataFrame]) -> DataFrame:
-        """The rows of each part whose key no later part has."""
-        latest, later_keys = parts[-1], parts[-1].select(*self.keys)
-        for part in reversed(parts[:-1]):
-            latest = latest.unionByName(part.join(later_keys, self.keys, "left_anti"))
-            later_keys = later_keys.union(part.select(*self.keys))
-        return latest
-
-    def _parts(self) -> list[DataFrame]:
+        rows, *changes = parts
+        if changes:
+            changed_keys = reduce(DataFrame.union, changes).select(*self.keys)
+            rows = self._latest(changes).unionByName(rows.join(changed_keys, self.keys, "left_anti"))
+        return rows.where(~F.col(_DELETED)).drop(_DELETED)
+
+    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """For each key, its row in the last of these parts that has one."""
+        if len(changes) == 1:
+            return changes[0]
+        numbered = reduce(DataFrame.union, (part.withColumn("_part", F.lit(no)) for no, part in enumerate(changes)))
+        return last_rows(numbered, self.keys, ["_part"]).drop("_part", "recency")
+
+    def _parts(self, partitions: Column | None = None) -> list[DataFrame]:
         state = self._journal.latest()
         if not state:
             raise RatecastError(f"nothing has been written to {self.path} yet")
-        reader = self.spark.read.schema(StructType.fromJson(state["schema"]))
-        return [reader.parquet(self._part_path(part)) for part in state["parts"]]
+        schema = StructType.fromJson(state["schema"])
+        return [self._partitioning.read(self._part_path(part), schema, partitions) for part in state["parts"]]
 
     def _write_part(self, rows: DataFrame) -> str:
         part = uuid.uuid4().hex
-        parquet_writer(rows).parquet(self._part_path(part))
+        self._partitioning.write(rows, self._part_path(part), self.keys)
         return part
 
     def _part_path(self, part: str) -> str:

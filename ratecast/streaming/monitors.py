@@ -19,7 +19,7 @@ from ratecast.streaming.sinks import Trigger, state_on_disk, upsert_aggregates
 
 
 def daily_profile(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/daily_profile", ["quote_day", "measure"])
+    return KeyedTable(spark, f"{output}/daily_profile", ["quote_day", "measure"], buckets=1)
 
 
 def monthly_quality(spark: SparkSession, output: str) -> KeyedTable:
@@ -27,7 +27,7 @@ def monthly_quality(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def hourly_outcomes(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/hourly_outcomes", ["hour_start"])
+    return KeyedTable(spark, f"{output}/hourly_outcomes", ["hour_start"], buckets=1)
 
 
 def start_daily_profile(quotes: DataFrame, output: str, trigger: Trigger = None) -> StreamingQuery:

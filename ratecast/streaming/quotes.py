@@ -18,9 +18,9 @@ from ratecast.operators import increments
 from ratecast.operators.features import is_complete, with_features
 from ratecast.plans.featurize import table_columns
 from ratecast.session import pin
-from ratecast.sources.keyed_table import KeyedTable
+from ratecast.sources.keyed_table import BY_POSITION, KeyedTable
 from ratecast.spec import QUOTES
-from ratecast.streaming.sinks import Trigger, for_each_batch, log_batch, read_batches
+from ratecast.streaming.sinks import SeriesLog, Trigger, for_each_batch
 
 SERIES = list(QUOTES.keys)
 
@@ -29,7 +29,7 @@ TAIL_ROWS = 32
 
 
 def feature_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/features", [*SERIES, "pos"])
+    return KeyedTable(spark, f"{output}/features", [*SERIES, "pos"], BY_POSITION)
 
 
 def read_forecasts(spark: SparkSession, output: str) -> DataFrame:
@@ -44,16 +44,16 @@ def start_features(quotes: DataFrame, output: str, trigger: Trigger = None) -> S
     """
     spark = quotes.sparkSession
     features, tails = feature_table(spark, output), KeyedTable(spark, f"{output}/tails", SERIES)
+    log = SeriesLog(spark, f"{output}/quotes")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The tails are written last, so a repeated batch finds them either finished or untouched.
         if tails.has_batch(batch_id):
             return
-        by_series = batch.select(*QUOTES.input_columns).sortWithinPartitions(*SERIES)
-        new = log_batch(spark, by_series, f"{output}/quotes", batch_id)
+        new = log.append(batch.select(*QUOTES.input_columns), batch_id)
 
-        def read_earlier() -> DataFrame:
-            return read_batches(spark, f"{output}/quotes", new.schema).where(F.col("batch") < batch_id).drop("batch")
+        def read_earlier(series: DataFrame) -> DataFrame:
+            return log.read_series(new.schema, series).where(F.col("batch") < batch_id).drop("batch")
 
         touched = pin(_touched_series(new, tails.look_up(new) if tails.exists() else None))
         features.upsert(_revised_features(new, touched, read_earlier), delete_where=~is_complete(QUOTES))
@@ -89,7 +89,7 @@ def _touched_series(new: DataFrame, tails: DataFrame | None) -> DataFrame:
     return touched.withColumn("size", stored_size + F.col("added"))
 
 
-def _revised_features(new: DataFrame, touched: DataFrame, read_earlier: Callable[[], DataFrame]) -> DataFrame:
+def _revised_features(new: DataFrame, touched: DataFrame, read_earlier: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Every row, complete or not, whose position, features or label the new quotes may have changed."""
     lead_in = F.size(F.filter("stored_tail", lambda row: row["quoted_at"] < F.col("since")))
     is_whole_series = F.size("stored_tail") == F.col("size") - F.col("added")
@@ -97,7 +97,7 @@ def _revised_features(new: DataFrame, touched: DataFrame, read_earlier: Callable
     history = touched.where(tail_suffices).select(*SERIES, "since", F.inline("stored_tail"))
     overdue = touched.where(~tail_suffices)
     if not overdue.isEmpty():
-        history = history.unionByName(increments.history_of(read_earlier(), overdue))
+        history = history.unionByName(increments.history_of(read_earlier(overdue), overdue))
     rows = pin(increments.rows_to_revisit(history).unionByName(new))
 
     # These rows are the end of their series, so its size tells how many were skipped before them.

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from ratecast.sources.keyed_table import KeyedTable
+from ratecast.sources.partitions import BUCKET, Partitioning
 from ratecast.sources.tables import write_table
 
 # The keyword arguments of ``DataStreamWriter.trigger``. None starts a batch as soon as there is input.
@@ -36,20 +38,39 @@ def upsert_aggregates(aggregates: DataFrame, table: KeyedTable, output: str, tri
     return for_each_batch(aggregates, lambda changed, _: table.upsert(changed), output, trigger)
 
 
-def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append to a table that has a partition per batch, so a repeated batch replaces itself. Returns the rows."""
-    return write_table(rows, _partition(path, batch_id))
-
-
-def log_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """``append_batch``, read back in ``spark``. A batch's own session may have adaptive execution turned off."""
-    return spark.read.schema(append_batch(rows, path, batch_id).schema).parquet(_partition(path, batch_id))
+    return write_table(rows, _partition(path, batch_id), partition_by)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A table written by ``append_batch``, with each row's ``batch``."""
-    reader = spark.read.schema(StructType(list(schema)).add("batch", LongType())) if schema else spark.read
-    return reader.parquet(path)
+    return (spark.read.schema(_with_batch(schema)) if schema else spark.read).parquet(path)
+
+
+class SeriesLog:
+    """What each batch brought, partitioned by batch and by a bucket of ``key``. Reading adds each row's ``batch``."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "series_id") -> None:
+        self.path = path
+        self._partitioning = Partitioning(spark, path, key)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Log or replace a batch. It is read back in the log's session; the batch's may lack adaptive execution."""
+        self._partitioning.write(rows, _partition(self.path, batch_id), [self._partitioning.key])
+        return self._partitioning.read(_partition(self.path, batch_id), rows.schema)
+
+    def read(self, schema: StructType, partitions: Column | None = None) -> DataFrame:
+        return self._partitioning.read(self.path, _with_batch(schema), partitions)
+
+    def read_series(self, schema: StructType, wanted: DataFrame) -> DataFrame:
+        """Only the buckets of the keys in ``wanted``."""
+        return self.read(schema, self._partitioning.of_keys(wanted))
+
+    def read_batches_of(self, schema: StructType, wanted: DataFrame) -> DataFrame:
+        """Only the partitions that the pairs of key and ``batch`` in ``wanted`` were logged in."""
+        touched = wanted.select(F.concat_ws("/", "batch", self._partitioning.bucket)).distinct().collect()
+        return self.read(schema, F.concat_ws("/", "batch", BUCKET).isin([name for (name,) in touched]))
 
 
 @contextmanager
@@ -68,5 +89,9 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def _with_batch(schema: StructType) -> StructType:
+    return StructType(list(schema)).add("batch", LongType())
+
+
 def _partition(path: str, batch_id: int) -> str:
     return f"{path}/batch={batch_id}"

@@ -1,7 +1,8 @@
 """Reading, writing and comparing small tables."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,6 +28,19 @@ def setting(spark, key, value):
             spark.conf.set(key, before)
 
 
+def plan_of(rows, mode="simple"):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode=mode)
+    return printed.getvalue()
+
+
+def write_files(folder, contents):
+    for name, content in contents.items():
+        Path(folder, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, name).write_bytes(content)
+    return str(folder)
+
+
 def arrow_table(name, rows):
     """Tuples or dictionaries as the standard table ``name``."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
