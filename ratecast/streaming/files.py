@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,12 +13,17 @@ from ratecast.operators.cleaning import SERIES
 from ratecast.operators.skew import find_hot_keys
 from ratecast.plans import preprocess
 from ratecast.session import pin, run_together
-from ratecast.sources.keyed_table import KeyedTable
-from ratecast.streaming.sinks import Trigger, append_batch, for_each_batch, log_batch, read_batches
+from ratecast.sources import folders
+from ratecast.sources.keyed_table import BY_POSITION, KeyedTable
+from ratecast.sources.landing import read_landed_files
+from ratecast.sources.raw_files import list_files
+from ratecast.streaming.sinks import SeriesLog, Trigger, append_batch, for_each_batch
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def processed_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/processed", [*SERIES, "pos"])
+    return KeyedTable(spark, f"{output}/processed", [*SERIES, "pos"], BY_POSITION)
 
 
 def start_cleaning(files: DataFrame, output: str, trigger: Trigger = None) -> StreamingQuery:
@@ -26,31 +33,55 @@ def start_cleaning(files: DataFrame, output: str, trigger: Trigger = None) -> St
     in path order, so one that lands late renumbers the files that follow it in its series, and no others.
     A series never gets shorter, so every position that goes stale is overwritten.
     """
-    spark = files.sparkSession
+    return _start(files, lambda batch, _: batch, output, trigger)
+
+
+def start_cleaning_folder(
+    spark: SparkSession, folder: str, output: str, trigger: Trigger = None, **reading
+) -> StreamingQuery:
+    """``start_cleaning`` for a landing folder, read as by ``read_landed_files`` with the options in ``reading``.
+
+    Spark's file source only signals that something has landed. Each batch then takes all the files that no earlier
+    one took, so those that the source passes over, empty and hidden ones, come along with the next that it sees.
+    """
+    taken = SeriesLog(spark, f"{output}/files", "file_path")
+
+    def new_files(_: DataFrame, batch_id: int) -> DataFrame:
+        listed = list_files(spark, folder)
+        if batch_id:
+            listed = listed.join(taken.read(listed.schema).where(F.col("batch") < batch_id), "file_path", "left_anti")
+        return read_landed_files(taken.append(listed, batch_id), folder, **reading)
+
+    folders.make_folder(spark, folder)
+    watcher = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", "true")
+    return _start(watcher.load(folder).select("path"), new_files, output, trigger)
+
+
+def _start(
+    stream: DataFrame, files_of: Callable[[DataFrame, int], DataFrame], output: str, trigger: Trigger
+) -> StreamingQuery:
+    spark = stream.sparkSession
     table = processed_table(spark, output)
+    lines, ledger = (SeriesLog(spark, f"{output}/{name}") for name in ("lines", "ledger"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
-        checked = log_batch(spark, cleaning.check_files(batch), f"{output}/lines", batch_id)
-        counts = cleaning.count_chunks(preprocess.data_lines(checked))
-        run_together(spark, [
-            lambda: append_batch(counts, f"{output}/ledger", batch_id),
+        checked = lines.append(cleaning.check_files(files_of(batch, batch_id)), batch_id)
+        counts, *_ = run_together(spark, [
+            lambda: ledger.append(cleaning.count_chunks(preprocess.data_lines(checked)), batch_id),
             lambda: append_batch(preprocess.rejected_files(checked), f"{output}/rejected_files", batch_id),
             lambda: append_batch(preprocess.garbled_lines(checked), f"{output}/quarantine", batch_id),
         ])
-        lines = preprocess.data_lines(read_batches(spark, f"{output}/lines", checked.schema))
-        ledger = read_batches(spark, f"{output}/ledger", counts.schema)
-        table.upsert(_renumbered(lines, ledger, batch_id), batch_id=batch_id)
+        displaced = pin(_displaced_chunks(ledger.read_series(counts.schema, counts), counts, batch_id))
+        their_lines = preprocess.data_lines(lines.read_batches_of(checked.schema, displaced))
+        table.upsert(cleaning.clean_lines(their_lines, displaced), batch_id=batch_id)
 
-    return for_each_batch(files, process, output, trigger)
+    return for_each_batch(stream, process, output, trigger)
 
 
-def _renumbered(lines: DataFrame, ledger: DataFrame, batch_id: int) -> DataFrame:
-    """The processed rows of this batch's files and of the earlier arrivals that they displace."""
-    is_new = F.col("batch") == batch_id
-    touched = find_hot_keys(ledger, SERIES).join(ledger, ledger.where(is_new).select(*SERIES).distinct())
-    chunks = cleaning.order_chunks(touched).running_sums({"new_so_far": is_new.cast("int")})
-    displaced = pin(chunks.where(F.col("new_so_far") > 0).to_frame())
-    (oldest_batch,) = displaced.agg(F.coalesce(F.min("batch"), F.lit(batch_id))).first()
-    return cleaning.clean_lines(lines.where(F.col("batch") >= oldest_batch), displaced)
+def _displaced_chunks(ledger: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+    """The chunks of this batch's files and of the earlier arrivals that follow them, with their new places."""
+    touched = find_hot_keys(ledger, SERIES).join(ledger, new.select(*SERIES).distinct())
+    chunks = cleaning.order_chunks(touched).running_sums({"new_so_far": (F.col("batch") == batch_id).cast("int")})
+    return chunks.where(F.col("new_so_far") > 0).to_frame()

@@ -9,9 +9,14 @@ from collections import Counter
 
 import numpy as np
 
-from ratecast.functions.numbers import MISSING_MARKERS
 from ratecast.spec import QUOTES, RATE_COLUMNS, RATES
 
+# The texts that stand for a missing value, stated here so that a wrong list in the library would show.
+MISSING_MARKERS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 
 def number(text):
     is_number = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text.strip(" "))

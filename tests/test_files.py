@@ -8,12 +8,16 @@ from pathlib import Path
 import pytest
 
 from ratecast.errors import GarbledRateError
+from ratecast.functions.numbers import MISSING_MARKERS
+from ratecast.operators.cleaning import PROCESSED_COLUMNS
 from ratecast.operators.files import CHUNK_LINES
 from ratecast.plans import preprocess
 from ratecast.queries import cleaning, streams
 from ratecast.sources.landing import read_landing_folder
-from tests import brute_force
-from tests.support import assert_same_rows, collect, read_rows, setting
+from ratecast.streaming.files import processed_table, start_cleaning_folder
+from ratecast.streaming.sinks import read_batches
+from tests import brute_force, odd_tables
+from tests.support import assert_same_rows, collect, read_rows, setting, write_files
 
 
 def test_encodings(spark, data_dir):
@@ -145,3 +149,39 @@ def test_large_files_are_numbered_across_their_chunks(spark, landing, tmp_path,
     assert processed.where("extra_columns LIKE '%утро%'").count() == 2
     assert {row.file_path for row in landed.collect()} == {file["file_path"][len(landing) + 1 :] for file in files}
     assert spark.read.parquet(f"{tmp_path}/clean/rejected_files").count() == 2
+
+
+def test_the_markers_of_missing_values():
+    assert set(MISSING_MARKERS) == set(brute_force.MISSING_MARKERS)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 5], ids=["whole", "in parts"])
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_every_landed_file_is_cleaned_or_listed(spark, tmp_path, streamed, whole_file_bytes):
+    # Made up for the test. The marked file is not valid UTF-8, so its mark stays and spoils the first name.
+    marked, plain = b"\xef\xbb\xbfEUR_RUB;USD_RUB;GBP_RUB;note\n70;60;80;x\n71;61;81;\xff\n", b"a;b;c\n1;2;3"
+    files = [(f"s{series_id}/{path}", series_id, content) for path, series_id, _, content in odd_tables.rate_files()]
+    files += [
+        ("s900/marked.csv", 900, marked), ("s901/_b.csv", 901, plain), ("s901/.c.csv", 901, plain),
+        ("s901/empty.csv", 901, b""), ("s902/2024/x.csv", 902, plain), ("2024/s903/old/x.csv", 903, plain),
+        ("loose.csv", -1, plain), ("acme/x.csv", None, plain), ("beta1/2024/x.csv", None, plain),
+    ]
+    folder, output = str(tmp_path / "landing"), str(tmp_path / "clean")
+    for some in (files[::2], files[1::2]):
+        write_files(folder, {path: content for path, _, content in some})
+        if streamed:
+            once = {"availableNow": True}
+            start_cleaning_folder(spark, folder, output, once, whole_file_bytes=whole_file_bytes).awaitTermination()
+    if streamed:
+        processed = processed_table(spark, output).read()
+    else:
+        processed = preprocess.clean_files(read_landing_folder(spark, folder, whole_file_bytes=whole_file_bytes), output)
+
+    usable = [{"file_path": path, "series_id": no, "file_bytes": content} for path, no, content in files if no]
+    assert_same_rows(processed.select(*PROCESSED_COLUMNS), brute_force.processed_files(usable))
+    assert sorted(read_batches(spark, f"{output}/rejected_files").select("file_path", "reason").collect()) == sorted(
+        (path, "no_series" if not series_id else "too_few_columns" if header else "empty")
+        for path, series_id, content in files
+        for header, _ in [brute_force.header_and_lines(content)]
+        if not series_id or brute_force.layout(header)[0] == "rejected"
+    )
