@@ -12,14 +12,19 @@ def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
+def is_rise(rise_prob: Column, threshold: float = RISE_THRESHOLD) -> Column:
+    """Whether the probability is strictly above the threshold. NaN is not, although Spark orders it above all."""
+    return F.nanvl(rise_prob, F.lit(threshold)) > threshold
+
+
 def predicted_class(rise_prob: Column, threshold: float = RISE_THRESHOLD) -> Column:
     """1 strictly above the threshold, else 0."""
-    return (rise_prob > threshold).cast("int")
+    return is_rise(rise_prob, threshold).cast("int")
 
 
 def direction_columns(rise_prob: Column, threshold: float = RISE_THRESHOLD) -> dict[str, Column]:
     """``prediction``, 'rise' or 'fall', and ``confidence``, its probability. Both are null without a probability."""
-    rises = rise_prob > threshold
+    rises = is_rise(rise_prob, threshold)
     return {
         "prediction": F.when(rises, "rise").when(~rises, "fall"),
         "confidence": F.when(rises, rise_prob).otherwise(1 - rise_prob),

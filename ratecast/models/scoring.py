@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +44,21 @@ def answer_requests(incoming: DataFrame, bundle: Bundle, spec: FeatureSpec = QUO
 def forecast(series: DataFrame, bundle: Bundle, spec: FeatureSpec = QUOTES) -> DataFrame:
     """Per series, the direction expected after its newest row.
 
-    If that row lacks a feature, ``status`` is 'incomplete'. An older row never stands in for it.
+    If that row lacks a feature, or its values are so extreme that the probability is undefined, ``status``
+    is 'incomplete'. An older row never stands in for it.
     """
-    status = F.when(features.is_complete(spec), "scored").otherwise("incomplete")
-    newest = features.newest_features(series, spec).withColumn("status", status)
-    answered = _with_direction(newest, bundle, F.col("status") == "scored")
+    answered = _with_forecast(features.newest_features(series, spec), bundle, spec)
     return answered.select(*spec.keys, *reversed(spec.order_by), *FORECAST_COLUMNS)
 
 
+def replay_forecasts(
+    series: DataFrame, bundle: Bundle, spec: FeatureSpec = QUOTES, arrival: str = "received_at"
+) -> DataFrame:
+    """The ``forecast`` of each series as of every arrival, from the ``known_rows`` alone, beside the eventual label."""
+    answered = _with_forecast(features.features_at_arrivals(series, arrival, spec), bundle, spec)
+    return answered.select(*spec.keys, "as_of", "known_rows", *reversed(spec.order_by), *FORECAST_COLUMNS, spec.label)
+
+
 def predict(feature_rows: DataFrame, bundle: Bundle) -> DataFrame:
     """Add ``rise_prob`` and ``predicted_class`` to complete feature rows."""
     return bundle.score(feature_rows).withColumn("predicted_class", predicted_class(F.col("rise_prob")))
@@ -90,19 +97,31 @@ def request_drift(validated: DataFrame, bundle: Bundle) -> DataFrame:
         .select("request_id", F.to_date("received_at").alias("request_day"), *columns)
         .distinct()
     )
+    largest = F.max(F.abs(scaled))
+
+    def in_range(statistic: Callable[[Column], Column]) -> Column:
+        """Sums and squares of extreme values leave the range of doubles. A power of two moves them back exactly."""
+        huge, tiny = (statistic(scaled * factor) / factor for factor in (2.0**-600, 2.0**600))
+        return F.when(largest > 2.0**400, huge).when(largest < 2.0**-400, tiny).otherwise(statistic(scaled))
+
     return (
         once.select("request_day", F.posexplode(bundle.scaler.scaled_array()).alias("feature_no", "scaled"))
         .groupBy("request_day", "feature_no")
         .agg(
             F.get(F.lit(list(bundle.scaler.names)), "feature_no").alias("feature"),
             F.count("*").alias("n"),
-            F.avg(scaled).alias("mean_scaled"),
-            deviation(scaled, sample=False).alias("std_scaled"),
-            F.max(F.abs(scaled)).alias("max_abs_scaled"),
+            in_range(F.avg).alias("mean_scaled"),
+            in_range(partial(deviation, sample=False)).alias("std_scaled"),
+            largest.alias("max_abs_scaled"),
         )
     )
 
 
+def _with_forecast(rows: DataFrame, bundle: Bundle, spec: FeatureSpec) -> DataFrame:
+    status = F.when(F.col("rise_prob").isNotNull(), "scored").otherwise("incomplete")
+    return _with_direction(rows, bundle, features.is_complete(spec)).withColumn("status", status)
+
+
 def _with_direction(rows: DataFrame, bundle: Bundle, scorable: Column) -> DataFrame:
     """Add the probability, direction and confidence where a row is ``scorable``, and nulls elsewhere."""
     defined = F.when(scorable, F.nanvl(F.col("_raw_prob"), F.lit(None).cast("double")))

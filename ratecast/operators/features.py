@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratecast.functions.dates import weekday_columns
 from ratecast.operators.columns import null_non_finite, require_columns
 from ratecast.operators.ordering import Neighbours, OrderedRows, in_order, last_rows
-from ratecast.operators.skew import HotKeys
+from ratecast.operators.skew import HotKeys, find_hot_keys
 from ratecast.spec import QUOTES, FeatureSpec
 
 
@@ -87,6 +87,33 @@ def newest_features(rows: DataFrame, spec: FeatureSpec = QUOTES) -> DataFrame:
     return with_calendar(newest.drop("recency"), spec)
 
 
+def features_at_arrivals(rows: DataFrame, arrival: str, spec: FeatureSpec = QUOTES) -> DataFrame:
+    """Per series and time ``as_of`` in the column ``arrival``, the ``newest_features`` of the rows known by then.
+
+    ``known_rows`` counts those, and the label is that of the whole series. The rows are swept once in their order
+    of arrival, keeping the last few in series order, so no row is joined to its past.
+    """
+    hot = find_hot_keys(rows, spec.keys) if spec.keys else None
+    needed = checked_series(rows, spec).select(*spec.input_columns, F.col(arrival).alias("as_of"))
+    own_columns = [column for column in (*spec.input_columns, spec.label) if column not in spec.keys]
+    placed = with_features(needed, spec, hot).to_frame()
+    placed = placed.select(*spec.keys, "as_of", "pos", F.struct("pos", *own_columns).alias("row"))
+
+    def next_arrival(arrivals: WindowSpec) -> dict[str, Column]:
+        return {"next_as_of": F.lead("as_of").over(arrivals)}
+
+    swept = in_order(placed, spec.keys, ("as_of", "pos"), "arrival_no", Neighbours(next_arrival, ahead=1), hot, False)
+    tails = swept.running_largest("tail", "row", spec.history + 1).to_frame()
+    newest = tails.where(~F.col("next_as_of").eqNullSafe(F.col("as_of"))).selectExpr(
+        *spec.keys,
+        "as_of",
+        "arrival_no + 1 AS known_rows",
+        *(f"tail[0].`{column}` AS `{column}`" for column in own_columns),
+        *(f"{sql} AS `{name}`" for name, sql in _tail_features(spec).items()),
+    )
+    return with_calendar(newest, spec)
+
+
 def features_per_measure(rows: DataFrame, spec: FeatureSpec = QUOTES) -> DataFrame:
     """Make every measure its own target: one row per input row and ``measure``, with features of ``value``.
 
@@ -130,6 +157,25 @@ def feature_array(names: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(f'`{name.lower()}`' for name in names)}) AS array<double>)")
 
 
+def _tail_features(spec: FeatureSpec) -> dict[str, str]:
+    """``window_features`` as SQL over ``tail``, an array of a row and those before it, newest first."""
+
+    def back(measure: str, k: int) -> str:
+        return f"get(tail, {k}).`{measure}`"
+
+    def mean(measure: str, k: int) -> str:
+        values = [back(measure, distance) for distance in range(k, 0, -1)]
+        total, count = (" + ".join(term.format(value) for value in values) for term in ("nvl({}, 0)", "nvl2({}, 1, 0)"))
+        return f"try_divide({total}, {count})"
+
+    target = spec.target.lower()
+    return {
+        **{f"{measure}_lag_{k}": back(measure, k) for k in spec.lags for measure in spec.measure_columns},
+        **{f"{measure}_ma_{k}": mean(measure, k) for k in spec.windows for measure in spec.measure_columns},
+        **{f"{target}_change_{k}": f"{back(target, 0)} - {back(target, k)}" for k in spec.changes},
+    }
+
+
 def _complete_rows(rows: DataFrame, spec: FeatureSpec, hot: HotKeys | None, drop_unlabelled: bool) -> OrderedRows:
     needed = require_columns(rows, spec.input_columns, "the series table").select(*spec.input_columns)
     return with_features(needed, spec, hot, drop_unlabelled).where(is_complete(spec))

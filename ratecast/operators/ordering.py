@@ -70,6 +70,14 @@ class OrderedRows:
         """For each amount add ``<name>``, its sum up to and including the row, and ``<name>_total``."""
         return self._map(lambda rows: self._sum_whole(rows, amounts), lambda rows: self._sum_split(rows, amounts))
 
+    def running_largest(self, name: str, value: str, count: int) -> OrderedRows:
+        """Add ``name``, an array of the ``count`` largest values up to and including the row, the largest first."""
+        series = Window.partitionBy(*self.keys).orderBy(*self.whole_order)
+        return self._map(
+            lambda rows: _with_largest(rows, series, name, value, count),
+            lambda rows: self._largest_split(rows, name, value, count),
+        )
+
     def renumber(self, position: str, size: str) -> OrderedRows:
         """Number the remaining rows of each series from 0, and add how many there are."""
         numbers = {position: F.col("_seen") - 1, size: F.col("_seen_total")}
@@ -108,9 +116,22 @@ class OrderedRows:
             carried.append(F.sum(in_block).over(_all_of(blocks)).alias(f"{name}_total"))
             sums[name] = F.col(name) + F.sum(amount).over(_so_far(block))
         # One row per block. Their number follows from the parallelism, not from the size of the table.
-        carries = F.broadcast(rows.groupBy(*block_keys).agg(*carried))
+        # Unpinned, they would double the plan with every further running sum.
+        carries = F.broadcast(pin(rows.groupBy(*block_keys).agg(*carried)))
         return join_on_keys(rows, carries, block_keys).withColumns(sums)
 
+    def _largest_split(self, rows: DataFrame, name: str, value: str, count: int) -> DataFrame:
+        block_keys = (*self.keys, _BLOCK)
+        # Only a block's own largest values can matter to later blocks. They are few, and are swept in one go.
+        contenders = last_rows(rows.select(*block_keys, value), block_keys, [value], count)
+        across = Window.partitionBy(*self.keys).orderBy(_BLOCK, "recency")
+        swept = _with_largest(contenders, across, name, value, count).withColumn("_carry", F.lag(name).over(across))
+        carries = swept.where(F.col("recency") == 1).select(*block_keys, F.coalesce("_carry", F.array()).alias("_carry"))
+        in_block = _with_largest(rows, Window.partitionBy(*block_keys).orderBy(self.position), name, value, count)
+        carried = join_on_keys(in_block, F.broadcast(pin(carries)), block_keys)
+        merged = F.slice(F.sort_array(F.concat(name, "_carry"), asc=False), 1, count)
+        return carried.withColumn(name, merged).drop("_carry")
+
 
 def in_order(
     rows: DataFrame,
@@ -196,6 +217,17 @@ def _number_across_tasks(
     return numbered.drop("_range", "_serial", "_size", "_shift"), sum(counted["_size"].to_pylist())
 
 
+def _with_largest(rows: DataFrame, window: WindowSpec, name: str, value: str, count: int) -> DataFrame:
+    """A cascade of running maxima over one sort: of a value and the maximum before it, the lesser moves a level down."""
+    levels, contender, held = [f"_level_{no}" for no in range(count)], F.col("_contender"), F.col("_held")
+    rows = rows.withColumn("_contender", F.col(value))
+    for level in levels:
+        rows = rows.withColumn("_held", F.max(contender).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+        loser = F.when(held.isNotNull(), F.least(contender, held))
+        rows = rows.withColumns({level: F.greatest(contender, held), "_contender": loser})
+    return rows.withColumn(name, F.array_compact(F.array(*levels))).drop("_contender", "_held", *levels)
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

@@ -64,6 +64,11 @@ def forecast_next_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.write_forecasts(_quotes(spark, data_dir), bundle, new_work_folder(spark, "forecasts"))
 
 
+def replay_live_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A backtest without hindsight: the forecast at every arrival of quotes, beside what the rate then did."""
+    return scoring.replay_forecasts(_quotes(spark, data_dir), serving_bundle(spark, data_dir))
+
+
 def build_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest quote of each series as a ready request, built with the features that training uses."""
     return score.export_requests(_quotes(spark, data_dir), new_work_folder(spark, "requests"))
