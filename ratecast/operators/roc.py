@@ -7,18 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratecast.functions.decisions import RISE_THRESHOLD
-from ratecast.functions.numbers import double_array
+from ratecast.functions.decisions import RISE_THRESHOLD, is_rise
 from ratecast.operators.metrics import CONFUSION, with_quality
 from ratecast.operators.ordering import Neighbours, OrderedRows, in_order
 from ratecast.operators.skew import HotKeys, find_hot_keys
 
-# With these, an estimated area is off by at most 2 / points + 2 / accuracy = 0.0024.
-SKETCH_POINTS = 1000
-SKETCH_ACCURACY = 5000
+# The most rows per group that Spark still picks in each input partition, before the shuffle.
+EDGES_PER_CLASS = 1000
 
 
 def rank_scores(
@@ -32,7 +30,15 @@ def rank_scores(
     if keys and hot is None:
         hot = find_hot_keys(scored, keys)
         scored = hot.colocate(scored)
-    return _rank_weighted(scored.withColumn("weight", F.lit(1)), keys, hot, for_curve)
+    counts = scored.groupBy(*keys, "score").agg(F.expr("sum(outcome) positives"), F.expr("sum(1 - outcome) negatives"))
+
+    def next_step(scores: WindowSpec) -> dict[str, Column]:
+        positives, negatives = (F.lead(c).over(scores).eqNullSafe(F.col(c)) for c in ("positives", "negatives"))
+        return {"same_step_next": positives & negatives}
+
+    neighbours = Neighbours(next_step, ahead=1) if for_curve else None
+    ranked = in_order(counts, keys, [F.desc("score")], "rank", neighbours, hot, ties_matter=False)
+    return ranked.running_sums({"true_positives": F.col("positives"), "false_positives": F.col("negatives")})
 
 
 def summarise(ranked: OrderedRows, keys: Sequence[str], threshold: float = RISE_THRESHOLD) -> DataFrame:
@@ -41,7 +47,7 @@ def summarise(ranked: OrderedRows, keys: Sequence[str], threshold: float = RISE_
     The area is the share of (positive, negative) pairs in the right order, a tie counting half. It is
     null unless both classes occur. Without keys there is always one row.
     """
-    positives, negatives, rises = F.col("positives"), F.col("negatives"), F.col("score") > threshold
+    positives, negatives, rises = F.col("positives"), F.col("negatives"), is_rise(F.col("score"), threshold)
     cells = (
         F.coalesce(F.sum(F.when(side, outcomes)), F.lit(0))
         for outcomes in (negatives, positives)
@@ -58,26 +64,26 @@ def evaluate(scored: DataFrame, keys: Sequence[str], hot: HotKeys | None = None)
     return summarise(rank_scores(scored, keys, hot), keys)
 
 
-def estimate_roc_auc(scored: DataFrame, hot: HotKeys) -> DataFrame:
-    """Per group of ``hot.keys``, exact class counts and an area that is within 0.0024 of the exact one.
+def estimate_roc_auc(scored: DataFrame, row_id: str, hot: HotKeys) -> DataFrame:
+    """Per group of ``hot.keys``, exact class counts and the area of a histogram of all its scores.
 
-    A hot group is not sorted. Each of its classes is stood in for by evenly spaced quantiles from a
-    mergeable sketch, whose error is in rank and so does not depend on how closely the scores crowd. Other
-    groups are cheaper to rank than to sketch, and come out exact.
+    The bin edges are the scores of ``EDGES_PER_CLASS`` rows of each class, drawn by a hash of ``row_id``, so they
+    lie closest where the scores crowd. An edge is a bin of its own, which keeps frequent ties exact. Only pairs
+    between the same two edges are misjudged, as ties: about a thousandth of all, for an error below 0.001.
+
+    Every group is treated alike, and its area depends on nothing but its own rows.
     """
-    keys = hot.keys
-    points = hot.other_rows(scored).select(*keys, "outcome", "score", F.lit(1).alias("weight"))
-    if hot:
-        midpoints = double_array((i + 0.5) / SKETCH_POINTS for i in range(SKETCH_POINTS))
-        sketches = hot.hot_rows(scored).groupBy(*keys, "outcome").agg(
-            F.count("*").alias("size"), F.percentile_approx("score", midpoints, SKETCH_ACCURACY).alias("scores")
-        )
-        # A point stands for the rows whose ranks are nearest to it, so the weights add up to the exact size.
-        before, through = (f"({k} * size + {SKETCH_POINTS // 2}) div {SKETCH_POINTS}" for k in ("i", "(i + 1)"))
-        weight = F.expr(f"{through} - {before} AS weight")
-        quantiles = sketches.select("*", F.posexplode("scores").alias("i", "score"))
-        points = points.unionByName(quantiles.select(*keys, "outcome", "score", weight))
-    summary = summarise(_rank_weighted(points, keys, HotKeys(keys)), keys)
+    keys, score, reached = hot.keys, F.col("score"), F.col("reached")
+    drawn = F.row_number().over(Window.partitionBy(*keys, "outcome").orderBy(F.xxhash64(row_id), "score"))
+    chosen = scored.withColumn("drawn", drawn).where(F.col("drawn") <= EDGES_PER_CLASS)
+    edges = chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("score")).alias("edges"))
+    # A binary search for the number of edges up to each score.
+    searched = hot.join(scored, edges).withColumn("reached", F.lit(0))
+    for bit in reversed(range((2 * EDGES_PER_CLASS).bit_length())):
+        further = reached + 2**bit
+        searched = searched.withColumn("reached", F.when(F.get("edges", further - 1) <= score, further).otherwise(reached))
+    bin_no = 2 * reached - F.get("edges", reached - 1).eqNullSafe(score).cast("int")
+    summary = evaluate(searched.select(*keys, "outcome", bin_no.alias("score")), keys, HotKeys(keys))
     return summary.select(*keys, "class_0_count", "class_1_count", "roc_auc")
 
 
@@ -101,17 +107,3 @@ def roc_curve(ranked: OrderedRows, keys: Sequence[str]) -> DataFrame:
         })
         .drop("false_positives_total", "true_positives_total")
     )
-
-
-def _rank_weighted(points: DataFrame, keys: Sequence[str], hot: HotKeys | None, for_curve: bool = False) -> OrderedRows:
-    counts = points.groupBy(*keys, "score").agg(
-        F.expr("sum(weight * outcome) AS positives"), F.expr("sum(weight * (1 - outcome)) AS negatives")
-    )
-
-    def next_step(scores: WindowSpec) -> dict[str, Column]:
-        positives, negatives = (F.lead(c).over(scores).eqNullSafe(F.col(c)) for c in ("positives", "negatives"))
-        return {"same_step_next": positives & negatives}
-
-    neighbours = Neighbours(next_step, ahead=1) if for_curve else None
-    ranked = in_order(counts, keys, [F.desc("score")], "rank", neighbours, hot, ties_matter=False)
-    return ranked.running_sums({"true_positives": F.col("positives"), "false_positives": F.col("negatives")})

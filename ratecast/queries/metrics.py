@@ -42,10 +42,11 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout area of every run, estimated without a sort for the very large ones."""
+    """The holdout area of every run, estimated from a histogram instead of a ranking of all its scores."""
     holdout = _holdout(spark, data_dir)
     hot = find_hot_keys(holdout, RUN)
-    return roc.estimate_roc_auc(runs.each_once(hot.colocate(holdout), RUN), hot).selectExpr("run_id", *_AREA)
+    estimated = roc.estimate_roc_auc(runs.each_once(hot.colocate(holdout), RUN), "score_id", hot)
+    return estimated.selectExpr("run_id", *_AREA)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
