@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import asdict, dataclass
 
@@ -11,11 +12,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecast.errors import NoModelError
+from ratecast.errors import NoModelError, RatecastError
 from ratecast.functions.decisions import sigmoid
 from ratecast.models.scaler import Scaler
 from ratecast.operators.columns import require_columns
+from ratecast.session import small_frame
 from ratecast.sources import folders
+from ratecast.sources.tables import SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -48,16 +51,29 @@ class Bundle:
 
 
 class ModelStore:
-    """A folder of bundles, numbered as they are saved. Saving never disturbs a reader of an earlier one."""
+    """A folder of bundles, numbered as they are added, and a record of which one serves.
+
+    Adding or promoting a bundle never disturbs a reader of an earlier one.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         self._journal = folders.Journal(spark, path)
-
-    def save(self, bundle: Bundle) -> int:
-        """Store the bundle, and return its ``bundle_id``."""
-        entry = {"model_name": bundle.model_name, "scaler": asdict(bundle.scaler)}
+        self._promotions = folders.Journal(spark, f"{path}/promotions")
+
+    def save(self, bundle: Bundle, job_id: str | None = None) -> int:
+        """``add`` the bundle and let it serve."""
+        bundle_id = self.add(bundle, job_id)
+        self.promote(bundle_id)
+        return bundle_id
+
+    def add(self, bundle: Bundle, job_id: str | None = None) -> int:
+        """Store the bundle, and return its ``bundle_id``. A job that is repeated gets its model's earlier one."""
+        entry = {"model_name": bundle.model_name, "job_id": job_id}
+        if job_id is not None and (stored_id := self._stored_by_job(entry)) is not None:
+            return stored_id
+        entry["scaler"] = asdict(bundle.scaler)
         if isinstance(bundle.model, LinearModel):
             entry["linear"] = asdict(bundle.model)
         else:
@@ -65,24 +81,83 @@ class ModelStore:
             PipelineModel([bundle.model]).save(f"{self.path}/{entry['mllib']}")
         return self._journal.append(entry)
 
+    def adopt(self, bundles: DataFrame) -> None:
+        """Take in the rows of a ``model_bundles`` table, damaged ones too, under their own ids and only once."""
+        for row in bundles.toLocalIterator():
+            entry = {
+                "model_name": row.model_name,
+                "scaler": {"names": row.feature_names, "means": row.scaler_means, "scales": row.scaler_scales},
+                "linear": {"weights": row.weights, "intercept": row.intercept},
+            }
+            if row.bundle_id not in self._journal:
+                self._journal.append(entry, row.bundle_id)
+            elif repr(self._journal.read(row.bundle_id)) != repr(entry):
+                raise RatecastError(f"{self.path} already holds another bundle {row.bundle_id}")
+
+    def as_table(self) -> DataFrame:
+        """All bundles in the shape of ``model_bundles``, for ``catalog`` to check.
+
+        An MLlib model whose files are there has zeros for weights; score with ``load``, not with these rows.
+        """
+        rows = []
+        for bundle_id in self._journal.numbers():
+            entry = self._journal.read(bundle_id)
+            names, means, scales = _scaler_parts(entry)
+            linear = entry.get("linear") or {}
+            if self._has_mllib_files(entry):
+                linear = {"weights": [0.0] * len(names or ()), "intercept": 0.0}
+            rows.append(
+                (bundle_id, entry["model_name"], None, names, means, scales, linear.get("weights"), linear.get("intercept"))
+            )
+        return small_frame(self.spark, rows, SCHEMAS["model_bundles"])
+
+    def promote(self, bundle_id: int) -> None:
+        """Make this the bundle that ``load`` gives."""
+        if bundle_id not in self._journal:
+            raise NoModelError(f"no such model is stored in {self.path}")
+        if bundle_id != self.serving_id():
+            self._promotions.append({"bundle_id": bundle_id})
+
+    def serving_id(self) -> int | None:
+        return self._promotions.latest().get("bundle_id")
+
     def latest_id(self) -> int | None:
         return self._journal.last_number()
 
     def load(self, bundle_id: int | None = None) -> Bundle:
-        """The given bundle, or the latest. It is an error if its model, scaler or feature order is absent."""
-        bundle_id = self.latest_id() if bundle_id is None else bundle_id
+        """The given bundle, or the one that serves. It is an error if its model, scaler or feature order is absent."""
+        bundle_id = self.serving_id() if bundle_id is None else bundle_id
         if bundle_id is None or bundle_id not in self._journal:
             raise NoModelError(f"no such model is stored in {self.path}")
         entry = self._journal.read(bundle_id)
-        stored = entry.get("scaler") or {}
-        parts = [tuple(stored.get(part) or ()) for part in ("names", "means", "scales")]
+        parts = [tuple(part or ()) for part in _scaler_parts(entry)]
         if not parts[0] or len({len(part) for part in parts}) > 1:
             raise NoModelError(f"bundle {bundle_id} in {self.path} lacks its scaler or its feature order")
-        return Bundle(entry["model_name"], Scaler(*parts, stored.get("train_size")), self._load_model(entry), bundle_id)
-
-    def _load_model(self, entry: dict) -> LinearModel | ProbabilisticClassificationModel:
-        if entry.get("linear"):
-            return LinearModel(tuple(entry["linear"]["weights"]), entry["linear"]["intercept"])
-        if entry.get("mllib") and folders.exists(self.spark, f"{self.path}/{entry['mllib']}"):
+        scaler = Scaler(*parts, entry["scaler"].get("train_size"))
+        return Bundle(entry["model_name"], scaler, self._load_model(entry, len(scaler.names)), bundle_id)
+
+    def _load_model(self, entry: dict, n_features: int) -> LinearModel | ProbabilisticClassificationModel:
+        linear = entry.get("linear") or {}
+        if len(linear.get("weights") or ()) == n_features and linear.get("intercept") is not None:
+            return LinearModel(tuple(linear["weights"]), linear["intercept"])
+        if self._has_mllib_files(entry):
             return PipelineModel.load(f"{self.path}/{entry['mllib']}").stages[0]
         raise NoModelError(f"the classifier of {entry['model_name']} is absent from {self.path}")
+
+    def _has_mllib_files(self, entry: dict) -> bool:
+        return bool(entry.get("mllib")) and folders.exists(self.spark, f"{self.path}/{entry['mllib']}")
+
+    def _stored_by_job(self, identity: dict) -> int | None:
+        """A job notes where the journal stood when it first came, so that only the entries since need searching."""
+        note = f"{self.path}/jobs/{hashlib.sha256(identity['job_id'].encode()).hexdigest()}.json"
+        if not folders.exists(self.spark, note):
+            folders.write_marker(self.spark, note, self._journal.next_number())
+        for bundle_id in range(folders.read_marker(self.spark, note), self._journal.next_number()):
+            entry = self._journal.read(bundle_id) if bundle_id in self._journal else {}
+            if identity.items() <= entry.items() and (entry.get("linear") or self._has_mllib_files(entry)):
+                return bundle_id
+        return None
+
+
+def _scaler_parts(entry: dict) -> list[list | None]:
+    return [(entry.get("scaler") or {}).get(part) for part in ("names", "means", "scales")]

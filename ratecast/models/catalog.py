@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import reduce
 from itertools import batched
 
@@ -48,6 +48,15 @@ def check_bundles(bundles: DataFrame, spec: FeatureSpec = QUOTES) -> DataFrame:
     return checked.withColumn("is_serving", F.col("bundle_id").eqNullSafe(serving_id))
 
 
+def require_usable(bundles: DataFrame, needed: Collection[int], spec: FeatureSpec = QUOTES) -> None:
+    """Check every bundle. A fault is an error in one of the ``needed`` ones, and is logged for the others."""
+    for bundle_id, status in bundles.select("bundle_id", bundle_status(spec)).toLocalIterator():
+        if status != "usable":
+            if bundle_id in needed:
+                raise NoModelError(f"bundle {bundle_id} is not usable: {status}")
+            log.info("bundle %d is not usable: %s", bundle_id, status)
+
+
 def serving_bundle(bundles: DataFrame, spec: FeatureSpec = QUOTES) -> Bundle:
     """The newest usable bundle. Jobs call this first, so that they write nothing if there is none."""
     newest = bundles.where(bundle_status(spec) == "usable").orderBy(F.desc("bundle_id")).first()

@@ -78,20 +78,27 @@ class Journal:
         self.path = path
         self._last: int | None = None
 
+    def numbers(self) -> list[int]:
+        stems = (name.removesuffix(".json") for name in child_names(self.spark, self.path))
+        return sorted(int(stem) for stem in stems if stem.removeprefix("-").isdigit())
+
+    def next_number(self) -> int:
+        last = self.last_number()
+        return 0 if last is None else last + 1
+
     def last_number(self) -> int | None:
         """The newest entry. The folder is listed once; after that, only later numbers are looked for."""
         if self._last is None:
-            stems = (name.removesuffix(".json") for name in child_names(self.spark, self.path))
-            self._last = max((int(stem) for stem in stems if stem.isdigit()), default=None)
+            self._last = max(self.numbers(), default=None)
         while self._last is not None and self._last + 1 in self:
             self._last += 1
         return self._last
 
-    def append(self, content: Any) -> int:
-        """Add an entry, and return its number."""
-        last = self.last_number()
-        number = 0 if last is None else last + 1
+    def append(self, content: Any, number: int | None = None) -> int:
+        """Add an entry under the next number, or under a given one that is free, and return that."""
+        number = self.next_number() if number is None else number
         write_marker(self.spark, self._entry(number), content)
+        self._last = None if self._last is None else max(self._last, number)
         return number
 
     def latest(self) -> dict:

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from ratecast.errors import NoModelError
 from ratecast.models.bundle import Bundle, LinearModel, ModelStore
+from ratecast.models.candidates import LOGISTIC
 from ratecast.models.scaler import Scaler
 from ratecast.operators.cleaning import PROCESSED_COLUMNS
-from ratecast.plans import upsert
+from ratecast.plans import train, upsert
 from ratecast.queries import serving, streams, streams_sql
 from ratecast.sources.keyed_table import KeyedTable
+from ratecast.sources.run_log import read_runs
 from ratecast.sources.tables import load_table
 from ratecast.streaming import files, monitors, quotes, service
 from ratecast.streaming.sinks import read_batches
@@ -126,6 +128,22 @@ def test_monthly_quality(spark, odd_dir, run_roughly, output):
     assert "RocksDB" in Path(output, "checkpoint/offsets/0").read_text()
 
 
+def test_hourly_outcomes_count_a_repeat_in_a_later_batch_once(spark, odd_dir, run_roughly, output):
+    requests, bundle = read_rows(odd_dir, "score_requests"), serving.serving_bundle(spark, odd_dir)
+    assert {row["request_id"] for row in requests[::2]} & {row["request_id"] for row in requests[1::2]}
+    run_roughly("score_requests", lambda stream: monitors.start_hourly_outcomes(stream, bundle, output, ONCE))
+    assert_same_rows(monitors.hourly_outcomes(spark, output).read().select("hour_start", "requests"), run_sql("""
+        SELECT date_trunc('hour', received_at) AS hour_start, count(DISTINCT request_id) AS requests
+        FROM score_requests GROUP BY ALL""", odd_dir))
+
+
+def test_a_replayed_retraining_stores_one_winner_that_its_record_names(spark, run_roughly, output):
+    run_roughly("rate_history", lambda stream: service.start_retraining(stream, output, ONCE, [LOGISTIC]))
+    assert train.winners(spark, output).latest_id() == train.candidate_store(spark, output, LOGISTIC.name).latest_id() == 1
+    records = read_runs(spark, f"{output}/runs").where("run_name = 'best_model'").select("job_id", "params.bundle_id")
+    assert sorted(records.collect()) == [("batch-1", "0"), ("batch-2", "1")]
+
+
 def test_scoring_stream(spark, odd_dir, run_roughly, output):
     bundle, expected = serving.serving_bundle(spark, odd_dir), serving.score_batch(spark, odd_dir)
     run_roughly("score_requests", lambda stream: service.start_scoring(stream, bundle, output, ONCE))
