@@ -22,7 +22,7 @@ from ratecast.models import catalog
 from ratecast.models.bundle import Bundle
 from ratecast.plans import evaluate, experiments, featurize, preprocess, score, stages, train, upsert
 from ratecast.session import build_session
-from ratecast.sources.landing import read_landing_folder, watch_landing_folder
+from ratecast.sources.landing import read_landing_folder
 from ratecast.sources.tables import read_table, write_table
 from ratecast.spec import PROCESSED, QUOTES, FeatureSpec
 from ratecast.streaming import files, monitors, quotes, service
@@ -40,8 +40,12 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def clean_files(spark: SparkSession, args: Namespace) -> None:
     """Clean supplier files into the processed table, with reports on what was dropped."""
-    landed = read_landing_folder(spark, args.landing) if args.landing else read_table(spark, args.files, "rate_files")
-    preprocess.clean_files(landed, args.output, args.strict)
+    preprocess.clean_files(_landed(spark, args), args.output, args.strict)
+
+
+def consolidate_feeds(spark: SparkSession, args: Namespace) -> None:
+    """Clean supplier files and loaded rows into one processed table, with chosen extra columns as columns."""
+    preprocess.consolidate_feeds(_landed(spark, args), spark.read.parquet(args.rows), args.output, dict(args.extra))
 
 
 def clean_rows(spark: SparkSession, args: Namespace) -> None:
@@ -68,6 +72,13 @@ def train_models(spark: SparkSession, args: Namespace) -> DataFrame:
     return train.train_and_select(series, args.output, spec, select_by=args.select_by)
 
 
+def promote_model(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit new candidates, compare them with the serving model on recent rows, and let the best one serve."""
+    series, spec = _series(spark, args)
+    saved = read_table(spark, args.bundles, "model_bundles") if args.bundles else None
+    return train.train_and_promote(series, args.output, saved, spec)
+
+
 def evaluate_model(spark: SparkSession, args: Namespace) -> DataFrame:
     """Report on a saved model's quality over the newest fifth of every series."""
     series, spec = _series(spark, args)
@@ -80,6 +91,17 @@ def score_requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return score.score_requests(requests, _bundle(spark, args), args.output).groupBy("status").count()
 
 
+def score_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer the requests in a folder of JSON files."""
+    return score.score_files(spark, args.requests, _bundle(spark, args), args.output).groupBy("status").count()
+
+
+def export_requests(spark: SparkSession, args: Namespace) -> None:
+    """Write the newest features of every series as requests in JSON lines."""
+    series, spec = _series(spark, args)
+    score.export_requests(series, args.output, spec)
+
+
 def score_history(spark: SparkSession, args: Namespace) -> None:
     """Backfill a saved model's predictions for every feature row."""
     series, spec = _series(spark, args)
@@ -111,7 +133,7 @@ def refresh_features(spark: SparkSession, args: Namespace) -> None:
 
 def stream_files(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the processed table current as supplier files land in the inbox."""
-    return files.start_cleaning(watch_landing_folder(spark, args.inbox), args.output, _trigger(args))
+    return files.start_cleaning_folder(spark, args.inbox, args.output, _trigger(args))
 
 
 def stream_features(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -162,6 +184,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     landed = _one_of(landing="folder of supplier files, a subfolder per series", files="rate_files table")
+    rows = _one_of(rows="table with row_id, series_id and the rates as text")
+    extra = _option("--extra", nargs=2, action="append", default=[], metavar=("NAME", "COLUMN"), help="may be repeated")
     series = _one_of(quotes="rate_history table", processed="output folder of clean-files")
     model = _one_of(bundles="model_bundles table, whose newest usable row serves", models="model folder")
     increment = _one_of(increment="new rows of rate_history")
@@ -187,12 +211,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(run, landed, stage)
     add(clean_files, landed, strict)
-    add(clean_rows, _one_of(rows="table with row_id, series_id and the rates as text"), strict)
+    add(clean_rows, rows, strict)
+    add(consolidate_feeds, landed, rows, extra)
     add(clean_dated_rows, _one_of(rows="table with row_id, series_id, and the rates and date_text as text"))
     add(build_features, series)
     add(train_models, series, select_by)
+    add(promote_model, series, _option("--bundles", metavar="PATH", help="model_bundles table to take in first"))
     add(evaluate_model, series, model, date)
     add(score_requests, _one_of(requests="score_requests table"), model)
+    add(score_files, _one_of(requests="folder of JSON lines and .json files"), model)
+    add(export_requests, series)
     add(score_history, series, model)
     add(forecast, series, model)
     add(report_runs, _one_of(runs="model_runs table"), _one_of(scores="logged_scores table"))
@@ -252,6 +280,10 @@ def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _landed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_landing_folder(spark, args.landing) if args.landing else read_table(spark, args.files, "rate_files")
+
+
 def _series(spark: SparkSession, args: Namespace) -> tuple[DataFrame, FeatureSpec]:
     if args.processed:
         return preprocess.read_processed(spark, args.processed), PROCESSED

@@ -1,23 +1,17 @@
 """The shapes of physical plans that the jobs rely on at scale."""
 
-import contextlib
-import io
 import re
 
 import pytest
 
 from ratecast.models import scoring
-from ratecast.operators import features, increments, requests
+from ratecast.operators import features, requests
 from ratecast.operators.skew import find_hot_keys
+from ratecast.plans import preprocess, score
 from ratecast.queries import cleaning, metrics, profiles, serving
 from ratecast.queries import features as feature_queries
 from ratecast.sources.tables import load_table, table_path
-
-
-def plan_of(rows, mode="simple"):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode=mode)
-    return printed.getvalue()
+from tests.support import plan_of, setting
 
 
 @pytest.mark.parametrize(
@@ -31,6 +25,7 @@ def plan_of(rows, mode="simple"):
         metrics.roc_auc,
         metrics.roc_curve,
         serving.evaluate_by_series,
+        serving.replay_live_forecasts,
     ],
 )
 def test_ordinary_series_take_one_shuffle_and_no_python(spark, tiny_dir, query):
@@ -64,12 +59,20 @@ def test_hot_keys_reach_the_scan(spark, odd_dir, split_hot_keys):
     assert re.search(r"PushedFilters: .*In\(series_id", plan)
 
 
-@pytest.mark.parametrize("changed", [3, increments.MAX_LISTED_SERIES + 20])
-def test_a_few_series_are_picked_out_by_the_scan_and_many_by_the_join(spark, odd_dir, changed):
-    quotes = load_table(spark, odd_dir, "rate_history")
-    history = increments.history_of(quotes, spark.range(3 - changed, 3).selectExpr("id AS series_id", "0 AS since"))
-    assert history.count() == quotes.where(f"series_id BETWEEN {3 - changed} AND 2").count()
-    assert ("In(series_id" in plan_of(history, "formatted")) == (changed == 3)
+def test_cleaning_files_shuffles_their_lines_once_even_without_broadcasts(spark, tiny_dir, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(preprocess, "write_csv", lambda rows, _: plans.append(plan_of(rows)))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        preprocess.clean_files(spark.read.parquet(table_path(tiny_dir, "rate_files")), str(tmp_path))
+    above_lines, _, _ = plans[0].partition("InMemoryTableScan")
+    assert "SortMergeJoin" in above_lines and "Exchange" not in above_lines
+
+
+def test_scoring_writes_once_and_caches_nothing(spark, tiny_dir):
+    plans, incoming = [], spark.read.parquet(table_path(tiny_dir, "score_requests"))
+    bundle = serving.serving_bundle(spark, tiny_dir)
+    score.score_requests(incoming, bundle, "unused", write=lambda rows, *_, **__: plans.append(plan_of(rows)))
+    assert len(plans) == 1 and not re.search("InMemoryTableScan|Exchange|Python", plans[0])
 
 
 def test_forecasts_cut_each_series_short_before_the_shuffle(spark, tiny_dir):

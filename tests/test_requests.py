@@ -6,15 +6,19 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratecast.errors import NoModelError
+from ratecast.functions.json_shape import flat_object
 from ratecast.models.bundle import Bundle, LinearModel
 from ratecast.models.scaler import Scaler
 from ratecast.plans import score
 from ratecast.queries import features_sql, serving, serving_sql, streams
+from ratecast.sources.json_lines import read_request_files
+from ratecast.sources.tables import load_table
 from ratecast.spec import QUOTES
 from tests import brute_force, odd_tables
-from tests.support import assert_same_rows, collect, frame, read_rows, run_sql, setting, write_rows
+from tests.support import assert_same_rows, collect, frame, read_rows, run_sql, setting, write_files, write_rows
 
 
 @pytest.fixture
@@ -145,7 +149,8 @@ def test_even_odds_are_a_fall_and_extreme_values_never_stop_the_job(spark, tmp_p
     score.score_requests(incoming, spread, str(tmp_path))
 
     answers, rejected = (
-        spark.read.parquet(f"{tmp_path}/{name}").orderBy("request_id") for name in ("answers", "rejected")
+        spark.read.parquet(f"{tmp_path}/responses/status={name}").orderBy("request_id")
+        for name in ("scored", "rejected")
     )
     assert answers.select("rise_prob", "prediction", "confidence").collect() == [
         (0.5, "fall", 0.5), (1.0, "rise", 1.0), (0.0, "fall", 1.0),
@@ -164,3 +169,35 @@ def test_nothing_is_scored_without_a_usable_bundle(spark, tmp_path, query):
     with pytest.raises(NoModelError):
         query(spark, data_dir)
     assert not any(row.is_serving for row in serving.check_bundles(spark, data_dir).collect())
+
+
+def test_flattening_accepts_just_the_json_objects(spark):
+    # Made-up bodies, most of them broken by one random token.
+    rng, tokens = random.Random(0), [*"{}[]:, x-", '"a"', '"', "1", "01", "1e", "true", "NaN", "", "\x0c"]
+    valid = ["{", '"a"', ":", "[", "1", ",", "{", '"a"', ":", "{", "}", "}", ",", "[", "]", "]", ",", '"b"', ":", "1", "}"]
+    bodies = ["".join(valid[:at] + [token] + valid[at + cut :]) for at in range(22) for token in tokens for cut in (0, 1)]
+    bodies += ["".join(rng.choices(tokens, k=rng.randint(0, 6))) for _ in range(3000)]
+    rows = spark.createDataFrame(zip(bodies), "body string").select("body", flat_object(F.col("body"), 9).alias("flat"))
+    for body, flat in rows.collect():
+        assert (flat is None) == (brute_force.request_fields(body) is None), body
+        assert flat is None or json.loads(flat).keys() == json.loads(body).keys()
+
+
+def test_exported_requests_are_read_back_and_answered_like_the_forecasts(spark, tiny_dir, tmp_path):
+    built = score.export_requests(load_table(spark, tiny_dir, "rate_history"), str(tmp_path))
+    lines = [line for path in tmp_path.glob("requests/part-*") for line in path.read_text().splitlines()]
+    assert sorted(lines) == sorted(row["payload"] for row in collect(built))
+    answers = score.score_files(spark, f"{tmp_path}/requests", serving.serving_bundle(spark, tiny_dir), str(tmp_path))
+    columns = "status, rise_prob, prediction, confidence"
+    expected = run_sql(f"SELECT {columns} FROM ({serving_sql.FORECAST_NEXT_DIRECTION}) WHERE status = 'scored'", tiny_dir)
+    assert_same_rows(answers.select(*columns.split(", ")), expected)
+
+
+@pytest.mark.parametrize("part_bytes", [10**6, 7, 1])
+def test_request_files_are_numbered_alike_in_ranges_of_any_size(spark, tmp_path, part_bytes):
+    lines = ["", '\ufeff{"a": "я"}', "  ", "{broken\r", "\t", "a line much longer than a range", "", "last"]
+    pretty = '\ufeff{\n  "a": 1\n}\n'
+    contents = {"day/_a 1%.jsonl": "\n".join(lines).encode(), "one.JSON": pretty.encode(), "empty.jsonl": b""}
+    expected = [("day/_a 1%.jsonl", no, line) for no, line in enumerate(lines) if line.strip(" ")]
+    found = read_request_files(spark, write_files(tmp_path, contents), part_bytes)
+    assert sorted(found.collect()) == [*expected, ("one.JSON", 0, pretty)]
