@@ -51,6 +51,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """A block-level element. Those with the same ``path`` have the same tags and classes from the root down.
 
+    Layout boxes without a name would all look alike, so ``box_no`` keeps the paths below them apart.
     ``article`` is the nearest such element around it, and ``landmark`` says whether there is one, or a ``main``.
     It is ``furniture`` by its tag or role, and ``suspect`` as a form or by its name.
     """
@@ -59,6 +60,7 @@ class Element:
     parent: Element | None
     path: int
     depth: int
+    box_no: int = 0
     article: Element | None = None
     landmark: bool = False
     furniture: bool = False
@@ -149,8 +151,10 @@ class _BlockParser(HTMLParser):
                 del self._depths[tag]
 
     def _new_element(self, tag: str, attributes: dict[str, str], parent: Element) -> Element:
-        step = (parent.path, tag, *_NAME_WORD.findall(attributes.get("class") or attributes.get("id", "")))
+        name = _NAME_WORD.findall(attributes.get("class") or attributes.get("id", ""))
+        step = (parent.path, parent.box_no, tag, *name)
         element = Element(tag, parent, self._paths.setdefault(step, len(self._paths) + 1), parent.depth + 1)
+        element.box_no = len(self.elements) if tag in ("div", "td") and not name else 0
         element.article = element if tag == "article" else parent.article
         element.landmark = parent.landmark or tag in ("article", "main") or attributes.get("role") == "main"
         element.furniture = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES

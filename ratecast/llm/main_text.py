@@ -22,6 +22,10 @@ _KERNEL = {distance: math.exp(-(distance**2) / 2) for distance in range(-2, 3)}
 # Paths that are more steps apart than this do not smooth each other.
 _MAX_PATH_DISTANCE = 4
 _MAX_LINK_SHARE = 0.7
+# Comments and teasers are repeated boxes that each have a short label, such as a name or a date.
+_MAX_LABEL_CHARS = 60
+_LISTING_DISCOUNT = 0.2
+_PAGE_TAGS = ("", "html", "body")
 _PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 
 
@@ -48,21 +52,28 @@ def main_text(html: str, threshold: float = 0.4) -> str:
     best = max(values.values(), default=0)
     if not best:
         return ""
-    selected = [block for block in blocks if values[block.element.path] >= threshold * best]
-    holders = {_holder(block.element) for block in selected}
-    paths = {block.element.path for block in selected}
+    selected = [block.element for block in blocks if values[block.element.path] >= threshold * best]
+    # If the best path's container also has the headline, nothing outside it is part of the article.
+    core = _within(elements, {_holder(element) for element in selected if values[element.path] == best})
+    if any(element.tag == "h1" for element in core):
+        selected = [element for element in selected if element in core]
+    paths, holders = {element.path for element in selected}, set(map(_holder, selected))
     inside = _within(elements, holders)
+    on_paths = [place for place, block in enumerate(blocks) if block.element.path in paths]
     # With paragraphs directly in the body, only other prose belongs with them.
-    loose = any(holder.tag in ("", "html", "body") for holder in holders)
+    loose = any(holder.tag in _PAGE_TAGS for holder in holders)
 
-    def belongs(block: Block) -> bool:
+    def belongs(place: int, block: Block) -> bool:
         element = block.element
         if element.path in paths:
             return True
-        readable = element.tag in HEADINGS or block.link_chars <= _MAX_LINK_SHARE * len(block.text)
-        return readable and element in inside and (element.tag in _PROSE_TAGS or not loose)
+        if element.tag not in HEADINGS and block.link_chars > _MAX_LINK_SHARE * len(block.text):
+            return False
+        if element.tag in _PROSE_TAGS:
+            return element in inside or on_paths[0] < place < on_paths[-1]
+        return element in inside and not loose
 
-    kept = [place for place, block in enumerate(blocks) if belongs(block)]
+    kept = [place for place, block in enumerate(blocks) if belongs(place, block)]
     headlines = [place for place, block in enumerate(blocks) if block.element.tag == "h1" and not block.link_chars]
     if not set(headlines) & set(kept):
         kept = [place for place in headlines if kept[0] - 3 <= place < kept[0]][-1:] + kept
@@ -72,17 +83,24 @@ def main_text(html: str, threshold: float = 0.4) -> str:
 def fused_path_values(blocks: list[Block]) -> dict[int, float]:
     """Per path, the geometric mean of its text length and punctuation, each in total and per node.
 
-    Text in links does not count, and lowers the value by its share.
+    Text in links does not count, and lowers the value by its share. A path through labelled boxes is discounted.
     """
-    by_path = defaultdict(list)
+    by_path, label_paths = defaultdict(list), defaultdict(set)
     for block in blocks:
-        by_path[block.element.path].append(block)
+        element = block.element
+        by_path[element.path].append(block)
+        if len(block.text) <= _MAX_LABEL_CHARS and (block.link_chars or element.tag not in HEADINGS):
+            label_paths[element].add(element.path)
+            label_paths[element.parent].add(element.path)
     values = {}
     for path, nodes in by_path.items():
         all_chars = sum(len(node.text) for node in nodes)
         length = all_chars - sum(node.link_chars for node in nodes)
         marks = 1 + sum(len(_PUNCTUATION.findall(node.text)) for node in nodes)
         values[path] = (length * length / len(nodes) * marks * marks / len(nodes)) ** 0.25 * length / all_chars
+        boxes = {node.element.parent for node in nodes}
+        if len(boxes) > 1 and all(label_paths[box] - {path} for box in boxes):
+            values[path] *= _LISTING_DISCOUNT
     return values
 
 
@@ -104,7 +122,7 @@ def smoothed_path_values(blocks: list[Block], values: dict[int, float]) -> dict[
 def _kinship(one: Element, other: Element) -> float:
     """1 for the same path, halved for each tag that has to be taken off either to make them the same."""
     for steps in range(_MAX_PATH_DISTANCE + 1):
-        if one.path == other.path:
+        if one.path == other.path and (not steps or one.box_no == other.box_no):
             return 0.5**steps
         one, other = (one.parent, other) if one.depth >= other.depth else (one, other.parent)
     return 0.0
