@@ -13,9 +13,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
 
-from pyarrow import fs
+from ratecast.sources.raw_files import BUFFER_BYTES, locate
 
 # The header line of a record in each ARC version. Old crawlers left spaces in URLs, so the other fields anchor it.
 _ARC_START = rb"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{8,17}) (?P<type>\S.*?) "
@@ -25,7 +24,6 @@ _ARC_HEADERS = {
 }
 _ARC_VERSION_BLOCK = re.compile(rb"filedesc:.* (?P<length>\d+)\s*")
 _HTTP_HEAD = re.compile(rb"HTTP/\d.*?\n\r?\n", re.DOTALL)
-_READ_BYTES = 1024 * 1024
 
 
 class Capture(NamedTuple):
@@ -40,34 +38,17 @@ class Capture(NamedTuple):
     payload: bytes
 
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a Hadoop-style URI, which leaves special characters unescaped."""
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@") if ":/" in uri else uri)
-
-
 @contextmanager
 def open_archive(uri: str) -> Iterator[BinaryIO]:
     """The bytes of a plain or gzipped file as a stream. Damage is raised as a ``ValueError`` that names the file."""
     system, path = locate(uri)
-    with io.BufferedReader(system.open_input_stream(path, compression=None), _READ_BYTES) as stream:
+    with io.BufferedReader(system.open_input_stream(path, compression=None), BUFFER_BYTES) as stream:
         try:
             yield gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2)[:2] == b"\x1f\x8b" else stream
         except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as error:
             raise ValueError(f"{uri} is damaged: {error}") from error
 
 
-@contextmanager
-def create_archive(uri: str) -> Iterator[BinaryIO]:
-    """A stream whose file appears only when complete, so a repeated or lost task leaves no half of one."""
-    system, path = locate(uri)
-    folder, _, name = path.rpartition("/")
-    system.create_dir(folder)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None, buffer_size=_READ_BYTES) as stream:
-        yield stream
-    system.move(draft, path)
-
-
 def read_arc(stream: BinaryIO) -> Iterator[Capture]:
     """Every capture, cut by its declared length. Each version block sets the format of the records after it."""
     version = None
@@ -123,7 +104,7 @@ def record_id(*names: object) -> str:
 
 
 def _next_line(stream: BinaryIO) -> bytes:
-    while (line := stream.readline(_READ_BYTES)).isspace():
+    while (line := stream.readline(BUFFER_BYTES)).isspace():
         pass
     return line
 
@@ -131,7 +112,7 @@ def _next_line(stream: BinaryIO) -> bytes:
 def _read_exactly(stream: BinaryIO, length: int) -> bytes:
     pieces = []
     while length > 0:
-        if not (piece := stream.read(min(length, _READ_BYTES))):
+        if not (piece := stream.read(min(length, BUFFER_BYTES))):
             raise ValueError(f"a record lacks {length} of its declared bytes")
         pieces.append(piece)
         length -= len(piece)

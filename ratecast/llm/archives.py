@@ -7,25 +7,22 @@ digests is. Spark lists the folders and PyArrow opens the files, so both must be
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ratecast.llm import archive_records as records
 from ratecast.llm.archive_records import Capture
 from ratecast.llm.frames import store
 from ratecast.session import parallelism
 from ratecast.sources import folders
+from ratecast.sources.raw_files import create_file, map_rows
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_BATCH_BYTES = 8 * 1024 * 1024
 _RECORD_COLUMNS = (
     "archive string, record_no bigint, record_id string, url string, date string, content_type string,"
     " http_head string, payload_bytes bigint, payload_digest string"
@@ -47,7 +44,7 @@ def read_arc(spark: SparkSession, folder: str, *, payloads: bool = False) -> Dat
                     yield _describe(file["archive"], record_no, capture)
 
     columns = f"{_RECORD_COLUMNS}, version int, ip_address string{', payload binary' * payloads}"
-    return _map_rows(_by_file(_files(spark, folder)), index, columns)
+    return map_rows(_by_file(_files(spark, folder)), index, columns)
 
 
 def read_warc(spark: SparkSession, folder: str, *, payloads: bool = False) -> DataFrame:
@@ -78,7 +75,7 @@ def read_warc(spark: SparkSession, folder: str, *, payloads: bool = False) -> Da
                     }
 
     columns = f"{_RECORD_COLUMNS}, record_type string, refers_to string{', payload binary' * payloads}"
-    return _map_rows(_by_file(_files(spark, folder)), index, columns)
+    return map_rows(_by_file(_files(spark, folder)), index, columns)
 
 
 def convert_arc_to_warc(
@@ -119,7 +116,7 @@ def convert_arc_to_warc(
     orders = _files(spark, arc_folder).unionByName(revisits.select("archive", "record_no", "original"), True)
     ordered = _by_file(orders).sortWithinPartitions("archive", "record_no")
     columns = "archive string, warc_file string, captures bigint, revisits bigint"
-    return store(_map_rows(ordered, convert, columns), "warc-manifest")
+    return store(map_rows(ordered, convert, columns), "warc-manifest")
 
 
 def _describe(archive: str, record_no: int, capture: Capture) -> dict:
@@ -138,7 +135,7 @@ def _convert_file(source: str, archive: str, revisits: Iterator[dict], folder: s
     summary = {"archive": archive, "warc_file": f"{archive}.warc.gz", "captures": 0, "revisits": 0}
     info_id = records.record_id(archive)
     pending = next(revisits, None)
-    with records.open_archive(source) as arc, records.create_archive(f"{folder}/{summary['warc_file']}") as warc:
+    with records.open_archive(source) as arc, create_file(f"{folder}/{summary['warc_file']}") as warc:
         for record_no, capture in enumerate(records.read_arc(arc)):
             if record_no == 0:
                 warc.write(records.warc_member(*_warcinfo(info_id, summary["warc_file"], capture), level))
@@ -194,21 +191,3 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 def _by_file(rows: DataFrame) -> DataFrame:
     """These rows are tiny but stand for whole files, so the partition count is fixed against coalescing."""
     return rows.repartition(parallelism(rows.sparkSession), "archive")
-
-
-def _map_rows(rows: DataFrame, function: Callable[[Iterable[dict]], Iterator[dict]], columns: str) -> DataFrame:
-    """Stream each partition's rows through ``function``, sending back batches of bounded size."""
-    schema = StructType.fromDDL(columns)
-    arrow_schema = to_arrow_schema(schema)
-
-    def batches(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for row in function(row for batch in inputs for row in batch.to_pylist()):
-            held.append(row)
-            size += 1024 + row.get("payload_bytes", 0)
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(held, arrow_schema)
-                held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, arrow_schema)
-
-    return rows.mapInArrow(batches, schema)

@@ -25,11 +25,6 @@ def clean_text(text: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(text).cast("string")), F.lit(""))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Used inside a lambda, it would be computed for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once."""
     holder = f"fields_{uuid.uuid4().hex}"

@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm.frames import clean_text, let, with_fields
+from ratecast.functions.binding import let
+from ratecast.llm.frames import clean_text, with_fields
 
 UNKNOWN = "Unknown"
 
