@@ -135,7 +135,7 @@ RULES = (
 )
 
 # A stop before white space, unless it shortens "version", or a line with nothing but comment marks.
-_SENTENCE_END = r"[.!?;](?<!\bv\.|\bver\.)\s|\n[ \t\r#*/;%-]*+\n"
+_SENTENCE_END = r"[.!?](?<!\bv\.|\bver\.)\s|\n[ \t\r#*/;%-]*+\n"
 
 
 def scan_licenses(
