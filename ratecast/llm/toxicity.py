@@ -57,14 +57,14 @@ def fit_severity_model(
     escalate_at: Sequence[int] = (),
     sample_size: int = 10_000,
     max_terms: int = 2048,
-    min_trend: float = 4.5,
+    min_excess: float = 4.5,
     penalty: float = 1e-4,
 ) -> SeverityModel:
     """Learn from ``labels(doc_id, grade)``, where grade 0 is harmless and higher whole numbers are worse.
 
     Up to ``sample_size`` labelled documents of each grade are drawn, and weighted back to the grade's true share.
-    Spark keeps the ``max_terms`` terms whose presence rises most clearly with the grade, by at least ``min_trend``
-    standard errors. Only the sample's counts of those terms are collected for the fit.
+    Spark keeps the ``max_terms`` terms that most clearly prefer texts above the lowest grade, by at least
+    ``min_excess`` standard errors. Only the sample's counts of those terms are collected for the fit.
 
     ``escalate_at`` refines yes-or-no labels: a flagged text goes up a grade at each of these numbers of abusive
     words, those with a kept term that hardly any harmless text has.
@@ -81,7 +81,8 @@ def fit_severity_model(
     one_text_each = texts.join(F.broadcast(drawn), "id").groupBy("id", "grade").agg(F.min("text").alias("text"))
     sample = store(one_text_each, "graded-texts")
 
-    terms = _telling_terms(sample, max_terms, min_trend)
+    flagged = (F.col("grade") > min(totals)).cast("int")
+    terms = _telling_terms(sample.withColumn("flagged", flagged), max_terms, min_excess)
     grades, features = _collect_counts(sample, terms)
     levels, level_nos, drawn_counts = np.unique(grades, return_inverse=True, return_counts=True)
     importance = (np.array([totals[level] for level in levels]) / drawn_counts)[level_nos]
@@ -188,23 +189,23 @@ def _term_counts(texts: pa.Array, terms: Sequence[str] | None) -> tuple[TermCoun
     return TermCounts(*np.divmod(cells, 1 << 32), counts), terms
 
 
-def _telling_terms(sample: DataFrame, max_terms: int, min_trend: float) -> list[str]:
-    """The terms with the highest Cochran-Armitage trend over the grades."""
+def _telling_terms(sample: DataFrame, max_terms: int, min_excess: float) -> list[str]:
+    """The terms that are in the most ``flagged`` texts beyond what chance would give, measured in standard errors."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                found, terms = _term_counts(batch["text"][part], None)
-                grade_sums = np.bincount(found.terms, batch["grade"][part].to_numpy()[found.rows], len(terms))
-                holders = np.bincount(found.terms, minlength=len(terms))
-                yield pa.record_batch({"term": terms, "texts": holders, "grade_sum": grade_sums.astype(float)})
-
-    size, mean, variance = sample.agg(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()
-    tallies = sample.select("text", "grade").mapInArrow(tally, "term string, texts bigint, grade_sum double")
-    holders = F.sum("texts")
-    trend = F.try_divide(F.sum("grade_sum") - holders * mean, F.sqrt(holders * variance * (1 - holders / size)))
-    trends = tallies.groupBy("term").agg(F.round(trend, 6).alias("trend")).where(F.col("trend") >= min_trend)
-    return [row.term for row in trends.orderBy(F.desc("trend"), "term").limit(max_terms).collect()]
+        for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
+            found, terms = _term_counts(batch["text"], None)
+            flagged = np.bincount(found.terms[batch["flagged"].to_numpy()[found.rows] == 1], minlength=len(terms))
+            holders = np.bincount(found.terms, minlength=len(terms))
+            yield pa.record_batch({"term": terms, "holders": holders, "flagged": flagged})
+
+    size, share = sample.agg(F.count("*"), F.avg("flagged")).first()
+    tallies = sample.select("text", "flagged").mapInArrow(tally, "term string, holders bigint, flagged bigint")
+    holders = F.sum("holders")
+    error = F.sqrt(holders * share * (1 - share) * (1 - holders / size))
+    excess = F.try_divide(F.sum("flagged") - holders * share, error)
+    telling = tallies.groupBy("term").agg(excess.alias("excess")).where(F.col("excess") >= min_excess)
+    return [row.term for row in telling.orderBy(F.desc("excess"), "term").limit(max_terms).collect()]
 
 
 def _collect_counts(sample: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray, TermCounts]:
