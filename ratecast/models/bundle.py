@@ -106,9 +106,8 @@ class ModelStore:
             linear = entry.get("linear") or {}
             if self._has_mllib_files(entry):
                 linear = {"weights": [0.0] * len(names or ()), "intercept": 0.0}
-            rows.append(
-                (bundle_id, entry["model_name"], None, names, means, scales, linear.get("weights"), linear.get("intercept"))
-            )
+            coefficients = linear.get("weights"), linear.get("intercept")
+            rows.append((bundle_id, entry["model_name"], None, names, means, scales, *coefficients))
         return small_frame(self.spark, rows, SCHEMAS["model_bundles"])
 
     def promote(self, bundle_id: int) -> None:

@@ -126,7 +126,7 @@ class OrderedRows:
         contenders = last_rows(rows.select(*block_keys, value), block_keys, [value], count)
         across = Window.partitionBy(*self.keys).orderBy(_BLOCK, "recency")
         swept = _with_largest(contenders, across, name, value, count).withColumn("_carry", F.lag(name).over(across))
-        carries = swept.where(F.col("recency") == 1).select(*block_keys, F.coalesce("_carry", F.array()).alias("_carry"))
+        carries = swept.where("recency = 1").select(*block_keys, F.coalesce("_carry", F.array()).alias("_carry"))
         in_block = _with_largest(rows, Window.partitionBy(*block_keys).orderBy(self.position), name, value, count)
         carried = join_on_keys(in_block, F.broadcast(pin(carries)), block_keys)
         merged = F.slice(F.sort_array(F.concat(name, "_carry"), asc=False), 1, count)
@@ -218,7 +218,7 @@ def _number_across_tasks(
 
 
 def _with_largest(rows: DataFrame, window: WindowSpec, name: str, value: str, count: int) -> DataFrame:
-    """A cascade of running maxima over one sort: of a value and the maximum before it, the lesser moves a level down."""
+    """Running maxima in levels over one sort: of a value and the maximum before it, the lesser moves a level down."""
     levels, contender, held = [f"_level_{no}" for no in range(count)], F.col("_contender"), F.col("_held")
     rows = rows.withColumn("_contender", F.col(value))
     for level in levels:

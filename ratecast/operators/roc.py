@@ -81,7 +81,8 @@ def estimate_roc_auc(scored: DataFrame, row_id: str, hot: HotKeys) -> DataFrame:
     searched = hot.join(scored, edges).withColumn("reached", F.lit(0))
     for bit in reversed(range((2 * EDGES_PER_CLASS).bit_length())):
         further = reached + 2**bit
-        searched = searched.withColumn("reached", F.when(F.get("edges", further - 1) <= score, further).otherwise(reached))
+        advanced = F.when(F.get("edges", further - 1) <= score, further).otherwise(reached)
+        searched = searched.withColumn("reached", advanced)
     bin_no = 2 * reached - F.get("edges", reached - 1).eqNullSafe(score).cast("int")
     summary = evaluate(searched.select(*keys, "outcome", bin_no.alias("score")), keys, HotKeys(keys))
     return summary.select(*keys, "class_0_count", "class_1_count", "roc_auc")

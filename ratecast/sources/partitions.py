@@ -56,6 +56,6 @@ class Partitioning:
         return F.col(BUCKET).isin([bucket for (bucket,) in rows.select(self.bucket).distinct().collect()])
 
     def of_rows(self, rows: DataFrame) -> Column:
-        """The partitions in which ``rows`` belong. One value per partition is collected, however many rows there are."""
+        """The partitions in which ``rows`` belong. Only one value per partition is collected."""
         touched = rows.select(F.concat_ws("/", self.bucket, F.expr(self._period))).distinct().collect()
         return F.concat_ws("/", BUCKET, PERIOD).isin([name for (name,) in touched])

@@ -103,7 +103,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def byte_ranges(files: DataFrame, part_bytes: Column) -> DataFrame:
     """Divide each listed file into rows from ``start`` to ``end``. An empty file keeps one."""
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), part_bytes)
-    return files.withColumn("start", F.explode(starts)).withColumn("end", F.least(F.col("start") + part_bytes, "length"))
+    end = F.least(F.col("start") + part_bytes, "length")
+    return files.withColumn("start", F.explode(starts)).withColumn("end", end)
 
 
 def read_ranges(ranges: DataFrame, folder: str, line_ends: bytes) -> DataFrame:

@@ -44,4 +44,5 @@ def test_an_undefined_probability_is_no_rise_and_no_forecast(spark):
     bundle = Bundle("spread", Scaler(RATES[:2], (0.0, 0.0), (0.1, 0.1)), LinearModel((1.0, -1.0), 0.0))
     predicted = scoring.predict(feature_rows(series), bundle).first()
     assert math.isnan(predicted.rise_prob) and predicted.predicted_class == 0
-    assert scoring.forecast(series, bundle).select(*scoring.FORECAST_COLUMNS).first() == ("incomplete", None, None, None)
+    forecast = scoring.forecast(series, bundle).select(*scoring.FORECAST_COLUMNS).first()
+    assert forecast == ("incomplete", None, None, None)

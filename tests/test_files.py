@@ -175,7 +175,8 @@ def test_every_landed_file_is_cleaned_or_listed(spark, tmp_path, streamed, whole
     if streamed:
         processed = processed_table(spark, output).read()
     else:
-        processed = preprocess.clean_files(read_landing_folder(spark, folder, whole_file_bytes=whole_file_bytes), output)
+        landed = read_landing_folder(spark, folder, whole_file_bytes=whole_file_bytes)
+        processed = preprocess.clean_files(landed, output)
 
     usable = [{"file_path": path, "series_id": no, "file_bytes": content} for path, no, content in files if no]
     assert_same_rows(processed.select(*PROCESSED_COLUMNS), brute_force.processed_files(usable))

@@ -3,6 +3,7 @@
 import json
 import random
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -174,8 +175,9 @@ def test_nothing_is_scored_without_a_usable_bundle(spark, tmp_path, query):
 def test_flattening_accepts_just_the_json_objects(spark):
     # Made-up bodies, most of them broken by one random token.
     rng, tokens = random.Random(0), [*"{}[]:, x-", '"a"', '"', "1", "01", "1e", "true", "NaN", "", "\x0c"]
-    valid = ["{", '"a"', ":", "[", "1", ",", "{", '"a"', ":", "{", "}", "}", ",", "[", "]", "]", ",", '"b"', ":", "1", "}"]
-    bodies = ["".join(valid[:at] + [token] + valid[at + cut :]) for at in range(22) for token in tokens for cut in (0, 1)]
+    valid = '{ "a" : [ 1 , { "a" : { } } , [ ] ] , "b" : 1 }'.split()
+    changes = product(range(len(valid) + 1), tokens, (0, 1))
+    bodies = ["".join([*valid[:at], token, *valid[at + cut :]]) for at, token, cut in changes]
     bodies += ["".join(rng.choices(tokens, k=rng.randint(0, 6))) for _ in range(3000)]
     rows = spark.createDataFrame(zip(bodies), "body string").select("body", flat_object(F.col("body"), 9).alias("flat"))
     for body, flat in rows.collect():
@@ -189,8 +191,8 @@ def test_exported_requests_are_read_back_and_answered_like_the_forecasts(spark,
     assert sorted(lines) == sorted(row["payload"] for row in collect(built))
     answers = score.score_files(spark, f"{tmp_path}/requests", serving.serving_bundle(spark, tiny_dir), str(tmp_path))
     columns = "status, rise_prob, prediction, confidence"
-    expected = run_sql(f"SELECT {columns} FROM ({serving_sql.FORECAST_NEXT_DIRECTION}) WHERE status = 'scored'", tiny_dir)
-    assert_same_rows(answers.select(*columns.split(", ")), expected)
+    forecasts = f"SELECT {columns} FROM ({serving_sql.FORECAST_NEXT_DIRECTION}) WHERE status = 'scored'"
+    assert_same_rows(answers.select(*columns.split(", ")), run_sql(forecasts, tiny_dir))
 
 
 @pytest.mark.parametrize("part_bytes", [10**6, 7, 1])
