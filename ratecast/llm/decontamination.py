@@ -120,7 +120,8 @@ def _scan(rows: DataFrame, text: str, items: pa.Table, width: int) -> DataFrame:
     """Add the hits of these benchmark items to ``hit_words`` and ``item_ids``."""
     ids, offsets, vocabulary = split_words(items["text"].combine_chunks(), BETWEEN_PUNCTUATION)
     window_sets = [tuple(windows) for windows in _window_sets(ids, offsets, width)]
-    shipped = rows.sparkSession.sparkContext.broadcast((ids, vocabulary, items["item_id"].combine_chunks(), window_sets))
+    item_ids = items["item_id"].combine_chunks()
+    shipped = rows.sparkSession.sparkContext.broadcast((ids, vocabulary, item_ids, window_sets))
 
     def start() -> TextFunction:
         return lambda texts: _hits(texts, *shipped.value)

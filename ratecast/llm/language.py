@@ -19,7 +19,7 @@ UNDETERMINED = "und"
 _PASSAGE_BYTES = 256
 # A text is compressed in frames of this size. In a longer one, its own past would replace the dictionary.
 _FRAME_BYTES = 2048
-# zstandard stores a frame raw unless it gains several bytes. With this filler it always does, so short texts differ too.
+# zstandard stores a frame raw unless it gains several bytes. With this filler it always does, so short texts differ.
 _FILLER = bytes(32)
 
 

@@ -159,8 +159,8 @@ def scan_licenses(
 
     def verdict(sentence_ids: Column) -> Column:
         licenses = F.when(F.size(sentence_ids) > 0, _match_rules(sentence_ids, rules)).otherwise(sentence_ids)
-        strictness = F.create_map(*(F.lit(x) for name, terms in terms_of.items() for x in (name, TERMS.index(terms))))
-        ranked = F.transform(licenses, lambda name, at: F.struct(strictness[name].alias("terms"), at, name.alias("name")))
+        rank = F.create_map(*(F.lit(x) for name, terms in terms_of.items() for x in (name, TERMS.index(terms))))
+        ranked = F.transform(licenses, lambda name, at: F.struct(rank[name].alias("terms"), at, name.alias("name")))
         strictest = F.array_min(ranked)
         unmatched = F.when(F.size(sentence_ids) > 0, "unknown").otherwise("none")
         return F.struct(
@@ -182,7 +182,8 @@ def _sentence_ids(text: Column, keywords: Sequence[str], known: Mapping[str, str
 
     def identifiers(sentence: Column) -> Column:
         phrases = F.regexp_extract_all(_normalise(sentence), F.lit(rf"\b(?:{'|'.join(known.values())})\b"), 0)
-        return let(F.transform(phrases, identifier), lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([UNKNOWN])))
+        found = F.transform(phrases, identifier)
+        return let(found, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([UNKNOWN])))
 
     def of_text(lowered: Column) -> Column:
         relevant = F.filter(F.split(lowered, _SENTENCE_END), has_keyword)

@@ -30,17 +30,14 @@ def with_edits(text, seed, n_edits):
 def documents(spark, texts, **columns):
     """A table of the texts over three partitions, numbered from 0 unless ``doc_id`` is given."""
     ids = pa.array(columns.pop("doc_id", range(len(texts))), pa.int64())
-    return spark.createDataFrame(pa.table({"doc_id": ids, "text": pa.array(texts, pa.string()), **columns})).repartition(3)
+    table = pa.table({"doc_id": ids, "text": pa.array(texts, pa.string()), **columns})
+    return spark.createDataFrame(table).repartition(3)
 
 
 def by_id(rows, key="doc_id"):
     return {row[key]: row for row in collect(rows)}
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def shingle_set(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(ASCII_LOWER))
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}

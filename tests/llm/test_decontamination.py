@@ -3,15 +3,15 @@ import hashlib
 import numpy as np
 import pytest
 
-from ratecast.llm import decontamination, queries
+from ratecast.llm import decontamination, queries, queries_sql
 from ratecast.llm.decontamination import drop_contaminated, find_contamination, remove_hit_spans
-from tests.llm.corpus import ODD_TEXTS, benchmark_hits, by_id, documents, plan_of, prose
-from tests.support import assert_same_rows, collect, read_rows
+from tests.llm.corpus import ODD_TEXTS, benchmark_hits, by_id, documents, prose
+from tests.support import assert_same_rows, collect, plan_of, read_rows, run_sql
 
 # The benchmark items are made up for the test.
 LONG_ITEM = prose("item", 30)
 WINDOW = " ".join(LONG_ITEM.split()[5:18])
-ITEMS = [(2, LONG_ITEM), (10, f"{WINDOW} more"), (3, "Short é item?"), (3, "Short é item?"), (4, None), (5, "..."), (None, "x")]
+ITEMS = [(2, LONG_ITEM), (10, f"{WINDOW} more"), *[(3, "Short é item?")] * 2, (4, None), (5, "..."), (None, "x")]
 TEXTS = [
     f"{prose(1, 247)} {WINDOW}",
     f"{prose(1, 248)} {WINDOW}",
@@ -82,3 +82,4 @@ def test_the_query_on_the_sample(spark, sample_dir):
     ]
     assert any(row["contaminated"] for row in expected)
     assert_same_rows(queries.benchmark_overlap(spark, sample_dir), expected)
+    assert_same_rows(run_sql(queries_sql.BENCHMARK_OVERLAP, sample_dir), expected)

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecast.llm.fingerprints import Fingerprinter, add_fingerprints
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, shingle_set, with_edits
-from tests.support import collect
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, shingle_set, with_edits
+from tests.support import collect, plan_of
 
 
 def likenesses(spark, fingerprinter, pairs):
@@ -50,8 +50,8 @@ def test_likeness_is_unbiased_for_sparse_and_full_bins(spark, n_words, bits):
 
 
 def test_equal_unrelated_and_empty_texts(spark):
-    long = prose(1, 100_000)
-    pairs = [(long, long.upper()), (None, " "), (long, prose(2, 500)), ("", "word"), (long, f"{long} {prose(3, 100_000)}")]
+    long, more = prose(1, 100_000), prose(3, 100_000)
+    pairs = [(long, long.upper()), (None, " "), (long, prose(2, 500)), ("", "word"), (long, f"{long} {more}")]
     assert likenesses(spark, Fingerprinter(), pairs) == pytest.approx([1, 1, 0, 0, 0.5], abs=0.1)
 
 

@@ -1,9 +1,11 @@
+import re
+
 import pytest
 
 from ratecast.llm import queries
 from ratecast.llm.licenses import RULES, SENTENCES, scan_licenses
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose
-from tests.support import collect, read_rows
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.support import collect, plan_of, read_rows
 
 # The notices follow the public licence texts; their holders are made up for the test.
 BSD_CLAUSES = [
@@ -71,7 +73,7 @@ def test_the_strictest_licence_is_named_and_the_first_of_equals(scanned):
 
 
 def test_rules_name_only_known_sentences():
-    assert {name for rule in RULES for step in rule.sequence.split() for name in step.rstrip("?").split("|")} <= set(SENTENCES)
+    assert {name for rule in RULES for name in re.findall(r"\w+", rule.sequence)} <= set(SENTENCES)
 
 
 def test_the_query_finds_every_licence_line_of_the_sample(spark, sample_dir):
@@ -87,4 +89,5 @@ def test_the_query_finds_every_licence_line_of_the_sample(spark, sample_dir):
         for row in read_rows(sample_dir, "documents")
     }
     assert any(expected.values())
-    assert {row["doc_id"]: set(row["licenses"]) for row in collect(queries.document_licenses(spark, sample_dir))} == expected
+    found = collect(queries.document_licenses(spark, sample_dir))
+    assert {row["doc_id"]: set(row["licenses"]) for row in found} == expected

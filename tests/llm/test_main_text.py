@@ -95,7 +95,8 @@ def test_any_markup_gives_trimmed_blocks(page):
 
 
 def test_null_empty_and_repeated_pages_and_a_clashing_column(spark):
-    pages = spark.createDataFrame([(1, None, 7), (2, "", 7), *[(None, "<p>🙂 é", 7)] * 2], "page_id int, html string, text int")
+    rows = [(1, None, 7), (2, "", 7), *[(None, "<p>🙂 é", 7)] * 2]
+    pages = spark.createDataFrame(rows, "page_id int, html string, text int")
     found = sorted((row["text"], row["n_chars"]) for row in collect(extract_main_text(pages)))
     assert found == [("", 0), ("", 0), ("🙂 é", 3), ("🙂 é", 3)]
 

@@ -12,7 +12,7 @@ from ratecast.llm.tokens import DEFAULT_VOCABULARY, TokenCounter, count_tokens,
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, read_rows
 
-PIECES = [*"'stmdaAé1٣!<|> \t\n\r\x0b\x1c\x85 　́🙂", "re", "ve", "ll", "  ", " the", "<|endoftext|>"]
+PIECES = [*"'stmdaAé1٣!<|> \t\n\r\x0b\x1c\x85\xa0\u3000\u0301🙂", "re", "ve", "ll", "  ", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

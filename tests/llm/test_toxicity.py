@@ -69,7 +69,8 @@ def test_fewer_than_two_grades_teach_nothing(spark, labels):
 def test_labels_that_no_term_explains_give_their_base_rate(spark):
     table = documents(spark, [None, "", "same", "same"])
     learned = fit_to_flags(table, spark.createDataFrame([(0, 1), (1, 0), (2, 0), (3, 0)], "doc_id bigint, toxic int"))
-    assert [row["toxic_probability"] for row in collect(grade_toxicity(table, learned))] == pytest.approx([0.25] * 4, abs=0.01)
+    probabilities = [row["toxic_probability"] for row in collect(grade_toxicity(table, learned))]
+    assert probabilities == pytest.approx([0.25] * 4, abs=0.01)
 
 
 def test_held_out_precision_and_recall_on_the_sample(spark, sample_dir):
