@@ -26,6 +26,7 @@ MAX_GRADES = 10
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 # Latin-1, general and CJK punctuation.
 _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+_STEPS = 600
 _MIN_THRESHOLD_GAP = 1e-3
 
 
@@ -58,13 +59,14 @@ def fit_severity_model(
     sample_size: int = 10_000,
     max_terms: int = 2048,
     min_excess: float = 4.5,
-    penalty: float = 1e-4,
+    penalty: float = 5e-4,
 ) -> SeverityModel:
     """Learn from ``labels(doc_id, grade)``, where grade 0 is harmless and higher whole numbers are worse.
 
     Up to ``sample_size`` labelled documents of each grade are drawn, and weighted back to the grade's true share.
     Spark keeps the ``max_terms`` terms that most clearly prefer texts above the lowest grade, by at least
-    ``min_excess`` standard errors. Only the sample's counts of those terms are collected for the fit.
+    ``min_excess`` standard errors. Only the sample's counts of those terms are collected for the fit. A term
+    that barely qualifies pays the whole lasso ``penalty``, and a clearer one less.
 
     ``escalate_at`` refines yes-or-no labels: a flagged text goes up a grade at each of these numbers of abusive
     words, those with a kept term that hardly any harmless text has.
@@ -82,13 +84,14 @@ def fit_severity_model(
     sample = store(one_text_each, "graded-texts")
 
     flagged = (F.col("grade") > min(totals)).cast("int")
-    terms = _telling_terms(sample.withColumn("flagged", flagged), max_terms, min_excess)
+    excess = _telling_terms(sample.withColumn("flagged", flagged), max_terms, min_excess)
+    terms, penalties = list(excess), penalty * (min_excess / np.array(list(excess.values()))) ** 2
     grades, features = _collect_counts(sample, terms)
     levels, level_nos, drawn_counts = np.unique(grades, return_inverse=True, return_counts=True)
     importance = (np.array([totals[level] for level in levels]) / drawn_counts)[level_nos]
     grades = grades + (grades > 0) * np.digitize(_abusive_words(features, terms, grades > 0), sorted(escalate_at))
     levels, level_nos = np.unique(grades, return_inverse=True)
-    weights, thresholds = fit_cumulative_link(features, len(terms), level_nos, importance, penalty)
+    weights, thresholds = fit_cumulative_link(features, len(terms), level_nos, importance, penalties)
     used = np.flatnonzero(weights)
     return SeverityModel(
         tuple(terms[i] for i in used), tuple(weights[used].tolist()), tuple(levels.tolist()), tuple(thresholds.tolist())
@@ -135,7 +138,7 @@ def grade_toxicity(
 
 
 def fit_cumulative_link(
-    features: TermCounts, n_terms: int, levels: np.ndarray, importance: np.ndarray, penalty: float, steps: int = 600
+    features: TermCounts, n_terms: int, levels: np.ndarray, importance: np.ndarray, penalty: float | np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The non-negative weights and rising thresholds with the least mean log loss plus ``penalty`` times the weights.
 
@@ -148,7 +151,7 @@ def fit_cumulative_link(
     parameters = np.concatenate([np.zeros(n_terms), np.log(at_most / (1 - at_most))])
     weights, thresholds = parameters[:n_terms], parameters[n_terms:]
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, steps + 1):
+    for step in range(1, _STEPS + 1):
         scores = np.bincount(features.rows, weights[features.terms] * values, len(levels))
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         below, above = _sigmoid(edges[levels] - scores), _sigmoid(scores - edges[levels + 1])
@@ -161,7 +164,7 @@ def fit_cumulative_link(
         momentum += 0.1 * (gradient - momentum)
         energy += 0.05 * (gradient**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.95**step)) + 1e-9)
-        parameters -= 0.2 * (1 - (step - 1) / steps) * direction
+        parameters -= 0.2 * (1 - (step - 1) / _STEPS) * direction
         np.maximum(weights, 0, out=weights)
         thresholds[:] = np.maximum.accumulate(thresholds - spacing) + spacing
     return weights, thresholds
@@ -189,7 +192,7 @@ def _term_counts(texts: pa.Array, terms: Sequence[str] | None) -> tuple[TermCoun
     return TermCounts(*np.divmod(cells, 1 << 32), counts), terms
 
 
-def _telling_terms(sample: DataFrame, max_terms: int, min_excess: float) -> list[str]:
+def _telling_terms(sample: DataFrame, max_terms: int, min_excess: float) -> dict[str, float]:
     """The terms that are in the most ``flagged`` texts beyond what chance would give, measured in standard errors."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +208,7 @@ def _telling_terms(sample: DataFrame, max_terms: int, min_excess: float) -> list
     error = F.sqrt(holders * share * (1 - share) * (1 - holders / size))
     excess = F.try_divide(F.sum("flagged") - holders * share, error)
     telling = tallies.groupBy("term").agg(excess.alias("excess")).where(F.col("excess") >= min_excess)
-    return [row.term for row in telling.orderBy(F.desc("excess"), "term").limit(max_terms).collect()]
+    return dict(telling.orderBy(F.desc("excess"), "term").limit(max_terms).collect())
 
 
 def _collect_counts(sample: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray, TermCounts]:
