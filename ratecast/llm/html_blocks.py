@@ -112,6 +112,9 @@ class _BlockParser(HTMLParser):
             self.handle_data(" " if tag == "br" else "")
             return
         attributes = {name: value or "" for name, value in attrs}
+        if tag in HEADINGS:
+            # A heading's id repeats its own words, as in "related-work".
+            attributes.pop("id", None)
         _, element, unseen, linked = self._open[-1]
         unseen = unseen or tag in _UNSEEN or bool(attrs) and _is_hidden(attributes)
         if tag in _BLOCKS:

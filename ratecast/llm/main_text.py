@@ -147,7 +147,8 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     """Leave out what the markup itself calls a menu, sidebar, advert and so on, and what it puts beside the article.
 
     A form, or an element that only its name makes suspect, may in fact wrap the article. It is spared if it holds
-    the ``main`` element, or a headline and most of the page's text. An article's own header keeps its headings.
+    the ``main`` element, or most of the page's text as an ``article`` or with a headline. An article's own header
+    keeps its headings.
     """
     chars = Counter()
     for block in blocks:
@@ -160,7 +161,8 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
                 holders.add(element.parent)
 
     def is_furniture(element: Element) -> bool:
-        wraps = element in with_main or element in with_headline and 2 * chars[element] > chars[elements[0]]
+        is_bulk = 2 * chars[element] > chars[elements[0]]
+        wraps = element in with_main or is_bulk and (element in with_headline or element.tag == "article")
         return element.furniture or element.suspect and not wraps
 
     furniture = set(filter(is_furniture, elements))
