@@ -157,7 +157,8 @@ def _warcinfo(info_id: str, name: str, first: Capture) -> tuple[dict, bytes]:
         "WARC-Filename": name.rpartition("/")[2],
         "Content-Type": "application/warc-fields",
     }
-    return fields, f"format: WARC File Format 1.1\r\ndescription: converted from ARC version {first.version}\r\n".encode()
+    block = f"format: WARC File Format 1.1\r\ndescription: converted from ARC version {first.version}\r\n"
+    return fields, block.encode()
 
 
 def _warc_fields(capture: dict, info_id: str, original: dict | None) -> dict:

@@ -71,7 +71,7 @@ class Fingerprinter:
         return F.transform(F.sequence(F.lit(1), last_start), shingle_hash)
 
     def _bin_minima(self, hashes: Column) -> Column:
-        """The least hash of each bin, or null: sorted among the hashes, a bin's even lower edge comes just before it."""
+        """The least hash of each bin, or null: sorted among the hashes, a bin's even lower edge just precedes it."""
         edges = F.sequence(F.lit(0), F.lit(1 << _HASH_BITS), F.lit(1 << self._bin_shift))
 
         def after_edges(ordered: Column) -> Column:
