@@ -64,11 +64,12 @@ class Fingerprinter:
         """One odd hash per shingle. Its leading bits are its bin."""
 
         def shingle_hash(start: Column) -> Column:
-            shingle = F.slice(words, start, self.shingle_words)
-            return F.shiftrightunsigned(F.xxhash64(shingle), 64 - _HASH_BITS).bitwiseOR(1)
+            # Inside a lambda, ``slice`` would copy all the words for every shingle.
+            shingle = (F.get(words, start + shift) for shift in range(self.shingle_words))
+            return F.shiftrightunsigned(F.xxhash64(*shingle), 64 - _HASH_BITS).bitwiseOR(1)
 
-        last_start = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))
-        return F.transform(F.sequence(F.lit(1), last_start), shingle_hash)
+        last_start = F.greatest(F.size(words) - self.shingle_words, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last_start), shingle_hash)
 
     def _bin_minima(self, hashes: Column) -> Column:
         """The least hash of each bin, or null: sorted among the hashes, a bin's even lower edge just precedes it."""
