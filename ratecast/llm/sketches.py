@@ -19,7 +19,7 @@ def similarity_sketches(shingles: np.ndarray, offsets: np.ndarray, size: int) ->
     at random, pass ``size + j`` sends everything to bin ``j``, so no bin of a non-empty set stays empty. Two
     sketches agree in a bin with the sets' Jaccard similarity, and the agreement obeys Chernoff bounds.
     """
-    sketches = np.full((len(offsets) - 1, size), _EMPTY)
+    sketches = np.full((len(offsets) - 1, size), _EMPTY, np.uint64)
     lengths = np.diff(offsets)
     active = np.flatnonzero(lengths)
     rows = np.repeat(active * size, lengths[active])
