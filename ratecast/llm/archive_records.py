@@ -8,12 +8,13 @@ import hashlib
 import io
 import re
 import uuid
-import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from typing import BinaryIO, NamedTuple
 
+import pyarrow as pa
+
 from ratecast.sources.raw_files import BUFFER_BYTES, locate
 
 # The header line of a record in each ARC version. Old crawlers left spaces in URLs, so the other fields anchor it.
@@ -40,13 +41,15 @@ class Capture(NamedTuple):
 
 @contextmanager
 def open_archive(uri: str) -> Iterator[BinaryIO]:
-    """The bytes of a plain or gzipped file as a stream. Damage is raised as a ``ValueError`` that names the file."""
+    """The bytes of a plain or gzipped file as a stream. A fault in reading is a ``ValueError`` that names the file."""
     system, path = locate(uri)
-    with io.BufferedReader(system.open_input_stream(path, compression=None), BUFFER_BYTES) as stream:
+    with system.open_input_file(path) as file:
+        is_gzipped = file.read(2) == b"\x1f\x8b"
+        file.seek(0)
         try:
-            yield gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2)[:2] == b"\x1f\x8b" else stream
-        except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as error:
-            raise ValueError(f"{uri} is damaged: {error}") from error
+            yield io.BufferedReader(pa.CompressedInputStream(file, "gzip") if is_gzipped else file, BUFFER_BYTES)
+        except (ValueError, OSError) as error:
+            raise ValueError(f"{uri} is damaged or unreadable: {error}") from error
 
 
 def read_arc(stream: BinaryIO) -> Iterator[Capture]:
@@ -62,7 +65,8 @@ def read_arc(stream: BinaryIO) -> Iterator[Capture]:
         url, ip_address, content_type = (_printable(header[field]) for field in ("url", "ip", "type"))
         block = _read_exactly(stream, int(header["length"]))
         head, payload = split_http(block) if url.lower().startswith("http") else (b"", block)
-        yield Capture(version, url.replace(" ", "%20"), ip_address, _iso_date(header["date"]), content_type, head, payload)
+        date = _iso_date(header["date"])
+        yield Capture(version, url.replace(" ", "%20"), ip_address, date, content_type, head, payload)
 
 
 def read_warc(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
