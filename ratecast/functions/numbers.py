@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,8 +42,3 @@ def parse_decimal_comma(text: Column) -> Column:
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
-def double_array(values: Iterable[float]) -> Column:
-    """A constant array, handed to Spark in one call where ``lit`` makes several per element."""
-    return F.split(F.lit(" ".join(map(repr, values))), " ").cast("array<double>")

@@ -60,14 +60,16 @@ def test_corrections_read_only_their_bucket_and_year(spark, tmp_path, first_buck
     corrections = [quote(series_id, 10, 1.0, quote_id=1) for series_id in first_bucket[:changed]]
     with unreadable_except(tmp_path, f"{BUCKET}=0/{PERIOD}=2024/"):
         table = upsert.merge_quotes(frame(spark, "rate_history", corrections), str(tmp_path))
-    assert dict(table.read().groupBy("merge_action").count().collect()) == {"kept": 10_000 - changed, "updated": changed}
+    actions = dict(table.read().groupBy("merge_action").count().collect())
+    assert actions == {"kept": 10_000 - changed, "updated": changed}
 
 
 def test_a_refresh_reads_only_the_bucket_of_its_series(spark, tmp_path, first_bucket):
     history = [quote(series_id, day) for series_id in range(40) for day in range(12)]
     upsert.refresh_features(frame(spark, "rate_history", history), str(tmp_path))
+    correction = frame(spark, "rate_history", [quote(first_bucket[0], 2, 1.0, quote_id=1)])
     with unreadable_except(tmp_path, f"{BUCKET}=0/"):
-        table = upsert.refresh_features(frame(spark, "rate_history", [quote(first_bucket[0], 2, 1.0, 1)]), str(tmp_path))
+        table = upsert.refresh_features(correction, str(tmp_path))
     assert table.read().where("usd_rub_lag_7 = 1").select("series_id").collect() == [(first_bucket[0],)]
 
 

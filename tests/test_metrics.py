@@ -43,7 +43,10 @@ def test_estimated_areas_stay_within_their_bound(spark, data_dir):
 
 def test_an_estimated_area_depends_on_its_own_rows_alone(spark):
     crowded = spark.range(0, 90_000, 1, 4).selectExpr(
-        "id", "int(id % 30 = 0) AS run_id", "int(id % 7 = 0) AS outcome", "0.5 + (hash(id) / 4e9 + outcome / 3) * 1e-9 AS score"
+        "id",
+        "int(id % 30 = 0) AS run_id",
+        "int(id % 7 = 0) AS outcome",
+        "0.5 + (hash(id) / 4e9 + outcome / 3) * 1e-9 AS score",
     )
 
     def area(scored):
