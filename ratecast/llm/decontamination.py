@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.frames import TextFunction, clean_text, store, with_text_columns
-from ratecast.llm.words import BETWEEN_PUNCTUATION, HASH_STEP, offsets_of, owners, ranges, split_words
+from ratecast.llm.words import BETWEEN_PUNCTUATION, HASH_STEP, owners, ranges, split_words
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 

@@ -79,7 +79,7 @@ def identify_language(
     def start() -> TextFunction:
         compressors = [_compressor(content) for content in contents.value]
 
-        def judge(value: str) -> tuple[str, float, float, bool]:
+        def classify(value: str) -> tuple[str, float, float, bool]:
             if not any(map(str.isalpha, value)):
                 return UNDETERMINED, 0.0, 0.0, True
             if not compressors:
@@ -92,7 +92,7 @@ def identify_language(
             return languages[sizes.index(best)], score, margin, margin < min_margin
 
         names = ("lang_pred", "score", "margin", "rejected")
-        return lambda texts: dict(zip(names, zip(*map(judge, texts.to_pylist()), strict=True), strict=True))
+        return lambda texts: dict(zip(names, zip(*map(classify, texts.to_pylist()), strict=True), strict=True))
 
     return with_text_columns(documents, text, "lang_pred string, score double, margin double, rejected boolean", start)
 

@@ -116,7 +116,7 @@ def grade_toxicity(
     """
     grades, weights = np.array(model.grades), np.array(model.weights)
 
-    def judge(texts: pa.Array) -> dict:
+    def predict(texts: pa.Array) -> dict:
         found, _ = _term_counts(texts, model.terms)
         scores = np.bincount(found.rows, weights[found.terms] * np.log2(1 + found.counts), len(texts))
         above = _sigmoid(scores[:, None] - np.array(model.thresholds))
@@ -134,7 +134,7 @@ def grade_toxicity(
         "toxic boolean, toxic_probability double, expected_severity double, severity_grade int,"
         " grade_probabilities array<double>"
     )
-    return with_text_columns(documents, text, schema, lambda: judge)
+    return with_text_columns(documents, text, schema, lambda: predict)
 
 
 def fit_cumulative_link(
