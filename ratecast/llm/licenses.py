@@ -91,7 +91,7 @@ SENTENCES = {
     "AsIs": r"software is provided(?: \w+){0,8}? as is",
     "NoLiability": r"in no event shall",
     "RightsReserved": r"all rights reserved",
-    "Copyright": r"copyright(?: copyright)* \d{4}",
+    "Copyright": r"copyright(?: copyright){0,2} \d{4}",
 }
 
 _COMMONS_KINDS = (
