@@ -28,6 +28,8 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _STEPS = 600
 _MIN_THRESHOLD_GAP = 1e-3
+# In a large sample even everyday words differ significantly between grades. A telling term also multiplies the odds.
+_MIN_ODDS_RATIO = 3
 
 
 @dataclass(frozen=True)
@@ -207,7 +209,8 @@ def _telling_terms(sample: DataFrame, max_terms: int, min_excess: float) -> dict
     holders = F.sum("holders")
     error = F.sqrt(holders * share * (1 - share) * (1 - holders / size))
     excess = F.try_divide(F.sum("flagged") - holders * share, error)
-    telling = tallies.groupBy("term").agg(excess.alias("excess")).where(F.col("excess") >= min_excess)
+    is_strong = F.sum("flagged") * (1 - share) >= _MIN_ODDS_RATIO * (holders - F.sum("flagged")) * share
+    telling = tallies.groupBy("term").agg(F.when(is_strong, excess).alias("excess")).where(f"excess >= {min_excess}")
     return dict(telling.orderBy(F.desc("excess"), "term").limit(max_terms).collect())
 
 
