@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -70,7 +70,7 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 def sample_per_label(rows: DataFrame, label: str, key: str, size: int, max_labels: int) -> tuple[DataFrame, dict]:
     """Up to ``size`` rows of each non-null label, drawn by a hash of ``key``, and the row count of each label.
 
-    The hash thins out every label before the shuffle, so a task gets about twice ``size`` rows of even the largest.
+    No label's rows are gathered: its count tells which hashes can be among the smallest, and those give the cut.
     Rows with the same label and key are drawn once.
     """
     rows = rows.where(F.col(label).isNotNull())
@@ -79,10 +79,12 @@ def sample_per_label(rows: DataFrame, label: str, key: str, size: int, max_label
         raise TrainingError(f"{label} has more than {max_labels} values")
     if not counts:
         return rows.limit(0), counts
-    shares = F.create_map(*(F.lit(x) for value, count in counts.items() for x in (value, (2 * size + 50) / count)))
+
+    def of_label(values: Mapping) -> Column:
+        return F.create_map(*(F.lit(x) for name in counts for x in (name, values.get(name, 1.0))))[F.col(label)]
+
     draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53
-    thinned = rows.where(draw < shares[F.col(label)])
-    distinct = thinned.groupBy(label, key).agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*")
-    place = F.row_number().over(Window.partitionBy(label).orderBy(draw, key))
-    ranked = distinct.select(F.struct(*rows.columns).alias("row"), place.alias("place"))
-    return ranked.where(F.col("place") <= size).select("row.*"), counts
+    thinned = rows.where(draw < of_label({name: (2 * size + 50) / count for name, count in counts.items()}))
+    cuts = thinned.groupBy(label).agg(F.array_max(F.slice(F.sort_array(F.collect_set(draw)), 1, size)))
+    drawn = rows.where(draw <= of_label(dict(cuts.collect())))
+    return drawn.groupBy(label, key).agg(F.min(F.struct(*rows.columns)).alias("row")).select("row.*"), counts

@@ -40,13 +40,13 @@ def fit_dictionaries(
     languages than that raise ``TrainingError``. An empty table gives no dictionaries.
     """
     labelled = documents.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), clean_text(text).alias("text"))
-    lettered = labelled.where(F.col("text").rlike(r"\p{L}"))
-    sample, counts = sample_per_label(lettered, "lang", "id", sample_size, max_languages)
+    sample, counts = sample_per_label(labelled, "lang", "id", sample_size, max_languages)
+    lettered = sample.where(F.col("text").rlike(r"\p{L}"))
 
     def cut(texts: pa.Array) -> dict:
         return {"passages": [list(_pieces(_normalise(value), _PASSAGE_BYTES)) for value in texts.to_pylist()]}
 
-    passages = with_text_columns(sample, "text", "passages array<binary>", lambda: cut)
+    passages = with_text_columns(lettered, "text", "passages array<binary>", lambda: cut)
     shuffled = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
     chosen = (
         passages.select("lang", F.explode("passages").alias("passage"))
