@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ratecast.llm.components import connected_components
 from ratecast.llm.frames import broadcast_if_few, clean_text, store, with_text_columns
 from ratecast.llm.sketches import band_keys, similarity_sketches, spanning_links
-from ratecast.llm.words import BETWEEN_SPACES, hashed_shingles, numbered_shingles, split_words
+from ratecast.llm.words import BETWEEN_SPACES, hashed_shingles, numbered_shingles, slices, split_words
 
 
 @dataclass(frozen=True)
@@ -166,14 +166,13 @@ def _join_across_blocks(members: DataFrame, components: DataFrame, texts: DataFr
     """Merge the components that are linked only by texts in different blocks of a neighbourhood."""
     labelled = members.join(components, "id", "left").withColumn("label", F.coalesce("parent", "id")).drop("parent")
     labelled = store(labelled, "crowd-members")
-    hopeful = store(labelled.join(_hopeless(labelled, texts, likeness), "id", "left_anti"), "hopeful-members")
-    loads = hopeful.groupBy("pivot", "label").agg(F.sum("load").alias("load"))
-    grids = loads.groupBy("pivot").agg(
-        F.max(F.struct("load", "label"))["label"].alias("largest"),
-        F.ceil(F.sum("load") - F.max("load")).alias("height"),
-        _blocks(F.col("load")).alias("width"),
-    )
-    grids = store(grids.where(F.col("height") > 0), "grids")
+    grids = _grids(labelled)
+    if grids.isEmpty():
+        return components
+    texts = store(texts.join(broadcast_if_few(labelled.select("id")), "id", "left_semi"), "crowd-texts")
+    hopeless = _hopeless_strays(labelled.join(grids, "pivot"), texts, likeness)
+    hopeful = store(labelled.join(hopeless, "id", "left_anti"), "hopeful-members")
+    grids = _grids(hopeful)
     if grids.isEmpty():
         return components
 
@@ -188,21 +187,41 @@ def _join_across_blocks(members: DataFrame, components: DataFrame, texts: DataFr
     return moved.select("id", F.coalesce("root", "parent").alias("parent")).unionByName(merges)
 
 
-def _hopeless(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ids that have too many shingles found only in their own component to be linked with another one."""
+def _grids(members: DataFrame) -> DataFrame:
+    """Per neighbourhood of several components: the ``largest``, and how many blocks the rest and the whole fill."""
+    loads = members.groupBy("pivot", "label").agg(F.sum("load").alias("load"))
+    grids = loads.groupBy("pivot").agg(
+        F.max(F.struct("load", "label"))["label"].alias("largest"),
+        F.ceil(F.sum("load") - F.max("load")).alias("height"),
+        _blocks(F.col("load")).alias("width"),
+    )
+    return store(grids.where(F.col("height") > 0), "grids")
+
+
+def _hopeless_strays(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ids outside a largest component that share too few shingles with all other components to join one."""
 
-    def shingle(batch: pa.Array) -> dict:
+    def shingles_of(batch: pa.Array) -> dict:
         hashes, offsets = hashed_shingles(split_words(batch, BETWEEN_SPACES), likeness.shingle_words)
         return {"shingles": pa.ListArray.from_arrays(offsets, hashes.view(np.int64))}
 
-    labelled = texts.join(members.select("id", "label").distinct(), "id")
-    sets = with_text_columns(labelled, "text", "shingles array<bigint>", lambda: shingle)
-    sets = store(sets.select("id", "label", F.xxhash64("text").alias("version"), "shingles"), "shingles")
-    sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
-    occurrences = sized.select("id", "label", "version", "size", F.explode("shingles").alias("shingle"))
-    common = _smallest_ids(occurrences.select("shingle", F.col("label").alias("id")), "shingle", "first_label")
-    marked = occurrences.join(broadcast_if_few(common), "shingle", "left")
-    shares = marked.groupBy("id", "version", "size").agg(F.count("first_label").alias("common"))
+    def label_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
+            sets = shingles_of(batch["text"])["shingles"]
+            pairs = pa.table({"shingle": sets.values, "label": batch["label"].take(pc.list_parent_indices(sets))})
+            yield from pairs.group_by("shingle", False).aggregate([("label", "min"), ("label", "max")]).to_batches()
+
+    kind = members.schema["label"].dataType.simpleString()
+    labelled = texts.join(members.select("id", "label").distinct(), "id").select("label", "text")
+    ranges = labelled.mapInArrow(label_ranges, f"shingle bigint, label_min {kind}, label_max {kind}")
+    spread = ranges.groupBy("shingle").agg((F.min("label_min") != F.max("label_max")).alias("is_common"))
+    common = broadcast_if_few(store(spread.where("is_common"), "common-shingles"))
+
+    strays = texts.join(members.where(F.col("label") != F.col("largest")), "id", "left_semi")
+    sets = with_text_columns(strays, "text", "shingles array<bigint>", lambda: shingles_of)
+    sized = sets.selectExpr("id", "xxhash64(text) AS version", "bigint(size(shingles)) AS size", "shingles")
+    marked = sized.withColumn("shingle", F.explode("shingles")).join(common, "shingle", "left")
+    shares = marked.groupBy("id", "version", "size").agg(F.count("is_common").alias("common"))
     hope = shares.groupBy("id").agg(F.bool_or(100 * F.col("common") >= likeness.percent * F.col("size")).alias("hope"))
     return hope.where(~F.col("hope")).select("id")
 
