@@ -29,11 +29,15 @@ _NO_MERGE = np.iinfo(np.int32).max
 
 
 class Vocabulary(NamedTuple):
-    """The merge of rank ``r`` turns the two ids packed in ``pairs[r]`` into ``merged[r]``."""
+    """The merge of rank ``r`` turns the two ids packed in ``pairs[r]`` into ``merged[r]``.
+
+    ``joins[a, b]`` says whether any merge joins a symbol that ends in byte ``a`` to one that begins with byte ``b``.
+    """
 
     byte_ids: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
+    joins: np.ndarray
     special_tokens: tuple[str, ...]
 
 
@@ -55,10 +59,15 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     # A printable byte is spelt as itself, and the others as the characters from U+0100 on.
     printable, stand_ins = set(pre_tokenizers.ByteLevel.alphabet()), map(chr, range(0x100, 0x200))
+    byte_of = {chr(byte) if chr(byte) in printable else next(stand_ins): byte for byte in range(256)}
+    joins = np.zeros((256, 256), bool)
+    for left, right in merges:
+        joins[byte_of[left[-1]], byte_of[right[0]]] = True
     return Vocabulary(
-        np.array([ids[char if char in printable else next(stand_ins)] for char in map(chr, range(256))], np.int32),
+        np.array([ids[char] for char in byte_of], np.int32),
         pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64),
         np.array([ids[left + right] for left, right in merges], np.int32),
+        joins,
         tuple(sorted((token["content"] for token in added), key=len, reverse=True)),
     )
 
@@ -96,7 +105,7 @@ class TokenCounter:
         chars = np.frombuffer(data.decode().encode("utf-32-le"), np.uint32)
         cuts = char_offsets[self._pre_token_cuts(chars, np.searchsorted(char_offsets, offsets))]
         pre_tokens = cut_strings(data, cuts).dictionary_encode()
-        counts = self._surviving_symbols(pre_tokens.dictionary)[pre_tokens.indices.to_numpy()]
+        counts = self._count_pre_tokens(pre_tokens.dictionary)[pre_tokens.indices.to_numpy()]
         return np.diff(offsets_of(counts)[np.searchsorted(cuts, offsets)])
 
     def _pre_token_cuts(self, chars: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -134,12 +143,24 @@ class TokenCounter:
         kinds[unseen] = self._kinds[chars[unseen]]
         return kinds
 
-    def _surviving_symbols(self, pre_tokens: pa.Array) -> np.ndarray:
-        """In each step, every unfinished sequence merges all occurrences of its own lowest-ranked pair."""
+    def _count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
+        """Cut the pre-tokens wherever no merge can reach across, which leaves their tokens as they are.
+
+        A sequence takes a step for each rank that it uses, so a very long one would be swept thousands of times.
+        """
         data, offsets = utf8_bytes(pre_tokens)
+        values = np.frombuffer(data, np.uint8)
+        is_cut = np.zeros(len(values) + 1, bool)
+        is_cut[1:-1] = ~self._vocabulary.joins[values[:-1], values[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        survivors = self._surviving_symbols(self._vocabulary.byte_ids[values], cuts)
+        return np.diff(offsets_of(survivors)[np.searchsorted(cuts, offsets)])
+
+    def _surviving_symbols(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """In each step, every unfinished sequence merges all occurrences of its own lowest-ranked pair."""
         survivors = np.diff(offsets)
         active = np.arange(len(survivors))
-        symbols = self._vocabulary.byte_ids[np.frombuffer(data, np.uint8)]
         ranks = np.empty(len(symbols), np.int32)
         changed = np.arange(len(symbols))
         while len(active):

@@ -1,4 +1,6 @@
 import os
+import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -37,6 +39,12 @@ def test_runs_of_one_character_merge_from_the_left(counter, library_count):
     assert counter.count(pa.array(texts)[3:]).tolist() == [library_count(text) for text in texts[3:]]
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, string.ascii_lowercase, "acgt", "абвгде東京都の"])
+def test_one_very_long_word_is_cut_without_changing_its_count(counter, library_count, alphabet):
+    word = "".join(random.Random(0).choices(alphabet, k=200_000))
+    assert counter.count(pa.array([word])).tolist() == [library_count(word)]
+
+
 def test_odd_repeated_and_long_texts_and_a_clashing_column(spark, library_count):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 400_000)]
     counted = count_tokens(documents(spark, texts, n_tokens=["old"] * len(texts)))
