@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.llm.frames import TextFunction, clean_text, store, with_text_columns
-from ratecast.llm.words import BETWEEN_PUNCTUATION, HASH_STEP, owners, ranges, split_words
+from ratecast.llm.words import BETWEEN_PUNCTUATION, HASH_STEP, cut_strings, owners, ranges, split_words, utf8_bytes
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 
@@ -24,12 +24,15 @@ _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 class WindowSet(NamedTuple):
     """The distinct benchmark windows of one width, in the order of their hashes.
 
-    Window ``w`` starts at benchmark word ``starts[w]`` and belongs to ``items[item_offsets[w]:item_offsets[w + 1]]``.
+    Window ``w`` starts at benchmark word ``starts[w]``. Windows of just the same items have the same ``groups[w]``,
+    and the items of group ``g`` are ``items[item_offsets[g]:item_offsets[g + 1]]``. So a text with a passage of many
+    items has those listed once, and not once for each of the passage's windows.
     """
 
     width: int
     hashes: np.ndarray
     starts: np.ndarray
+    groups: np.ndarray
     item_offsets: np.ndarray
     items: np.ndarray
 
@@ -153,10 +156,20 @@ def _window_sets(ids: np.ndarray, offsets: np.ndarray, full_width: int) -> Itera
         items = np.flatnonzero(widths == width)
         starts = ranges(offsets[items], lengths[items] - width + 1)
         hashes = _window_hashes(ids, starts, width)
-        order = np.argsort(hashes)
+        order = np.argsort(hashes, kind="stable")
         hashes, starts = hashes[order], starts[order]
-        firsts = np.flatnonzero(np.append(True, ~_same_words(ids, starts[1:], ids, starts[:-1], width)))
-        yield WindowSet(width, hashes[firsts], starts[firsts], np.append(firsts, len(starts)), owners(offsets, starts))
+        is_first = np.append(True, ~_same_words(ids, starts[1:], ids, starts[:-1], width))
+        yield WindowSet(width, hashes[is_first], starts[is_first], *_item_groups(owners(offsets, starts), is_first))
+
+
+def _item_groups(items: np.ndarray, is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From a rising run of items per window: each window's group, and the offsets and items of the distinct groups."""
+    is_new = is_first | np.append(True, items[1:] != items[:-1])
+    items = items[is_new]
+    offsets = np.append(np.flatnonzero(is_first[is_new]), len(items))
+    runs = cut_strings(items.tobytes(), offsets * items.itemsize).dictionary_encode()
+    data, offsets = utf8_bytes(runs.dictionary)
+    return runs.indices.to_numpy(), offsets // items.itemsize, np.frombuffer(data, items.dtype)
 
 
 def _hits(texts: pa.Array, item_words: np.ndarray, vocabulary: pa.Array, item_ids: pa.Array, window_sets: list) -> dict:
@@ -180,9 +193,9 @@ def _hits(texts: pa.Array, item_words: np.ndarray, vocabulary: pa.Array, item_id
         starts, matches = starts[verified], matches[verified]
         for shift in range(windows.width):
             hit[starts + shift] = True
-        text_nos, matches = np.divmod(np.unique(owners(words.offsets, starts) << 32 | matches), 1 << 32)
-        n_items = windows.item_offsets[matches + 1] - windows.item_offsets[matches]
-        found.append(np.repeat(text_nos, n_items) << 32 | windows.items[ranges(windows.item_offsets[matches], n_items)])
+        text_nos, groups = np.divmod(np.unique(owners(words.offsets, starts) << 32 | windows.groups[matches]), 1 << 32)
+        n_items = windows.item_offsets[groups + 1] - windows.item_offsets[groups]
+        found.append(np.repeat(text_nos, n_items) << 32 | windows.items[ranges(windows.item_offsets[groups], n_items)])
 
     positions = np.flatnonzero(hit)
     in_text = positions - words.offsets[owners(words.offsets, positions)]
