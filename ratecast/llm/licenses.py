@@ -6,6 +6,7 @@ licence sentences, and the sequence of identifiers is matched against ordered ru
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -34,11 +35,12 @@ class Rule(NamedTuple):
 # A sentence speaks of licensing if it has one of these. Every known sentence does.
 KEYWORDS = (
     "licen", "copyright", "©", "rights", "warrant", "permission", "redistribut", "liable", "domain", "commons",
-    "gpl", "cc0", "cc by", "cc-by",
+    "gpl", "cc0", "cc by", "cc-by", "gfdl", "odbl", "advertising materials",
 )
 
 _GRANT = (
-    r"(?:(?:licensed|released|distributed|published|available|provided|governed|covered|modify it|subject)"
+    r"(?:(?:licensed|released|distributed|published|available|provided|governed|covered|subject"
+    r"|modify it|modify this document)"
     r" (?:under|by|to)(?: the terms(?: and conditions)? of)?(?: the| an?)?|spdx license identifier|license)"
 )
 _VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
@@ -64,7 +66,12 @@ SENTENCES = {
     "BsdPreamble": r"redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": r"redistributions of source code must retain the above copyright notice",
     "BsdBinary": r"redistributions in binary form must reproduce the above copyright notice",
+    "BsdAdvertising": r"all advertising materials mentioning features or use of this software",
     "BsdEndorse": r"be used to endorse or promote products derived from this software without specific prior",
+    "ZlibGrant": rf"{_GRANT} zlib",
+    "ZlibPermission": r"permission is granted to anyone to use this software for any purpose including commercial",
+    "BoostGrant": rf"{_GRANT} (?:boost software license|bsl 1 0)",
+    "BoostPermission": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
     "AgplGrant": rf"{_GRANT} (?:gnu )?(?:affero general public license|agpl)(?:{_VERSION}3)?",
     "Lgpl3Grant": rf"{_GRANT} (?:gnu )?(?:lesser general public license|lgpl){_VERSION}3",
     "Lgpl2Grant": rf"{_GRANT} (?:gnu )?(?:lesser general public license|lgpl){_VERSION}2 1",
@@ -77,6 +84,10 @@ SENTENCES = {
     "GplSee": r"see the gnu (?:lesser |affero )?general public license for more details",
     "GplCopy": r"you should have received a copy of the gnu",
     "MplGrant": rf"{_GRANT} (?:mozilla public license|mpl){_VERSION}2",
+    "Epl2Grant": rf"{_GRANT} (?:eclipse public license|epl){_VERSION}2",
+    "Epl1Grant": rf"{_GRANT} (?:eclipse public license|epl){_VERSION}1",
+    "GfdlGrant": rf"{_GRANT} (?:gnu )?(?:free documentation license|gfdl)",
+    "OdblGrant": rf"{_GRANT} (?:open database license|odbl)",
     "CcByNcSaGrant": rf"{_GRANT} {_COMMONS} {_NON_COMMERCIAL} {_SHARE_ALIKE}",
     "CcByNcNdGrant": rf"{_GRANT} {_COMMONS} {_NON_COMMERCIAL} {_NO_DERIVATIVES}",
     "CcByNcGrant": rf"{_GRANT} {_COMMONS} {_NON_COMMERCIAL}",
@@ -85,6 +96,8 @@ SENTENCES = {
     "CcByGrant": rf"{_GRANT} {_COMMONS}",
     "Version4": r"4 0",
     "Version3": r"3 0",
+    "Version25": r"2 5",
+    "Version2": r"2 0",
     "Cc0Grant": rf"{_GRANT} (?:creative commons )?(?:cc0|zero)",
     "Unlicense": r"free and unencumbered software released into the public domain",
     "PublicDomain": r"(?:dedicated to|released into|placed in(?:to)?|work is in) the public domain",
@@ -102,6 +115,7 @@ _COMMONS_KINDS = (
     ("CC-BY-ND", "no_derivatives", "CcByNdGrant"),
     ("CC-BY", "permissive", "CcByGrant"),
 )
+_COMMONS_VERSIONS = {"4.0": "Version4", "3.0": "Version3", "2.5": "Version25", "2.0": "Version2"}
 _GNU_KINDS = (
     ("AGPL-3.0", "AgplGrant"),
     ("LGPL-3.0", "Lgpl3Grant"),
@@ -112,6 +126,7 @@ _GNU_KINDS = (
 
 # A rule uses up the sentences that it matches, so the longer of two related rules stands first.
 RULES = (
+    Rule("BSD-4-Clause", "permissive", "RightsReserved? BsdPreamble BsdSource BsdBinary BsdAdvertising"),
     Rule("BSD-3-Clause", "permissive", "RightsReserved? BsdPreamble BsdSource BsdBinary BsdEndorse"),
     Rule("BSD-2-Clause", "permissive", "RightsReserved? BsdPreamble BsdSource BsdBinary"),
     Rule("BSD-3-Clause", "permissive", "RightsReserved? Bsd3Grant"),
@@ -121,12 +136,21 @@ RULES = (
     Rule("MIT", "permissive", "RightsReserved? MitPermission MitNotice"),
     Rule("MIT", "permissive", "MitGrant"),
     Rule("ISC", "permissive", "IscGrant|IscPermission"),
+    Rule("Zlib", "permissive", "ZlibGrant|ZlibPermission"),
+    Rule("BSL-1.0", "permissive", "BoostGrant|BoostPermission"),
     *(Rule(f"{name}-or-later", "copyleft", f"{grant} OrLater") for name, grant in _GNU_KINDS),
     *(Rule(name, "copyleft", grant) for name, grant in _GNU_KINDS),
     Rule("GPL", "copyleft", "GplGrant"),
     Rule("MPL-2.0", "copyleft", "MplGrant"),
-    *(Rule(f"{name}-4.0", terms, f"{grant} Version4") for name, terms, grant in _COMMONS_KINDS),
-    *(Rule(f"{name}-3.0", terms, f"{grant} Version3") for name, terms, grant in _COMMONS_KINDS),
+    Rule("EPL-2.0", "copyleft", "RightsReserved? Epl2Grant"),
+    Rule("EPL-1.0", "copyleft", "RightsReserved? Epl1Grant"),
+    Rule("GFDL", "copyleft", "GfdlGrant"),
+    Rule("ODbL-1.0", "copyleft", "OdblGrant"),
+    *(
+        Rule(f"{name}-{version}", terms, f"{grant} {sentence}")
+        for version, sentence in _COMMONS_VERSIONS.items()
+        for name, terms, grant in _COMMONS_KINDS
+    ),
     *(Rule(*kind) for kind in _COMMONS_KINDS),
     Rule("CC0-1.0", "public_domain", "Cc0Grant"),
     Rule("Unlicense", "public_domain", "Unlicense"),
@@ -200,8 +224,16 @@ def _normalise(sentence: Column) -> Column:
 
 def _match_rules(sentence_ids: Column, rules: Sequence[Rule]) -> Column:
     """Write the identifiers as ``(A)(B)``, and let each rule in turn replace its matches by ``<licence>``."""
+
+    def pattern(rule: Rule) -> str:
+        return "".join(rf"(?:\((?:{step.rstrip('?')})\)){'?' * step.endswith('?')}" for step in rule.sequence.split())
+
+    def apply(sequence: Column, rule: Column) -> Column:
+        return F.regexp_replace(sequence, rule[0], rule[1])
+
+    # The rules are data to fold over, so the plan is no deeper for more of them. Only those are tried that
+    # name one of the text's sentences.
+    table = F.lit([[pattern(rule), f"<{rule.license}>", *re.findall(r"\w+", rule.sequence)] for rule in rules])
+    relevant = F.filter(table, lambda rule: F.arrays_overlap(rule, sentence_ids))
     sequence = F.array_join(F.transform(sentence_ids, lambda name: F.concat(F.lit("("), name, F.lit(")"))), "")
-    for rule in rules:
-        steps = (rf"(?:\((?:{step.rstrip('?')})\)){'?' * step.endswith('?')}" for step in rule.sequence.split())
-        sequence = F.regexp_replace(sequence, "".join(steps), f"<{rule.license}>")
-    return F.array_distinct(F.regexp_extract_all(sequence, F.lit("<([^>]+)>"), 1))
+    return F.array_distinct(F.regexp_extract_all(F.aggregate(relevant, sequence, apply), F.lit("<([^>]+)>"), 1))

@@ -17,6 +17,7 @@ BSD_CLAUSES = [
     " * 3. Neither the name of Nobody nor the names of its contributors may be used to endorse or promote products\n"
     " *    derived from this software without specific prior written permission.",
 ]
+ADVERTISING_CLAUSE = " * 3. All advertising materials mentioning features or use of this software must name Nobody."
 GPL_HEADER = """# This program is free software; you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
 # the Free Software Foundation; either version 2 of the License, or
@@ -47,6 +48,13 @@ CASES = [
     ("They lost their driving licence at MIT.", [], "unknown"),
     ("Das geht mit der Apache Bahn.", [], "none"),
     (f"{prose(1, 200_000)}. Released under the MIT License.", ["MIT"], "permissive"),
+    ("\n".join([*BSD_CLAUSES[:4], ADVERTISING_CLAUSE, BSD_CLAUSES[4]]), ["BSD-4-Clause"], "permissive"),
+    ("// Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    ("SPDX-License-Identifier: Zlib", ["Zlib"], "permissive"),
+    ("All rights reserved. Made available under the terms of the Eclipse Public License v1.0", ["EPL-1.0"], "copyleft"),
+    ("You may modify this document under the terms of the GNU Free Documentation License.", ["GFDL"], "copyleft"),
+    ("This data is made available under the Open Database License.", ["ODbL-1.0"], "copyleft"),
+    ("Photo licensed under CC BY 2.0. Map: license CC BY-SA 2.5", ["CC-BY-2.0", "CC-BY-SA-2.5"], "copyleft"),
     *((text, [], "none") for text in ODD_TEXTS * 2),
 ]
 
