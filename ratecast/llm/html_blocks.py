@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -35,15 +36,19 @@ _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split()
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist
-    comments consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_DISCUSSION_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond".split())
+_FURNITURE_WORDS = _DISCUSSION_WORDS | frozenset(
+    """ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs consent cookie cookies
+    copyright disclaimer foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo recommended related share sharing side sidebar signup social sponsor sponsored subscribe
+    toolbar topbar widget""".split()
 )
+# A class such as "content-sidebar-wrap" may name the frame around both the furniture and the article.
+_FRAME_WORDS = frozenset("container content layout main page wrap wrapper".split())
 # A class such as "has-sidebar" or "tag-cookies" says something about the content, and does not name furniture.
 _QUALIFIERS = frozenset("has no with without category tag".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -53,7 +58,8 @@ class Element:
 
     Layout boxes without a name would all look alike, so ``box_no`` keeps the paths below them apart.
     ``article`` is the nearest such element around it, and ``landmark`` says whether there is one, or a ``main``.
-    It is ``furniture`` by its tag or role, and ``suspect`` as a form or by its name.
+    It is ``furniture`` by its tag or role, and ``suspect`` as a form or by its name. A suspect that ``may_frame``
+    the whole page is a form, or has a name that suggests so.
     """
 
     tag: str
@@ -65,6 +71,7 @@ class Element:
     landmark: bool = False
     furniture: bool = False
     suspect: bool = False
+    may_frame: bool = False
 
 
 class Block(NamedTuple):
@@ -72,17 +79,51 @@ class Block(NamedTuple):
     text: str
     link_chars: int
 
+    @property
+    def own_chars(self) -> int:
+        return len(self.text) - self.link_chars
+
+    @property
+    def is_heading(self) -> bool:
+        return self.element.tag in HEADINGS
+
+    @property
+    def is_headline(self) -> bool:
+        """A top heading that leads elsewhere is a site's logo or a teaser."""
+        return self.element.tag == "h1" and self.own_chars > 0
+
 
 def parse_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """All block-level elements, parents first, and the non-empty blocks in page order. Broken markup is tolerated."""
     parser = _BlockParser()
     # Browsers take "<![" for the start of a comment, whereas the parser would insist on a known keyword.
     parser.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
-    parser.close()
+    # They also drop a tag or comment that never ends. The parser would give it out as text, in quadratic time.
+    if not _MARKUP_START.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     return parser.elements, parser.blocks
 
 
+def within(elements: list[Element], roots: Iterable[Element]) -> set[Element]:
+    """The roots and all elements inside them."""
+    found = set(roots)
+    for element in elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def around(leaves: Iterable[Element]) -> set[Element]:
+    """The leaves and all elements that hold one."""
+    found = set()
+    for element in leaves:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
 class _Open(NamedTuple):
     tag: str
     element: Element
@@ -100,6 +141,7 @@ class _BlockParser(HTMLParser):
         self._depths: dict[str, list[int]] = {}
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._has_own_words = False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS and not self._inside(_UNSEEN):
@@ -133,12 +175,17 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open[-1].linked else 0
+            if self._open[-1].linked:
+                self._link_chars += len(data.strip())
+            elif not self._has_own_words:
+                self._has_own_words = any(map(str.isalnum, data))
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._open[-1].element, text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0
+            # The spaces and bars between the links of a menu count as theirs.
+            link_chars = len(text) if self._link_chars and not self._has_own_words else self._link_chars
+            self.blocks.append(Block(self._open[-1].element, text, min(link_chars, len(text))))
+        self._pieces, self._link_chars, self._has_own_words = [], 0, False
 
     def _inside(self, tags) -> int:
         """The depth of the innermost open element with one of these tags, or 0."""
@@ -162,6 +209,7 @@ class _BlockParser(HTMLParser):
         element.landmark = parent.landmark or tag in ("article", "main") or attributes.get("role") == "main"
         element.furniture = tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES
         element.suspect = tag == "form" or tag not in ("html", "body", "main") and _names_furniture(attributes)
+        element.may_frame = element.suspect and _may_frame(tag, attributes)
         self.elements.append(element)
         return element
 
@@ -171,7 +219,16 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(hiding_style)
 
 
-def _names_furniture(attributes: dict[str, str]) -> bool:
+def _name_words(attributes: dict[str, str]) -> list[set[str]]:
+    """The lower-case words of each class name and of the id."""
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    word_sets = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    return any(words & _FURNITURE_WORDS and not words & _QUALIFIERS for words in word_sets)
+    return [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
+
+
+def _names_furniture(attributes: dict[str, str]) -> bool:
+    return any(words & _FURNITURE_WORDS and not words & _QUALIFIERS for words in _name_words(attributes))
+
+
+def _may_frame(tag: str, attributes: dict[str, str]) -> bool:
+    words = set().union(*_name_words(attributes))
+    return (tag == "form" or bool(words & _FRAME_WORDS)) and not words & _DISCUSSION_WORDS

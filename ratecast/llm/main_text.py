@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ratecast.llm.frames import with_text_columns
-from ratecast.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
+from ratecast.llm.html_blocks import HEADINGS, Block, Element, parse_blocks, within
+from ratecast.llm.page_furniture import without_furniture
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؛؟।]")
 # Gaussian weights for the blocks up to two places away.
@@ -24,9 +25,12 @@ _MAX_PATH_DISTANCE = 4
 _MAX_LINK_SHARE = 0.7
 # Comments and teasers are repeated boxes that each have a short label, such as a name or a date.
 _MAX_LABEL_CHARS = 60
+_MAX_BOX_DEPTH = 3
 _LISTING_DISCOUNT = 0.2
+_MAX_OPENING_BLOCKS = 3
 _PAGE_TAGS = ("", "html", "body")
 _PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+_FLOWING_TAGS = _PROSE_TAGS - {"td"} | {"dl", "ol", "ul"}
 
 
 def extract_main_text(pages: DataFrame, *, html: str = "html", threshold: float = 0.4) -> DataFrame:
@@ -47,60 +51,56 @@ def extract_main_text(pages: DataFrame, *, html: str = "html", threshold: float
 def main_text(html: str, threshold: float = 0.4) -> str:
     """The blocks on the selected paths, and the headings, lists and tables that stand among them."""
     elements, blocks = parse_blocks(html)
-    blocks = _without_furniture(elements, blocks)
+    blocks = without_furniture(elements, blocks)
     values = smoothed_path_values(blocks, fused_path_values(blocks))
     best = max(values.values(), default=0)
     if not best:
         return ""
-    selected = [block.element for block in blocks if values[block.element.path] >= threshold * best]
+    holder_of = _holders(elements)
+    selected = [block.element for block in blocks if values[block.element.path] >= threshold * best and block.own_chars]
     # If the best path's container also has the headline, nothing outside it is part of the article.
-    core = _within(elements, {_holder(element) for element in selected if values[element.path] == best})
+    core = within(elements, (holder_of[element] for element in selected if values[element.path] == best))
     if any(element.tag == "h1" for element in core):
         selected = [element for element in selected if element in core]
-    paths, holders = {element.path for element in selected}, set(map(_holder, selected))
-    inside = _within(elements, holders)
+    paths = {element.path for element in selected}
+    holders = _with_kindred_boxes(elements, {holder_of[element] for element in selected})
+    inside = within(elements, holders)
     on_paths = [place for place, block in enumerate(blocks) if block.element.path in paths]
     # With paragraphs directly in the body, only other prose belongs with them.
     loose = any(holder.tag in _PAGE_TAGS for holder in holders)
 
     def belongs(place: int, block: Block) -> bool:
         element = block.element
-        if element.path in paths:
+        if element.path in paths and not element.box_no:
             return True
-        if element.tag not in HEADINGS and block.link_chars > _MAX_LINK_SHARE * len(block.text):
+        if not block.is_heading and block.link_chars > _MAX_LINK_SHARE * len(block.text):
             return False
         if element.tag in _PROSE_TAGS:
             return element in inside or on_paths[0] < place < on_paths[-1]
-        return element in inside and not loose
+        return element.path in paths or element in inside and not loose
 
     kept = [place for place, block in enumerate(blocks) if belongs(place, block)]
-    headlines = [place for place, block in enumerate(blocks) if block.element.tag == "h1" and not block.link_chars]
-    if not set(headlines) & set(kept):
-        kept = [place for place in headlines if kept[0] - 3 <= place < kept[0]][-1:] + kept
-    return "\n\n".join(blocks[place].text for place in kept)
+    opening = _opening(blocks, kept, holder_of) if kept else []
+    return "\n\n".join(blocks[place].text for place in opening + kept)
 
 
 def fused_path_values(blocks: list[Block]) -> dict[int, float]:
     """Per path, the geometric mean of its text length and punctuation, each in total and per node.
 
-    Text in links does not count, and lowers the value by its share. A path through labelled boxes is discounted.
+    Text in links does not count, and lowers the value by its share. A path through a listing of labelled boxes
+    counts as a fraction of one box, so that no number of comments outweighs the article.
     """
-    by_path, label_paths = defaultdict(list), defaultdict(set)
+    by_path = defaultdict(list)
     for block in blocks:
-        element = block.element
-        by_path[element.path].append(block)
-        if len(block.text) <= _MAX_LABEL_CHARS and (block.link_chars or element.tag not in HEADINGS):
-            label_paths[element].add(element.path)
-            label_paths[element.parent].add(element.path)
+        by_path[block.element.path].append(block)
+    listings = _listings(blocks, by_path)
     values = {}
     for path, nodes in by_path.items():
-        all_chars = sum(len(node.text) for node in nodes)
-        length = all_chars - sum(node.link_chars for node in nodes)
+        all_chars, length = sum(len(node.text) for node in nodes), sum(node.own_chars for node in nodes)
         marks = 1 + sum(len(_PUNCTUATION.findall(node.text)) for node in nodes)
         values[path] = (length * length / len(nodes) * marks * marks / len(nodes)) ** 0.25 * length / all_chars
-        boxes = {node.element.parent for node in nodes}
-        if len(boxes) > 1 and all(label_paths[box] - {path} for box in boxes):
-            values[path] *= _LISTING_DISCOUNT
+        if n_boxes := max(listings.get(box.path, 0) for box in _nearest_boxes(nodes[0].element)):
+            values[path] *= _LISTING_DISCOUNT / math.sqrt(n_boxes)
     return values
 
 
@@ -128,55 +128,55 @@ def _kinship(one: Element, other: Element) -> float:
     return 0.0
 
 
-def _holder(element: Element) -> Element:
-    """The element whose content forms one piece of prose with this one: its article, or else its container."""
-    while element.tag in _PROSE_TAGS - {"td"} or element.tag in ("ul", "ol", "dl"):
-        element = element.parent
-    return element.article or element
-
+def _nearest_boxes(element: Element) -> list[Element]:
+    """The element and those just around it, from the inside out."""
+    boxes = [element]
+    while boxes[-1].parent and len(boxes) <= _MAX_BOX_DEPTH:
+        boxes.append(boxes[-1].parent)
+    return boxes
 
-def _within(elements: list[Element], roots: set[Element]) -> set[Element]:
-    found = set(roots)
-    for element in elements:
-        if element.parent in found:
-            found.add(element)
-    return found
 
+def _listings(blocks: list[Block], by_path: dict[int, list[Block]]) -> dict[int, int]:
+    """The paths of repeated boxes that each have a label beside their text, and how many boxes there are."""
+    label_paths, begun = defaultdict(set), set()
+    for block in blocks:
+        boxes = _nearest_boxes(block.element)
+        if len(block.text) <= _MAX_LABEL_CHARS and (block.link_chars or not block.is_heading):
+            # From deeper inside a box, only its first block labels it.
+            for box in boxes[:2] + [box for box in boxes[2:] if box not in begun]:
+                label_paths[box].add(block.element.path)
+        begun.update(boxes)
+    listings = {}
+    for path, nodes in by_path.items():
+        for level in zip(*(_nearest_boxes(node.element)[1:] for node in nodes), strict=True):
+            boxes = set(level)
+            if len(boxes) > 1 and level[0].tag != "tr" and all(label_paths[box] - {path} for box in boxes):
+                listings[level[0].path] = max(len(boxes), listings.get(level[0].path, 0))
+    return listings
 
-def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Leave out what the markup itself calls a menu, sidebar, advert and so on, and what it puts beside the article.
 
-    A form, or an element that only its name makes suspect, may in fact wrap the article. It is spared if it holds
-    the ``main`` element, or most of the page's text as an ``article`` or with a headline. An article's own header
-    keeps its headings.
-    """
-    chars = Counter()
-    for block in blocks:
-        chars[block.element] += len(block.text) - block.link_chars
-    with_main, with_headline = ({element for element in elements if element.tag == tag} for tag in ("main", "h1"))
-    for element in reversed(elements[1:]):
-        chars[element.parent] += chars[element]
-        for holders in (with_main, with_headline):
-            if element in holders:
-                holders.add(element.parent)
-
-    def is_furniture(element: Element) -> bool:
-        is_bulk = 2 * chars[element] > chars[elements[0]]
-        wraps = element in with_main or is_bulk and (element in with_headline or element.tag == "article")
-        return element.furniture or element.suspect and not wraps
-
-    furniture = set(filter(is_furniture, elements))
-    titles = {element for element in furniture if element in with_headline and element.parent.landmark}
-    dropped, in_titles = _within(elements, furniture - titles), _within(elements, titles)
-    kept = [
-        block
-        for block in blocks
-        if block.element not in dropped and (block.element not in in_titles or block.element.tag in HEADINGS)
-    ]
-    marked = [block for block in kept if block.element.landmark]
-    headed = any(block.element.tag == "h1" for block in marked)
-    return marked if headed or 3 * _own_chars(marked) >= _own_chars(kept) else kept
-
-
-def _own_chars(blocks: list[Block]) -> int:
-    return sum(len(block.text) - block.link_chars for block in blocks)
+def _holders(elements: list[Element]) -> dict[Element, Element]:
+    """For each element, the one whose content forms one piece of prose with it: its article, or else its container."""
+    holder_of = {}
+    for element in elements:
+        holder_of[element] = holder_of[element.parent] if element.tag in _FLOWING_TAGS else element.article or element
+    return holder_of
+
+
+def _with_kindred_boxes(elements: list[Element], holders: set[Element]) -> set[Element]:
+    """An article in parts: like boxes side by side stand for the one around them, and a section for its like."""
+    kinds = Counter((holder.parent, holder.path) for holder in holders if holder.tag != "article")
+    shared = {parent for (parent, _), count in kinds.items() if count > 1 and parent.tag not in _PAGE_TAGS}
+    headed = {element.parent for element in elements if element.tag == "h1"}
+    sections = (element for element in elements if element.tag == "section" and element.parent in headed)
+    return holders | shared | {section for section in sections if (section.parent, section.path) in kinds}
+
+
+def _opening(blocks: list[Block], kept: list[int], holder_of: dict[Element, Element]) -> list[int]:
+    """The places of a headline that stands just before the kept blocks, and of the lead that follows it."""
+    nearby = [place for place in range(max(kept[0] - _MAX_OPENING_BLOCKS, 0), kept[0]) if blocks[place].is_headline]
+    if not nearby or any(blocks[place].is_headline for place in kept):
+        return []
+    holder = holder_of[blocks[nearby[-1]].element]
+    between = (place for place in range(nearby[-1], kept[0]) if blocks[place].element.tag in _PROSE_TAGS)
+    return [place for place in between if holder_of[blocks[place].element] is holder and blocks[place].own_chars]

@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, collect, read_rows
 A, B, C = (f"{prose(seed, 25)}, {prose(-seed, 20)}. {prose(seed + 9, 15)}." for seed in (1, 2, 3))
 ASIDE = f"{prose(4, 12)}."
 LINKS = "".join(f'<li><a href="/{no}">Section {no}</a>' for no in range(8))
+MENU = '<div class="j"><a href="/">Home</a> | <a href="/news">News</a></div>'
 BODY = f"<p>{A}</p><p>{B}</p><p>{C}</p>"
 
 PAGES = {
@@ -67,6 +68,59 @@ PAGES = {
         ["A &amp; B é🙂 <i> unbroken line link"],
     ),
     "a tiny article beside a long advert": (f"<div>{A}</div><article><h1>Hi</h1><p>Yes.</p></article>", ["Hi", "Yes."]),
+    "a form around everything, without a headline": (f"<form><ul>{LINKS}</ul><div>{BODY}</div></form>", [A, B, C]),
+    "a frame named after its sidebar": (
+        f'{MENU}<div class="content-sidebar-wrap"><div class="post"><h2>Title</h2>{BODY}</div>'
+        f'<div class="sidebar"><p>{ASIDE}</div></div>',
+        ["Title", A, B, C],
+    ),
+    "such a frame, outweighed by comments": (
+        f'{MENU}<div class="layout-sidebar-right"><article><h1>Title</h1><p>{A}</article></div>'
+        f'<div id="comments-container">{BODY * 4}</div>',
+        ["Title", A],
+    ),
+    "a lesser heading in the article's header": (
+        f"<article><header><h2>Title</h2><p>By someone</header>{BODY}</article>",
+        ["Title", A, B, C],
+    ),
+    "comments as articles in the article": (
+        f"<article><h2>Title</h2><p>{A}<section>{f'<article>{BODY}</article>' * 3}</section></article>",
+        ["Title", A],
+    ),
+    "teasers as articles beside the article": (
+        "<main><article><h1>Title</h1><p>Brief.</article>"
+        + f'<article><h3><a href="/next">Teaser</a></h3><p>{A}</article>' * 6
+        + "</main>",
+        ["Title", "Brief."],
+    ),
+    "hundreds of unnamed comments in deeper boxes": (
+        f'<div class="k"><h2>Title</h2><p>{A}</div><ol class="m">'
+        + f'<li><div class="n"><a href="/u">someone</a> on 3 May</div><div class="o"><p>{C}</div>' * 300
+        + "</ol>",
+        ["Title", A],
+    ),
+    "a box around each paragraph": (
+        f'{MENU}<div class="k"><h1>Title</h1><div><p>{A}</div><div><p>{B}</div><div><p>Brief.</div></div>'
+        f'<div class="m">{ASIDE}</div>',
+        ["Title", A, B, "Brief."],
+    ),
+    "divs as paragraphs": (
+        f'<div class="k"><h1>Title</h1><div class="t">{A}</div><div class="t">{B}</div><ul><li>one<li>two</ul></div>'
+        f'<div class="m">{ASIDE}</div>',
+        ["Title", A, B, "one", "two"],
+    ),
+    "a lead before the sections and a short last one": (
+        f'<div class="k"><h1>Title</h1><p>Lead.<section><h2>One</h2>{BODY}</section>'
+        "<section><h2>Two</h2><ul><li>last</ul></section></div>",
+        ["Title", "Lead.", "One", A, B, C, "Two", "last"],
+    ),
+    "bare text in a cell beside a menu": (
+        f'<table><tr><td><a href="/">Home</a> | <a href="/news">News</a><td>{A}<br><br>{B}</table>',
+        [f"{A} {B}"],
+    ),
+    "an empty article beside an advert": (f'{MENU}<div class="ad-container">{A}</div><article></article>', []),
+    "deeply nested lists": ("<ul><li>one, two." * 8000, ["one, two."] * 8000),
+    "a comment that never ends": (f"{BODY}{'<!-- <p>no ' * 50_000}", [A, B, C]),
     "only furniture": (f"<nav>{A}</nav><ul>{LINKS}</ul><footer>{B}</footer>", []),
     "plain text": ("just words", ["just words"]),
     "deep nesting": (f"{'<div><b>' * 5000}{BODY}", [A, B, C]),
@@ -80,6 +134,11 @@ def test_the_article_and_nothing_else(name):
     assert main_text(f"<!DOCTYPE html><html><body>{page}</body></html>").split("\n\n") == (blocks or [""])
 
 
+@pytest.mark.parametrize("stump", ['<a href="/ne', "</p", "<a " * 50_000], ids=["start tag", "end tag", "many tags"])
+def test_a_page_cut_off_inside_a_tag_shows_no_markup(stump):
+    assert main_text(f"<article><p>{A} {stump}") == A
+
+
 def test_smoothing_lifts_a_heading_among_paragraphs_more_than_a_distant_notice():
     _, blocks = parse_blocks(f"<div><p>{A}<h2>Some words</h2><p>{B}</div><section><div><div>Some words")
     fused = fused_path_values(blocks)
