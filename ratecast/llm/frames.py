@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,7 +17,11 @@ from ratecast.session import new_work_folder
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_ARROW_BATCH_BYTES = 4 * 1024 * 1024
+
 TextFunction = Callable[[pa.StringArray], Mapping[str, Sequence]]
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def clean_text(text: str) -> Column:
@@ -33,10 +37,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_text_columns(rows: DataFrame, text: str, schema: str, start: Callable[[], TextFunction]) -> DataFrame:
-    """Add the columns of ``schema``, computed from the texts a few megabytes at a time.
+    """Add the columns of ``schema``, computed from the texts about a megabyte at a time.
 
     Each task calls ``start`` once to get its function. Only the text crosses to Python, and nothing is shuffled.
     """
+    _bound_arrow_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -46,11 +51,32 @@ def with_text_columns(rows: DataFrame, text: str, schema: str, start: Callable[[
         for texts in batches:
             for part in slices(texts):
                 yield pa.RecordBatch.from_pydict(compute(texts[part]), arrow_schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     # Otherwise a filter on one of the new columns would be given a second evaluation of its own.
     return with_fields(rows, text_columns.asNondeterministic()(clean_text(text)))
 
 
+def map_text_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with whole texts. A worker outlives its task, so it hands back its freed memory."""
+    _bound_arrow_batches(rows.sparkSession)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(mapped, schema)
+
+
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size. No row is ever cut.
+
+    Spark's own batches hold ten thousand texts, and each batch is buffered several times outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, DEFAULT_ARROW_BATCH_BYTES)
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back: they outlive any executor, and their size is known.
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratecast.llm.components import connected_components
-from ratecast.llm.frames import broadcast_if_few, clean_text, store, with_text_columns
+from ratecast.llm.frames import broadcast_if_few, clean_text, map_text_batches, store, with_text_columns
 from ratecast.llm.sketches import band_keys, similarity_sketches, spanning_links
 from ratecast.llm.words import BETWEEN_SPACES, hashed_shingles, numbered_shingles, slices, split_words
 
@@ -213,7 +213,7 @@ def _hopeless_strays(members: DataFrame, texts: DataFrame, likeness: Likeness) -
 
     kind = members.schema["label"].dataType.simpleString()
     labelled = texts.join(members.select("id", "label").distinct(), "id").select("label", "text")
-    ranges = labelled.mapInArrow(label_ranges, f"shingle bigint, label_min {kind}, label_max {kind}")
+    ranges = map_text_batches(labelled, label_ranges, f"shingle bigint, label_min {kind}, label_max {kind}")
     spread = ranges.groupBy("shingle").agg((F.min("label_min") != F.max("label_max")).alias("is_common"))
     common = broadcast_if_few(store(spread.where("is_common"), "common-shingles"))
 
@@ -247,4 +247,4 @@ def _compare_tiles(placed: DataFrame, texts: DataFrame, likeness: Likeness) -> D
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
     tiles = placed.join(texts, "id").select("pivot", "tile", "label", "text")
-    return tiles.repartition("pivot", "tile").sortWithinPartitions("pivot", "tile").mapInArrow(compare, schema)
+    return map_text_batches(tiles.repartition("pivot", "tile").sortWithinPartitions("pivot", "tile"), compare, schema)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm.frames import clean_text, sample_per_label, store, with_text_columns
+from ratecast.llm.frames import clean_text, map_text_batches, sample_per_label, store, with_text_columns
 from ratecast.llm.words import BETWEEN_PUNCTUATION, owners, slices, split_words
 
 MAX_GRADES = 10
@@ -205,7 +205,7 @@ def _telling_terms(sample: DataFrame, max_terms: int, min_excess: float) -> dict
             yield pa.record_batch({"term": terms, "holders": holders, "flagged": flagged})
 
     size, share = sample.agg(F.count("*"), F.avg("flagged")).first()
-    tallies = sample.select("text", "flagged").mapInArrow(tally, "term string, holders bigint, flagged bigint")
+    tallies = map_text_batches(sample.select("text", "flagged"), tally, "term string, holders bigint, flagged bigint")
     holders = F.sum("holders")
     error = F.sqrt(holders * share * (1 - share) * (1 - holders / size))
     excess = F.try_divide(F.sum("flagged") - holders * share, error)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working arrays take some tens of times the size of the texts that they describe.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 
