@@ -7,7 +7,7 @@ No weight is negative, so harmless words cannot dilute an insult, however many t
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,10 +17,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm.frames import clean_text, map_text_batches, sample_per_label, store, with_text_columns
+from ratecast.llm.frames import (
+    broadcast_if_few,
+    clean_text,
+    map_text_batches,
+    sample_per_label,
+    store,
+    with_text_columns,
+)
+from ratecast.llm.near_duplicates import group_near_duplicates
 from ratecast.llm.words import BETWEEN_PUNCTUATION, owners, slices, split_words
 
 MAX_GRADES = 10
+# A fit in one process takes some 50 bytes for each count. More of them stay in Spark, which gives the same model.
+MAX_COLLECTED_COUNTS = 4_000_000
 
 # A term is a word, or a word's beginning of one of these lengths with a star, which covers unseen inflections.
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -31,6 +41,9 @@ _MIN_THRESHOLD_GAP = 1e-3
 # In a large sample even everyday words differ significantly between grades. A telling term also multiplies the odds.
 _MIN_ODDS_RATIO = 3
 
+# From the weights and thresholds to the slopes of the summed log loss along both.
+Gradient = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -59,16 +72,16 @@ def fit_severity_model(
     grade: str = "grade",
     escalate_at: Sequence[int] = (),
     sample_size: int = 10_000,
-    max_terms: int = 2048,
     min_excess: float = 4.5,
     penalty: float = 5e-4,
 ) -> SeverityModel:
     """Learn from ``labels(doc_id, grade)``, where grade 0 is harmless and higher whole numbers are worse.
 
-    Up to ``sample_size`` labelled documents of each grade are drawn, and weighted back to the grade's true share.
-    Spark keeps the ``max_terms`` terms that most clearly prefer texts above the lowest grade, by at least
-    ``min_excess`` standard errors. Only the sample's counts of those terms are collected for the fit. A term
-    that barely qualifies pays the whole lasso ``penalty``, and a clearer one less.
+    Exact and near copies with the same grade count as one text, so that repetition cannot make a text's ordinary
+    words look telling. Up to ``sample_size`` texts of each grade are drawn, and weighted back to the grade's share
+    of all texts. Every term that prefers texts above the lowest grade by at least ``min_excess`` standard errors
+    enters the fit, where the lasso selects: one that barely qualifies pays the whole ``penalty``, and a clearer one
+    less. If there is no such term, the model gives each grade's share of the labelled documents, copies included.
 
     ``escalate_at`` refines yes-or-no labels: a flagged text goes up a grade at each of these numbers of abusive
     words, those with a kept term that hardly any harmless text has.
@@ -78,25 +91,27 @@ def fit_severity_model(
     """
     texts = documents.select(F.col(doc_id).alias("id"), clean_text(text).alias("text"))
     worst = labels.groupBy(F.col(doc_id).alias("id")).agg(F.max(F.col(grade).cast("int")).alias("grade"))
-    graded = store(worst.join(texts.select("id").distinct(), "id", "left_semi"), "grades")
-    drawn, totals = sample_per_label(graded, "grade", "id", sample_size, MAX_GRADES)
-    if len(totals) < 2:
+    graded = store(worst.dropna().join(texts.select("id").distinct(), "id", "left_semi"), "grades")
+    if graded.select("grade").distinct().count() < 2:
         return SeverityModel()
+    drawn, totals = sample_per_label(_without_copies(graded, texts), "grade", "id", sample_size, MAX_GRADES)
     one_text_each = texts.join(F.broadcast(drawn), "id").groupBy("id", "grade").agg(F.min("text").alias("text"))
     sample = store(one_text_each, "graded-texts")
 
     flagged = (F.col("grade") > min(totals)).cast("int")
-    excess = _telling_terms(sample.withColumn("flagged", flagged), max_terms, min_excess)
-    terms, penalties = list(excess), penalty * (min_excess / np.array(list(excess.values()))) ** 2
-    grades, features = _collect_counts(sample, terms)
-    levels, level_nos, drawn_counts = np.unique(grades, return_inverse=True, return_counts=True)
-    importance = (np.array([totals[level] for level in levels]) / drawn_counts)[level_nos]
-    grades = grades + (grades > 0) * np.digitize(_abusive_words(features, terms, grades > 0), sorted(escalate_at))
-    levels, level_nos = np.unique(grades, return_inverse=True)
-    weights, thresholds = fit_cumulative_link(features, len(terms), level_nos, importance, penalties)
+    telling = _telling_terms(sample.withColumn("flagged", flagged), min_excess)
+    terms, penalties = telling["term"].to_pylist(), penalty * (min_excess / telling["excess"].to_numpy()) ** 2
+    if not terms:
+        totals = dict(graded.groupBy("grade").count().collect())
+    examples, levels = _examples(_count_terms(sample, telling), totals, escalate_at)
+    if telling["holders"].to_numpy().sum() <= MAX_COLLECTED_COUNTS:
+        features, level_nos, importance = _unpack(examples.toArrow().sort_by("id"))
+        weights, thresholds = fit_cumulative_link(features, len(terms), level_nos, importance, penalties)
+    else:
+        weights, thresholds = _fit_in_spark(examples, len(terms), penalties)
     used = np.flatnonzero(weights)
     return SeverityModel(
-        tuple(terms[i] for i in used), tuple(weights[used].tolist()), tuple(levels.tolist()), tuple(thresholds.tolist())
+        tuple(terms[i] for i in used), tuple(weights[used].tolist()), tuple(levels), tuple(thresholds.tolist())
     )
 
 
@@ -146,23 +161,56 @@ def fit_cumulative_link(
 
     ``levels`` numbers the grades from 0 without gaps. The problem is convex, and is solved by projected Adam.
     """
+    return _descend(_loss_gradient(features, levels, importance), n_terms, np.bincount(levels, importance), penalty)
+
+
+def _fit_in_spark(examples: DataFrame, n_terms: int, penalty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``fit_cumulative_link`` for counts that are too many to collect. In each step, a task returns one gradient."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    examples = store(examples.drop("id").repartition(cores), "examples")
+    level_totals = np.array([total for _, total in sorted(examples.groupBy("level").sum("importance").collect())])
+
+    def gradient(weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            slopes = np.zeros(n_terms + len(thresholds))
+            for batch in batches:
+                slopes += _loss_gradient(*_unpack(batch))(weights, thresholds)
+            yield pa.record_batch({"slopes": [slopes.tobytes()]})
+
+        return sum(np.frombuffer(slopes) for (slopes,) in map_text_batches(examples, add_up, "slopes binary").collect())
+
+    return _descend(gradient, n_terms, level_totals, penalty)
+
+
+def _loss_gradient(features: TermCounts, levels: np.ndarray, importance: np.ndarray) -> Gradient:
+    """The gradient for some of the texts. Those for the parts of a sample add up to that for the whole."""
     values = np.log2(1 + features.counts)
-    n_levels = levels.max() + 1
-    spacing = _MIN_THRESHOLD_GAP * np.arange(n_levels - 1)
-    at_most = np.cumsum(np.bincount(levels, importance))[:-1] / importance.sum()
-    parameters = np.concatenate([np.zeros(n_terms), np.log(at_most / (1 - at_most))])
-    weights, thresholds = parameters[:n_terms], parameters[n_terms:]
-    momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, _STEPS + 1):
+
+    def gradient(weights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
         scores = np.bincount(features.rows, weights[features.terms] * values, len(levels))
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         below, above = _sigmoid(edges[levels] - scores), _sigmoid(scores - edges[levels + 1])
         narrowness = 1 / np.expm1(np.diff(edges))[levels]
-        by_lower_edge = np.bincount(levels, importance * (below + narrowness), n_levels)
-        by_upper_edge = np.bincount(levels, importance * (above + narrowness), n_levels)
-        by_weight = np.bincount(features.terms, (importance * (above - below))[features.rows] * values, n_terms)
-        gradient = np.concatenate([by_weight + penalty * importance.sum(), by_lower_edge[1:] - by_upper_edge[:-1]])
+        by_lower_edge = np.bincount(levels, importance * (below + narrowness), len(thresholds) + 1)
+        by_upper_edge = np.bincount(levels, importance * (above + narrowness), len(thresholds) + 1)
+        by_weight = np.bincount(features.terms, (importance * (above - below))[features.rows] * values, len(weights))
+        return np.concatenate([by_weight, by_lower_edge[1:] - by_upper_edge[:-1]])
+
+    return gradient
 
+
+def _descend(
+    loss_gradient: Gradient, n_terms: int, level_totals: np.ndarray, penalty: float | np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Projected Adam, starting without weights from the thresholds that give each level its share of the totals."""
+    spacing = _MIN_THRESHOLD_GAP * np.arange(len(level_totals) - 1)
+    at_most = np.cumsum(level_totals)[:-1] / level_totals.sum()
+    parameters = np.concatenate([np.zeros(n_terms), np.log(at_most / (1 - at_most))])
+    weights, thresholds = parameters[:n_terms], parameters[n_terms:]
+    momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
+    for step in range(1, _STEPS + 1):
+        gradient = loss_gradient(weights, thresholds) / level_totals.sum()
+        gradient[:n_terms] += penalty
         momentum += 0.1 * (gradient - momentum)
         energy += 0.05 * (gradient**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.95**step)) + 1e-9)
@@ -194,8 +242,16 @@ def _term_counts(texts: pa.Array, terms: Sequence[str] | None) -> tuple[TermCoun
     return TermCounts(*np.divmod(cells, 1 << 32), counts), terms
 
 
-def _telling_terms(sample: DataFrame, max_terms: int, min_excess: float) -> dict[str, float]:
-    """The terms that are in the most ``flagged`` texts beyond what chance would give, measured in standard errors."""
+def _without_copies(graded: DataFrame, texts: DataFrame) -> DataFrame:
+    """The smallest id of each grade in each group of copies. A near copy may owe another grade to the word it adds."""
+    labelled = texts.join(broadcast_if_few(graded.select("id")), "id", "left_semi")
+    groups = group_near_duplicates(labelled, doc_id="id").withColumnRenamed("doc_id", "id")
+    firsts = graded.join(groups, "id").groupBy("component_id", "grade").agg(F.min("id").alias("id"))
+    return store(firsts.select("id", "grade"), "distinct-grades")
+
+
+def _telling_terms(sample: DataFrame, min_excess: float) -> pa.Table:
+    """Every term with more ``flagged`` texts among its ``holders`` than by chance, and the ``excess`` in errors."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
@@ -206,38 +262,57 @@ def _telling_terms(sample: DataFrame, max_terms: int, min_excess: float) -> dict
 
     size, share = sample.agg(F.count("*"), F.avg("flagged")).first()
     tallies = map_text_batches(sample.select("text", "flagged"), tally, "term string, holders bigint, flagged bigint")
-    holders = F.sum("holders")
+    totals = tallies.groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("flagged").alias("flagged"))
+    holders, flagged = F.col("holders"), F.col("flagged")
     error = F.sqrt(holders * share * (1 - share) * (1 - holders / size))
-    excess = F.try_divide(F.sum("flagged") - holders * share, error)
-    is_strong = F.sum("flagged") * (1 - share) >= _MIN_ODDS_RATIO * (holders - F.sum("flagged")) * share
-    telling = tallies.groupBy("term").agg(F.when(is_strong, excess).alias("excess")).where(f"excess >= {min_excess}")
-    return dict(telling.orderBy(F.desc("excess"), "term").limit(max_terms).collect())
+    excess = F.try_divide(flagged - holders * share, error)
+    is_strong = flagged * (1 - share) >= _MIN_ODDS_RATIO * (holders - flagged) * share
+    telling = totals.withColumn("excess", excess).where(is_strong & (F.col("excess") >= min_excess))
+    return telling.toArrow().sort_by([("excess", "descending"), ("term", "ascending")])
+
 
+def _count_terms(sample: DataFrame, telling: pa.Table) -> DataFrame:
+    """In place of each text, the numbers and ``counts`` of its telling ``terms``, and its ``abusive_words``."""
+    terms, is_abusive = telling["term"].to_pylist(), _abusive_terms(telling)
 
-def _collect_counts(sample: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray, TermCounts]:
     def count(texts: pa.Array) -> dict:
         found, _ = _term_counts(texts, terms)
         offsets = np.searchsorted(found.rows, range(len(texts) + 1))
         return {
             "terms": pa.ListArray.from_arrays(offsets, found.terms.astype(np.int32)),
             "counts": pa.ListArray.from_arrays(offsets, found.counts.astype(np.int32)),
+            "abusive_words": np.bincount(found.rows, found.counts * is_abusive[found.terms], len(texts)),
         }
 
-    counted = with_text_columns(sample, "text", "terms array<int>, counts array<int>", lambda: count)
-    table = counted.drop("text").toArrow().sort_by("id")
-    columns = pc.list_parent_indices(table["terms"]), pc.list_flatten(table["terms"]), pc.list_flatten(table["counts"])
-    return table["grade"].to_numpy(), TermCounts(*(column.to_numpy() for column in columns))
+    schema = "terms array<int>, counts array<int>, abusive_words double"
+    return store(with_text_columns(sample, "text", schema, lambda: count).drop("text"), "term-counts")
 
 
-def _abusive_words(features: TermCounts, terms: Sequence[str], flagged: np.ndarray) -> np.ndarray:
-    """How many words of each text have a term that is found in flagged texts 19 times out of 20."""
-    holders = np.bincount(features.terms, minlength=len(terms))
-    flagged_holders = np.bincount(features.terms, flagged[features.rows], len(terms))
-    abusive = {term for term, telling in zip(terms, flagged_holders >= 0.95 * holders, strict=True) if telling}
+def _abusive_terms(telling: pa.Table) -> np.ndarray:
+    """Which terms are found in flagged texts 19 times out of 20. Of a word's several, only the shortest is marked."""
+    is_clear = telling["flagged"].to_numpy() >= 0.95 * telling["holders"].to_numpy()
+    abusive = set(telling["term"].filter(is_clear).to_pylist())
 
     def is_shortest(term: str) -> bool:
         stems = {f"{term[:length]}*" for length in _STEM_LENGTHS} - {term}
         return term in abusive and not stems & abusive
 
-    counted = np.array([is_shortest(term) for term in terms], bool)
-    return np.bincount(features.rows, features.counts * counted[features.terms], len(flagged))
+    return np.array([is_shortest(term) for term in telling["term"].to_pylist()], bool)
+
+
+def _examples(counted: DataFrame, totals: dict[int, int], escalate_at: Sequence[int]) -> tuple[DataFrame, list[int]]:
+    """The counts with each text's ``level`` and ``importance``, and the escalated grade that each level stands for."""
+    grade, steps_up = F.col("grade"), sum((F.col("abusive_words") >= least).cast("int") for least in escalate_at)
+    escalated = grade + F.when(grade > 0, steps_up).otherwise(0)
+    drawn = counted.groupBy("grade").agg(F.count("*"), F.collect_set(escalated)).collect()
+    levels = sorted({level for _, _, reached in drawn for level in reached})
+    importance = F.create_map(*(F.lit(x) for name, count, _ in drawn for x in (name, totals[name] / count)))[grade]
+    level = F.array_position(F.lit(levels), escalated) - 1
+    return counted.select("id", "terms", "counts", level.alias("level"), importance.alias("importance")), levels
+
+
+def _unpack(examples: pa.Table | pa.RecordBatch) -> tuple[TermCounts, np.ndarray, np.ndarray]:
+    terms, counts = examples["terms"], examples["counts"]
+    columns = pc.list_parent_indices(terms), pc.list_flatten(terms), pc.list_flatten(counts)
+    features = TermCounts(*(column.to_numpy() for column in columns))
+    return features, examples["level"].to_numpy(), examples["importance"].to_numpy()

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratecast.llm import queries
+from ratecast.llm import queries, toxicity
 from ratecast.llm.tables import load_corpus_table
 from ratecast.llm.toxicity import (
     SeverityModel,
@@ -14,11 +14,12 @@ from ratecast.llm.toxicity import (
     fit_to_flags,
     grade_toxicity,
 )
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_edits
 from tests.support import collect, read_rows
 
 # Made-up insults of rising severity.
 INSULTS = {1: "blorg", 2: "zxiff", 3: "qwump"}
+RARE_SYLLABLES = "ba ce di fo gu ha je ky ob ul ar en is wy"
 
 
 def text_of_grade(seed, grade, ending=""):
@@ -73,6 +74,44 @@ def test_labels_that_no_term_explains_give_their_base_rate(spark):
     assert probabilities == pytest.approx([0.25] * 4, abs=0.01)
 
 
+def flagged_tables(spark, clean, toxic):
+    flags = list(enumerate([0] * len(clean) + [1] * len(toxic)))
+    return documents(spark, clean + toxic), spark.createDataFrame(flags, "doc_id bigint, toxic int")
+
+
+def test_hundreds_of_labelled_copies_of_a_long_toxic_text_count_once(spark):
+    rant = f"{prose('rant', 2500, RARE_SYLLABLES)} zxiff"
+    copies = [rant] * 150 + [with_edits(rant, no, 3) for no in range(150)]
+    clean = [text_of_grade(no, 0) for no in range(600)]
+    toxic = [text_of_grade(no, 1 + no % 2) for no in range(80)]
+    learned = fit_to_flags(*flagged_tables(spark, clean, toxic + copies))
+    unseen = [text_of_grade(1000, 1), rant, rant.removesuffix("zxiff"), text_of_grade(1000, 0)]
+    graded = by_id(grade_toxicity(documents(spark, unseen), learned))
+    assert [graded[no]["toxic"] for no in range(4)] == [True, True, False, False]
+    assert {term[:3] for term in learned.terms} == {"blo", "zxi"}
+
+
+def test_thousands_of_clearer_terms_do_not_crowd_out_an_insult(spark):
+    jargon = prose("jargon", 2500, RARE_SYLLABLES).split()
+    rants = [" ".join(random.Random(no).sample(jargon, len(jargon))) for no in range(40)]
+    clean, toxic = [text_of_grade(no, 0) for no in range(300)], [text_of_grade(300 + no, 1) for no in range(20)]
+    learned = fit_to_flags(*flagged_tables(spark, clean, toxic + rants))
+    graded = by_id(grade_toxicity(documents(spark, [text_of_grade(1000, 0), text_of_grade(1000, 1)]), learned))
+    assert [graded[no]["toxic"] for no in range(2)] == [False, True]
+
+
+def test_gradients_summed_in_spark_give_the_same_model(spark, monkeypatch):
+    toxic = [text_of_grade(100 + no, 1) + " zxiff" * (no % 15) for no in range(60)]
+    tables = flagged_tables(spark, [text_of_grade(no, 0) for no in range(100)], toxic)
+    # Each step is a Spark job, and the two fits must agree after any number of them.
+    monkeypatch.setattr(toxicity, "_STEPS", 10)
+    collected = fit_to_flags(*tables)
+    monkeypatch.setattr(toxicity, "MAX_COLLECTED_COUNTS", 0)
+    summed = fit_to_flags(*tables)
+    assert collected.terms and (summed.terms, summed.grades) == (collected.terms, (0, 1, 2, 3))
+    assert summed.weights + summed.thresholds == pytest.approx(collected.weights + collected.thresholds)
+
+
 def test_held_out_precision_and_recall_on_the_sample(spark, sample_dir):
     table, labels = (load_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 4 == 0
