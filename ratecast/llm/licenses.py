@@ -32,7 +32,7 @@ class Rule(NamedTuple):
     sequence: str
 
 
-# A sentence speaks of licensing if it has one of these. Every known sentence does.
+# A sentence with one of these speaks of licensing even if it is not a known one.
 KEYWORDS = (
     "licen", "copyright", "©", "rights", "warrant", "permission", "redistribut", "liable", "domain", "commons",
     "gpl", "cc0", "cc by", "cc-by", "gfdl", "odbl", "advertising materials",
@@ -107,6 +107,13 @@ SENTENCES = {
     "Copyright": r"copyright(?: copyright){0,2} \d{4}",
 }
 
+# Alone these are everyday phrases, as in "sooner or later". They only qualify a sentence that speaks of licensing.
+_QUALIFIERS = ("Denial", "OrLater", "Version4", "Version3", "Version25", "Version2")
+# So are the seeming grants that name an institution or a number: "published by MIT Press", "subject to zero tax".
+_EVERYDAY_GRANT = (
+    rf"(?:(?:released|distributed|published|available|provided) (?:by|to)(?: the| an?)? (?:mit|isc)|{_GRANT} zero)\b"
+)
+
 _COMMONS_KINDS = (
     ("CC-BY-NC-SA", "non_commercial", "CcByNcSaGrant"),
     ("CC-BY-NC-ND", "non_commercial", "CcByNcNdGrant"),
@@ -201,6 +208,9 @@ def _sentence_ids(text: Column, keywords: Sequence[str], known: Mapping[str, str
     def has_keyword(lowered: Column) -> Column:
         return reduce(or_, (lowered.contains(keyword) for keyword in keywords))
 
+    def speaks_of_licensing(lowered: Column) -> Column:
+        return has_keyword(lowered) | _normalise(lowered).rlike(_any_statement(known))
+
     def identifier(phrase: Column) -> Column:
         return F.coalesce(*(F.when(phrase.rlike(f"^(?:{pattern})$"), name) for name, pattern in known.items()))
 
@@ -210,12 +220,21 @@ def _sentence_ids(text: Column, keywords: Sequence[str], known: Mapping[str, str
         return let(found, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([UNKNOWN])))
 
     def of_text(lowered: Column) -> Column:
-        relevant = F.filter(F.split(lowered, _SENTENCE_END), has_keyword)
-        return F.when(has_keyword(lowered), F.flatten(F.transform(relevant, identifiers))).otherwise(F.array())
+        relevant = F.filter(F.split(lowered, _SENTENCE_END), speaks_of_licensing)
+        return F.when(speaks_of_licensing(lowered), F.flatten(F.transform(relevant, identifiers))).otherwise(F.array())
 
     return let(F.lower(text), of_text)
 
 
+def _any_statement(known: Mapping[str, str]) -> str:
+    """A pattern for the known sentences that stand alone. It meets all text, so the grants share their opening."""
+    patterns = [pattern for name, pattern in known.items() if name not in _QUALIFIERS]
+    choices = [pattern for pattern in patterns if not pattern.startswith(_GRANT)]
+    if names := [pattern.removeprefix(_GRANT) for pattern in patterns if pattern.startswith(_GRANT)]:
+        choices.append(rf"(?={_GRANT})(?!{_EVERYDAY_GRANT}){_GRANT}(?:{'|'.join(names)})")
+    return rf"\b(?! )(?:{'|'.join(choices) or '(?!)'})\b"
+
+
 def _normalise(sentence: Column) -> Column:
     """Words and numbers between single spaces, in one spelling. Comment marks and line breaks go with punctuation."""
     spelt = F.regexp_replace(F.regexp_replace(sentence, r"©|\(c\)", " copyright "), "licenc", "licens")
