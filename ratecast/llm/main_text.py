@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ratecast.llm.frames import with_text_columns
-from ratecast.llm.html_blocks import HEADINGS, Block, Element, parse_blocks, within
-from ratecast.llm.page_furniture import without_furniture
+from ratecast.llm.html_blocks import HEADINGS, Block, Element, around, parse_blocks, within
+from ratecast.llm.page_furniture import marked_as_article, without_furniture
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؛؟।]")
 # Gaussian weights for the blocks up to two places away.
@@ -52,6 +52,8 @@ def main_text(html: str, threshold: float = 0.4) -> str:
     """The blocks on the selected paths, and the headings, lists and tables that stand among them."""
     elements, blocks = parse_blocks(html)
     blocks = without_furniture(elements, blocks)
+    marked = marked_as_article(blocks)
+    blocks = _with_body_beside(marked, blocks)
     values = smoothed_path_values(blocks, fused_path_values(blocks))
     best = max(values.values(), default=0)
     if not best:
@@ -65,6 +67,9 @@ def main_text(html: str, threshold: float = 0.4) -> str:
     paths = {element.path for element in selected}
     holders = _with_kindred_boxes(elements, {holder_of[element] for element in selected})
     inside = within(elements, holders)
+    if len(blocks) > len(marked):
+        inside.update(block.element for block in marked)
+    weak = _in_weak_boxes(elements, selected)
     on_paths = [place for place, block in enumerate(blocks) if block.element.path in paths]
     # With paragraphs directly in the body, only other prose belongs with them.
     loose = any(holder.tag in _PAGE_TAGS for holder in holders)
@@ -75,6 +80,9 @@ def main_text(html: str, threshold: float = 0.4) -> str:
             return True
         if not block.is_heading and block.link_chars > _MAX_LINK_SHARE * len(block.text):
             return False
+        # A short lead may have a box of its own, and so may a paragraph in the midst of the text.
+        if element in weak and place > on_paths[-1 if element.tag == "p" else 0]:
+            return False
         if element.tag in _PROSE_TAGS:
             return element in inside or on_paths[0] < place < on_paths[-1]
         return element.path in paths or element in inside and not loose
@@ -119,6 +127,30 @@ def smoothed_path_values(blocks: list[Block], values: dict[int, float]) -> dict[
     return {path: sum(each) / len(each) if values[path] else 0.0 for path, each in blended.items()}
 
 
+def _with_body_beside(marked: list[Block], blocks: list[Block]) -> list[Block]:
+    """The markup is a hint: if the best path follows the marked article, that has only the headline and lead."""
+    own = {block.element for block in marked}
+    start = next((place for place, block in enumerate(blocks) if block.element in own), len(blocks))
+    widened = [block for block in blocks[start:] if block.element in own or not block.element.article]
+    if len(widened) == len(marked):
+        return marked
+    values = smoothed_path_values(widened, fused_path_values(widened))
+    best = max(widened, key=lambda block: values[block.element.path])
+    return marked if best.element in own else widened
+
+
+def _in_weak_boxes(elements: list[Element], selected: list[Element]) -> set[Element]:
+    """An article's layout boxes that are unlike any with selected text, and the plain paragraphs in them."""
+    strong, weak = {box.path for box in around(selected)}, set()
+    for element in elements:
+        is_box = element.tag == "div" and element.article and element.path not in strong
+        if element.parent in weak and element.tag in ("div", "p"):
+            weak.add(element)
+        elif is_box and element.parent.path in strong and element.parent.tag not in _PROSE_TAGS:
+            weak.add(element)
+    return weak
+
+
 def _kinship(one: Element, other: Element) -> float:
     """1 for the same path, halved for each tag that has to be taken off either to make them the same."""
     for steps in range(_MAX_PATH_DISTANCE + 1):

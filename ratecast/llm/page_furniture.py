@@ -1,4 +1,4 @@
-"""Leave out what a page's own markup calls a menu, sidebar, advert and so on, and what it puts beside the article."""
+"""Leave out what a page's own markup calls a menu, sidebar, advert and so on, and find what it calls the article."""
 
 from __future__ import annotations
 
@@ -21,7 +21,12 @@ def without_furniture(elements: list[Element], blocks: list[Block]) -> list[Bloc
     }
     dropped, in_titles = within(elements, furniture - titles), within(elements, titles)
     kept = [block for block in blocks if block.element not in dropped]
-    return _own_articles(_in_landmarks([block for block in kept if block.is_heading or block.element not in in_titles]))
+    return [block for block in kept if block.is_heading or block.element not in in_titles]
+
+
+def marked_as_article(blocks: list[Block]) -> list[Block]:
+    """The blocks that the markup presents as the page's own article, or all if it names none."""
+    return _own_articles(_in_landmarks(blocks))
 
 
 def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:

@@ -68,6 +68,24 @@ PAGES = {
         ["A &amp; B é🙂 <i> unbroken line link"],
     ),
     "a tiny article beside a long advert": (f"<div>{A}</div><article><h1>Hi</h1><p>Yes.</p></article>", ["Hi", "Yes."]),
+    "the body beside an article of headline and lead": (
+        f'{MENU}<article><h1>Title</h1><p>Lead.</article><div class="k">{BODY}</div><div class="m">{ASIDE}</div>',
+        ["Title", "Lead.", A, B, C],
+    ),
+    "the same in a main element, with a longer opening": (
+        f"<main><article><h1>Title</h1><h2>Sub</h2><p>Lead.<p>More.</article><div>{BODY}</div></main><p>{ASIDE}",
+        ["Title", "Sub", "Lead.", "More.", A, B, C],
+    ),
+    "unnamed boilerplate in the article": (
+        f'<article><h1>Title</h1><p>{A}</p><div class="k">Story goes on below</div><p>{B}<p>End.</p>'
+        '<div class="m"><p>Follow us</p></div><div>Print this page</div></article>',
+        ["Title", A, B, "End."],
+    ),
+    "short content in the article's boxes": (
+        f'<article><h1>Title</h1><div class="k">Lead.</div><div><p>{A}</div><div class="n"><p>Note.</div>'
+        f'<div><p>{B}</div><div><p>Brief.</div><div class="m"><table><tr><td><div>1</div><td>2</table></div></article>',
+        ["Title", "Lead.", A, "Note.", B, "Brief.", "1", "2"],
+    ),
     "a form around everything, without a headline": (f"<form><ul>{LINKS}</ul><div>{BODY}</div></form>", [A, B, C]),
     "a frame named after its sidebar": (
         f'{MENU}<div class="content-sidebar-wrap"><div class="post"><h2>Title</h2>{BODY}</div>'
