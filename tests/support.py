@@ -1,7 +1,9 @@
 """Reading, writing and comparing small tables."""
 
+import datetime as dt
 import io
 import math
+import random
 import re
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -10,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,6 +56,37 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def swinging_quotes(series, length):
+    """Made-up ``rate_history`` rows whose rates swing around a level, so that a low rate tends to rise."""
+    rng, start = random.Random(0), dt.datetime(2024, 1, 1)
+    places = ((series_id, start + dt.timedelta(hours=hour)) for hour in range(length) for series_id in range(series))
+    return [
+        (no, series_id, at, *(rng.gauss(level, 1) for level in (70, 80, 90)), at)
+        for no, (series_id, at) in enumerate(places)
+    ]
+
+
+def calls_to(monkeypatch, owner, name):
+    """The positional arguments of every later call of a function, which still runs."""
+    calls, original = [], getattr(owner, name)
+
+    def recorded(*args, **options):
+        calls.append(args)
+        return original(*args, **options)
+
+    monkeypatch.setattr(owner, name, recorded)
+    return calls
+
+
+def shuffled_columns(rows):
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows, "formatted"))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def largest_task(rows, size="count(*)"):
+    return max(row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.expr(size)).collect())
+
+
 def write_rows(folder, name, rows, files=1):
     """Store rows as the standard table ``name``, dealt out over several files."""
     table_folder = Path(folder, f"{name}.parquet")
