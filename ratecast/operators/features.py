@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratecast.functions.dates import weekday_columns
 from ratecast.operators.columns import null_non_finite, require_columns
-from ratecast.operators.ordering import Neighbours, OrderedRows, in_order, last_rows
+from ratecast.operators.ordering import Neighbours, OrderedRows, Placement, in_order, last_rows
 from ratecast.operators.skew import HotKeys, find_hot_keys
 from ratecast.spec import QUOTES, FeatureSpec
 
@@ -59,11 +60,17 @@ def checked_series(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def with_features(
-    rows: DataFrame, spec: FeatureSpec = QUOTES, hot: HotKeys | None = None, drop_unlabelled: bool = False
+    rows: DataFrame,
+    spec: FeatureSpec = QUOTES,
+    hot: HotKeys | None = None,
+    drop_unlabelled: bool = False,
+    placement: Placement | None = None,
 ) -> OrderedRows:
     """Every input row with ``pos``, its features and its label. A feature that lacks history is null."""
-    neighbours = Neighbours(lambda series: window_features(spec, series, drop_unlabelled), spec.history, spec.horizon)
-    ordered = in_order(checked_series(rows, spec), spec.keys, spec.order_by, neighbours=neighbours, hot=hot)
+    columns = partial(window_features, spec, drop_unlabelled=drop_unlabelled)
+    neighbours = Neighbours(columns, spec.history, spec.horizon, wide=True)
+    series = checked_series(rows, spec)
+    ordered = in_order(series, spec.keys, spec.order_by, neighbours=neighbours, hot=hot, placement=placement)
     return ordered.transform(lambda part: with_calendar(part, spec))
 
 
@@ -129,7 +136,7 @@ def features_per_measure(rows: DataFrame, spec: FeatureSpec = QUOTES) -> DataFra
         renames = zip((*one.columns, one.label), (*generic.columns, generic.label), strict=True)
         return F.struct(F.lit(one.target).alias("measure"), *(F.expr(f"`{old}` AS {new}") for old, new in renames))
 
-    neighbours = Neighbours(columns, spec.history, spec.horizon)
+    neighbours = Neighbours(columns, spec.history, spec.horizon, wide=True)
     series = checked_series(rows, spec).select(*spec.input_columns)
     wide = in_order(series, spec.keys, spec.order_by, neighbours=neighbours).to_frame()
     long = wide.select(*spec.keys, "pos", F.inline(F.array(*map(as_generic, alone.values()))))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratecast.operators.columns import join_on_keys
-from ratecast.operators.skew import HotKeys, find_hot_keys, min_hot_rows
+from ratecast.operators.skew import HotKeys, find_hot_keys, min_hot_rows, wide_tasks
 from ratecast.session import parallelism, pin
 
 # Blocks are hashed to tasks, and it takes several per task for that to come out even.
@@ -27,15 +27,23 @@ BLOCKS_PER_TASK = 16
 
 _BLOCK = "_block"
 _ONLY_SERIES = "_only_series"
+_TASK = "_task"
+
+# Given the least number of tasks, how many to use and the task of each row. That must follow from its series alone.
+Placement = Callable[[int], tuple[int, Column]]
 
 
 @dataclass(frozen=True)
 class Neighbours:
-    """Window columns that look at most ``behind`` rows back and ``ahead`` rows forward."""
+    """Window columns that look at most ``behind`` rows back and ``ahead`` rows forward.
+
+    If they make the rows ``wide``, tasks are sized by their number of rows, not by the few bytes that are shuffled.
+    """
 
     columns: Callable[[WindowSpec], dict[str, Column]]
     behind: int = 0
     ahead: int = 0
+    wide: bool = False
 
 
 @dataclass(frozen=True)
@@ -59,13 +67,6 @@ class OrderedRows:
     def where(self, condition: Column) -> OrderedRows:
         return self.transform(lambda rows: rows.where(condition))
 
-    def join(self, per_series: DataFrame) -> OrderedRows:
-        """Add the columns of a table with one row per series. Only the hot series' rows of it are broadcast."""
-        return self._map(
-            lambda rows: rows.join(per_series, list(self.keys)),
-            lambda rows: rows.join(F.broadcast(self.hot.hot_rows(per_series)), list(self.keys)),
-        )
-
     def running_sums(self, amounts: Mapping[str, Column]) -> OrderedRows:
         """For each amount add ``<name>``, its sum up to and including the row, and ``<name>_total``."""
         return self._map(lambda rows: self._sum_whole(rows, amounts), lambda rows: self._sum_split(rows, amounts))
@@ -115,7 +116,7 @@ class OrderedRows:
             carried.append((F.sum(in_block).over(_so_far(blocks)) - in_block).alias(name))
             carried.append(F.sum(in_block).over(_all_of(blocks)).alias(f"{name}_total"))
             sums[name] = F.col(name) + F.sum(amount).over(_so_far(block))
-        # One row per block. Their number follows from the parallelism, not from the size of the table.
+        # One row per block. There are only a few of them for each task.
         # Unpinned, they would double the plan with every further running sum.
         carries = F.broadcast(pin(rows.groupBy(*block_keys).agg(*carried)))
         return join_on_keys(rows, carries, block_keys).withColumns(sums)
@@ -141,17 +142,27 @@ def in_order(
     neighbours: Neighbours | None = None,
     hot: HotKeys | None = None,
     ties_matter: bool = True,
+    placement: Placement | None = None,
 ) -> OrderedRows:
     """Number each series from 0 in the column ``position``, and add the ``neighbours`` columns.
 
     Without keys the table is one series. Pass ``hot`` if it is known from a cheaper table than ``rows``.
     If ``ties_matter``, running sums sort once more, to meet tied rows in the order of their positions.
+    A ``placement`` sends ordinary series to the tasks that can store them without another shuffle.
     """
     if keys:
-        hot = find_hot_keys(rows, keys) if hot is None else hot
+        wide = neighbours is not None and neighbours.wide
+        hot = find_hot_keys(rows, keys, wide) if hot is None else hot
+        ordinary, tasks = hot.other_rows(rows), wide_tasks(rows.sparkSession, hot.other_size) if wide else 0
         series = Window.partitionBy(*keys).orderBy(*order_by)
+        if placement:
+            tasks, task = placement(tasks)
+            ordinary = ordinary.withColumn(_TASK, task).repartitionById(tasks, _TASK)
+            series = Window.partitionBy(_TASK, *keys).orderBy(*order_by)
+        elif tasks > rows.sparkSession.sparkContext.defaultParallelism:
+            ordinary = ordinary.repartition(tasks, *keys)
         added = {position: F.row_number().over(series).cast("bigint") - 1}
-        whole = hot.other_rows(rows).withColumns(added | (neighbours.columns(series) if neighbours else {}))
+        whole = ordinary.withColumns(added | (neighbours.columns(series) if neighbours else {})).drop(_TASK)
         long_series = hot.hot_rows(rows) if hot else None
     else:
         keys, whole, long_series = (_ONLY_SERIES,), None, rows.withColumn(_ONLY_SERIES, F.lit(True))
@@ -177,7 +188,8 @@ def _in_blocks(
 ) -> DataFrame:
     spark = rows.sparkSession
     numbered, size = _number_across_tasks(rows, keys, order_by, position)
-    block_rows = math.ceil(max(size / parallelism(spark), min_hot_rows(spark), 1) / BLOCKS_PER_TASK)
+    most_tasks = max(parallelism(spark), wide_tasks(spark, size) if neighbours and neighbours.wide else 0)
+    block_rows = math.ceil(max(size / most_tasks, min_hot_rows(spark), 1) / BLOCKS_PER_TASK)
 
     def block_at(distance: int) -> Column:
         return F.expr(f"greatest(`{position}` + {distance}, 0) div {block_rows}")
@@ -186,7 +198,7 @@ def _in_blocks(
         return numbered.withColumn(_BLOCK, block_at(0))
     needed_by = F.sequence(block_at(-neighbours.ahead), block_at(neighbours.behind))
     # The number of tasks is fixed, since adaptive execution would merge them by bytes, and copies take up few.
-    tasks = min(parallelism(spark), 2 * (size // block_rows + 1))
+    tasks = min(most_tasks, 2 * (size // block_rows + 1))
     return (
         numbered.withColumn(_BLOCK, F.explode(needed_by))
         .repartition(tasks, *keys, _BLOCK)

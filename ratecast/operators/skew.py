@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,22 +15,36 @@ from ratecast.session import parallelism
 MIN_HOT_ROWS = "spark.ratecast.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 
+# About this many rows get their features in one task. They grow tenfold there, which Spark cannot foresee.
+WIDE_TASK_ROWS = "spark.ratecast.wideTaskRows"
+DEFAULT_WIDE_TASK_ROWS = 250_000
+
 
 def min_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
 
 
+def wide_task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(WIDE_TASK_ROWS, str(DEFAULT_WIDE_TASK_ROWS)))
+
+
+def wide_tasks(spark: SparkSession, rows: int) -> int:
+    """The number of tasks that it takes to give this many rows their features."""
+    return math.ceil(rows / wide_task_rows(spark))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of some key columns, known by their hashes. It is false if there are none.
 
     Hotness only chooses between two ways to the same result, so keys found in a table can stand in for
-    those of anything derived from it.
+    those of anything derived from it. ``other_size`` counts the rows of the keys that are not hot.
     """
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
     leading_values: tuple[object, ...] = ()
+    other_size: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -67,15 +82,17 @@ class HotKeys:
         return joined.unionByName(self.hot_rows(rows).join(hot_part, list(self.keys), how))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that would overfill an average shuffle partition on their own.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], wide: bool = False) -> HotKeys:
+    """The keys that would overfill an average shuffle partition on their own, or, if ``wide``, a task of wide rows.
 
-    There are fewer of them than partitions, whatever the size of the table. The search reads only the key
+    There are fewer of them than tasks, whatever the size of the table. The search reads only the key
     columns and counts them before it shuffles.
     """
     spark, size = rows.sparkSession, F.col("_size")
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     average = sizes.agg(F.sum(size) / parallelism(spark)).scalar()
-    too_large = sizes.where((size > min_hot_rows(spark)) & (size > average))
-    hot = dict(too_large.select(F.xxhash64(*keys), keys[0]).collect())
-    return HotKeys(tuple(keys), tuple(hot), tuple(hot.values()))
+    limit = F.least(average, F.lit(wide_task_rows(spark))) if wide else average
+    hot_key = F.when((size > min_hot_rows(spark)) & (size > limit), F.struct(F.xxhash64(*keys), keys[0]))
+    found = sizes.withColumn("_hot_key", hot_key).groupBy("_hot_key").agg(F.sum(size)).collect()
+    hot = dict(key for key, _ in found if key is not None)
+    return HotKeys(tuple(keys), tuple(hot), tuple(hot.values()), sum(count for key, count in found if key is None))

@@ -73,6 +73,12 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_up_to(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Pin one side of a join, and have it broadcast if it is this small. A larger one is joined by a shuffle."""
+    pinned = pin(rows)
+    return pinned.hint("broadcast") if pinned.count() <= most_rows else pinned
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. What a lost executor held is computed again."""

@@ -6,17 +6,21 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratecast.errors import RatecastError
 from ratecast.operators.ordering import last_rows
+from ratecast.session import broadcast_up_to
 from ratecast.sources import folders
 from ratecast.sources.partitions import Partitioning
 
 MAX_PARTS = 8
 
+# Spark's bitmaps take 4 KB, for up to 32,768 rows of one file.
+BROADCAST_BITMAPS = 30_000
+
 # Periods that spread one long series over many partitions.
 BY_YEAR = "year(quoted_at)"
 BY_POSITION = "pos div 1000000"
@@ -30,16 +34,27 @@ class KeyedTable:
     It consists of a base and a few later parts, which take precedence when it is read. A part counts once
     the journal lists it, so a reader sees a change whole or not at all, and a stopped writer does no harm.
     Every part is partitioned by a bucket of the first key and by ``period``, an SQL expression over the keys.
+
+    The rows of a ``wide`` table are costly to shuffle. They are written from the tasks that they are in, so build
+    them with ``placement``, and ``read`` compares the keys alone before it touches the other columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], period: str = "0", buckets: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        period: str = "0",
+        buckets: int | None = None,
+        wide: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._journal = folders.Journal(spark, f"{path}/journal")
         self._partitioning = Partitioning(spark, path, self.keys[0], period, buckets)
+        self._wide = wide
+        self.placement = self._partitioning.placement
 
     def exists(self) -> bool:
         return self._journal.last_number() is not None
@@ -51,7 +66,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._parts())
+        parts = self._parts()
+        return self._current_in_place(parts) if self._wide and len(parts) > 1 else self._current(parts)
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``rows``. Only their partitions are read."""
@@ -76,7 +92,7 @@ class KeyedTable:
         flagged = rows.withColumn(_DELETED, F.lit(False) if delete_where is None else delete_where)
         if not state:
             state, flagged = {"schema": flagged.schema.jsonValue(), "parts": []}, flagged.where(~F.col(_DELETED))
-        state["parts"].append(self._write_part(flagged))
+        state["parts"].append(self._write_part(flagged, rebalance=not self._wide))
         self._journal.append(state if batch_id is None else state | {"batch_id": batch_id})
         if len(state["parts"]) > MAX_PARTS:
             self.compact()
@@ -106,6 +122,22 @@ class KeyedTable:
             rows = self._latest(changes).unionByName(rows.join(changed_keys, self.keys, "left_anti"))
         return rows.where(~F.col(_DELETED)).drop(_DELETED)
 
+    def _current_in_place(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """As ``_current``, but only the keys are shuffled. The places of superseded rows come back as bitmaps."""
+        place = {
+            "_file": F.xxhash64("_metadata.file_path"),
+            "_stretch": F.bitmap_bucket_number(F.col("_metadata.row_index") + 1),
+            "_bit": F.bitmap_bit_position(F.col("_metadata.row_index") + 1),
+        }
+        *older, newest = (part.withColumns({**place, "_part": F.lit(no)}) for no, part in enumerate(parts))
+        earlier = reduce(DataFrame.union, older)
+        ranked = earlier.union(newest).withColumn("_last", F.max("_part").over(Window.partitionBy(*self.keys)))
+        superseded = ranked.where("_part < _last").groupBy("_file", "_stretch")
+        bitmaps = broadcast_up_to(superseded.agg(F.bitmap_construct_agg("_bit").alias("_bitmap")), BROADCAST_BITMAPS)
+        is_set = F.expr("getbit(int(conv(hex(substring(_bitmap, _bit div 8 + 1, 1)), 16, 10)), _bit % 8) <=> 1")
+        rows = earlier.join(bitmaps, ["_file", "_stretch"], "left").where(~is_set).drop("_bitmap").unionByName(newest)
+        return rows.where(~F.col(_DELETED)).drop(_DELETED, "_part", *place)
+
     def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
         """For each key, its row in the last of these parts that has one."""
         if len(changes) == 1:
@@ -120,9 +152,9 @@ class KeyedTable:
         schema = StructType.fromJson(state["schema"])
         return [self._partitioning.read(self._part_path(part), schema, partitions) for part in state["parts"]]
 
-    def _write_part(self, rows: DataFrame) -> str:
+    def _write_part(self, rows: DataFrame, rebalance: bool = True) -> str:
         part = uuid.uuid4().hex
-        self._partitioning.write(rows, self._part_path(part), self.keys)
+        self._partitioning.write(rows, self._part_path(part), self.keys, rebalance)
         return part
 
     def _part_path(self, part: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -33,17 +34,28 @@ class Partitioning:
         self._wanted = buckets or int(spark.conf.get(STORAGE_BUCKETS, str(DEFAULT_STORAGE_BUCKETS)))
 
     @cached_property
-    def bucket(self) -> Column:
+    def buckets(self) -> int:
         if not folders.exists(self.spark, self._marker):
             folders.write_marker(self.spark, self._marker, self._wanted)
-        # Hashing the key as text gives an int and a bigint of one value the same bucket.
-        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(folders.read_marker(self.spark, self._marker)))
+        return folders.read_marker(self.spark, self._marker)
+
+    @cached_property
+    def bucket(self) -> Column:
+        return self._hashed_into(self.buckets)
 
-    def write(self, rows: DataFrame, path: str, order_by: Sequence[str]) -> None:
-        """Replace ``path`` with sorted files. Rebalancing shares an overfull partition between several tasks."""
+    def placement(self, least_tasks: int) -> tuple[int, Column]:
+        """A number of tasks, and the task of each row, such that every task holds keys of one bucket only."""
+        tasks = self.buckets * max(math.ceil(least_tasks / self.buckets), 1)
+        return tasks, self._hashed_into(tasks).cast("int")
+
+    def write(self, rows: DataFrame, path: str, order_by: Sequence[str], rebalance: bool = True) -> None:
+        """Replace ``path`` with sorted files. Rebalancing shares an overfull partition between several tasks.
+
+        Rows that lie where ``placement`` put them need no rebalancing.
+        """
         placed = rows.withColumns({BUCKET: self.bucket, PERIOD: F.expr(self._period).cast("bigint")})
-        clustered = placed.hint("rebalance", BUCKET, PERIOD).sortWithinPartitions(BUCKET, PERIOD, *order_by)
-        write_table(clustered, path, (BUCKET, PERIOD))
+        clustered = placed.hint("rebalance", BUCKET, PERIOD) if rebalance else placed
+        write_table(clustered.sortWithinPartitions(BUCKET, PERIOD, *order_by), path, (BUCKET, PERIOD), "zstd")
 
     def read(self, path: str, schema: StructType, partitions: Column | None = None) -> DataFrame:
         """The rows at ``path``, or those in some of its partitions."""
@@ -59,3 +71,7 @@ class Partitioning:
         """The partitions in which ``rows`` belong. Only one value per partition is collected."""
         touched = rows.select(F.concat_ws("/", self.bucket, F.expr(self._period))).distinct().collect()
         return F.concat_ws("/", BUCKET, PERIOD).isin([name for (name,) in touched])
+
+    def _hashed_into(self, count: int) -> Column:
+        # Hashing the key as text gives an int and a bigint of one value the same bucket.
+        return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(count))

@@ -70,10 +70,10 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**{f"parquet.enable.dictionary#{name}": "false" for name in doubles})
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path``, and return it as stored."""
     writer = parquet_writer(rows).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None, compression=codec)
     return _stored(rows, path)
 
 

@@ -16,8 +16,10 @@ from ratecast.models.bundle import Bundle
 from ratecast.models.scoring import forecast
 from ratecast.operators import increments
 from ratecast.operators.features import is_complete, with_features
+from ratecast.operators.ordering import Placement
+from ratecast.operators.skew import find_hot_keys
 from ratecast.plans.featurize import table_columns
-from ratecast.session import pin
+from ratecast.session import broadcast_up_to, pin
 from ratecast.sources.keyed_table import BY_POSITION, KeyedTable
 from ratecast.spec import QUOTES
 from ratecast.streaming.sinks import SeriesLog, Trigger, for_each_batch
@@ -27,9 +29,12 @@ SERIES = list(QUOTES.keys)
 # A quote that falls within about this many rows of the end of its series is placed without reading the log.
 TAIL_ROWS = 32
 
+# A number for each of this many series is small enough to send to every executor.
+BROADCAST_SERIES = 2_000_000
+
 
 def feature_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/features", [*SERIES, "pos"], BY_POSITION)
+    return KeyedTable(spark, f"{output}/features", [*SERIES, "pos"], BY_POSITION, wide=True)
 
 
 def read_forecasts(spark: SparkSession, output: str) -> DataFrame:
@@ -56,7 +61,8 @@ def start_features(quotes: DataFrame, output: str, trigger: Trigger = None) -> S
             return log.read_series(new.schema, series).where(F.col("batch") < batch_id).drop("batch")
 
         touched = pin(_touched_series(new, tails.look_up(new) if tails.exists() else None))
-        features.upsert(_revised_features(new, touched, read_earlier), delete_where=~is_complete(QUOTES))
+        revised = _revised_features(new, touched, read_earlier, features.placement)
+        features.upsert(revised, delete_where=~is_complete(QUOTES))
         tails.upsert(touched.select(*SERIES, "size", "tail"), batch_id=batch_id)
 
     return for_each_batch(quotes, process, output, trigger)
@@ -89,7 +95,9 @@ def _touched_series(new: DataFrame, tails: DataFrame | None) -> DataFrame:
     return touched.withColumn("size", stored_size + F.col("added"))
 
 
-def _revised_features(new: DataFrame, touched: DataFrame, read_earlier: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _revised_features(
+    new: DataFrame, touched: DataFrame, read_earlier: Callable[[DataFrame], DataFrame], placement: Placement
+) -> DataFrame:
     """Every row, complete or not, whose position, features or label the new quotes may have changed."""
     lead_in = F.size(F.filter("stored_tail", lambda row: row["quoted_at"] < F.col("since")))
     is_whole_series = F.size("stored_tail") == F.col("size") - F.col("added")
@@ -102,6 +110,8 @@ def _revised_features(new: DataFrame, touched: DataFrame, read_earlier: Callable
 
     # These rows are the end of their series, so its size tells how many were skipped before them.
     skips = rows.groupBy(*SERIES).count().join(touched, SERIES).selectExpr(*SERIES, "size - count AS skipped")
-    revised = with_features(rows).join(skips).to_frame()
+    hot = find_hot_keys(rows, SERIES, wide=True)
+    located = hot.join(rows, broadcast_up_to(skips, BROADCAST_SERIES))
+    revised = with_features(located, hot=hot, placement=placement).to_frame()
     has_its_history = (F.col("skipped") == 0) | (F.col("pos") >= QUOTES.history)
     return revised.where(has_its_history).withColumn("pos", F.expr("skipped + pos")).select(*table_columns(QUOTES))
