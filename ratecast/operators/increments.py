@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecast.operators.columns import null_non_finite
 from ratecast.operators.features import window_features, with_calendar
-from ratecast.operators.ordering import Neighbours, in_order, last_rows
+from ratecast.operators.ordering import Neighbours, Placement, in_order, last_rows
 from ratecast.operators.skew import find_hot_keys
 from ratecast.spec import QUOTES, RATE_COLUMNS, FeatureSpec
 
@@ -55,14 +55,15 @@ def rows_to_revisit(history: DataFrame, spec: FeatureSpec = QUOTES) -> DataFrame
     return history.where(~is_earlier).unionByName(lead_in.drop("recency")).drop("since")
 
 
-def features_near_changes(rows: DataFrame, spec: FeatureSpec = QUOTES) -> DataFrame:
+def features_near_changes(rows: DataFrame, spec: FeatureSpec = QUOTES, placement: Placement | None = None) -> DataFrame:
     """The features, complete or not, of the rows whose history or label takes in a row marked ``changed``."""
 
     def columns(series: WindowSpec) -> dict[str, Column]:
         affected = F.max("changed").over(series.rowsBetween(-spec.history, spec.horizon))
         return {**window_features(spec, series), "_affected": affected}
 
-    ordered = in_order(rows, spec.keys, spec.order_by, neighbours=Neighbours(columns, spec.history, spec.horizon))
+    neighbours = Neighbours(columns, spec.history, spec.horizon, wide=True)
+    ordered = in_order(rows, spec.keys, spec.order_by, neighbours=neighbours, placement=placement)
     return with_calendar(ordered.to_frame().where("_affected"), spec).drop("_affected", "changed", "pos")
 
 

@@ -20,7 +20,7 @@ def quote_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def feature_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/features", QUOTE_KEY, BY_YEAR)
+    return KeyedTable(spark, f"{output}/features", QUOTE_KEY, BY_YEAR, wide=True)
 
 
 def merge_quotes(quotes: DataFrame, output: str) -> KeyedTable:
@@ -48,10 +48,11 @@ def refresh_features(quotes: DataFrame, output: str) -> KeyedTable:
     if table.exists():
         starts = pin(increments.earliest_change(quotes))
         history = increments.history_of(current.read_buckets_of(starts), starts, current.stored_keys(starts))
-        revisited = increments.rows_to_revisit(history)
+        revisited = increments.rows_to_revisit(history).select(*QUOTES.input_columns)
         marks = quotes.select(*QUOTE_KEY, F.lit(True).alias("changed")).distinct()
-        rows = increments.features_near_changes(pin(revisited.join(marks, list(QUOTE_KEY), "left")))
+        marked = pin(revisited.join(marks, list(QUOTE_KEY), "left"))
+        rows = increments.features_near_changes(marked, placement=table.placement)
     else:
-        rows = with_features(current.read()).to_frame()
+        rows = with_features(current.read(), placement=table.placement).to_frame()
     table.upsert(rows.select(*FEATURE_COLUMNS), delete_where=~is_complete(QUOTES))
     return table

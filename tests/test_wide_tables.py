@@ -38,3 +38,7 @@ def test_a_wide_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch):
     assert sorted(table.read().collect()) == current
     monkeypatch.setattr(keyed_table, "BROADCAST_BITMAPS", 0)
     assert sorted(table.read().collect()) == current
+
+
+def test_a_refresh_shuffles_no_features(spark, tmp_path, monkeypatch):
+    assert_features_stay_in_place(spark, tmp_path, monkeypatch, streams.refresh_features, streams_sql.REFRESH_FEATURES)
