@@ -20,6 +20,13 @@ def history_dir(spark, tmp_path):
         yield write_rows(tmp_path, "rate_history", short + long)
 
 
+def test_the_split_is_written_by_small_tasks(spark, history_dir, monkeypatch):
+    written = calls_to(monkeypatch, featurize, "write_table")
+    split = features.chronological_split(spark, history_dir)
+    assert_same_rows(split, run_sql(features_sql.CHRONOLOGICAL_SPLIT, history_dir))
+    assert largest_task(written[0][0]) < 2 * TASK_ROWS
+
+
 @pytest.fixture
 def largest_fitting_task(monkeypatch):
     passes = calls_to(monkeypatch, candidates, "_total_loss_sums")
