@@ -41,3 +41,8 @@ def test_tuning_reads_its_rows_in_small_tasks(spark, history_dir, largest_fittin
 def test_a_backtest_reads_its_rows_in_small_tasks(spark, history_dir, largest_fitting_task):
     assert largest_task(training.walk_forward_scores(spark, history_dir)) < 2 * TASK_ROWS
     assert largest_fitting_task() < 2 * TASK_ROWS
+
+
+def test_a_logistic_fit_reads_its_rows_in_small_tasks(spark, history_dir, largest_fitting_task):
+    assert training.fit_logistic_regression(spark, history_dir).count() == 32
+    assert largest_fitting_task() < 2 * TASK_ROWS
