@@ -1,6 +1,7 @@
 """The forest's counts, splits and stored form."""
 
 import json
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -33,6 +34,26 @@ def test_counts_equal_a_tally_row_by_row(width):
     assert (forest._class_counts(block, plan, [(np.array([[0]]), np.array([[10]]))])[0] == expected).all()
 
 
+def test_a_deep_level_is_counted_without_widening_the_block():
+    rng, size = np.random.default_rng(0), 100_000
+    labels, bins = rng.integers(2, size=size, dtype=np.uint8), rng.integers(32, size=(31, size), dtype=np.uint8)
+    block = Block(rng.integers(2**64, size=size, dtype=np.uint64), labels, bins)
+    plan = forest.Plan(frozenset(), size, [0.0] * 31, [1.0] * 31, trees=1, depth=3, min_leaf=1, seed=1)
+    splits = [(np.array([[0]]), np.array([[3]])), (np.array([[forest.UNSPLIT, 5]]), np.array([[0, 27]]))]
+    tracemalloc.start()
+    counts = forest._class_counts(block, plan, splits)[0]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    factor, tried = forest._random_choices(plan, 0, 2)
+    expected, times = np.zeros(counts.shape), forest._times_drawn(block.hashes, factor) * (bins[0] > 3)
+    node = 2 + (bins[5] > 27)
+    for slot in range(tried.shape[1]):
+        np.add.at(expected, (node, slot, labels, bins[tried[node, slot], np.arange(size)]), times)
+    assert (counts == expected).all()
+    assert peak < 2 * bins.nbytes
+
+
 def test_leaves_hold_the_shares_of_all_bootstrapped_training_rows(spark):
     experiment = Experiment(numbered_feature_rows(frame(spark, "rate_history", swinging_quotes(50, 1000))))
     (trial,) = experiment.fit([replace(FOREST, trees=3)], [experiment.holdout])
