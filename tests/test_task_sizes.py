@@ -2,10 +2,12 @@
 
 import pytest
 
-from ratecast.models import candidates
+from ratecast.models import candidates, trials
+from ratecast.operators import roc
 from ratecast.operators.skew import MIN_HOT_ROWS, WIDE_TASK_ROWS
 from ratecast.plans import featurize
 from ratecast.queries import features, features_sql, training
+from ratecast.session import parallelism
 from tests.support import assert_same_rows, calls_to, largest_task, run_sql, setting, swinging_quotes, write_rows
 
 TASK_ROWS = 200
@@ -46,3 +48,24 @@ def test_a_backtest_reads_its_rows_in_small_tasks(spark, history_dir, largest_fi
 def test_a_logistic_fit_reads_its_rows_in_small_tasks(spark, history_dir, largest_fitting_task):
     assert training.fit_logistic_regression(spark, history_dir).count() == 32
     assert largest_fitting_task() < 2 * TASK_ROWS
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """The number of rows that would put six times ``TASK_ROWS`` into each shuffle partition."""
+    with setting(spark, WIDE_TASK_ROWS, TASK_ROWS), setting(spark, MIN_HOT_ROWS, TASK_ROWS // 2):
+        yield 6 * TASK_ROWS * parallelism(spark)
+
+
+@pytest.mark.parametrize(
+    "score",
+    ["sin(id)", "if(id % 7 < 5, 0.5D, round(sin(id), 2))", "0.25D", "if(id < 40, double('nan'), sin(nullif(id, 50)))"],
+    ids=["distinct", "frequent ties", "one score", "undefined scores"],
+)
+def test_trials_are_ranked_exactly_by_small_tasks(spark, small_tasks, monkeypatch, score):
+    count = parallelism(spark) + 1
+    outcome = "int(sin(id) + cos(id * id) > 0) AS outcome"
+    scored = spark.range(small_tasks).selectExpr(f"int(id % {count}) AS trial_no", outcome, f"{score} AS score")
+    expected, ranked = roc.evaluate(scored, ["trial_no"]), calls_to(monkeypatch, roc, "rank_scores")
+    assert_same_rows(trials.evaluate_trials(scored, count), expected, tolerance=0)
+    assert largest_task(ranked[0][0]) < 3 * TASK_ROWS
