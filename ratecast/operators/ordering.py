@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratecast.operators.columns import join_on_keys
-from ratecast.operators.skew import HotKeys, find_hot_keys, min_hot_rows, wide_tasks
+from ratecast.operators.skew import HotKeys, find_hot_keys, min_hot_rows, narrow_tasks, wide_tasks
 from ratecast.session import parallelism, pin
 
 # Blocks are hashed to tasks, and it takes several per task for that to come out even.
@@ -166,7 +166,8 @@ def in_order(
         long_series = hot.hot_rows(rows) if hot else None
     else:
         keys, whole, long_series = (_ONLY_SERIES,), None, rows.withColumn(_ONLY_SERIES, F.lit(True))
-    split = None if long_series is None else _in_blocks(long_series, keys, order_by, position, neighbours)
+    long_size = hot.hot_size if hot else 0
+    split = None if long_series is None else _in_blocks(long_series, keys, order_by, position, neighbours, long_size)
     return OrderedRows(tuple(keys), position, (position,) if ties_matter else tuple(order_by), whole, split, hot)
 
 
@@ -185,9 +186,10 @@ def _in_blocks(
     order_by: Sequence[str | Column],
     position: str,
     neighbours: Neighbours | None,
+    expected_size: int,
 ) -> DataFrame:
     spark = rows.sparkSession
-    numbered, size = _number_across_tasks(rows, keys, order_by, position)
+    numbered, size = _number_across_tasks(rows, keys, order_by, position, narrow_tasks(spark, expected_size))
     most_tasks = max(parallelism(spark), wide_tasks(spark, size) if neighbours and neighbours.wide else 0)
     block_rows = math.ceil(max(size / most_tasks, min_hot_rows(spark), 1) / BLOCKS_PER_TASK)
 
@@ -208,14 +210,14 @@ def _in_blocks(
 
 
 def _number_across_tasks(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], position: str
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], position: str, tasks: int
 ) -> tuple[DataFrame, int]:
     """Number a few long series by a range sort. Also returns their number of rows."""
     # The input partition breaks ties, so that even a mass of identical rows divides between ranges. The
     # range bounds come from a sample; pinning makes the counts and the rows see the same ones.
     ranges = pin(
         rows.withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(parallelism(rows.sparkSession), *keys, *order_by, "_range")
+        .repartitionByRange(tasks, *keys, *order_by, "_range")
         .sortWithinPartitions(*keys, *order_by)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )

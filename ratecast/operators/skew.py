@@ -46,13 +46,14 @@ class HotKeys:
     """The hot values of some key columns, known by their hashes. It is false if there are none.
 
     Hotness only chooses between two ways to the same result, so keys found in a table can stand in for
-    those of anything derived from it. ``other_size`` counts the rows of the keys that are not hot.
+    those of anything derived from it. ``hot_size`` counts the rows of the hot keys, and ``other_size`` the rest.
     """
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
     leading_values: tuple[object, ...] = ()
     other_size: int = 0
+    hot_size: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -103,4 +104,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], wide: bool = False) -> H
     hot_key = F.when((size > min_hot_rows(spark)) & (size > limit), F.struct(F.xxhash64(*keys), keys[0]))
     found = sizes.withColumn("_hot_key", hot_key).groupBy("_hot_key").agg(F.sum(size)).collect()
     hot = dict(key for key, _ in found if key is not None)
-    return HotKeys(tuple(keys), tuple(hot), tuple(hot.values()), sum(count for key, count in found if key is None))
+    other_size = sum(count for key, count in found if key is None)
+    hot_size = sum(count for key, count in found if key is not None)
+    return HotKeys(tuple(keys), tuple(hot), tuple(hot.values()), other_size, hot_size)

@@ -3,7 +3,7 @@
 import pytest
 
 from ratecast.models import candidates, trials
-from ratecast.operators import roc
+from ratecast.operators import ordering, roc
 from ratecast.operators.skew import MIN_HOT_ROWS, WIDE_TASK_ROWS
 from ratecast.plans import featurize
 from ratecast.queries import features, features_sql, training
@@ -69,3 +69,16 @@ def test_trials_are_ranked_exactly_by_small_tasks(spark, small_tasks, monkeypatc
     expected, ranked = roc.evaluate(scored, ["trial_no"]), calls_to(monkeypatch, roc, "rank_scores")
     assert_same_rows(trials.evaluate_trials(scored, count), expected, tolerance=0)
     assert largest_task(ranked[0][0]) < 3 * TASK_ROWS
+
+
+@pytest.fixture
+def largest_sorting_task(monkeypatch):
+    pinned = calls_to(monkeypatch, ordering, "pin")
+    size = "max(_serial) - min(_serial) + 1"
+    return lambda: max(largest_task(rows, size) for (rows,) in pinned if "_serial" in rows.columns)
+
+
+def test_a_long_series_is_sorted_for_the_split_by_small_tasks(spark, tmp_path, small_tasks, largest_sorting_task):
+    data_dir = write_rows(tmp_path, "rate_history", swinging_quotes(1, small_tasks))
+    assert_same_rows(features.chronological_split(spark, data_dir), run_sql(features_sql.CHRONOLOGICAL_SPLIT, data_dir))
+    assert largest_sorting_task() < 4 * TASK_ROWS
