@@ -143,10 +143,12 @@ def in_order(
     hot: HotKeys | None = None,
     ties_matter: bool = True,
     placement: Placement | None = None,
+    size: int = 0,
 ) -> OrderedRows:
     """Number each series from 0 in the column ``position``, and add the ``neighbours`` columns.
 
-    Without keys the table is one series. Pass ``hot`` if it is known from a cheaper table than ``rows``.
+    Without keys the table is one series; given its ``size`` in rows, it is sorted by tasks of bounded size.
+    Pass ``hot`` if it is known from a cheaper table than ``rows``.
     If ``ties_matter``, running sums sort once more, to meet tied rows in the order of their positions.
     A ``placement`` sends ordinary series to the tasks that can store them without another shuffle.
     """
@@ -166,7 +168,7 @@ def in_order(
         long_series = hot.hot_rows(rows) if hot else None
     else:
         keys, whole, long_series = (_ONLY_SERIES,), None, rows.withColumn(_ONLY_SERIES, F.lit(True))
-    long_size = hot.hot_size if hot else 0
+    long_size = hot.hot_size if hot else size
     split = None if long_series is None else _in_blocks(long_series, keys, order_by, position, neighbours, long_size)
     return OrderedRows(tuple(keys), position, (position,) if ties_matter else tuple(order_by), whole, split, hot)
 

@@ -72,8 +72,9 @@ def on_one_timeline(features: DataFrame, spec: FeatureSpec = QUOTES) -> DataFram
     """
     # The range sort reads its input twice, first to sample it.
     rows = pin(features.drop("feature_pos", "feature_count"))
-    numbered = in_order(rows, (), _timeline(spec), "feature_pos").to_frame()
-    return numbered.withColumn("feature_count", F.lit(rows.count()).cast("bigint"))
+    size = rows.count()
+    numbered = in_order(rows, (), _timeline(spec), "feature_pos", size=size).to_frame()
+    return numbered.withColumn("feature_count", F.lit(size).cast("bigint"))
 
 
 def tested_in_global_fold(features: DataFrame, spec: FeatureSpec = QUOTES, folds: int = FOLDS) -> Column:
