@@ -38,6 +38,9 @@ TASK_ROWS = 1_000_000
 # Up to this many nodes, a scan for the rows of each is faster than a sort.
 SCANNED_NODES = 4
 
+# No array of a scoring step holds more bits than this: some ten thousand rows, for a hundred small trees.
+SCORED_BITS = 2**26
+
 # The feature of a node that is not split. All leaves below it have its share of rises.
 UNSPLIT = -1
 
@@ -274,16 +277,27 @@ def _model(splits: Sequence[tuple[np.ndarray, np.ndarray]], shares: np.ndarray,
     )
 
 
-def _mean_leaves(model: ForestModel, rows: np.ndarray, step: int = 256) -> np.ndarray:
-    """All trees are walked at once, by few enough rows to stay in a processor's cache."""
-    levels = list(zip(map(np.array, model.features), map(np.array, model.thresholds), strict=True))
-    shares, means = np.array(model.shares), np.empty(len(rows))
+def _mean_leaves(model: ForestModel, rows: np.ndarray) -> np.ndarray:
+    """Trees share their thresholds, so each is compared once. Rows then go down all trees as one bit per node."""
+    tests, trees, shares = {}, len(model.features[0]), np.array(model.shares)
+    levels = [
+        [tests.setdefault(test, len(tests)) for test in zip(features, thresholds, strict=True)]
+        for features, thresholds in zip(model.features, model.thresholds, strict=True)
+    ]
+    leaves, means = 2 ** len(levels), np.empty(len(rows))
+    step = max(SCORED_BITS // max(len(shares), 64 * trees, 1), 8)
     for start in range(0, len(rows), step):
-        values = rows[start : start + step].ravel()
-        offsets, node = np.arange(0, len(values), rows.shape[1])[:, None], np.arange(len(model.features[0]))
-        for features, thresholds in levels:
-            node = node + node + (values.take(offsets + features.take(node)) > thresholds.take(node))
-        means[start : start + step] = shares.take(node).mean(axis=1)
+        values = np.ascontiguousarray(rows[start : start + step].T)
+        size, width = values.shape[1], math.ceil(values.shape[1] / 8)
+        above = [np.packbits(values[feature] > threshold) for feature, threshold in tests]
+        above = np.array(above, np.uint8).reshape(-1, width)
+        reached, leaf = np.full((trees, width), 255, np.uint8), np.zeros((trees, size), np.min_scalar_type(leaves))
+        for depth, level in enumerate(levels):
+            upper = reached & above[level]
+            turns = np.bitwise_or.reduce(upper.reshape(trees, 2**depth, width), axis=1)
+            leaf = leaf + leaf + np.unpackbits(turns, axis=1, count=size)
+            reached = np.stack([reached ^ upper, upper], axis=1).reshape(-1, width)
+        means[start : start + step] = shares.take(np.ascontiguousarray(leaf.T) + leaves * np.arange(trees)).mean(axis=1)
     return means
 
 

@@ -87,3 +87,28 @@ def test_a_stored_forest_loads_only_while_it_has_all_its_nodes(spark, tmp_path,
     (tmp_path / "00000001.json").write_text(json.dumps(entry | {"forest": entry["forest"] | damage}))
     with pytest.raises(NoModelError):
         store.load(1)
+
+
+@pytest.mark.parametrize(("depth", "size"), [(1, 0), (1, 1), (5, 1003), (9, 77)])
+def test_scores_equal_a_walk_down_each_tree(monkeypatch, depth, size):
+    monkeypatch.setattr(forest, "SCORED_BITS", 2**17)
+    rng, trees = np.random.default_rng(0), 7
+    features, thresholds = ([rng.integers(4, size=trees * 2**level) for level in range(depth)] for _ in range(2))
+    model = forest.ForestModel(features, thresholds, rng.random(trees * 2**depth))
+    rows, node = rng.choice([0, 1, 1.5, 2, 4, np.inf, -np.inf, np.nan], (size, 4)), np.arange(trees)
+    for level in range(depth):
+        node = 2 * node + (rows[np.arange(size)[:, None], features[level][node]] > thresholds[level][node])
+    assert forest._mean_leaves(model, rows).tolist() == model.shares[node].mean(axis=1).tolist()
+
+
+def test_a_threshold_that_trees_share_is_compared_once_per_row():
+    compared = []
+
+    class Rate(float):
+        def __gt__(self, threshold):
+            compared.append(threshold)
+            return float(self) > threshold
+
+    stumps = forest.ForestModel([[0] * 100], [[0.5] * 100], [0.25, 0.75] * 100)
+    assert forest._mean_leaves(stumps, np.array([[Rate(0)], [Rate(1)]], object)).tolist() == [0.25, 0.75]
+    assert compared == [0.5, 0.5]
